@@ -1,14 +1,18 @@
 """The work inside one task: counting a bounded block of rows, and finishing small branches."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from cohortscope.models.nodes import (
     MAX_WEIGHT,
     NODE,
     NONE,
+    ROWS,
     apply_splits,
     can_split,
     drawn_features,
+    gather,
     row_weights,
 )
 from cohortscope.models.settings import ForestSettings
@@ -21,6 +25,7 @@ MAX_TASK_ROWS = 2**20
 
 # A row's kind is twice its weight plus its label; this table gives its packed counts.
 KIND_BITS = 5
+KIND_MASK = 2**KIND_BITS - 1
 PACKED_BY_KIND = np.array(
     [
         1 + (weight << FIELD_BITS) + (weight * label << 2 * FIELD_BITS)
@@ -51,38 +56,51 @@ class RowBlock:
         """The values that places stand for."""
         return self.values[(self.widths.cumsum() - self.widths)[feature] + place]
 
+    def entries(self, row: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Rows as a tree holds them: one integer for a row's number and its kind."""
+        return row << KIND_BITS | 2 * weight + self.labels[row]
+
+    def places_of(self, feature: np.ndarray, sizes: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """The place of each row in the feature of its node, whose rows are ``sizes`` in a run."""
+        index = (feature * len(self.keys)).repeat(sizes)
+        index += row
+        return gather(self.places, index)
+
     def count_values(
-        self, features: np.ndarray, node: np.ndarray, row: np.ndarray, kind: np.ndarray
+        self, features: np.ndarray, sizes: np.ndarray, entries: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count the entries ``(node, row, kind)`` by each value of ``features[node]``.
+        """Count each node's run of entries by the values of each of its ``features``.
 
         Returns how many distinct values each node has in each of its features, and then, in that
         order and ascending, the place and the packed counts of those values.
         """
+        row, kind = entries >> KIND_BITS, entries & KIND_MASK
         widths = self.widths[features].ravel()
-        starts = widths.cumsum() - widths
-        cells = [
-            first.take(node) + self.places.take((feature * len(self.keys)).take(node) + row)
-            for first, feature in zip(starts.reshape(features.shape).T, features.T)
-        ]
-        if widths.sum() <= 2 * len(cells) * len(row):
-            table = np.zeros(widths.sum(), "i8")
-            packed = PACKED_BY_KIND.take(kind)
-            for cell in cells:
+        starts, n_cells = widths.cumsum() - widths, int(widths.sum())
+
+        def cells(dtype: np.dtype) -> Iterator[np.ndarray]:
+            for first, feature in zip(starts.reshape(features.shape).T, features.T):
+                cell = first.astype(dtype).repeat(sizes)
+                cell += self.places_of(feature, sizes, row)
+                yield cell
+
+        if n_cells <= features.shape[1] * len(entries):
+            table, packed = np.zeros(n_cells, "i8"), gather(PACKED_BY_KIND, kind)
+            for cell in cells(np.dtype(np.intp)):
                 np.add.at(table, cell, packed)
             filled = np.flatnonzero(table != 0)
-            counts = table.take(filled)
+            counts = gather(table, filled)
         else:
             # In small nodes most cells are empty, and sorting the entries is cheaper.
-            narrow = np.min_scalar_type(int(widths.sum()) << KIND_BITS | 2**16)
-            entries = np.concatenate([(cell << KIND_BITS | kind).astype(narrow) for cell in cells])
-            entries.sort()
-            cell = entries >> KIND_BITS
+            narrow = np.dtype("u4" if n_cells << KIND_BITS < 2**32 else "u8")
+            marked = np.stack(list(cells(narrow))) << KIND_BITS | kind.astype(narrow)
+            marked = np.sort(marked, axis=None)
+            cell = marked >> KIND_BITS
             ends = np.flatnonzero(np.append(cell[1:] != cell[:-1], True))
-            running = PACKED_BY_KIND.take(entries & (2**KIND_BITS - 1)).cumsum()
-            filled, counts = cell.take(ends).astype("i8"), np.diff(running.take(ends), prepend=0)
-        sizes = np.diff(filled.searchsorted(starts), append=len(filled))
-        return sizes, filled - starts.repeat(sizes), counts
+            running = gather(PACKED_BY_KIND, marked & KIND_MASK).cumsum()
+            filled, counts = gather(cell, ends).astype("i8"), np.diff(gather(running, ends), prepend=0)
+        n_values = np.diff(filled.searchsorted(starts), append=len(filled))
+        return n_values, filled - starts.repeat(n_values), counts
 
 
 def finish_branches(
@@ -90,30 +108,31 @@ def finish_branches(
 ) -> np.ndarray:
     """Grow the trees below ``roots``, all of which hold the whole block, one level at a time."""
     weights = row_weights(block.keys, roots["tree"], seed, settings.bootstrap)
-    chosen = np.flatnonzero(weights.any(axis=1))
-    node, row = np.nonzero(weights[chosen])
-    kind = 2 * weights[chosen[node], row] + block.labels[row]
+    drawn = weights > 0
+    entries = block.entries(np.arange(len(block.keys)), weights).compress(drawn.ravel())
+    chosen = np.flatnonzero(drawn.any(axis=1))
+    sizes = np.count_nonzero(drawn[chosen], axis=1)
 
-    nodes, size = roots.copy(), len(roots)
+    nodes, n_nodes = roots.copy(), len(roots)
     while len(chosen):
         features = drawn_features(nodes.take(chosen), block.n_features, settings)
-        counted = block.count_values(features, node, row, kind)
+        counted = block.count_values(features, sizes, entries)
         splits = _best_splits(block, features, *counted, settings.min_samples_leaf)
-        children = apply_splits(nodes[:size], chosen, splits, block.n_features, settings)
+        children = apply_splits(nodes[:n_nodes], chosen, splits, block.n_features, settings)
 
-        growing = np.flatnonzero(can_split(children, block.n_features, settings))
-        sides = np.flatnonzero((nodes["left"][chosen] != NONE).repeat(2))
-        successor = np.full(2 * len(chosen), NONE)
-        successor[sides[growing]] = np.arange(len(growing))
-        place = block.places.take((splits["feature"] * len(block.keys)).take(node) + row)
-        node = successor.take(2 * node + (place > splits["place"].astype(place.dtype).take(node)))
-        if len(growing) < len(successor):
-            active = np.flatnonzero(node != NONE)
-            node, row, kind = node.take(active), row.take(active), kind.take(active)
+        # The next level is all left children that go on growing, followed by all right ones.
+        grows = np.zeros((len(chosen), 2), bool)
+        left = nodes["left"][chosen]
+        grows[left != NONE] = can_split(children, block.n_features, settings).reshape(-1, 2)
+        place = block.places_of(splits["feature"], sizes, entries >> KIND_BITS)
+        right = place > splits["place"].astype(place.dtype).repeat(sizes)
+        sides = [~right & grows[:, 0].repeat(sizes), right & grows[:, 1].repeat(sizes)]
+        entries = gather(entries, np.concatenate([np.flatnonzero(side) for side in sides]))
 
-        nodes = _append(nodes, size, children)
-        chosen, size = size + growing, size + len(children)
-    return nodes[:size]
+        nodes, n_nodes = _append(nodes, n_nodes, children), n_nodes + len(children)
+        chosen = np.concatenate([left[grows[:, 0]], left[grows[:, 1]] + 1])
+        sizes = nodes["counts"][chosen, ROWS]
+    return nodes[:n_nodes]
 
 
 def _append(nodes: np.ndarray, size: int, children: np.ndarray) -> np.ndarray:
@@ -128,20 +147,20 @@ def _append(nodes: np.ndarray, size: int, children: np.ndarray) -> np.ndarray:
 def _best_splits(
     block: RowBlock,
     features: np.ndarray,
-    sizes: np.ndarray,
+    n_values: np.ndarray,
     places: np.ndarray,
     counts: np.ndarray,
     min_leaf: int,
 ) -> dict[str, np.ndarray]:
     """Each node's purest split; ties go to the feature drawn first, then the lower threshold."""
-    ends = sizes.cumsum()
-    starts = ends - sizes
+    ends = n_values.cumsum()
+    starts = ends - n_values
     totals = np.add.reduceat(counts, starts)
     counts[starts[1:]] -= totals[:-1]
     left = counts.cumsum()
 
     cost = np.zeros(len(left))
-    for rows, weight, positive in (unpack(left), unpack(totals.repeat(sizes) - left)):
+    for rows, weight, positive in (unpack(left), unpack(totals.repeat(n_values) - left)):
         with np.errstate(invalid="ignore"):
             cost += positive * (weight - positive) / weight
         cost[rows < min_leaf] = np.inf

@@ -257,14 +257,14 @@ def _count(
     for roots in trees.in_batches(np.flatnonzero((crown["parent"] == NONE) & open_trees), len(rows)):
         node = place_in_large[trees.descend(crown, roots, values)]
         weight = trees.row_weights(block.keys, crown["tree"][roots], seed, settings.bootstrap)
-        tree, row = np.nonzero((node != NONE) & (weight > 0))
-        if not len(row):
+        counted = (node != NONE) & (weight > 0)
+        if not counted.any():
             continue
-        reached, entry_node = np.unique(node[tree, row], return_inverse=True)
+        node, entries = node[counted], block.entries(np.arange(len(rows)), weight)[counted]
+        reached, sizes = np.unique(node, return_counts=True)
         features = trees.drawn_features(crown[large[reached]], block.n_features, settings)
-        kind = 2 * weight[tree, row] + block.labels[row]
-        sizes, places, counts = block.count_values(features, entry_node, row, kind)
-        cell_node, slot = np.divmod(np.arange(features.size).repeat(sizes), features.shape[1])
+        n_values, places, counts = block.count_values(features, sizes, entries[node.argsort()])
+        cell_node, slot = np.divmod(np.arange(features.size).repeat(n_values), features.shape[1])
         value = block.value_at(features[cell_node, slot], places)
         columns = [reached[cell_node], slot, value, *unpack(counts)]
         yield pa.record_batch(columns, names=["node", "slot", "value", *COUNTS])

@@ -6,7 +6,6 @@ task grows a part of it, on a retry too, and a tree under tighter limits is a cu
 
 import math
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 
@@ -57,8 +56,15 @@ FITTED_NODE = np.dtype(
 # Trees are handled in batches of about this many pairs of tree and row, which fit a CPU cache.
 BATCH_ENTRIES = 2**18
 
+# The quantiles of the Poisson distribution of mean 1, to be picked by 16 random bits.
 MAX_WEIGHT = 15
-POISSON_CDF = np.array(list(accumulate(math.exp(-1) / math.factorial(k) for k in range(MAX_WEIGHT))))
+POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_WEIGHT)])
+POISSON_DRAWS = POISSON_CDF.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype("u1")
+
+
+def gather(table: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``table[index]`` for indexes known to be valid; wrapping costs a third of checking them."""
+    return table.take(index, mode="wrap")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -77,9 +83,9 @@ def tree_seeds(seed: int, trees: np.ndarray) -> np.ndarray:
 def row_weights(keys: np.ndarray, trees: np.ndarray, seed: int, bootstrap: bool) -> np.ndarray:
     """How often each tree draws each row: the Poisson bootstrap, which needs no other rows."""
     if not bootstrap:
-        return np.ones((len(trees), len(keys)), "i8")
-    uniform = (mix(tree_seeds(seed, trees)[:, None] ^ mix(keys.astype("u8"))) >> 11) / 2**53
-    return POISSON_CDF.searchsorted(uniform)
+        return np.ones((len(trees), len(keys)), "u1")
+    bits = mix(tree_seeds(seed, trees)[:, None] ^ mix(keys.astype("u8"))) >> 48
+    return gather(POISSON_DRAWS, bits.view("i8"))
 
 
 def new_roots(trees: np.ndarray, seed: int) -> np.ndarray:

@@ -24,53 +24,52 @@ class SlicedRows:
 
     rows: DataFrame
     order: Sequence[Column]
+    n_slices: int
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, order: Sequence[Column], by: Sequence[str] = ()
-    ) -> "SlicedRows":
+    def of(cls, frame: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> "SlicedRows":
         """Slice ``frame``. Range bounds are sampled, so the result is pinned by a checkpoint."""
         ranged = frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
+        pinned = cut_lineage(ranged)
+        # Adaptive execution merges small input into one slice, which then needs no more shuffles.
+        n_slices = max(pinned.rdd.getNumPartitions(), 1)
         # As one struct, null group values join to each other like any other value.
         group = F.struct(*by) if by else F.lit(0)
-        return cls(cut_lineage(ranged).withColumn(GROUP, group), order)
+        return cls(pinned.coalesce(n_slices).withColumn(GROUP, group), order, n_slices)
 
     def with_neighbours(self, value: Column) -> "SlicedRows":
         """Add ``is_first`` and ``next_value``, the never-null ``value`` of the group's next row."""
         inside, across = self._inside_slice(), _across_slices()
-        marked = self.rows.withColumn("_opens", F.row_number().over(inside) == 1)
-        per_slice = marked.where("_opens").select(
-            GROUP,
-            SLICE,
-            (F.row_number().over(across) == 1).alias("is_first"),
-            F.lead(value).over(across).alias("next_value"),
+        rows = self.rows.withColumns(
+            {"is_first": F.row_number().over(inside) == 1, "next_value": F.lead(value).over(inside)}
         )
-        neighbours = {
-            "is_first": F.col("is_first") & F.col("_opens"),
-            "next_value": F.coalesce(F.lead(value).over(inside), F.col("next_value")),
-        }
-        joined = marked.join(per_slice, [GROUP, SLICE])
-        return replace(self, rows=joined.withColumns(neighbours).drop("_opens"))
+        if self.n_slices > 1:
+            per_slice = rows.where("is_first").select(
+                GROUP,
+                SLICE,
+                (F.row_number().over(across) == 1).alias("_first_slice"),
+                F.lead(value).over(across).alias("_next_slice"),
+            )
+            mended = {
+                "is_first": F.col("is_first") & F.col("_first_slice"),
+                "next_value": F.coalesce("next_value", "_next_slice"),
+            }
+            rows = rows.join(per_slice, [GROUP, SLICE]).withColumns(mended)
+        return replace(self, rows=rows.drop("_first_slice", "_next_slice"))
 
     def running_totals(self, weights: Mapping[str, Column]) -> DataFrame:
         """Add, per weight, ``<name>_so_far`` (this row included) and ``<name>_total``."""
-        per_slice = self.rows.groupBy(GROUP, SLICE).agg(
-            *aliased({name: F.sum(weight) for name, weight in weights.items()})
-        )
-        earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        whole = _across_slices().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        carried = per_slice.select(
-            GROUP,
-            SLICE,
-            *[F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in weights],
-            *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
-        )
-        up_to_row = self._inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        so_far = {
-            f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(weight).over(up_to_row)
-            for name, weight in weights.items()
-        }
-        return self.rows.join(carried, [GROUP, SLICE]).withColumns(so_far).drop(GROUP, SLICE)
+        rows = self.rows.withColumns(_sums(weights, self._inside_slice()))
+        if self.n_slices > 1:
+            subtotals = {name: F.sum(weight) for name, weight in weights.items()}
+            per_slice = self.rows.groupBy(GROUP, SLICE).agg(*aliased(subtotals))
+            sums = _sums({name: F.col(name) for name in weights}, _across_slices())
+            before = {f"_{name}_before": sums[f"{name}_so_far"] - F.col(name) for name in weights}
+            totals = {f"{name}_total": sums[f"{name}_total"] for name in weights}
+            carried = per_slice.select(GROUP, SLICE, *aliased(before | totals))
+            so_far = {f"{name}_so_far": F.expr(f"_{name}_before + {name}_so_far") for name in weights}
+            rows = rows.drop(*totals).join(carried, [GROUP, SLICE]).withColumns(so_far).drop(*before)
+        return rows.drop(GROUP, SLICE)
 
     def _inside_slice(self) -> WindowSpec:
         return Window.partitionBy(GROUP, SLICE).orderBy(*self.order)
@@ -80,6 +79,16 @@ def _across_slices() -> WindowSpec:
     return Window.partitionBy(GROUP).orderBy(SLICE)
 
 
+def _sums(weights: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    ends = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
+    frames = {part: window.rowsBetween(Window.unboundedPreceding, end) for part, end in ends.items()}
+    return {
+        f"{name}_{part}": F.sum(weight).over(frame)
+        for part, frame in frames.items()
+        for name, weight in weights.items()
+    }
+
+
 def running_totals(
     frame: DataFrame, weights: Sequence[str], order: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
