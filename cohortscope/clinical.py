@@ -32,6 +32,22 @@ TEXT_FEATURES = ("sex", "chest_pain_type", "resting_ecg", "exercise_angina", "st
 NUMBER_CODED_CATEGORIES = ("fasting_bs",)
 CATEGORICAL_FEATURES = TEXT_FEATURES + NUMBER_CODED_CATEGORIES
 
+# The camel-case names under which loose CSV files often carry the clinical columns.
+HEADER_ALIASES = {
+    "Age": "age",
+    "Sex": "sex",
+    "ChestPainType": "chest_pain_type",
+    "RestingBP": "resting_bp",
+    "Cholesterol": "cholesterol",
+    "FastingBS": "fasting_bs",
+    "RestingECG": "resting_ecg",
+    "MaxHR": "max_hr",
+    "ExerciseAngina": "exercise_angina",
+    "Oldpeak": "oldpeak",
+    "ST_Slope": "st_slope",
+    "HeartDisease": LABEL,
+}
+
 # The features that separate the outcomes most clearly, and so get tables per class.
 LEADING_CATEGORIES = ("chest_pain_type", "st_slope", "exercise_angina")
 LEADING_MEASURES = ("max_hr", "oldpeak", "age")

@@ -1,32 +1,22 @@
 """The Gini forest, and with it the single decision tree, as a ``pyspark.ml`` stage."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.metrics import predicted_class
-from cohortscope.models import nodes as trees
 from cohortscope.models.features import trainable_rows
-from cohortscope.models.growth import (
-    Crowns,
-    Fit,
-    Grower,
-    Limits,
-    feature_matrix,
-    read_blocks,
-    row_type,
-)
-from cohortscope.models.nodes import FITTED_NODE, FULL_VOTE, NONE
+from cohortscope.models.growth import Crowns, Fit, Grower, Limits
+from cohortscope.models.nodes import FULL_VOTE, NONE, fitted
 from cohortscope.models.persistence import Persistent
 from cohortscope.models.settings import ForestSettings
+from cohortscope.models.voting import vote_by_broadcast, vote_by_shuffle
 from cohortscope.operators.selection import top_rows
 from cohortscope.operators.splitting import SEED
 from cohortscope.session import cut_lineage, small_table, use_all_cores
@@ -34,7 +24,6 @@ from cohortscope.session import cut_lineage, small_table, use_all_cores
 # A piece is a crown (``branch`` -1) or trees of a branch. ``removed`` has, for each of its
 # ``trees``, the impurity that each feature removes.
 PIECE_SCHEMA = "branch bigint, nodes binary, trees array<bigint>, removed array<array<double>>"
-VOTE_SCHEMA = "key bigint, votes bigint"
 
 
 class GiniForest(Estimator):
@@ -59,7 +48,9 @@ class GiniForest(Estimator):
         grower = Grower.of(trainable_rows(dataset, self.key, self.label), self.seed, self.limits)
         fits, n_features = [Fit(self.settings)], grower.n_features
 
-        def keep_nodes(_fit: Fit, branch: int, grown: Iterator[np.ndarray], _held_out: np.ndarray):
+        def keep_nodes(
+            branch: int, grown: Iterable[np.ndarray], _held_out: np.ndarray
+        ) -> Iterator[pa.RecordBatch]:
             return (_piece(branch, nodes, n_features) for nodes in grown)
 
         parts = []
@@ -69,7 +60,7 @@ class GiniForest(Estimator):
             parts.append(cut_lineage(branches.union(tops)))
             crowns.shared.unpersist()
         pieces = reduce(DataFrame.union, parts)
-        return GiniForestModel(pieces, self.settings, n_features, self.limits)
+        return GiniForestModel(pieces, self.settings, self.limits)
 
 
 class GiniForestModel(Model, Persistent):
@@ -80,11 +71,10 @@ class GiniForestModel(Model, Persistent):
     """
 
     def __init__(
-        self, pieces: DataFrame, settings: ForestSettings, n_features: int, limits: Limits = Limits()
+        self, pieces: DataFrame, settings: ForestSettings, limits: Limits = Limits()
     ) -> None:
         super().__init__()
-        self.pieces, self.settings = pieces, settings
-        self.n_features, self.limits = n_features, limits
+        self.pieces, self.settings, self.limits = pieces, settings, limits
 
     def importances(self, feature_names: Sequence[str], count: int | None = None) -> DataFrame:
         """Features by their share of a tree's impurity decrease, averaged over trees that split."""
@@ -107,108 +97,31 @@ class GiniForestModel(Model, Persistent):
     def save_data(self, path: str) -> dict[str, Any]:
         """Write the pieces as Parquet."""
         self.pieces.write.parquet(path)
-        return {"settings": self.settings._asdict(), "n_features": self.n_features}
+        return self.settings._asdict()
 
     @classmethod
     def load_data(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
         """Read the pieces back."""
         pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
-        return cls(pieces, ForestSettings(**state["settings"]), state["n_features"])
+        return cls(pieces, ForestSettings(**state))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         size = self.pieces.agg(F.sum(F.octet_length("nodes"))).first()[0]
         if size <= self.limits.model_bytes:
-            voted = self._vote_by_broadcast(dataset)
+            voted = vote_by_broadcast(use_all_cores(dataset), self.pieces)
         elif dataset.isStreaming:
             raise ValueError("this forest is too large to broadcast; score it in foreachBatch")
         else:
-            voted = self._vote_by_shuffle(dataset)
+            voted = vote_by_shuffle(use_all_cores(dataset), self.pieces, self.limits.task_rows)
         score = F.col("votes") / (FULL_VOTE * self.settings.n_estimators)
         return voted.withColumns({"score": score, "prediction": predicted_class(score)}).drop("votes")
 
-    def _vote_by_broadcast(self, dataset: DataFrame) -> DataFrame:
-        by_branch = defaultdict(list)
-        for branch, nodes in self.pieces.select("branch", "nodes").collect():
-            by_branch[branch].append(np.frombuffer(nodes, FITTED_NODE))
-        shared, n_features = dataset.sparkSession.sparkContext.broadcast(by_branch), self.n_features
-
-        @F.arrow_udf("bigint")
-        def votes(features: pa.Array) -> pa.Array:
-            values, pieces = feature_matrix(features, n_features), shared.value
-            total = _votes(pieces[NONE], values)
-            for crown in pieces[NONE]:
-                for branch, members in _branch_members(crown, values):
-                    total[members] += _votes(pieces[branch], values[members])
-            missing = features.is_null().to_numpy(zero_copy_only=False)
-            padded = np.zeros(len(features), "i8")
-            padded[~missing] = total
-            return pa.array(padded, mask=missing)
-
-        return use_all_cores(dataset).withColumn("votes", votes("features"))
-
-    def _vote_by_shuffle(self, dataset: DataFrame) -> DataFrame:
-        """Route rows through the crowns, one bounded broadcast each, to their branches."""
-        numbered = use_all_cores(dataset).withColumn("_row", F.monotonically_increasing_id())
-        numbered = cut_lineage(numbered)
-        rows = numbered.dropna(subset="features").select(F.col("_row").alias("key"), "features")
-
-        votes, parcels = [], []
-        for (nodes,) in self.pieces.where(F.col("branch") == NONE).select("nodes").toLocalIterator():
-            crown = dataset.sparkSession.sparkContext.broadcast(np.frombuffer(nodes, FITTED_NODE))
-            votes.append(self._crown_votes(rows, crown))
-            parcels.append(self._parcels(rows, crown))
-        votes.append(self._branch_votes(cut_lineage(reduce(DataFrame.union, parcels))))
-
-        summed = reduce(DataFrame.union, votes).groupBy(F.col("key").alias("_row"))
-        return numbered.join(summed.agg(F.sum("votes").alias("votes")), "_row", "left").drop("_row")
-
-    def _crown_votes(self, rows: DataFrame, crown: Broadcast) -> DataFrame:
-        n_features = self.n_features
-
-        @F.arrow_udf("bigint")
-        def votes(features: pa.Array) -> pa.Array:
-            return pa.array(_votes([crown.value], feature_matrix(features, n_features)))
-
-        return rows.select("key", votes("features").alias("votes"))
-
-    def _parcels(self, rows: DataFrame, crown: Broadcast) -> DataFrame:
-        n_features, block_rows = self.n_features, self.limits.task_rows
-
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in read_blocks(batches, n_features, block_rows):
-                values = np.ascontiguousarray(block["values"])
-                for branch, members in _branch_members(crown.value, values):
-                    parcel = block.take(members).tobytes()
-                    yield pa.record_batch({"branch": [branch], "n": [len(members)], "rows": [parcel]})
-
-        return rows.mapInArrow(send, "branch bigint, n bigint, rows binary")
-
-    def _branch_votes(self, parcels: DataFrame) -> DataFrame:
-        """Bring parcels and branches together. A branch that many rows reach is copied."""
-        layout = row_type(self.n_features)
-        copies = parcels.groupBy("branch").agg(
-            F.ceil(F.sum("n") / self.limits.task_rows).alias("copies")
-        )
-        salted = parcels.join(copies, "branch").withColumn("copy", F.expr("pmod(xxhash64(rows), copies)"))
-        copied = self.pieces.join(copies, "branch").selectExpr(
-            "branch", "nodes", "explode(sequence(0L, copies - 1)) AS copy"
-        )
-
-        def vote(arrived: pa.Table, pieces: pa.Table) -> pa.Table:
-            rows = np.frombuffer(b"".join(arrived["rows"].to_pylist()), layout)
-            nodes = [np.frombuffer(piece, FITTED_NODE) for piece in pieces["nodes"].to_pylist()]
-            votes = _votes(nodes, np.ascontiguousarray(rows["values"]))
-            return pa.table({"key": rows["key"], "votes": votes})
-
-        together = salted.groupBy("branch", "copy").cogroup(copied.groupBy("branch", "copy"))
-        return together.applyInArrow(vote, VOTE_SCHEMA)
-
 
 def _piece(branch: int, nodes: np.ndarray, n_features: int) -> pa.RecordBatch:
     numbers, tree = np.unique(nodes["tree"], return_inverse=True)
     removed = np.zeros((len(numbers), n_features))
     np.add.at(removed, (tree, nodes["feature"]), nodes["impurity_removed"])
-    fields = [branch, trees.fitted(nodes).tobytes(), numbers.tolist(), removed.tolist()]
+    fields = [branch, fitted(nodes).tobytes(), numbers.tolist(), removed.tolist()]
     return pa.record_batch([[field] for field in fields], ["branch", "nodes", "trees", "removed"])
 
 
@@ -219,17 +132,3 @@ def _crown_pieces(spark: SparkSession, crowns: Crowns, n_features: int) -> DataF
         return (_piece(NONE, nodes, n_features) for _, nodes in shared.value)
 
     return spark.range(1, numPartitions=1).mapInArrow(unpack, PIECE_SCHEMA)
-
-
-def _votes(pieces: Iterable[np.ndarray], values: np.ndarray) -> np.ndarray:
-    """Each row's sum of votes over all trees of the pieces."""
-    total = np.zeros(len(values), "i8")
-    for nodes in pieces:
-        for roots in trees.in_batches(np.flatnonzero(nodes["is_root"]), len(values)):
-            total += nodes["vote"][trees.descend(nodes, roots, values)].sum(axis=0)
-    return total
-
-
-def _branch_members(crown: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    for leaf, members in trees.rows_by_branch(crown, np.flatnonzero(crown["is_root"]), values):
-        yield int(crown["branch"][leaf]), members

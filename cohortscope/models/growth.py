@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cohortscope.models import nodes as trees
 from cohortscope.models.branches import MAX_TASK_ROWS, RowBlock, finish_branches, unpack
 from cohortscope.models.nodes import NONE
+from cohortscope.models.parcels import PARCEL_SCHEMA, Packer, open_parcels, read_blocks
 from cohortscope.models.settings import ForestSettings
 from cohortscope.models.splits import COUNTS, cheapest_splits, split_candidates
 from cohortscope.session import cut_lineage, use_all_cores
@@ -62,37 +63,8 @@ class Crowns(NamedTuple):
     n_branches: int
 
 
-# Called with a fit, a branch's number, its grown nodes in batches, and its held-out rows.
-Harvest = Callable[[Fit, int, Iterator[np.ndarray], np.ndarray], Iterator[pa.RecordBatch]]
-
-
-def row_type(n_features: int) -> np.dtype:
-    """The layout of rows inside tasks and in the parcels that are shuffled."""
-    fields = [("key", "i8"), ("values", "f8", (n_features,)), ("label", "i4"), ("fold", "i4")]
-    return np.dtype(fields)
-
-
-def feature_matrix(features: pa.Array, n_features: int) -> np.ndarray:
-    """The non-null feature arrays of an Arrow column as a rows-by-features matrix."""
-    return features.flatten().to_numpy().reshape(-1, n_features)
-
-
-def read_blocks(
-    batches: Iterable[pa.RecordBatch], n_features: int, size: int
-) -> Iterator[np.ndarray]:
-    """A partition's rows, gathered until a block reaches ``size``."""
-    pending: list[np.ndarray] = []
-    for batch in batches:
-        rows = np.zeros(batch.num_rows, row_type(n_features))
-        rows["values"] = feature_matrix(batch["features"], n_features)
-        for name in set(batch.schema.names) - {"features"}:
-            rows[name] = batch[name].to_numpy()
-        pending.append(rows)
-        if sum(map(len, pending)) >= size:
-            yield np.concatenate(pending)
-            pending = []
-    if pending:
-        yield np.concatenate(pending)
+# Called with a branch's number, its grown nodes in batches, and its held-out rows.
+Harvest = Callable[[int, Iterable[np.ndarray], np.ndarray], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -123,10 +95,10 @@ class Grower:
         batch: list[tuple[int, np.ndarray]] = []
         for number, fit in enumerate(fits):
             roots = trees.new_roots(np.arange(fit.settings.n_estimators), self.seed)
-            if self.n_rows <= self.limits.task_rows:
-                crowns = [_share_out(roots, trees_per_branch, branch_numbers)]
-            else:
+            if self.splits_crowns:
                 crowns = self._split_large_nodes(fit, roots, branch_numbers)
+            else:
+                crowns = [_share_out(roots, trees_per_branch, branch_numbers)]
             for crown in crowns:
                 size = sum(len(nodes) for _, nodes in batch)
                 if batch and size + len(crown) > self.limits.crown_nodes:
@@ -139,27 +111,27 @@ class Grower:
         self, fits: Sequence[Fit], crowns: Crowns, harvest: Harvest, schema: str
     ) -> DataFrame:
         """Shuffle each branch's rows to one task, finish it there and return its ``harvest``."""
-        shared, seed = crowns.shared, self.seed
-        n_features, block_rows = self.n_features, self.limits.task_rows
+        shared, seed, block_rows = crowns.shared, self.seed, self.limits.task_rows
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in read_blocks(batches, n_features, block_rows):
-                for place, (number, crown) in enumerate(shared.value):
-                    for branch, parcel in _parcels(rows, crown, fits[number], seed):
-                        yield pa.record_batch({"branch": [branch], "crown": [place], "rows": [parcel]})
+            for rows in read_blocks(batches, block_rows):
+                packer = Packer(rows)
+                for number, crown in shared.value:
+                    yield from map(packer.pack, _deliveries(rows, crown, fits[number], seed))
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parcels = pa.Table.from_batches(batches).to_pydict()
-            rows = np.frombuffer(b"".join(parcels.pop("rows")), row_type(n_features))
-            branch, (number, crown) = parcels["branch"][0], shared.value[parcels["crown"][0]]
-            fit = fits[number]
-            held_out = rows["fold"] == fit.held_out
-            grown = _finish(rows[~held_out], crown[crown["branch"] == branch], fit.settings, seed)
-            yield from harvest(fit, branch, grown, rows[held_out])
+            parcels = pa.Table.from_batches(batches)
+            branch, rows = parcels["branch"][0].as_py(), open_parcels(parcels)
+            for number, crown in shared.value:
+                if len(leaves := crown[crown["branch"] == branch]):
+                    held_out = rows["fold"] == fits[number].held_out
+                    grown = _finish(rows[~held_out], leaves, fits[number].settings, seed)
+                    yield from harvest(branch, grown, rows[held_out])
 
         # Branches are dealt out by number: hashing a few costly groups would leave cores idle.
-        tasks = min(max(crowns.n_branches, 1), 16 * self._cores)
-        parcels = self.rows.mapInArrow(send, "branch bigint, crown bigint, rows binary")
+        configured = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(max(crowns.n_branches, 1), max(configured, 8 * self._cores))
+        parcels = self.rows.mapInArrow(send, PARCEL_SCHEMA)
         dealt = parcels.withColumn("task", (F.col("branch") % tasks).cast("int"))
         grouped = dealt.repartitionById(tasks, "task").groupBy("task", "branch")
         return grouped.applyInArrow(finish, schema)
@@ -168,16 +140,20 @@ class Grower:
         self, fits: Sequence[Fit], crowns: Crowns, harvest: Harvest, schema: str
     ) -> DataFrame:
         """Apply ``harvest`` to the crowns themselves, block by block of held-out rows."""
-        shared, n_features, block_rows = crowns.shared, self.n_features, self.limits.task_rows
+        shared, block_rows = crowns.shared, self.limits.task_rows
 
         def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in read_blocks(batches, n_features, block_rows):
+            for rows in read_blocks(batches, block_rows):
                 for number, crown in shared.value:
-                    fit = fits[number]
-                    yield from harvest(fit, NONE, iter([crown]), rows[rows["fold"] == fit.held_out])
+                    yield from harvest(NONE, [crown], rows[rows["fold"] == fits[number].held_out])
 
         return self.rows.mapInArrow(visit, schema)
 
+    @property
+    def splits_crowns(self) -> bool:
+        """Whether roots are too large for a task. If not, a crown is only the unsplit roots."""
+        return self.n_rows > self.limits.task_rows
+
     @property
     def _cores(self) -> int:
         return self.rows.sparkSession.sparkContext.defaultParallelism
@@ -221,12 +197,13 @@ class Grower:
         seed, n_features, block_rows = self.seed, self.n_features, self.limits.task_rows
 
         def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in read_blocks(batches, n_features, block_rows):
-                yield from _count(rows[rows["fold"] != fit.held_out], *shared.value, fit.settings, seed)
+            for rows in read_blocks(batches, block_rows):
+                training = rows[rows["fold"] != fit.held_out]
+                yield from _count(training, *shared.value, fit.settings, seed)
 
         counts = self.rows.mapInArrow(count_values, COUNT_SCHEMA)
         best = cheapest_splits(split_candidates(counts, fit.settings.min_samples_leaf)).toArrow()
-        shared.unpersist()
+        shared.destroy()
 
         chosen = large[best["node"].to_numpy()]
         features = trees.drawn_features(crown[chosen], n_features, fit.settings)
@@ -270,17 +247,15 @@ def _count(
         yield pa.record_batch(columns, names=["node", "slot", "value", *COUNTS])
 
 
-def _parcels(
-    rows: np.ndarray, crown: np.ndarray, fit: Fit, seed: int
-) -> Iterator[tuple[int, bytes]]:
+def _deliveries(rows: np.ndarray, crown: np.ndarray, fit: Fit, seed: int) -> Iterator[trees.Delivery]:
     """One block's rows for each branch, without those that its tree neither draws nor judges."""
+
+    def needed(root: int) -> np.ndarray:
+        (weight,) = trees.row_weights(rows["key"], crown["tree"][[root]], seed, fit.settings.bootstrap)
+        return (weight > 0) | (rows["fold"] == fit.held_out)
+
     roots = np.flatnonzero(crown["parent"] == NONE)
-    for leaf, members in trees.rows_by_branch(crown, roots, np.ascontiguousarray(rows["values"])):
-        if crown["parent"][leaf] != NONE:
-            keys, tree = rows["key"][members], crown["tree"][[leaf]]
-            (weight,) = trees.row_weights(keys, tree, seed, fit.settings.bootstrap)
-            members = members[(weight > 0) | (rows["fold"][members] == fit.held_out)]
-        yield int(crown["branch"][leaf]), rows.take(members).tobytes()
+    return trees.deliveries(crown, roots, np.ascontiguousarray(rows["values"]), needed)
 
 
 def _finish(

@@ -5,7 +5,8 @@ task grows a part of it, on a retry too, and a tree under tighter limits is a cu
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -207,20 +208,30 @@ def descend(nodes: np.ndarray, roots: np.ndarray, values: np.ndarray) -> np.ndar
     return leaves.reshape(len(roots), len(values))
 
 
-def rows_by_branch(
-    nodes: np.ndarray, roots: np.ndarray, values: np.ndarray
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each branch that rows reach, a leaf that leads to it and the numbers of those rows."""
-    branch = nodes["branch"]
-    whole_trees = roots[branch[roots] != NONE]
-    for first in np.unique(branch[whole_trees], return_index=True)[1]:
-        yield whole_trees[first], np.arange(len(values))
-    for root in roots[branch[roots] == NONE]:
-        (leaves,) = descend(nodes, np.array([root]), values)
-        going = np.flatnonzero(branch[leaves] != NONE)
-        going = going[leaves[going].argsort()]
-        reached, starts = np.unique(leaves[going], return_index=True)
-        yield from zip(reached, np.split(going, starts[1:]))
+class Delivery(NamedTuple):
+    """Rows on their way to branches: the next ``sizes[i]`` row numbers go to ``branches[i]``."""
+
+    branches: np.ndarray
+    sizes: np.ndarray
+    members: np.ndarray
+
+
+def deliveries(
+    crown: np.ndarray,
+    roots: np.ndarray,
+    values: np.ndarray,
+    needed: Callable[[int], np.ndarray] | None = None,
+) -> Iterator[Delivery]:
+    """Route rows to the branches of a crown. ``needed(root)`` may mask rows for a single tree."""
+    branch, everyone = crown["branch"], np.arange(len(values))
+    for whole_trees in np.setdiff1d(branch[roots], [NONE]):
+        yield Delivery(np.array([whole_trees]), np.array([len(values)]), everyone)
+    for root in roots[branch[roots] == NONE] if (branch != NONE).any() else ():
+        members = everyone if needed is None else np.flatnonzero(needed(root))
+        (targets,) = branch[descend(crown, np.array([root]), values[members])]
+        members, targets = members[targets != NONE], targets[targets != NONE]
+        if len(members):
+            yield Delivery(*np.unique(targets, return_counts=True), members[targets.argsort()])
 
 
 def detached(nodes: np.ndarray) -> np.ndarray:

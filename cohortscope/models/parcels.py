@@ -1,0 +1,95 @@
+"""How rows enter Python tasks, and how they travel between them.
+
+A row goes to one branch of every tree, so rows are shuffled in *parcels*: one Spark row holds, as
+bytes, all the rows that one block sends to one branch.
+"""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from cohortscope.models.nodes import Delivery
+
+PARCEL_SCHEMA = "branch bigint, n_rows bigint, layout string, rows binary"
+
+# Numpy's codes for 8- and 16-bit integers and 32- and 64-bit floats. A layout has one per feature.
+VALUE_CODES = "bhfd"
+IDENTITY = [("key", "i8"), ("label", "i1"), ("fold", "i2")]
+
+
+def feature_matrix(features: pa.Array) -> np.ndarray:
+    """The non-null arrays of an Arrow column, all of one length, as a matrix."""
+    n_rows = len(features) - features.null_count
+    values = features.flatten().to_numpy()
+    return values.reshape(n_rows, len(values) // max(n_rows, 1))
+
+
+def read_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """A partition's ``features`` (as ``values``) and identity, gathered until ``size`` rows."""
+    pending: list[np.ndarray] = []
+    for batch in batches:
+        values = feature_matrix(batch["features"])
+        rows = _blank_rows(*values.shape)
+        rows["values"] = values
+        for name in set(batch.schema.names) - {"features"}:
+            rows[name] = batch[name].to_numpy()
+        pending.append(rows)
+        if sum(map(len, pending)) >= size:
+            yield np.concatenate(pending)
+            pending = []
+    if pending:
+        yield np.concatenate(pending)
+
+
+class Packer:
+    """Makes parcels from a block, keeping each feature in the smallest type that loses nothing."""
+
+    def __init__(self, rows: np.ndarray) -> None:
+        self.layout = "".join(_smallest_code(column) for column in rows["values"].T)
+        columns = [*(rows[name] for name, _ in IDENTITY), *rows["values"].T]
+        records = np.rec.fromarrays(columns, dtype=_packed_type(self.layout))
+        self.records = np.asarray(records).view(f"V{records.itemsize}")
+
+    def pack(self, delivery: Delivery) -> pa.RecordBatch:
+        """One row of ``PARCEL_SCHEMA`` for each branch of the delivery."""
+        branches, sizes, members = delivery
+        offsets = np.append(0, sizes.cumsum() * self.records.itemsize).astype("i4")
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.records.take(members).tobytes())]
+        return pa.record_batch(
+            {
+                "branch": branches,
+                "n_rows": sizes,
+                "layout": pa.repeat(self.layout, len(branches)),
+                "rows": pa.Array.from_buffers(pa.binary(), len(branches), buffers),
+            }
+        )
+
+
+def open_parcels(parcels: pa.Table) -> np.ndarray:
+    """The rows of at least one parcel, as a block."""
+    blocks = []
+    for layout in parcels["layout"].unique().to_pylist():
+        contents = parcels["rows"].filter(pc.equal(parcels["layout"], layout))
+        records = np.frombuffer(b"".join(contents.to_pylist()), _packed_type(layout))
+        rows = _blank_rows(len(records), len(layout))
+        for name, _ in IDENTITY:
+            rows[name] = records[name]
+        for place in range(len(layout)):
+            rows["values"][:, place] = records[str(place)]
+        blocks.append(rows)
+    return np.concatenate(blocks)
+
+
+def _blank_rows(n_rows: int, n_features: int) -> np.ndarray:
+    return np.zeros(n_rows, np.dtype([("values", "f8", (n_features,)), *IDENTITY], align=True))
+
+
+def _packed_type(layout: str) -> np.dtype:
+    return np.dtype([*IDENTITY, *((str(place), code) for place, code in enumerate(layout))])
+
+
+def _smallest_code(values: np.ndarray) -> str:
+    with np.errstate(invalid="ignore", over="ignore"):
+        return next(code for code in VALUE_CODES if (values.astype(code) == values).all())

@@ -12,6 +12,8 @@ from pyspark.ml.util import (
 )
 from pyspark.sql import SparkSession
 
+from cohortscope.sources.files import is_complete
+
 
 class Persistent(MLWritable, MLReadable):
     """Gives a fitted stage ``save`` and ``load``, alone or inside a ``PipelineModel``."""
@@ -25,6 +27,11 @@ class Persistent(MLWritable, MLReadable):
         """Rebuild the stage from what ``save_data`` wrote and returned."""
         raise NotImplementedError
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        """Whether a stage was saved at ``path`` to its end."""
+        return is_complete(spark, f"{path}/metadata")
+
     def write(self) -> MLWriter:
         """The writer behind ``save``."""
         return _Writer(self)

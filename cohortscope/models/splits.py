@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortscope.operators.ordering import SlicedRows
-from cohortscope.session import cached
+from cohortscope.session import cached, small_table
 
 COUNTS = ("rows", "weight", "positive")
 
@@ -87,7 +87,7 @@ def readable_tree(rows: DataFrame, feature_names: Sequence[str], max_depth: int)
 
     rules = {k: (feature_names[split.slot], split.threshold) for k, split in splits.items()}
     table = [(k, k.bit_length() - 1, *sizes[k], *rules.get(k, (None, None))) for k in sorted(sizes)]
-    return rows.sparkSession.createDataFrame(table, NODE_TABLE_SCHEMA)
+    return small_table(rows.sparkSession, table, NODE_TABLE_SCHEMA)
 
 
 def _split_level(rows: DataFrame, splits: dict[int, Row], nodes: Sequence[int]) -> list[Row]:

@@ -13,6 +13,7 @@ from cohortscope.functions.values import translate
 from cohortscope.operators.lookup import lookup
 from cohortscope.operators.ordering import number_rows
 from cohortscope.operators.reshape import long_categories, nan_to_null
+from cohortscope.session import cut_lineage
 
 # Spark searches a literal map from the start, so longer dictionaries are faster as joins.
 INLINE_ENTRIES = 256
@@ -22,14 +23,14 @@ MISSING_CODE = -1
 def encode_categories(frame: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by its dictionary code; a null or unlisted value becomes null."""
     entries = dictionary.where(F.col("feature").isin(*columns))
-    head = entries.orderBy(F.length("category")).take(INLINE_ENTRIES + 1)
+    head = entries.take(INLINE_ENTRIES + 1)
     if len(head) <= INLINE_ENTRIES:
         codes = {name: {} for name in columns}
         for entry in head:
             codes[entry.feature][entry.category] = entry.code
         return frame.withColumns({name: translate(name, codes[name]) for name in columns})
 
-    encoded = frame
+    encoded, entries = frame, cut_lineage(entries)
     for name in columns:
         own = entries.where(F.col("feature") == name)
         table = own.select(F.col("category").alias(name), F.col("code").alias("_code"))

@@ -14,7 +14,7 @@ MAX_SALTED_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table``, which should be stored or checkpointed, against the broadcast limit."""
+    """Measure ``table`` against the broadcast limit."""
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(16).cast("long"))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
@@ -28,8 +28,10 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of one row per key: broadcast if it measures small, else salted."""
-    table = cut_lineage(table)
+    """Left-join a table of one row per key: broadcast if it measures small, else salted.
+
+    ``table`` is read more than once, so it should be stored or checkpointed.
+    """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     if rows.isStreaming:

@@ -20,6 +20,12 @@ def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.as_matrix(pairs)
 
 
+def top_measure_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of imputed measures, from the most to the least strongly correlated."""
+    pairs = correlation.pearson_pairs(imputed_exams(spark, data_dir), MEASURES)
+    return correlation.strongest_pairs(pairs, TOP_PAIRS)
+
+
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation between all pairs of the measures, once imputed and once masked."""
     policies = {"imputed": imputed_exams, "masked": masked_exams}

@@ -57,3 +57,5 @@ FROM {coefficients("lab_panels", MARKER_NAMES, ranked=True)} WHERE in_order
 """
 
 TOP_CORRELATED_PAIRS = strongest(coefficients("lab_panels", MARKER_NAMES))
+
+TOP_MEASURE_PAIRS = f"WITH {IMPUTED} {strongest(coefficients('imputed', MEASURES))}"

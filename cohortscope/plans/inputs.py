@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.clinical import (
     CLINICAL_SCHEMA,
+    HEADER_ALIASES,
+    SITE,
     STANDARD_CODES,
     TEXT_FEATURES,
     ZERO_MEANS_UNMEASURED,
@@ -14,7 +16,7 @@ from cohortscope.operators.encoding import encode_categories
 from cohortscope.operators.selection import columns_of_type
 from cohortscope.session import small_table
 from cohortscope.sources import csv_exports
-from cohortscope.sources.tables import has_table, read_table
+from cohortscope.sources.tables import has_table, read_table, stream_table
 
 
 def imputed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def panels_and_markers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, l
 def export_chunks(spark: SparkSession, data_dir: str, balance: bool = True) -> DataFrame:
     """The sites' exports: the table ``exam_files`` or, without it, the folder's own CSV files."""
     if not has_table(spark, data_dir, "exam_files"):
-        return csv_exports.chunk_folder(spark, data_dir)
+        return csv_exports.rename_headers(csv_exports.chunk_folder(spark, data_dir), HEADER_ALIASES)
     files = read_table(spark, data_dir, "exam_files").select("file_id", "body")
     chunks = csv_exports.chunk_bodies(files)
     return csv_exports.balanced(chunks) if balance else chunks
@@ -63,3 +65,10 @@ def export_chunks(spark: SparkSession, data_dir: str, balance: bool = True) -> D
 def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the exports, typed as an exam or marked with why it cannot be."""
     return csv_exports.parse_lines(export_chunks(spark, data_dir), CLINICAL_SCHEMA)
+
+
+def arriving_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same exports as a stream of whole files."""
+    if not has_table(spark, data_dir, "exam_files"):
+        return csv_exports.stream_folder(spark, data_dir)
+    return stream_table(spark, data_dir, "exam_files").select("file_id", SITE, "body")

@@ -1,8 +1,9 @@
 """Single steps of modelling: preparing and splitting exams, fitting, tuning and scoring.
 
-Every fit stores ``unusable_rows``, the exams that it had to leave out with the column to blame.
+Every fit stores its ``model_input``, which lists the exams left out with the column to blame.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,10 +20,12 @@ from cohortscope.operators.splitting import assign_folds, split_name
 from cohortscope.plans.inputs import codebook, encoded_exams
 from cohortscope.sources.tables import read_table
 from cohortscope.sources.workspace import Workspace
-from cohortscope.study.experiment import Experiment, Settings, store_model_input
+from cohortscope.study.experiment import Experiment, Settings, store_model_input, usable_rows
 from cohortscope.study.scoring import SCORE_COLUMNS, load_scoring_model, save_scoring_model
 from cohortscope.study.training import Schedule, stages_table
 
+log = logging.getLogger(__name__)
+
 BASELINES = Schedule().baselines
 SEARCH_CENTRE = ForestSettings(n_estimators=100, max_depth=5)
 CHOSEN_FOREST = ForestSettings(n_estimators=300, max_depth=10, min_samples_leaf=2)
@@ -36,8 +39,7 @@ def model_input_table(
 ) -> DataFrame:
     """Store each exam as a feature vector and label, or with the column that makes it unusable."""
     workspace = Workspace.open(spark, "model_input_table", output_dir)
-    usable, unusable = store_model_input(encoded_exams(spark, data_dir), FEATURES, workspace)
-    return usable.unionByName(unusable, allowMissingColumns=True)
+    return store_model_input(encoded_exams(spark, data_dir), FEATURES, workspace).drop("status")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +97,8 @@ def baseline_cross_validation(
 def exact_gini_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A tree of depth 5 over all usable exams, trying every split point, as a table of rules."""
     workspace = Workspace.open(spark, "exact_gini_tree", output_dir)
-    usable, _ = store_model_input(encoded_exams(spark, data_dir), FEATURES, workspace)
-    return readable_tree(usable, FEATURES, READABLE_DEPTH)
+    model_input = store_model_input(encoded_exams(spark, data_dir), FEATURES, workspace)
+    return readable_tree(usable_rows(model_input), FEATURES, READABLE_DEPTH)
 
 
 def forest_grid_search(
@@ -160,7 +162,7 @@ def top_features_with_markers(
 ) -> DataFrame:
     """The fifteen most important features once routine blood markers join the clinical ones."""
     markers = read_table(spark, data_dir, "lab_panels").select(KEY, *ROUTINE_MARKERS)
-    tested = encoded_exams(spark, data_dir).join(markers, KEY)
+    tested = encoded_exams(spark, data_dir).join(markers, KEY, "left")
     workspace = Workspace.open(spark, "top_features_with_markers", output_dir)
     experiment = Experiment.prepare(tested, FEATURES + ROUTINE_MARKERS, workspace)
     return experiment.fit(BASELINES["forest"]).importances(experiment.features, TOP_FEATURES)
@@ -188,5 +190,6 @@ def _score_all(experiment: Experiment, settings: Settings) -> DataFrame:
     predictions = experiment.workspace.write(
         "predictions", scored.select(KEY, "label", split_name().alias("split"), "score", "prediction")
     )
-    experiment.workspace.write("scorecard", scorecard(predictions, by=["split"]))
+    for line in experiment.workspace.write("scorecard", scorecard(predictions, ["split"])).collect():
+        log.info("%s rows: accuracy %.4f, F1 %.4f", line.split, line.accuracy, line.f1)
     return predictions

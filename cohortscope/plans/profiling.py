@@ -33,6 +33,11 @@ QUARTILE_RANK_ERROR = 0.001
 MONTH = "exam_month"
 
 
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers of exams and of clinical columns, without reading any values."""
+    return profiling.shape(read_table(spark, data_dir, "exams").select(*CLINICAL_COLUMNS))
+
+
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the exam table and how many values each clinical column lacks."""
     return profiling.count_missing(read_table(spark, data_dir, "exams"), CLINICAL_COLUMNS)
@@ -64,6 +69,11 @@ def value_counts_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.count_categories(read_table(spark, data_dir, "exams"), CATEGORICAL_FEATURES)
 
 
+def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, spread, range and exact quartiles of every measure after masking."""
+    return profiling.describe(inputs.masked_exams(spark, data_dir), MEASURES)
+
+
 def describe_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, range and exact quartiles of every blood marker."""
     return profiling.describe(*inputs.panels_and_markers(spark, data_dir))
@@ -129,8 +139,7 @@ def monthly_summary_refresh(
     exams = inputs.masked_exams(spark, data_dir)
     summary = summaries.summarise_months(exams, MEASURES, "exam_time", MONTH)
     if months is None:
-        writer = summary.repartition(MONTH).write.option("partitionOverwriteMode", "static")
-        writer.parquet(workspace.path("monthly_summary"), mode="overwrite", partitionBy=MONTH)
+        workspace.write("monthly_summary", summary.repartition(MONTH), partition_by=MONTH)
     for month in months or ():
         rows = summaries.rows_of_month(exams, "exam_time", month)
         partition = summaries.summarise_months(rows, MEASURES, "exam_time", MONTH).drop(MONTH)

@@ -9,6 +9,8 @@ DESCRIPTION = """avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min_value,
        quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3,
        max(v) AS max_value"""
 
+TABLE_SHAPE = "SELECT count(*) AS n_rows, 12 AS n_columns FROM exams"
+
 MISSING_PROFILE = f"""
 SELECT feature, count(*) AS n_rows, 12 AS n_columns,
        count(*) FILTER (v IS NULL OR (feature = 'oldpeak' AND isnan(oldpeak))) AS n_missing,
@@ -54,6 +56,13 @@ FROM {cells("exams", CATEGORICAL_FEATURES, "VARCHAR")}
 GROUP BY ALL
 """
 
+DESCRIBE_MEASURES = f"""
+WITH {MASKED}
+SELECT feature, count(v) AS n_values, {DESCRIPTION}
+FROM (SELECT feature, if(isfinite(v), v, NULL) AS v FROM {cells("masked", MEASURES)})
+GROUP BY feature
+"""
+
 DESCRIBE_MARKERS = f"""
 SELECT feature, count(v) AS n_values, {DESCRIPTION}
 FROM (SELECT feature, if(isfinite(v), v, NULL) AS v FROM {cells("lab_panels", MARKER_NAMES)})

@@ -17,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+SMALL_INPUT_PER_CORE = 16 * 2**20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,14 +68,15 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a scan of fewer splits than there are cores, ahead of costly work on each row.
+    """Spread an input too small to be read by all cores, ahead of costly work on each row.
 
-    Large inputs already have enough splits and are not shuffled.
+    Its size is the optimizer's estimate, which runs nothing. Large inputs are not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame.rdd.getNumPartitions() >= cores:
+    if frame.isStreaming:
         return frame
-    return frame.repartition(cores)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return frame.repartition(cores) if estimate < cores * SMALL_INPUT_PER_CORE else frame
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -95,9 +97,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Submit the independent Spark jobs ``action(item)`` side by side; results keep their order."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    """Submit the independent Spark jobs ``action(item)`` side by side; results keep their order.
+
+    After a failure, the jobs that have not started are dropped.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortscope.session import new_run_dir, run_concurrently
+from cohortscope.session import new_run_dir, run_concurrently, small_table
 from cohortscope.sources.files import is_complete, is_folder
 
 log = logging.getLogger(__name__)
@@ -48,18 +48,25 @@ class Workspace:
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """Read the given columns of a table that nothing may have been written to yet."""
         if not is_folder(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema)
+            return small_table(self.spark, [], schema.toDDL())
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace the table by ``frame`` and return the stored copy."""
-        frame.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace the whole table by ``frame`` and return the stored copy."""
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        return self.read_or_empty(name, frame.schema)
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` as the table, unless this run resumes one that finished it."""
         return self.read(name) if self.can_skip(name) else self.write(name, build())
 
+    def divide(self, name: str, frame: DataFrame, by: str) -> DataFrame:
+        """A stage that sorts rows into one folder per value of a column, in a single pass."""
+        if self.can_skip(name):
+            return self.read_or_empty(name, frame.schema)
+        return self.write(name, frame, partition_by=by)
+
     def stages(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Run independent stages side by side."""
         tables = run_concurrently(self.spark, lambda item: self.stage(*item), builders.items())
@@ -76,7 +83,7 @@ class Workspace:
         """The workspace for a run that keeps finished stages, provided its inputs are the same."""
         current = " ".join([*(fingerprint(frame) for frame in inputs), settings])
         resumed = replace(self, resumes=True)
-        record = self.spark.range(1, numPartitions=1).select(F.lit(current).alias("fingerprint"))
+        record = small_table(self.spark, [(current,)], "fingerprint string")
         if resumed.stage("inputs", lambda: record).first().fingerprint != current:
             raise ValueError(f"{self.root} holds results of other inputs; use a new output folder")
         return resumed

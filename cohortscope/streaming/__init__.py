@@ -1 +1 @@
-"""Structured Streaming jobs that take in what has arrived, stop, and go on from there next time."""
+"""Structured Streaming building blocks that survive restarts without losing or doubling rows."""

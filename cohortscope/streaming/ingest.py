@@ -6,19 +6,17 @@ from pyspark.sql.types import StructType
 
 from cohortscope.session import cached
 from cohortscope.sources import csv_exports
-from cohortscope.sources.workspace import Workspace
-from cohortscope.streaming.sinks import for_each_batch
+from cohortscope.streaming.sinks import Sink
 
 
-def ingest_exports(
-    files: DataFrame, schema: StructType, label: str, workspace: Workspace
-) -> DataFrame:
+def ingest_exports(files: DataFrame, schema: StructType, label: str, sink: Sink) -> DataFrame:
     """Load a stream of files, each whole in ``body``, and return the ledger.
 
-    The tables ``accepted``, ``quarantine`` and ``ledger`` are partitioned by batch. A replayed
-    batch holds the same files and replaces its own partitions, so nothing is doubled. The ledger
-    is written last: a file listed there is complete in the other two.
+    The ledger is the sink's table. Like ``accepted`` and ``quarantine`` beside it, it is partitioned
+    by batch. A replayed batch holds the same files and replaces its own partitions, so nothing is
+    doubled. The ledger is written last: a file listed there is complete in the other two.
     """
+    workspace = sink.workspace
     identity = [name for name in files.columns if name != "body"]
 
     def ledger(parsed: DataFrame) -> DataFrame:
@@ -34,8 +32,8 @@ def ingest_exports(
         with cached(csv_exports.parse_lines(chunks, schema)) as parsed:
             workspace.write(f"accepted/batch={batch_id}", csv_exports.accepted_rows(parsed))
             workspace.write(f"quarantine/batch={batch_id}", csv_exports.rejected_lines(parsed))
-            workspace.write(f"ledger/batch={batch_id}", ledger(parsed))
+            workspace.write(f"{sink.name}/batch={batch_id}", ledger(parsed))
 
-    for_each_batch(files, workspace, "ingest", load)
+    sink.for_each_batch(files, load)
     layout = ledger(csv_exports.parse_lines(csv_exports.chunk_bodies(files), schema)).schema
-    return workspace.read_or_empty("ledger", layout)
+    return workspace.read_or_empty(sink.name, layout)

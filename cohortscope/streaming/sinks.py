@@ -1,12 +1,8 @@
-"""Exactly-once ways to keep a stored table in step with a stream.
-
-Each call works through everything that has arrived and then returns the table. Its progress and
-state are checkpointed in the workspace, so calling it again, on a schedule or after a failure,
-continues without losing or doubling a row. No watermark is set: however late a row is, it counts.
-"""
+"""Exactly-once ways to keep a stored table in step with a stream."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,60 +21,66 @@ STATE_DEFAULTS = {
 }
 
 
-def append_rows(stream: DataFrame, workspace: Workspace, name: str) -> DataFrame:
-    """Append to a Parquet table, whose commit log hides unfinished batches from readers."""
-    _drain(stream.writeStream.format("parquet").option("path", workspace.path(name)), workspace, name)
-    return workspace.read_or_empty(name, stream.schema)
-
+@dataclass(frozen=True)
+class Sink:
+    """The table ``name`` of a workspace as the destination of a stream.
 
-def refresh_summary(
-    totals: DataFrame,
-    workspace: Workspace,
-    name: str,
-    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-) -> DataFrame:
-    """After each batch, replace a table by ``finish`` of the running aggregate ``totals``."""
+    Each method works through everything that has arrived and then returns; with an ``interval``
+    such as ``"5 minutes"`` it keeps running instead. Progress and state are checkpointed in the
+    workspace, so a later call continues without losing or doubling a row. No watermark is set:
+    however late a row is, it counts.
+    """
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        workspace.write(name, finish(batch))
+    workspace: Workspace
+    name: str
+    interval: str | None = None
 
-    _drain(totals.writeStream.outputMode("complete").foreachBatch(publish), workspace, name)
-    return workspace.read_or_empty(name, finish(totals).schema)
+    def append(self, stream: DataFrame) -> DataFrame:
+        """Append to a Parquet table, whose commit log hides unfinished batches from readers."""
+        self._run(stream.writeStream.format("parquet").option("path", self._path))
+        return self.workspace.read_or_empty(self.name, stream.schema)
 
+    def refresh(
+        self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    ) -> DataFrame:
+        """After each batch, replace the table by ``finish`` of the running aggregate ``totals``."""
 
-def upsert_newest(
-    stream: DataFrame, workspace: Workspace, name: str, key: str, version: Sequence[str]
-) -> DataFrame:
-    """Keep each key's row with the greatest ``version``. Replaying a batch changes nothing."""
+        def publish(batch: DataFrame, _batch_id: int) -> None:
+            self.workspace.write(self.name, finish(batch))
 
-    def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return newest_per_key(stored.unionByName(changes), key, version)
+        self._run(totals.writeStream.outputMode("complete").foreachBatch(publish))
+        return self.workspace.read_or_empty(self.name, finish(totals).schema)
 
-    def table(spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, workspace.path(name), stream.schema, key)
+    def upsert_newest(self, stream: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+        """Keep each key's row with the greatest ``version``. Replaying a batch changes nothing."""
+        table = KeyedTable(self.workspace.spark, self._path, stream.schema, key)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table(batch.sparkSession).upsert(newest_per_key(batch, key, version), newest)
+        def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            return newest_per_key(stored.unionByName(changes), key, version)
 
-    for_each_batch(stream, workspace, name, upsert)
-    return table(workspace.spark).read()
+        def upsert(batch: DataFrame, _batch_id: int) -> None:
+            table.upsert(newest_per_key(batch, key, version), newest)
 
+        self.for_each_batch(stream, upsert)
+        return table.read()
 
-def for_each_batch(
-    stream: DataFrame, workspace: Workspace, name: str, write: Callable[[DataFrame, int], None]
-) -> None:
-    """Call ``write(batch, batch_id)``, which must be safe to repeat with the same arguments."""
-    _drain(stream.writeStream.foreachBatch(write), workspace, name)
+    def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        """Call ``write(batch, batch_id)``, which must be safe to repeat with the same arguments."""
+        self._run(stream.writeStream.foreachBatch(write))
 
+    @property
+    def _path(self) -> str:
+        return self.workspace.path(self.name)
 
-def _drain(writer: DataStreamWriter, workspace: Workspace, name: str) -> None:
-    checkpointed = writer.option("checkpointLocation", workspace.path(f"progress/{name}"))
-    with _session_defaults(workspace.spark, STATE_DEFAULTS):
-        query = checkpointed.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        progress = self.workspace.path(f"progress/{self.name}")
+        with _session_defaults(self.workspace.spark, STATE_DEFAULTS):
+            query = writer.trigger(**trigger).start(checkpointLocation=progress)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from cohortscope.models.settings import ForestSettings
 from cohortscope.models.validation import FOLD_SCHEMA, ForestValidator, cross_validate
 from cohortscope.operators import evaluation, roc
 from cohortscope.operators.splitting import assign_folds
-from cohortscope.session import cached, small_table
+from cohortscope.session import small_table
 from cohortscope.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -25,23 +25,28 @@ log = logging.getLogger(__name__)
 Settings = ForestSettings | BoostingSettings
 
 
-def classifier(settings: Settings, label: str = "label") -> Estimator:
+def classifier(settings: Settings) -> Estimator:
     """The learner that a kind of settings stands for."""
     learner = GiniForest if isinstance(settings, ForestSettings) else Boosting
-    return learner(settings, KEY, label)
+    return learner(settings, KEY)
 
 
 def store_model_input(
     encoded: DataFrame, features: Sequence[str], workspace: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """Divide numeric exams into ``usable_rows`` and ``unusable_rows``, which name the culprit."""
-    with cached(separate_label(assemble(encoded, features), KEY, LABEL)) as table:
-        good, bad = table.where("bad_column IS NULL"), table.where("bad_column IS NOT NULL")
-        usable = workspace.stage("usable_rows", lambda: good.drop("bad_column"))
-        unusable = workspace.stage("unusable_rows", lambda: bad.select(KEY, "bad_column"))
-    if log.isEnabledFor(logging.INFO):
-        log.info("unusable rows by column: %s", dict(unusable.groupBy("bad_column").count().collect()))
-    return usable, unusable
+) -> DataFrame:
+    """Store numeric exams under ``model_input`` as usable, or as unusable with their bad column."""
+    status = F.when(F.isnull("bad_column"), "usable").otherwise("unusable")
+    table = separate_label(assemble(encoded, features), KEY, LABEL).withColumn("status", status)
+    stored = workspace.divide("model_input", table, by="status")
+    culprits = stored.where("status = 'unusable'").groupBy("bad_column").count().collect()
+    if culprits:
+        log.warning("rows that no model can use, by column: %s", dict(sorted(culprits)))
+    return stored
+
+
+def usable_rows(model_input: DataFrame) -> DataFrame:
+    """Key, ``features`` and ``label`` from the usable partition of the model input."""
+    return model_input.where("status = 'usable'").select(KEY, "features", "label")
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,7 @@ class Experiment:
         cls, encoded: DataFrame, features: Sequence[str], workspace: Workspace
     ) -> "Experiment":
         """Report the unusable exams, hold out a fifth of the others, and fold the rest."""
-        usable, _ = store_model_input(encoded, features, workspace)
+        usable = usable_rows(store_model_input(encoded, features, workspace))
         return cls(assign_folds(usable, KEY, "label"), features, workspace)
 
     @property
