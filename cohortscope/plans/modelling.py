@@ -75,13 +75,16 @@ def random_forest_baseline(
 
 
 def baseline_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schedule: Schedule = Schedule(),
 ) -> DataFrame:
     """The tree, boosting and forest baselines compared on the same five training folds."""
     experiment = _experiment(spark, data_dir, output_dir)
     tables = [
         experiment.cross_validate(settings).withColumn("model", F.lit(name))
-        for name, settings in BASELINES.items()
+        for name, settings in schedule.baselines.items()
     ]
     folds = reduce(DataFrame.unionByName, tables).select(
         "model",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,6 +21,9 @@ STATE_DEFAULTS = {
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so streams must start one at a time.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -75,7 +79,7 @@ class Sink:
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = self.workspace.path(f"progress/{self.name}")
-        with _session_defaults(self.workspace.spark, STATE_DEFAULTS):
+        with _STARTING, _session_defaults(self.workspace.spark, STATE_DEFAULTS):
             query = writer.trigger(**trigger).start(checkpointLocation=progress)
         try:
             query.awaitTermination()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortscope.clinical import CLINICAL_SCHEMA
 from cohortscope.session import build_session, small_table
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings
+from tests.support import plans_of_large_tables
 
 # Made up for the tests: ten exams with zeros, negatives, ties and values on each flag's threshold.
 TEN_EXAMS = [
@@ -31,6 +31,8 @@ TEN_EXAMS = [
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         # Tests are thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
@@ -38,7 +40,7 @@ def spark() -> SparkSession:
         # Far from UTC, so that results which depend on the session's time zone are caught.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -66,16 +68,6 @@ def ten_exams(spark: SparkSession) -> DataFrame:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many slices, salted joins, no broadcast."""
-    monkeypatch.setattr("cohortscope.operators.lookup.BROADCAST_BYTES", -1)
-    monkeypatch.setattr("cohortscope.operators.lookup.ROWS_PER_SALT", 20)
-    monkeypatch.setattr("cohortscope.operators.encoding.INLINE_ENTRIES", 0)
-    monkeypatch.setattr("cohortscope.sources.csv_exports.LINES_PER_CHUNK", 7)
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "7",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with plans_of_large_tables(spark):
         yield

@@ -1,13 +1,15 @@
 """Helpers for comparing Spark results with DuckDB and for building small tables."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -41,7 +43,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns and rows in any order; doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, actual.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
@@ -61,16 +63,35 @@ def column(frame: DataFrame, name: str, order: str) -> list:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a ``with`` block."""
+def plans_of_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones: many slices, salted joins, no broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "7",
+    }
     before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cohortscope.operators.lookup.BROADCAST_BYTES", -1)
+        patch.setattr("cohortscope.operators.lookup.ROWS_PER_SALT", 20)
+        patch.setattr("cohortscope.operators.encoding.INLINE_ENTRIES", 0)
+        patch.setattr("cohortscope.sources.csv_exports.LINES_PER_CHUNK", 7)
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
+def run_side_by_side(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:
+    """Finish independent queries together, which hides the latency of their many small jobs.
+
+    A failure is raised only by ``result()`` of the query that it belongs to.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job().toArrow(), job) for name, job in jobs.items()}
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

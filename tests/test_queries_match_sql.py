@@ -1,11 +1,12 @@
 """Every query with a fixed result against its statement in DuckDB SQL."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
 
 from cohortscope.plans.catalog import catalog
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plans_of_large_tables, run_side_by_side, run_sql
 
 QUERIES = catalog()
 STATEMENTS = {
@@ -34,21 +35,39 @@ SIZE_DEPENDENT = [
 ]
 
 
-def assert_matches_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, STATEMENTS[name]))
+def run_selected(request, spark, data_dir):
+    """Run the queries of the selected tests that use the requesting fixture."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in users]
+    return run_side_by_side({name: partial(QUERIES[name], spark, data_dir) for name in names})
+
+
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, small_dir):
+    return run_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def large_plan_results(request, spark, awkward_dir):
+    with plans_of_large_tables(spark):
+        return run_selected(request, spark, awkward_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(spark, small_dir, name)
+def test_on_ordinary_tables(ordinary_results, small_dir, name):
+    assert_same_rows(ordinary_results[name].result(), run_sql(small_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(spark, awkward_dir, name)
+def test_on_awkward_tables(awkward_results, awkward_dir, name):
+    assert_same_rows(awkward_results[name].result(), run_sql(awkward_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_large_tables(spark, awkward_dir, as_if_large, name):
-    assert_matches_sql(spark, awkward_dir, name)
+def test_with_the_plans_for_large_tables(large_plan_results, awkward_dir, name):
+    assert_same_rows(large_plan_results[name].result(), run_sql(awkward_dir, STATEMENTS[name]))
