@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 
 from cohortscope.models.nodes import (
     MAX_WEIGHT,
@@ -15,6 +16,7 @@ from cohortscope.models.nodes import (
     gather,
     row_weights,
 )
+from cohortscope.models.parcels import Block
 from cohortscope.models.settings import ForestSettings
 
 # The three counts of a node share one integer, 21 bits each, so that one addition updates them
@@ -23,7 +25,8 @@ FIELD_BITS = 21
 FIELD_MASK = 2**FIELD_BITS - 1
 MAX_TASK_ROWS = 2**20
 
-# A row's kind is twice its weight plus its label; this table gives its packed counts.
+# An entry is a row as one tree drew it: the row's number, followed by the bits of its kind, which
+# is twice its weight plus its label.
 KIND_BITS = 5
 KIND_MASK = 2**KIND_BITS - 1
 PACKED_BY_KIND = np.array(
@@ -35,30 +38,37 @@ PACKED_BY_KIND = np.array(
 )
 
 
+def row_numbers(entries: np.ndarray) -> np.ndarray:
+    """The rows that entries stand for."""
+    return entries >> KIND_BITS
+
+
 def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, weight and positive weight."""
     return packed & FIELD_MASK, (packed >> FIELD_BITS) & FIELD_MASK, packed >> 2 * FIELD_BITS
 
 
-class RowBlock:
+class RankedBlock:
     """Training rows, each value replaced by its place among the block's values of that feature."""
 
-    def __init__(self, rows: np.ndarray) -> None:
-        columns = [np.unique(column, return_inverse=True) for column in rows["values"].T]
-        self.keys, self.labels = rows["key"].copy(), rows["label"].astype("i8")
-        self.n_features = len(columns)
-        self.widths = np.array([len(distinct) for distinct, _ in columns])
-        self.values = np.concatenate([distinct for distinct, _ in columns])
-        places = np.concatenate([places for _, places in columns])
-        self.places = places.astype(np.min_scalar_type(self.widths.max()))
+    def __init__(self, block: Block) -> None:
+        places, distinct = zip(*(pd.factorize(feature, sort=True, size_hint=1) for feature in block.values))
+        self.keys, self.labels = block.keys, block.labels.astype("u1")
+        self.n_features = len(distinct)
+        self.widths = np.array([len(values) for values in distinct])
+        self.values = np.concatenate(distinct)
+        narrow = np.min_scalar_type(self.widths.max())
+        self.places = np.concatenate(places, dtype=narrow, casting="unsafe")
 
     def value_at(self, feature: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The values that places stand for."""
         return self.values[(self.widths.cumsum() - self.widths)[feature] + place]
 
-    def entries(self, row: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Rows as a tree holds them: one integer for a row's number and its kind."""
-        return row << KIND_BITS | 2 * weight + self.labels[row]
+    def draw(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From trees-by-rows weights, how many rows each tree draws, and those rows as entries."""
+        drawn = weights > 0
+        entries = np.arange(len(self.keys)) << KIND_BITS | 2 * weights + self.labels
+        return np.count_nonzero(drawn, axis=1), gather(entries, np.flatnonzero(drawn))
 
     def places_of(self, feature: np.ndarray, sizes: np.ndarray, row: np.ndarray) -> np.ndarray:
         """The place of each row in the feature of its node, whose rows are ``sizes`` in a run."""
@@ -74,7 +84,7 @@ class RowBlock:
         Returns how many distinct values each node has in each of its features, and then, in that
         order and ascending, the place and the packed counts of those values.
         """
-        row, kind = entries >> KIND_BITS, entries & KIND_MASK
+        row, kind = row_numbers(entries), entries & KIND_MASK
         widths = self.widths[features].ravel()
         starts, n_cells = widths.cumsum() - widths, int(widths.sum())
 
@@ -104,14 +114,11 @@ class RowBlock:
 
 
 def finish_branches(
-    block: RowBlock, roots: np.ndarray, settings: ForestSettings, seed: int
+    block: RankedBlock, roots: np.ndarray, settings: ForestSettings, seed: int
 ) -> np.ndarray:
     """Grow the trees below ``roots``, all of which hold the whole block, one level at a time."""
-    weights = row_weights(block.keys, roots["tree"], seed, settings.bootstrap)
-    drawn = weights > 0
-    entries = block.entries(np.arange(len(block.keys)), weights).compress(drawn.ravel())
-    chosen = np.flatnonzero(drawn.any(axis=1))
-    sizes = np.count_nonzero(drawn[chosen], axis=1)
+    sizes, entries = block.draw(row_weights(block.keys, roots["tree"], seed, settings.bootstrap))
+    chosen, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
 
     nodes, n_nodes = roots.copy(), len(roots)
     while len(chosen):
@@ -124,7 +131,7 @@ def finish_branches(
         grows = np.zeros((len(chosen), 2), bool)
         left = nodes["left"][chosen]
         grows[left != NONE] = can_split(children, block.n_features, settings).reshape(-1, 2)
-        place = block.places_of(splits["feature"], sizes, entries >> KIND_BITS)
+        place = block.places_of(splits["feature"], sizes, row_numbers(entries))
         right = place > splits["place"].astype(place.dtype).repeat(sizes)
         sides = [~right & grows[:, 0].repeat(sizes), right & grows[:, 1].repeat(sizes)]
         entries = gather(entries, np.concatenate([np.flatnonzero(side) for side in sides]))
@@ -145,7 +152,7 @@ def _append(nodes: np.ndarray, size: int, children: np.ndarray) -> np.ndarray:
 
 
 def _best_splits(
-    block: RowBlock,
+    block: RankedBlock,
     features: np.ndarray,
     n_values: np.ndarray,
     places: np.ndarray,

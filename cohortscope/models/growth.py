@@ -22,9 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.models import nodes as trees
-from cohortscope.models.branches import MAX_TASK_ROWS, RowBlock, finish_branches, unpack
+from cohortscope.models.branches import (
+    MAX_TASK_ROWS,
+    RankedBlock,
+    finish_branches,
+    row_numbers,
+    unpack,
+)
 from cohortscope.models.nodes import NONE
-from cohortscope.models.parcels import PARCEL_SCHEMA, Packer, open_parcels, read_blocks
+from cohortscope.models.parcels import PARCEL_SCHEMA, Block, Packer, open_parcels, read_blocks
 from cohortscope.models.settings import ForestSettings
 from cohortscope.models.splits import COUNTS, cheapest_splits, split_candidates
 from cohortscope.session import cut_lineage, use_all_cores
@@ -64,7 +70,7 @@ class Crowns(NamedTuple):
 
 
 # Called with a branch's number, its grown nodes in batches, and its held-out rows.
-Harvest = Callable[[int, Iterable[np.ndarray], np.ndarray], Iterator[pa.RecordBatch]]
+Harvest = Callable[[int, Iterable[np.ndarray], Block], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -124,9 +130,9 @@ class Grower:
             branch, rows = parcels["branch"][0].as_py(), open_parcels(parcels)
             for number, crown in shared.value:
                 if len(leaves := crown[crown["branch"] == branch]):
-                    held_out = rows["fold"] == fits[number].held_out
-                    grown = _finish(rows[~held_out], leaves, fits[number].settings, seed)
-                    yield from harvest(branch, grown, rows[held_out])
+                    held_out = rows.folds == fits[number].held_out
+                    grown = _finish(rows.where(~held_out), leaves, fits[number].settings, seed)
+                    yield from harvest(branch, grown, rows.where(held_out))
 
         # Branches are dealt out by number: hashing a few costly groups would leave cores idle.
         configured = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -145,7 +151,7 @@ class Grower:
         def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in read_blocks(batches, block_rows):
                 for number, crown in shared.value:
-                    yield from harvest(NONE, [crown], rows[rows["fold"] == fits[number].held_out])
+                    yield from harvest(NONE, [crown], rows.where(rows.folds == fits[number].held_out))
 
         return self.rows.mapInArrow(visit, schema)
 
@@ -198,14 +204,14 @@ class Grower:
 
         def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in read_blocks(batches, block_rows):
-                training = rows[rows["fold"] != fit.held_out]
+                training = rows.where(rows.folds != fit.held_out)
                 yield from _count(training, *shared.value, fit.settings, seed)
 
         counts = self.rows.mapInArrow(count_values, COUNT_SCHEMA)
         best = cheapest_splits(split_candidates(counts, fit.settings.min_samples_leaf)).toArrow()
         shared.destroy()
 
-        chosen = large[best["node"].to_numpy()]
+        chosen = best["node"].to_numpy()
         features = trees.drawn_features(crown[chosen], n_features, fit.settings)
         splits = {
             "counts": np.column_stack([best[f"{name}_total"] for name in COUNTS]),
@@ -223,45 +229,43 @@ def _share_out(roots: np.ndarray, per_branch: int, branch_numbers: Iterator[int]
 
 
 def _count(
-    rows: np.ndarray, crown: np.ndarray, large: np.ndarray, settings: ForestSettings, seed: int
+    rows: Block, crown: np.ndarray, large: np.ndarray, settings: ForestSettings, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """One block's value counts for the drawn features of the nodes ``large``."""
-    block, values = RowBlock(rows), np.ascontiguousarray(rows["values"])
-    open_trees = np.isin(crown["tree"], crown["tree"][large])
-    place_in_large = np.full(len(crown), NONE)
-    place_in_large[large] = np.arange(len(large))
-
-    for roots in trees.in_batches(np.flatnonzero((crown["parent"] == NONE) & open_trees), len(rows)):
-        node = place_in_large[trees.descend(crown, roots, values)]
-        weight = trees.row_weights(block.keys, crown["tree"][roots], seed, settings.bootstrap)
-        counted = (node != NONE) & (weight > 0)
-        if not counted.any():
+    ranked = RankedBlock(rows)
+    open_roots = (crown["parent"] == NONE) & np.isin(crown["tree"], crown["tree"][large])
+    is_large = np.isin(np.arange(len(crown)), large)
+
+    for roots in trees.in_batches(np.flatnonzero(open_roots), len(rows.keys)):
+        weights = trees.row_weights(rows.keys, crown["tree"][roots], seed, settings.bootstrap)
+        per_root, entries = ranked.draw(weights)
+        node = trees.descend(crown, roots.repeat(per_root), row_numbers(entries), rows.values)
+        if not len(counted := np.flatnonzero(is_large[node])):
             continue
-        node, entries = node[counted], block.entries(np.arange(len(rows)), weight)[counted]
-        reached, sizes = np.unique(node, return_counts=True)
-        features = trees.drawn_features(crown[large[reached]], block.n_features, settings)
-        n_values, places, counts = block.count_values(features, sizes, entries[node.argsort()])
-        cell_node, slot = np.divmod(np.arange(features.size).repeat(n_values), features.shape[1])
-        value = block.value_at(features[cell_node, slot], places)
-        columns = [reached[cell_node], slot, value, *unpack(counts)]
+        reached, sizes, entries = trees.grouped(node[counted], entries[counted])
+        features = trees.drawn_features(crown[reached], ranked.n_features, settings)
+        n_values, places, counts = ranked.count_values(features, sizes, entries)
+        owner, slot = np.divmod(np.arange(features.size).repeat(n_values), features.shape[1])
+        value = ranked.value_at(features[owner, slot], places)
+        columns = [reached[owner], slot, value, *unpack(counts)]
         yield pa.record_batch(columns, names=["node", "slot", "value", *COUNTS])
 
 
-def _deliveries(rows: np.ndarray, crown: np.ndarray, fit: Fit, seed: int) -> Iterator[trees.Delivery]:
+def _deliveries(rows: Block, crown: np.ndarray, fit: Fit, seed: int) -> Iterator[trees.Delivery]:
     """One block's rows for each branch, without those that its tree neither draws nor judges."""
 
     def needed(root: int) -> np.ndarray:
-        (weight,) = trees.row_weights(rows["key"], crown["tree"][[root]], seed, fit.settings.bootstrap)
-        return (weight > 0) | (rows["fold"] == fit.held_out)
+        tree = crown["tree"][[root]]
+        (weights,) = trees.row_weights(rows.keys, tree, seed, fit.settings.bootstrap)
+        return (weights > 0) | (rows.folds == fit.held_out)
 
-    roots = np.flatnonzero(crown["parent"] == NONE)
-    return trees.deliveries(crown, roots, np.ascontiguousarray(rows["values"]), needed)
+    return trees.deliveries(crown, np.flatnonzero(crown["parent"] == NONE), rows.values, needed)
 
 
 def _finish(
-    rows: np.ndarray, leaves: np.ndarray, settings: ForestSettings, seed: int
+    rows: Block, leaves: np.ndarray, settings: ForestSettings, seed: int
 ) -> Iterator[np.ndarray]:
-    block, roots = RowBlock(rows), trees.detached(leaves)
+    ranked, roots = RankedBlock(rows), trees.detached(leaves)
     roots["parent"] = NONE
-    for batch in trees.in_batches(roots, len(rows)):
-        yield finish_branches(block, batch, settings, seed)
+    for batch in trees.in_batches(roots, len(rows.keys)):
+        yield finish_branches(ranked, batch, settings, seed)

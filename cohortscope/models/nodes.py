@@ -189,23 +189,38 @@ def in_batches(roots: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
     return (roots[start : start + size] for start in range(0, len(roots), size))
 
 
-def descend(nodes: np.ndarray, roots: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The leaf that each row of ``values`` reaches from each root, as a roots-by-rows array."""
-    left, feature, threshold = nodes["left"], nodes["feature"], nodes["threshold"]
-    flat = values.ravel()
-    leaves = np.repeat(roots, len(values))
-    moving = np.arange(len(leaves))
-    offset = np.tile(np.arange(len(values)) * values.shape[1], len(roots))
-    at = leaves
-    while len(moving):
-        child = left[at]
-        inner = child != NONE
-        if not inner.all():
-            leaves[moving] = at
-            inner = np.flatnonzero(inner)
-            moving, offset, at, child = moving[inner], offset[inner], at[inner], child[inner]
-        at = child.astype(np.intp) + (flat[offset + feature[at]] > threshold[at])
-    return leaves.reshape(len(roots), len(values))
+def descend(nodes: np.ndarray, at: np.ndarray, row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The leaf that each ``row`` of a features-by-rows matrix reaches from the node it is ``at``."""
+    # Leaves lead to themselves, so that finished rows need to be set aside only now and then.
+    is_inner = nodes["left"] != NONE
+    left = np.where(is_inner, nodes["left"], np.arange(len(nodes)))
+    threshold = np.where(is_inner, nodes["threshold"], np.inf)
+    offset = nodes["feature"].astype(np.intp) * values.shape[1]
+
+    leaves, moving = at.copy(), np.arange(len(at))
+    while len(going_on := np.flatnonzero(gather(is_inner, at))):
+        if len(going_on) < len(at):
+            moving, row, at = (gather(part, going_on) for part in (moving, row, at))
+        for _ in range(3):
+            value = gather(values, gather(offset, at) + row)
+            at = gather(left, at) + (value > gather(threshold, at))
+        leaves[moving] = at
+    return leaves
+
+
+def leaves_from(nodes: np.ndarray, roots: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The leaf that every row reaches from each root, as a roots-by-rows array."""
+    n_rows = values.shape[1]
+    every_row = np.tile(np.arange(n_rows), len(roots))
+    return descend(nodes, roots.repeat(n_rows), every_row, values).reshape(len(roots), n_rows)
+
+
+def grouped(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, how many items each has, and the items in key order; all below 2^31."""
+    pairs = np.sort(keys << 32 | items)
+    keys = pairs >> 32
+    starts = np.flatnonzero(np.diff(keys, prepend=NONE) != 0)
+    return keys[starts], np.diff(starts, append=len(keys)), pairs & (2**32 - 1)
 
 
 class Delivery(NamedTuple):
@@ -223,15 +238,18 @@ def deliveries(
     needed: Callable[[int], np.ndarray] | None = None,
 ) -> Iterator[Delivery]:
     """Route rows to the branches of a crown. ``needed(root)`` may mask rows for a single tree."""
-    branch, everyone = crown["branch"], np.arange(len(values))
-    for whole_trees in np.setdiff1d(branch[roots], [NONE]):
-        yield Delivery(np.array([whole_trees]), np.array([len(values)]), everyone)
-    for root in roots[branch[roots] == NONE] if (branch != NONE).any() else ():
-        members = everyone if needed is None else np.flatnonzero(needed(root))
-        (targets,) = branch[descend(crown, np.array([root]), values[members])]
-        members, targets = members[targets != NONE], targets[targets != NONE]
-        if len(members):
-            yield Delivery(*np.unique(targets, return_counts=True), members[targets.argsort()])
+    branch, everyone = crown["branch"], np.arange(values.shape[1])
+    leads_on = branch != NONE
+    if not leads_on.any():
+        return
+    for whole_trees in np.unique(branch[roots[leads_on[roots]]]):
+        yield Delivery(np.array([whole_trees]), np.array([len(everyone)]), everyone)
+    for root in roots[~leads_on[roots]]:
+        rows = everyone if needed is None else np.flatnonzero(needed(root))
+        leaves = descend(crown, np.full(len(rows), root), rows, values)
+        if len(going := np.flatnonzero(leads_on[leaves])):
+            reached, sizes, members = grouped(leaves[going], rows[going])
+            yield Delivery(branch[reached], sizes, members)
 
 
 def detached(nodes: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ bytes, all the rows that one block sends to one branch.
 """
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,49 +15,63 @@ from cohortscope.models.nodes import Delivery
 
 PARCEL_SCHEMA = "branch bigint, n_rows bigint, layout string, rows binary"
 
-# Numpy's codes for 8- and 16-bit integers and 32- and 64-bit floats. A layout has one per feature.
+# Numpy's codes for 8- and 16-bit integers and 32- and 64-bit floats.
 VALUE_CODES = "bhfd"
-IDENTITY = [("key", "i8"), ("label", "i1"), ("fold", "i2")]
+
+
+class Block(NamedTuple):
+    """A bounded number of rows inside a task. ``values`` is a features-by-rows matrix."""
+
+    keys: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    values: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> "Block":
+        """The rows that a mask selects."""
+        return self if wanted.all() else Block(*(part.compress(wanted, axis=-1) for part in self))
 
 
 def feature_matrix(features: pa.Array) -> np.ndarray:
-    """The non-null arrays of an Arrow column, all of one length, as a matrix."""
+    """The non-null arrays of an Arrow column, all of one length, as a features-by-rows matrix."""
     n_rows = len(features) - features.null_count
     values = features.flatten().to_numpy()
-    return values.reshape(n_rows, len(values) // max(n_rows, 1))
+    return values.reshape(n_rows, len(values) // max(n_rows, 1)).T.copy()
 
 
-def read_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
-    """A partition's ``features`` (as ``values``) and identity, gathered until ``size`` rows."""
-    pending: list[np.ndarray] = []
+def read_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Block]:
+    """A partition's rows, gathered until there are ``size``. ``label`` and ``fold`` default to 0."""
+
+    def optional(batch: pa.RecordBatch, name: str, dtype: str) -> np.ndarray:
+        present = name in batch.schema.names
+        return batch[name].to_numpy().astype(dtype) if present else np.zeros(len(batch), dtype)
+
+    pending: list[Block] = []
     for batch in batches:
+        labels, folds = optional(batch, "label", "i1"), optional(batch, "fold", "i2")
         values = feature_matrix(batch["features"])
-        rows = _blank_rows(*values.shape)
-        rows["values"] = values
-        for name in set(batch.schema.names) - {"features"}:
-            rows[name] = batch[name].to_numpy()
-        pending.append(rows)
-        if sum(map(len, pending)) >= size:
-            yield np.concatenate(pending)
+        pending.append(Block(batch["key"].to_numpy(), labels, folds, values))
+        if sum(len(block.keys) for block in pending) >= size:
+            yield _joined(pending)
             pending = []
     if pending:
-        yield np.concatenate(pending)
+        yield _joined(pending)
 
 
 class Packer:
     """Makes parcels from a block, keeping each feature in the smallest type that loses nothing."""
 
-    def __init__(self, rows: np.ndarray) -> None:
-        self.layout = "".join(_smallest_code(column) for column in rows["values"].T)
-        columns = [*(rows[name] for name, _ in IDENTITY), *rows["values"].T]
-        records = np.rec.fromarrays(columns, dtype=_packed_type(self.layout))
+    def __init__(self, block: Block) -> None:
+        columns = [block.keys, block.labels, block.folds, *map(_narrowed, block.values)]
+        self.layout = ",".join(column.dtype.char for column in columns)
+        records = np.rec.fromarrays(columns, dtype=self.layout)
         self.records = np.asarray(records).view(f"V{records.itemsize}")
 
     def pack(self, delivery: Delivery) -> pa.RecordBatch:
         """One row of ``PARCEL_SCHEMA`` for each branch of the delivery."""
         branches, sizes, members = delivery
         offsets = np.append(0, sizes.cumsum() * self.records.itemsize).astype("i4")
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.records.take(members).tobytes())]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.records.take(members).view("u1"))]
         return pa.record_batch(
             {
                 "branch": branches,
@@ -67,29 +82,23 @@ class Packer:
         )
 
 
-def open_parcels(parcels: pa.Table) -> np.ndarray:
-    """The rows of at least one parcel, as a block."""
+def open_parcels(parcels: pa.Table) -> Block:
+    """The rows of at least one parcel."""
     blocks = []
     for layout in parcels["layout"].unique().to_pylist():
         contents = parcels["rows"].filter(pc.equal(parcels["layout"], layout))
-        records = np.frombuffer(b"".join(contents.to_pylist()), _packed_type(layout))
-        rows = _blank_rows(len(records), len(layout))
-        for name, _ in IDENTITY:
-            rows[name] = records[name]
-        for place in range(len(layout)):
-            rows["values"][:, place] = records[str(place)]
-        blocks.append(rows)
-    return np.concatenate(blocks)
-
-
-def _blank_rows(n_rows: int, n_features: int) -> np.ndarray:
-    return np.zeros(n_rows, np.dtype([("values", "f8", (n_features,)), *IDENTITY], align=True))
+        records = np.frombuffer(b"".join(contents.to_pylist()), layout)
+        keys, labels, folds, *features = (records[name] for name in records.dtype.names)
+        blocks.append(Block(keys, labels, folds, np.stack(features, dtype="f8")))
+    return _joined(blocks)
 
 
-def _packed_type(layout: str) -> np.dtype:
-    return np.dtype([*IDENTITY, *((str(place), code) for place, code in enumerate(layout))])
+def _joined(blocks: list[Block]) -> Block:
+    if len(blocks) == 1:
+        return blocks[0]
+    return Block(*(np.concatenate(parts, axis=-1) for parts in zip(*blocks)))
 
 
-def _smallest_code(values: np.ndarray) -> str:
+def _narrowed(values: np.ndarray) -> np.ndarray:
     with np.errstate(invalid="ignore", over="ignore"):
-        return next(code for code in VALUE_CODES if (values.astype(code) == values).all())
+        return next(cast for cast in map(values.astype, VALUE_CODES) if (cast == values).all())

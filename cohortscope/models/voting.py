@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.models.nodes import FITTED_NODE, NONE, deliveries, descend, in_batches
+from cohortscope.models.nodes import FITTED_NODE, NONE, deliveries, in_batches, leaves_from
 from cohortscope.models.parcels import (
     PARCEL_SCHEMA,
     Packer,
@@ -35,7 +35,7 @@ def vote_by_broadcast(dataset: DataFrame, pieces: DataFrame) -> DataFrame:
         for crown in forest[NONE]:
             for branches, sizes, members in deliveries(crown, _roots(crown), values):
                 for branch, rows in zip(branches, np.split(members, sizes.cumsum())):
-                    total[rows] += _votes(forest[branch], values[rows])
+                    total[rows] += _votes(forest[branch], values.take(rows, axis=1))
         missing = features.is_null().to_numpy(zero_copy_only=False)
         padded = np.zeros(len(features), "i8")
         padded[~missing] = total
@@ -71,8 +71,8 @@ def _crown_votes(rows: DataFrame, crown: Broadcast) -> DataFrame:
 def _parcels(rows: DataFrame, crown: Broadcast, task_rows: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches, task_rows):
-            values = np.ascontiguousarray(block["values"])
-            yield from map(Packer(block).pack, deliveries(crown.value, _roots(crown.value), values))
+            routed = deliveries(crown.value, _roots(crown.value), block.values)
+            yield from map(Packer(block).pack, routed)
 
     return rows.mapInArrow(send, PARCEL_SCHEMA)
 
@@ -90,7 +90,7 @@ def _branch_votes(parcels: DataFrame, pieces: DataFrame, task_rows: int) -> Data
         if arrived.num_rows:
             rows = open_parcels(arrived)
             nodes = (np.frombuffer(piece.as_py(), FITTED_NODE) for piece in branch["nodes"])
-            keys, votes = rows["key"], _votes(nodes, np.ascontiguousarray(rows["values"]))
+            keys, votes = rows.keys, _votes(nodes, rows.values)
         return pa.table({"key": keys, "votes": votes})
 
     together = salted.groupBy("branch", "copy").cogroup(copied.groupBy("branch", "copy"))
@@ -103,8 +103,8 @@ def _roots(nodes: np.ndarray) -> np.ndarray:
 
 def _votes(pieces: Iterable[np.ndarray], values: np.ndarray) -> np.ndarray:
     """Each row's sum of votes over all trees of the pieces."""
-    total = np.zeros(len(values), "i8")
+    total = np.zeros(values.shape[1], "i8")
     for nodes in pieces:
-        for roots in in_batches(_roots(nodes), len(values)):
-            total += nodes["vote"][descend(nodes, roots, values)].sum(axis=0)
+        for roots in in_batches(_roots(nodes), values.shape[1]):
+            total += nodes["vote"][leaves_from(nodes, roots, values)].sum(axis=0)
     return total

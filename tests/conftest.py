@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.clinical import CLINICAL_SCHEMA
-from cohortscope.session import build_session, small_table
+from cohortscope.session import small_table
 from tests.awkward_tables import write_awkward_tables
-from tests.support import plans_of_large_tables
+from tests.support import plans_of_large_tables, start_session
 
 # Made up for the tests: ten exams with zeros, negatives, ties and values on each flag's threshold.
 TEN_EXAMS = [
@@ -29,20 +29,7 @@ TEN_EXAMS = [
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.default.parallelism": "4",
-        "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
-        # Tests are thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # Far from UTC, so that results which depend on the session's time zone are caught.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")

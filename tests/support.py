@@ -12,6 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortscope.session import build_session
+
 TABLES = (
     "exams",
     "exam_files",
@@ -23,6 +25,24 @@ TABLES = (
 )
 
 
+def start_session() -> SparkSession:
+    """A local session for tests."""
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Tests are thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Far from UTC, so that results which depend on the session's time zone are caught.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def open_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
