@@ -11,9 +11,10 @@ from cohortscope.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the query, store its result as ``result`` beside its other tables, and show a few rows."""
+    """Run a query, store its rows as ``result`` beside its other tables, and show a few."""
     queries = catalog()
-    listing = "\n".join(f"  {name}\n      {f.__doc__.splitlines()[0]}" for name, f in queries.items())
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in queries.items()}
+    listing = "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
     parser = argparse.ArgumentParser(
         prog="cohortscope",
         description="Profile, clean, screen and model tables of cardiac exams.",
@@ -31,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = inspect.signature(query).parameters
     if options.interval and "interval" not in accepted:
         parser.error(f"{options.query} is not a stream, so it takes no --interval")
-    extras = {name: getattr(options, name) for name in ("output_dir", "interval") if name in accepted}
+    extras = {name: getattr(options, name) for name in {"output_dir", "interval"} & accepted.keys()}
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cohortscope").setLevel(logging.INFO)

@@ -38,7 +38,8 @@ def correlation(x: Column, y: Column) -> Column:
     Spark's own ``corr`` fails on a constant under ANSI mode.
     """
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y) & (F.abs(r) < 2), F.greatest(F.lit(-1), F.least(F.lit(1), r)))
+    within_range = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+    return F.when(varies(x) & varies(y) & ~F.isnan(r), within_range)
 
 
 def class_counts(label: str) -> list[Column]:

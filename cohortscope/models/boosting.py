@@ -58,7 +58,8 @@ class Boosting(Estimator):
             maxBins=self.settings.max_bins,
             seed=self.seed,
         )
-        return BoostingModel(learner.fit(laid_out.withColumn("_vector", array_to_vector("features"))))
+        vectors = laid_out.withColumn("_vector", array_to_vector("features"))
+        return BoostingModel(learner.fit(vectors))
 
 
 class BoostingModel(Model, Persistent):

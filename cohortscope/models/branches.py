@@ -52,7 +52,8 @@ class RankedBlock:
     """Training rows, each value replaced by its place among the block's values of that feature."""
 
     def __init__(self, block: Block) -> None:
-        places, distinct = zip(*(pd.factorize(feature, sort=True, size_hint=1) for feature in block.values))
+        ranked = [pd.factorize(feature, sort=True, size_hint=1) for feature in block.values]
+        places, distinct = zip(*ranked)
         self.keys, self.labels = block.keys, block.labels.astype("u1")
         self.n_features = len(distinct)
         self.widths = np.array([len(values) for values in distinct])
@@ -108,7 +109,8 @@ class RankedBlock:
             cell = marked >> KIND_BITS
             ends = np.flatnonzero(np.append(cell[1:] != cell[:-1], True))
             running = gather(PACKED_BY_KIND, marked & KIND_MASK).cumsum()
-            filled, counts = gather(cell, ends).astype("i8"), np.diff(gather(running, ends), prepend=0)
+            filled = gather(cell, ends).astype("i8")
+            counts = np.diff(gather(running, ends), prepend=0)
         n_values = np.diff(filled.searchsorted(starts), append=len(filled))
         return n_values, filled - starts.repeat(n_values), counts
 
@@ -180,7 +182,8 @@ def _best_splits(
     feature = features.ravel()[ends.searchsorted(best, side="right")]
 
     found = np.isfinite(lowest)
-    below, above = block.value_at(feature, places[best]), block.value_at(feature, places[best + found])
+    below = block.value_at(feature, places[best])
+    above = block.value_at(feature, places[best + found])
     middle = below / 2 + above / 2
     return {
         "counts": np.column_stack(unpack(totals[::per_node])),

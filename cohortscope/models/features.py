@@ -25,7 +25,7 @@ def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def separate_label(assembled: DataFrame, key: str, label: str) -> DataFrame:
-    """``key``, ``features``, ``label`` and ``bad_column``; a label but 0 or 1 makes a row bad too."""
+    """The key, ``features``, ``label`` and ``bad_column``, which now also covers the label."""
     bad_column = F.coalesce("bad_column", first_failing({label: is_binary(label)}))
     return assembled.select(
         key,
@@ -38,7 +38,10 @@ def separate_label(assembled: DataFrame, key: str, label: str) -> DataFrame:
 def trainable_rows(frame: DataFrame, key: str, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """``key``, ``features`` and ``label`` of the rows that a classifier can learn from."""
     return frame.where(F.isnotnull("features") & is_binary(label)).select(
-        F.col(key).cast("long").alias("key"), "features", F.col(label).cast("int").alias("label"), *keep
+        F.col(key).cast("long").alias("key"),
+        "features",
+        F.col(label).cast("int").alias("label"),
+        *keep,
     )
 
 

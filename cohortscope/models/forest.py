@@ -29,7 +29,8 @@ PIECE_SCHEMA = "branch bigint, nodes binary, trees array<bigint>, removed array<
 class GiniForest(Estimator):
     """Fits on the rows that have ``features`` and a ``label`` of 0 or 1.
 
-    The result depends only on the rows, their ``key`` values and the seed.
+    ``key`` names a unique integer column. The result depends only on the rows, their keys and the
+    seed, not on partitioning or on the size of the cluster.
     """
 
     def __init__(
@@ -85,7 +86,8 @@ class GiniForestModel(Model, Persistent):
             .agg(F.sum("amount").alias("amount"))
         )
         share = F.try_divide("amount", F.sum("amount").over(Window.partitionBy("tree")))
-        means = per_tree.withColumn("share", share).groupBy("place").agg(F.avg("share").alias("mean"))
+        shares = per_tree.withColumn("share", share)
+        means = shares.groupBy("place").agg(F.avg("share").alias("mean"))
         spark = self.pieces.sparkSession
         names = small_table(spark, enumerate(feature_names), "place int, feature string")
         named = names.join(means, "place", "left").select(
@@ -114,7 +116,8 @@ class GiniForestModel(Model, Persistent):
         else:
             voted = vote_by_shuffle(use_all_cores(dataset), self.pieces, self.limits.task_rows)
         score = F.col("votes") / (FULL_VOTE * self.settings.n_estimators)
-        return voted.withColumns({"score": score, "prediction": predicted_class(score)}).drop("votes")
+        scored = voted.withColumns({"score": score, "prediction": predicted_class(score)})
+        return scored.drop("votes")
 
 
 def _piece(branch: int, nodes: np.ndarray, n_features: int) -> pa.RecordBatch:

@@ -85,7 +85,7 @@ class Grower:
 
     @classmethod
     def of(cls, rows: DataFrame, seed: int, limits: Limits) -> "Grower":
-        """Take rows of a unique bigint ``key``, finite ``features``, ``label`` and maybe ``fold``."""
+        """Take rows of a unique ``key``, finite ``features``, ``label`` and perhaps ``fold``."""
         if not 0 < limits.task_rows <= MAX_TASK_ROWS:
             raise ValueError(f"task_rows must lie between 1 and {MAX_TASK_ROWS}")
         stored = cut_lineage(use_all_cores(rows))
@@ -151,7 +151,8 @@ class Grower:
         def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in read_blocks(batches, block_rows):
                 for number, crown in shared.value:
-                    yield from harvest(NONE, [crown], rows.where(rows.folds == fits[number].held_out))
+                    held_out = rows.where(rows.folds == fits[number].held_out)
+                    yield from harvest(NONE, [crown], held_out)
 
         return self.rows.mapInArrow(visit, schema)
 

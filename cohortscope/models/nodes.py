@@ -138,7 +138,8 @@ def apply_splits(
     nodes["counts"][chosen] = splits["counts"]
     parents = nodes.take(chosen)
     found = np.isfinite(splits["threshold"])
-    parents["tried"] = np.where(found, 0, parents["tried"] + settings.features_per_split(n_features))
+    parents["tried"] += settings.features_per_split(n_features)
+    parents["tried"][found] = 0
     going = np.flatnonzero(can_split(parents, n_features, settings))
     chosen, found, whole = chosen[going], found[going], splits["counts"][going]
     left = np.where(found[:, None], splits["left_counts"][going], whole)
@@ -190,7 +191,7 @@ def in_batches(roots: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
 
 
 def descend(nodes: np.ndarray, at: np.ndarray, row: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The leaf that each ``row`` of a features-by-rows matrix reaches from the node it is ``at``."""
+    """The leaf that each ``row`` of a features-by-rows matrix reaches from its node ``at``."""
     # Leaves lead to themselves, so that finished rows need to be set aside only now and then.
     is_inner = nodes["left"] != NONE
     left = np.where(is_inner, nodes["left"], np.arange(len(nodes)))

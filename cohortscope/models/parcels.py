@@ -40,7 +40,7 @@ def feature_matrix(features: pa.Array) -> np.ndarray:
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Block]:
-    """A partition's rows, gathered until there are ``size``. ``label`` and ``fold`` default to 0."""
+    """A partition's rows, gathered until there are ``size``. An absent label or fold is 0."""
 
     def optional(batch: pa.RecordBatch, name: str, dtype: str) -> np.ndarray:
         present = name in batch.schema.names

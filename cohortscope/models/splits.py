@@ -93,7 +93,11 @@ def readable_tree(rows: DataFrame, feature_names: Sequence[str], max_depth: int)
 def _split_level(rows: DataFrame, splits: dict[int, Row], nodes: Sequence[int]) -> list[Row]:
     routed = rows.withColumn("node", _leaf_below(1, splits)).where(F.col("node").isin(*nodes))
     cells = routed.selectExpr(
-        "node", "posexplode(features) AS (slot, value)", "1 AS rows", "1 AS weight", "label AS positive"
+        "node",
+        "posexplode(features) AS (slot, value)",
+        "1 AS rows",
+        "1 AS weight",
+        "label AS positive",
     )
     mean_impurity = 2 * F.col("cost") / F.col("weight_total")
     valid = split_candidates(cells).dropna(subset="cost").withColumn("impurity", mean_impurity)

@@ -45,7 +45,7 @@ def vote_by_broadcast(dataset: DataFrame, pieces: DataFrame) -> DataFrame:
 
 
 def vote_by_shuffle(dataset: DataFrame, pieces: DataFrame, task_rows: int) -> DataFrame:
-    """Route the rows through the crowns, each a bounded broadcast, and send them to the branches."""
+    """Route rows through the crowns, each a bounded broadcast, and send them to the branches."""
     numbered = cut_lineage(dataset.withColumn("_row", F.monotonically_increasing_id()))
     rows = numbered.dropna(subset="features").select(F.col("_row").alias("key"), "features")
 

@@ -2,11 +2,13 @@
 
 A plain window sends a whole group to one task. Here the rows are range-partitioned on group and
 sort keys together, so a large group spreads over many *slices* while small groups share one.
-Windows run inside a slice, and a summary with one row per group and slice carries the rest.
+Windows run inside a slice. Only a slice's first and last group can continue in another, so what
+must be carried between slices is a broadcast of at most two rows per slice.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from cohortscope.session import cut_lineage
 GROUP = "_group"
 SLICE = "_slice"
 
+# ``monotonically_increasing_id`` is the partition's number times this, plus a count from 0.
+IDS_PER_PARTITION = 2**33
+
 
 @dataclass(frozen=True)
 class SlicedRows:
@@ -31,62 +36,60 @@ class SlicedRows:
         """Slice ``frame``. Range bounds are sampled, so the result is pinned by a checkpoint."""
         ranged = frame.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id())
         pinned = cut_lineage(ranged)
-        # Adaptive execution merges small input into one slice, which then needs no more shuffles.
-        n_slices = max(pinned.rdd.getNumPartitions(), 1)
         # As one struct, null group values join to each other like any other value.
         group = F.struct(*by) if by else F.lit(0)
-        return cls(pinned.coalesce(n_slices).withColumn(GROUP, group), order, n_slices)
+        return cls(pinned.withColumn(GROUP, group), order, max(pinned.rdd.getNumPartitions(), 1))
 
     def with_neighbours(self, value: Column) -> "SlicedRows":
         """Add ``is_first`` and ``next_value``, the never-null ``value`` of the group's next row."""
         inside, across = self._inside_slice(), _across_slices()
-        rows = self.rows.withColumns(
-            {"is_first": F.row_number().over(inside) == 1, "next_value": F.lead(value).over(inside)}
+        opens_slice = F.row_number().over(inside) == 1
+        rows = self._one_slice_per_task().withColumns(
+            {"is_first": opens_slice, "next_value": F.lead(value).over(inside)}
         )
-        if self.n_slices > 1:
-            per_slice = rows.where("is_first").select(
-                GROUP,
-                SLICE,
-                (F.row_number().over(across) == 1).alias("_first_slice"),
-                F.lead(value).over(across).alias("_next_slice"),
-            )
-            mended = {
-                "is_first": F.col("is_first") & F.col("_first_slice"),
-                "next_value": F.coalesce("next_value", "_next_slice"),
-            }
-            rows = rows.join(per_slice, [GROUP, SLICE]).withColumns(mended)
-        return replace(self, rows=rows.drop("_first_slice", "_next_slice"))
+        if self.n_slices == 1:
+            return replace(self, rows=rows)
+
+        first_rows = self.rows.withColumn("is_first", opens_slice).where("is_first")
+        carried = {"_earlier": F.lag(SLICE).over(across), "_next": F.lead(value).over(across)}
+        mended = {
+            "is_first": F.col("is_first") & F.isnull("_earlier"),
+            "next_value": F.coalesce("next_value", "_next"),
+        }
+        return replace(self, rows=cut_lineage(_mend(rows, first_rows, carried, mended)))
 
     def running_totals(self, weights: Mapping[str, Column]) -> DataFrame:
         """Add, per weight, ``<name>_so_far`` (this row included) and ``<name>_total``."""
-        rows = self.rows.withColumns(_sums(weights, self._inside_slice()))
-        if self.n_slices > 1:
-            subtotals = {name: F.sum(weight) for name, weight in weights.items()}
-            per_slice = self.rows.groupBy(GROUP, SLICE).agg(*aliased(subtotals))
-            sums = _sums({name: F.col(name) for name in weights}, _across_slices())
-            before = {f"_{name}_before": sums[f"{name}_so_far"] - F.col(name) for name in weights}
-            totals = {f"{name}_total": sums[f"{name}_total"] for name in weights}
-            carried = per_slice.select(GROUP, SLICE, *aliased(before | totals))
-            so_far = {f"{name}_so_far": F.expr(f"_{name}_before + {name}_so_far") for name in weights}
-            rows = rows.drop(*totals).join(carried, [GROUP, SLICE]).withColumns(so_far).drop(*before)
-        return rows.drop(GROUP, SLICE)
+        inside, across = self._inside_slice(), _across_slices()
+        up_to_row = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole_slice = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = self._one_slice_per_task().withColumns(
+            {f"{name}_so_far": F.sum(weight).over(up_to_row) for name, weight in weights.items()}
+            | {f"{name}_total": F.sum(weight).over(whole_slice) for name, weight in weights.items()}
+        )
+        if self.n_slices == 1:
+            return rows.drop(GROUP, SLICE)
+
+        earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
+        all_slices = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        carried, mended = {}, {}
+        for name in weights:
+            carried[f"_{name}_before"] = F.sum(name).over(earlier_slices)
+            carried[f"_{name}_overall"] = F.sum(name).over(all_slices)
+            mended[f"{name}_so_far"] = F.zeroifnull(f"_{name}_before") + F.col(f"{name}_so_far")
+            mended[f"{name}_total"] = F.coalesce(f"_{name}_overall", f"{name}_total")
+        subtotals = [F.sum(weight).alias(name) for name, weight in weights.items()]
+        per_slice = self.rows.groupBy(GROUP, SLICE).agg(*subtotals)
+        return _mend(rows, per_slice, carried, mended).drop(GROUP, SLICE)
 
     def _inside_slice(self) -> WindowSpec:
         return Window.partitionBy(GROUP, SLICE).orderBy(*self.order)
 
-
-def _across_slices() -> WindowSpec:
-    return Window.partitionBy(GROUP).orderBy(SLICE)
-
-
-def _sums(weights: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    ends = {"so_far": Window.currentRow, "total": Window.unboundedFollowing}
-    frames = {part: window.rowsBetween(Window.unboundedPreceding, end) for part, end in ends.items()}
-    return {
-        f"{name}_{part}": F.sum(weight).over(frame)
-        for part, frame in frames.items()
-        for name, weight in weights.items()
-    }
+    def _one_slice_per_task(self) -> DataFrame:
+        # Adaptive execution makes one slice of a small input, and that needs no further shuffle.
+        if self.n_slices == 1:
+            return self.rows.coalesce(self.n_slices)
+        return self.rows.repartitionById(self.n_slices, SLICE)
 
 
 def running_totals(
@@ -96,9 +99,35 @@ def running_totals(
     return SlicedRows.of(frame, order, by).running_totals({name: F.col(name) for name in weights})
 
 
-def number_rows(
-    frame: DataFrame, order: Sequence[Column], by: Sequence[str] = (), name: str = "row_no"
+def number_rows(frame: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``row_no``, which counts the rows of each group from 1 in a tie-free order."""
+    if by:
+        counted = SlicedRows.of(frame, order, by).running_totals({"_rows": F.lit(1)})
+        return counted.withColumnRenamed("_rows_so_far", "row_no").drop("_rows_total")
+
+    # Without groups, one sort and the size of each slice are enough.
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    pinned = cut_lineage(ordered.withColumn("row_no", F.monotonically_increasing_id()))
+    own_slice = F.expr(f"int(row_no DIV {IDS_PER_PARTITION})")
+    sizes = dict(pinned.groupBy(own_slice).count().collect())
+    before_last = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    start = F.lit(list(accumulate(before_last, initial=1)))[own_slice]
+    return pinned.withColumn("row_no", start + F.col("row_no") % IDS_PER_PARTITION)
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy(GROUP).orderBy(SLICE)
+
+
+def _mend(
+    rows: DataFrame,
+    per_slice: DataFrame,
+    carried: Mapping[str, Column],
+    mended: Mapping[str, Column],
 ) -> DataFrame:
-    """Number the rows of each group from 1, as a bigint, in a tie-free order."""
-    counted = SlicedRows.of(frame, order, by).running_totals({"_rows": F.lit(1)})
-    return counted.withColumnRenamed("_rows_so_far", name).drop("_rows_total")
+    """Correct ``rows`` by columns ``carried`` from a table of one row per group and slice."""
+    is_divided = (F.count("*").over(Window.partitionBy(GROUP)) > 1).alias("is_divided")
+    summary = per_slice.select(GROUP, SLICE, is_divided, *aliased(carried))
+    two_rows_per_slice = summary.where("is_divided").drop("is_divided")
+    joined = rows.join(F.broadcast(two_rows_per_slice), [GROUP, SLICE], "left")
+    return joined.withColumns(dict(mended)).drop(*carried)

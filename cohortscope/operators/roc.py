@@ -38,7 +38,9 @@ def roc_points(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         {"fp": F.col("negatives"), "tp": F.col("positives"), "points": kept.cast("int")}
     )
 
-    point = F.expr("(points_so_far AS point_no, score AS threshold, fp_so_far AS fp, tp_so_far AS tp)")
+    point = F.expr(
+        "(points_so_far AS point_no, score AS threshold, fp_so_far AS fp, tp_so_far AS tp)"
+    )
     origin = F.expr("(0L AS point_no, double('infinity') AS threshold, 0L AS fp, 0L AS tp)")
     points = F.when(F.col("is_first"), F.array(origin, point)).otherwise(F.array(point))
     return (
@@ -60,7 +62,7 @@ def roc_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def full_scorecard(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts, accuracy, F1 and area in one scan of the rows that have a ``prediction``."""
+    """Confusion counts, accuracy, F1 and area in one scan of the rows with a ``prediction``."""
     counts = _score_counts(scores.where(_is_scored() & is_judged()), by, *confusion_counts())
     ranked = running_totals(counts, ["positives"], [F.desc("score")], by)
     totals = ranked.groupBy(*by).agg(

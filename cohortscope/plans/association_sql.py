@@ -23,7 +23,8 @@ def tests(keys: str) -> str:
     The tail probability comes from the power series of the incomplete gamma function.
     """
     return f"""grid AS (
-    SELECT {keys}, category, label, coalesce(n, 0) AS observed, across::DOUBLE * down / total AS expected
+    SELECT {keys}, category, label, coalesce(n, 0) AS observed,
+           across::DOUBLE * down / total AS expected
     FROM (SELECT {keys}, category, count(*) AS across FROM seen GROUP BY ALL)
     JOIN (SELECT {keys}, label, count(*) AS down FROM seen GROUP BY ALL) USING ({keys})
     JOIN (SELECT {keys}, count(*) AS total FROM seen GROUP BY ALL) USING ({keys})
@@ -84,7 +85,8 @@ FROM tests
 FLAG_ASSOCIATION = f"""
 WITH flags AS (SELECT f.*, heart_disease FROM ({THRESHOLD_FLAGS}) f JOIN exams USING (exam_id)),
 {observations("flags", tuple(FLAG_THRESHOLDS))}, {tests("feature")}, sides AS (
-    SELECT feature, count(*) FILTER (v = '1') AS n_flagged, count(*) FILTER (v = '0') AS n_unflagged,
+    SELECT feature, count(*) FILTER (v = '1') AS n_flagged,
+           count(*) FILTER (v = '0') AS n_unflagged,
            100 * avg(label) FILTER (v = '1') AS pct_flagged_positive,
            100 * avg(label) FILTER (v = '0') AS pct_unflagged_positive
     FROM seen GROUP BY feature)

@@ -15,7 +15,8 @@ from cohortscope.plans.inputs_sql import (
 MASK_INVALID_VALUES = f"""
 WITH {MASKED}
 SELECT exam_id, m.resting_bp, m.cholesterol, m.oldpeak,
-       if(e.resting_bp = 0, 1, 0) + if(e.cholesterol = 0, 1, 0) + if(e.oldpeak < 0, 1, 0) AS n_masked
+       if(e.resting_bp = 0, 1, 0) + if(e.cholesterol = 0, 1, 0) + if(e.oldpeak < 0, 1, 0)
+           AS n_masked
 FROM masked m JOIN exams e USING (exam_id)
 """
 

@@ -48,7 +48,8 @@ WITH {IMPUTED}, {MASKED}
 SELECT 'imputed' AS policy, feature_a, feature_b, n_pairs, r AS rho
 FROM {coefficients("imputed", MEASURES, ranked=True)}
 UNION ALL
-SELECT 'masked', feature_a, feature_b, n_pairs, r FROM {coefficients("masked", MEASURES, ranked=True)}
+SELECT 'masked', feature_a, feature_b, n_pairs, r
+FROM {coefficients("masked", MEASURES, ranked=True)}
 """
 
 MARKER_SPEARMAN_PAIRS = f"""

@@ -83,7 +83,8 @@ WITH {SCORED}, steps AS (
          OR neg IS DISTINCT FROM lead(neg) OVER w OR pos IS DISTINCT FROM lead(pos) OVER w
     UNION ALL
     SELECT DISTINCT model_tag, 'infinity'::DOUBLE, 0, 0 FROM steps)
-SELECT model_tag, row_number() OVER (PARTITION BY model_tag ORDER BY threshold DESC) - 1 AS point_no,
+SELECT model_tag,
+       row_number() OVER (PARTITION BY model_tag ORDER BY threshold DESC) - 1 AS point_no,
        threshold, fp, tp, fp / nullif(max(fp) OVER (PARTITION BY model_tag), 0) AS fpr,
        tp / nullif(max(tp) OVER (PARTITION BY model_tag), 0) AS tpr
 FROM kept
@@ -120,7 +121,8 @@ WITH winners AS (
     FROM search_trials SEMI JOIN (FROM ({SEARCH_CANDIDATE_RANKING}) WHERE is_best) USING (trial_id)
 ), a AS (SELECT *, unnest([true, false]) AS bootstrap FROM winners
 ), b AS (
-    SELECT *, unnest(if(d IS NULL, [NULL, 10, 15], [greatest(3, d - 2), d, d + 2])) AS max_depth FROM a
+    SELECT *, unnest(if(d IS NULL, [NULL, 10, 15], [greatest(3, d - 2), d, d + 2])) AS max_depth
+    FROM a
 ), c AS (SELECT *, unnest([f, if(f = 'sqrt', '0.5', 'sqrt')]) AS max_features FROM b
 ), e AS (SELECT *, unnest([greatest(1, l - 1), l]) AS min_samples_leaf FROM c
 ), g AS (SELECT *, unnest([s, 2, 5, 10]) AS min_samples_split FROM e

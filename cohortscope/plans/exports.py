@@ -18,15 +18,16 @@ def csv_read_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export's header can be loaded, with its padded, absent and colliding names."""
-    return csv_exports.check_headers(export_chunks(spark, data_dir, balance=False), CLINICAL_COLUMNS)
+    chunks = export_chunks(spark, data_dir, balance=False)
+    return csv_exports.check_headers(chunks, CLINICAL_COLUMNS)
 
 
 def csv_rejected_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every data line that cannot be loaded, with its file and the reason."""
-    workspace = Workspace.open(spark, "csv_rejected_lines", output_dir)
-    return workspace.write("quarantine", csv_exports.rejected_lines(parsed_exports(spark, data_dir)))
+    rejected = csv_exports.rejected_lines(parsed_exports(spark, data_dir))
+    return Workspace.open(spark, "csv_rejected_lines", output_dir).write("quarantine", rejected)
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,8 @@ FIRST_UNREADABLE = " ".join(
 
 LINES = rf"""split AS (
     SELECT file_id,
-           regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', ''), '\r?\n') AS rows
+           regexp_split_to_array(regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', ''), '\r?\n')
+               AS rows
     FROM exam_files
 ), files AS (
     SELECT file_id, if(rows[1] = '', [], {_fields("rows[1]")}) AS written,
@@ -83,14 +84,17 @@ WITH {LINES}, heads AS (
     SELECT file_id, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
     FROM files
 ), entries AS (
-    SELECT h.*, fields[column_no] AS f FROM heads h LEFT JOIN (FROM lines WHERE sound) USING (file_id)
+    SELECT h.*, fields[column_no] AS f
+    FROM heads h LEFT JOIN (FROM lines WHERE sound) USING (file_id)
 ), types AS (
     SELECT file_id, column_no, column_name,
            count(*) FILTER (f NOT IN {MISSING}) AS n_present,
            count(*) FILTER (f IN {MISSING}) AS n_missing,
            CASE WHEN n_present = 0 THEN 'double'
-                WHEN bool_and(f IN {MISSING} OR regexp_full_match(f, '{WHOLE_NUMBER}')) THEN 'integer'
-                WHEN bool_and(f IN {MISSING} OR regexp_full_match(f, '{ANY_NUMBER}')) THEN 'double'
+                WHEN bool_and(f IN {MISSING} OR regexp_full_match(f, '{WHOLE_NUMBER}'))
+                    THEN 'integer'
+                WHEN bool_and(f IN {MISSING} OR regexp_full_match(f, '{ANY_NUMBER}'))
+                    THEN 'double'
                 ELSE 'string' END AS inferred_type
     FROM entries GROUP BY file_id, column_no, column_name)
 SELECT file_id, column_no, column_name, inferred_type,

@@ -68,7 +68,9 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arriving_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same exports as a stream of whole files."""
+    """The same exports as a stream."""
     if not has_table(spark, data_dir, "exam_files"):
-        return csv_exports.stream_folder(spark, data_dir)
-    return stream_table(spark, data_dir, "exam_files").select("file_id", SITE, "body")
+        chunks = csv_exports.stream_folder(spark, data_dir)
+        return csv_exports.rename_headers(chunks, HEADER_ALIASES)
+    files = stream_table(spark, data_dir, "exam_files").select("file_id", SITE, "body")
+    return csv_exports.chunk_bodies(files)

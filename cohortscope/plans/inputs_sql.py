@@ -13,7 +13,7 @@ MARKER_NAMES = (
 
 
 def cells(table: str, columns: tuple[str, ...] | list[str], kind: str = "DOUBLE") -> str:
-    """A subquery with each row of ``table`` once per column, as ``feature``, ``place`` and ``v``."""
+    """A subquery with each row once per column, given as ``feature``, ``place`` and ``v``."""
     parts = [
         f"SELECT *, '{name}' AS feature, {place} AS place, {name}::{kind} AS v FROM {table}"
         for place, name in enumerate(columns)

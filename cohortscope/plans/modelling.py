@@ -189,10 +189,11 @@ def _experiment(spark: SparkSession, data_dir: str, output_dir: str | None) -> E
 
 def _score_all(experiment: Experiment, settings: Settings) -> DataFrame:
     """Store ``predictions`` for training and test rows, and their accuracy and F1 by split."""
-    scored = experiment.fit(settings).transform(experiment.rows)
-    predictions = experiment.workspace.write(
-        "predictions", scored.select(KEY, "label", split_name().alias("split"), "score", "prediction")
+    workspace = experiment.workspace
+    scored = experiment.fit(settings).transform(experiment.rows).withColumn("split", split_name())
+    predictions = workspace.write(
+        "predictions", scored.select(KEY, "label", "split", "score", "prediction")
     )
-    for line in experiment.workspace.write("scorecard", scorecard(predictions, ["split"])).collect():
+    for line in workspace.write("scorecard", scorecard(predictions, by=["split"])).collect():
         log.info("%s rows: accuracy %.4f, F1 %.4f", line.split, line.accuracy, line.f1)
     return predictions

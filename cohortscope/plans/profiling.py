@@ -101,11 +101,11 @@ def cleaning_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How leaving, imputing or masking changes a measure and its correlation with the outcome."""
     exams, rules = read_table(spark, data_dir, "exams"), masking_rules()
     policies = {
-        "raw": exams,
-        "imputed": cleaning.impute(exams, ZERO_MEANS_UNMEASURED),
-        "masked": cleaning.mask(exams, rules),
+        "raw": lambda rows: rows,
+        "imputed": lambda rows: cleaning.impute(rows, ZERO_MEANS_UNMEASURED),
+        "masked": lambda rows: cleaning.mask(rows, rules),
     }
-    return profiling.compare_versions(policies, list(rules), LABEL, "policy")
+    return profiling.compare_policies(exams, policies, list(rules), LABEL)
 
 
 def site_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ imputed AS MATERIALIZED (SELECT *, row_number() OVER () AS exam_id FROM {filled(
     ORDER BY feature_a, round(abs(r), 9) DESC, feature_b)
 SELECT feature, gaps.n_rows, n_missing, n_zero, chi2, dof,
        CASE feature WHEN 'resting_bp' THEN (SELECT resting_bp_fill FROM medians)
-                    WHEN 'cholesterol' THEN (SELECT cholesterol_fill FROM medians) END AS fill_value,
+                    WHEN 'cholesterol' THEN (SELECT cholesterol_fill FROM medians)
+       END AS fill_value,
        mean_negative, mean_positive, partner, partner_r
 FROM gaps LEFT JOIN zeros USING (feature) LEFT JOIN tests USING (feature)
 LEFT JOIN means USING (feature) LEFT JOIN partners USING (feature)

@@ -1,8 +1,13 @@
 """Questions about paths, answered by whichever Hadoop file system holds them."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The names in a folder written by Spark: data files, partition folders and hidden markers.
+SPARK_OUTPUT = re.compile(r"part-|\w+=|[_.]")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -21,14 +26,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to let a write replace anything but what an earlier Spark write left behind."""
+    foreign = [name for name in _names_in(spark, path) if not SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, so it is not earlier output to replace")
+
+
 def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
     """The numbers ``n`` of the folders ``path/column=n``, ascending."""
+    names, prefix = _names_in(spark, path), f"{column}="
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+
+def _names_in(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    prefix = f"{column}="
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

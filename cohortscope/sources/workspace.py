@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortscope.session import new_run_dir, run_concurrently, small_table
-from cohortscope.sources.files import is_complete, is_folder
+from cohortscope.sources.files import is_complete, is_folder, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ class Workspace:
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the whole table by ``frame`` and return the stored copy."""
+        require_replaceable(self.spark, self.path(name))
         writer = frame.write.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.read_or_empty(name, frame.schema)

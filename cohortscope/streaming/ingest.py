@@ -9,15 +9,14 @@ from cohortscope.sources import csv_exports
 from cohortscope.streaming.sinks import Sink
 
 
-def ingest_exports(files: DataFrame, schema: StructType, label: str, sink: Sink) -> DataFrame:
-    """Load a stream of files, each whole in ``body``, and return the ledger.
+def ingest_exports(chunks: DataFrame, schema: StructType, label: str, sink: Sink) -> DataFrame:
+    """Load a stream of chunks, in which each file arrives whole, and return the ledger.
 
-    The ledger is the sink's table. Like ``accepted`` and ``quarantine`` beside it, it is partitioned
-    by batch. A replayed batch holds the same files and replaces its own partitions, so nothing is
-    doubled. The ledger is written last: a file listed there is complete in the other two.
+    The ledger is the sink's table. Like ``accepted`` and ``quarantine`` beside it, it has one
+    partition per batch. A replayed batch holds the same files and replaces its own partitions, so
+    nothing is doubled. The ledger comes last: a file listed there is complete in the other two.
     """
-    workspace = sink.workspace
-    identity = [name for name in files.columns if name != "body"]
+    workspace, identity = sink.workspace, csv_exports.file_columns(chunks)
 
     def ledger(parsed: DataFrame) -> DataFrame:
         accepted = csv_exports.is_accepted()
@@ -28,12 +27,11 @@ def ingest_exports(files: DataFrame, schema: StructType, label: str, sink: Sink)
         )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        chunks = csv_exports.balanced(csv_exports.chunk_bodies(batch))
-        with cached(csv_exports.parse_lines(chunks, schema)) as parsed:
+        with cached(csv_exports.parse_lines(csv_exports.balanced(batch), schema)) as parsed:
             workspace.write(f"accepted/batch={batch_id}", csv_exports.accepted_rows(parsed))
             workspace.write(f"quarantine/batch={batch_id}", csv_exports.rejected_lines(parsed))
             workspace.write(f"{sink.name}/batch={batch_id}", ledger(parsed))
 
-    sink.for_each_batch(files, load)
-    layout = ledger(csv_exports.parse_lines(csv_exports.chunk_bodies(files), schema)).schema
+    sink.for_each_batch(chunks, load)
+    layout = ledger(csv_exports.parse_lines(chunks, schema)).schema
     return workspace.read_or_empty(sink.name, layout)

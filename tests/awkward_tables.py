@@ -14,183 +14,153 @@ import pyarrow.parquet as pq
 from cohortscope.clinical import CLINICAL_COLUMNS, STANDARD_CODES
 from cohortscope.plans.inputs_sql import MARKER_NAMES
 
-INSTANT = pa.timestamp("us", "UTC")
+BYTE_ORDER_MARK = "\ufeff"
 ODD_TEXT = [
-    None, "", " ", "NA", "null", "Male", "Yes", "asy", "ASY ", "АTA", "Ｎ", "\U0001f4c9",
-    'a "quoted", remark', "two\nlines", "dos\r\nlines", "lone\rreturn", "back\\slash\\", '"', '""',
-    "#hash", "\ttab", "x" * 6000,
+    *[None, "", " ", "NA", "null", "Male", "Yes", "asy", "ASY "],
+    *["\u0410TA", "\uff2e", "\U0001f4c9", "#hash", "\ttab", "x" * 6000],
+    *['a "quoted", remark', '"', '""', "back\\slash\\"],
+    *["two\nlines", "dos\r\nlines", "lone\rreturn", f"{BYTE_ORDER_MARK}marked", "nul\0byte"],
 ]
 ODD_INTS = [None, 0, 0, -1, -9, 2**31 - 1, -(2**31)]
 ODD_DOUBLES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -2.5]
 ODD_FIELDS = [
-    "", "NA", "N/A", '"NaN"', "None", '""', " 5", "5 ", "+5", "-0", "007", "1.", ".5", "1.50", "1e3",
-    "2147483648", "-2147483648", "9" * 400, "٣", '"12"', '"a,b"', '"say ""hi"""', 'stray"quote',
-    '"unclosed', '"closed"late', "5\r", "Infinity", '"' + 'long"",' * 3000 + '"',
-]
-
-EXAM_FIELDS = [
-    ("exam_id", pa.int64()),
-    ("site_id", pa.int64()),
-    ("exam_time", INSTANT),
-    *[
-        (name, pa.string() if name in STANDARD_CODES else pa.float64() if name == "oldpeak" else pa.int32())
-        for name in CLINICAL_COLUMNS
-    ],
+    *["", "NA", "N/A", '"NaN"', "None", '""', "Infinity"],
+    *[" 5", "5 ", "5\r", "+5", "-0", "007", "1.", ".5", "1.50", "1e3", "\u0663"],
+    *["2147483648", "-2147483648", "9" * 400],
+    *['"12"', '"a,b"', '"say ""hi"""', '"' + 'long"",' * 3000 + '"'],
+    *['stray"quote', '"unclosed', '"closed"late'],
 ]
 
 
-def write_awkward_tables(folder: Path) -> None:
-    """Write the seven tables into ``folder``."""
-    chance = random.Random(7)
-    tables = {
-        "exams": _table([_exam(chance, key) for key in _keys(chance, 600)], EXAM_FIELDS),
-        "exam_files": _files(chance),
-        "exam_feed": _feed(chance),
-        "lab_panels": _panels(chance),
-        "model_scores": _scores(chance),
-        "search_trials": _trials(chance),
-        "codebook": _table(
-            [(name, v, code) for name, vs in STANDARD_CODES.items() for code, v in enumerate(vs)],
-            [("feature", pa.string()), ("category", pa.string()), ("code", pa.int32())],
-        ),
-    }
-    for name, table in tables.items():
-        pq.write_table(table, folder / f"{name}.parquet")
-
-
-def _table(rows: list[tuple], fields: list[tuple]) -> pa.Table:
-    return pa.table(list(map(list, zip(*rows))), schema=pa.schema(fields))
-
-
-def _keys(chance: random.Random, count: int) -> list[int]:
-    return [-(2**63), 2**63 - 1, *chance.sample(range(-50, 700), count - 2)]
-
-
-def _mostly(chance: random.Random, usual: object, odd: list, rate: float = 0.05) -> object:
-    return chance.choice(odd) if chance.random() < rate else usual
-
-
-def _instant(chance: random.Random) -> datetime | None:
-    near_midnight = datetime(2024, chance.choice([1, 2, 12]), 1, tzinfo=UTC)
-    usual = near_midnight + timedelta(hours=chance.randint(-30, 30), microseconds=-1)
-    return _mostly(chance, usual, [None, datetime(1969, 12, 31, 23, 59, tzinfo=UTC)])
-
-
-def _clinical(chance: random.Random, odd_rate: float) -> list:
-    sick = chance.random() < 0.55
-    usual = {
-        "age": chance.randint(30, 70) + 5 * sick,
-        "resting_bp": chance.choice([0, 120, 130, chance.randint(90, 180)]),
-        "cholesterol": chance.choice([0, chance.randint(150, 330), chance.randint(150, 330)]),
-        "fasting_bs": chance.randint(0, 1),
-        "max_hr": chance.randint(110, 190) - 35 * sick,
-        "oldpeak": chance.randint(0, 15 + 20 * sick) / 10,
-        "heart_disease": int(sick),
-    } | {name: chance.choice(values) for name, values in STANDARD_CODES.items()}
-    odd = {str: ODD_TEXT, int: ODD_INTS, float: ODD_DOUBLES}
-    return [_mostly(chance, usual[n], odd[type(usual[n])], odd_rate) for n in CLINICAL_COLUMNS]
-
-
-def _exam(chance: random.Random, key: int) -> tuple:
-    site = _mostly(chance, chance.choice([1, 1, 2, chance.randint(3, 80)]), [None])
-    return (key, site, _instant(chance), *_clinical(chance, odd_rate=0.05))
-
-
-def _feed(chance: random.Random) -> pa.Table:
-    days = [datetime(2025, 1, day, tzinfo=UTC) for day in (1, 2, 3)]
-    messages = [
-        (number, chance.choice(days), *_exam(chance, chance.choice([5, chance.randint(650, 750)])))
-        for number in _keys(chance, 200)
-    ]
-    delivered = chance.choices(messages, k=320)
-    return _table(delivered, [("message_id", pa.int64()), ("sent_at", INSTANT), *EXAM_FIELDS])
-
-
-def _files(chance: random.Random) -> pa.Table:
-    plain = list(CLINICAL_COLUMNS)
-    headers = [
-        plain,
-        plain[::-1],
-        [f" {name}\t" for name in plain],
-        [f'" {name}"' for name in plain],
-        [*plain, '"extra, column"'],
-        [*plain, ""],
-        [*plain, " age"],
-        [*plain, "", ""],
-        plain[1:],
-        [name.upper() for name in plain],
-        ['"age', *plain[1:]],
-    ]
-    bodies = [None, "", "﻿", "\n1,2\n", ",".join(plain), ",".join(plain) + "\r\n"]
-    for header in headers * 2 + [plain] * 6:
+class AwkwardRows(random.Random):
+    """Makes the rows of each table, in the method of the table's name."""
+
+    def exams(self) -> list[tuple]:
+        return [self._exam(key) for key in self._keys(600)]
+
+    def exam_feed(self) -> list[tuple]:
+        messages = []
+        for number in self._keys(200):
+            sent_at = datetime(2025, 1, self.randint(1, 3), tzinfo=UTC)
+            exam_id = self.choice([5, self.randint(650, 750)])
+            messages.append((number, sent_at, *self._exam(exam_id)))
+        return self.choices(messages, k=320)
+
+    def exam_files(self) -> list[tuple]:
+        plain = list(CLINICAL_COLUMNS)
+        headers = [
+            plain[::-1],
+            [f" {name}\t" for name in plain],
+            [f'" {name}"' for name in plain],
+            [*plain, '"extra, column"'],
+            [*plain, ""],
+            [*plain, " age"],
+            [*plain, "", ""],
+            plain[1:],
+            [name.upper() for name in plain],
+            ['"age', *plain[1:]],
+        ]
+        bodies = [None, "", BYTE_ORDER_MARK, "\n1,2\n", ",".join(plain), ",".join(plain) + "\r\n"]
+        bodies += [self._body(header) for header in headers * 2 + [plain] * 8]
+        return [(number, number % 3, "export.csv", body) for number, body in enumerate(bodies)]
+
+    def lab_panels(self) -> list[tuple]:
+        rows = []
+        for key in self._keys(300):
+            shared, markers = self.gauss(0, 1), {}
+            for place, name in enumerate(MARKER_NAMES):
+                usual = round(place * shared + self.gauss(0, 5), place % 3)
+                markers[name] = self._mostly(usual, ODD_DOUBLES, 0.2)
+            markers |= {"dilution": 0.1, "fibrinogen": None if rows else 3.0}
+            label = self._mostly(int(shared > 0), [None, 9])
+            rows.append((key, self._mostly("serum", ODD_TEXT), 1, *markers.values(), label))
+        return rows
+
+    def model_scores(self) -> list[tuple]:
+        tags = ["fine", "Fine", "coarse", "", "only positives", "never positive", "unlabelled"]
+        rows = [self._score(tag) for tag in tags for _ in range(120)]
+        return rows + rows[::9]
+
+    def search_trials(self) -> list[tuple]:
+        failures = [None, [], [0.9] * 4, [0.9] * 6, [0.9] * 4 + [None], [math.nan] * 5, [1.5] * 5]
+        return [
+            (
+                key,
+                self.choice([1, self.randint(2, 60)]),
+                self.choice([1, 50, 100, 500]),
+                self.choice([None, 1, 3, 10]),
+                self.choice([0, 1, 4]),
+                self.choice(["sqrt", "0.5", "log2"]),
+                self.choice([2, 7, 10]),
+                self.random() < 0.5,
+                self._mostly(self.choices([0.0, 0.1, 0.2, 0.7, 1.0], k=5), failures, 0.3),
+            )
+            for key in self._keys(200)
+        ]
+
+    def codebook(self) -> list[tuple]:
+        return [
+            (feature, category, code)
+            for feature, categories in STANDARD_CODES.items()
+            for code, category in enumerate(categories)
+        ]
+
+    def _keys(self, count: int) -> list[int]:
+        return [-(2**63), 2**63 - 1, *self.sample(range(-50, 700), count - 2)]
+
+    def _mostly(self, usual: object, odd: list, rate: float = 0.05) -> object:
+        return self.choice(odd) if self.random() < rate else usual
+
+    def _instant(self) -> datetime | None:
+        turn_of_month = datetime(2024, self.choice([1, 2, 12]), 1, tzinfo=UTC)
+        usual = turn_of_month + timedelta(hours=self.randint(-30, 30), microseconds=-1)
+        return self._mostly(usual, [None, datetime(1969, 12, 31, 23, 59, tzinfo=UTC)])
+
+    def _clinical(self, odd_rate: float) -> list:
+        sick = self.random() < 0.55
+        usual = {
+            "age": self.randint(30, 70) + 5 * sick,
+            "resting_bp": self.choice([0, 120, 130, self.randint(90, 180)]),
+            "cholesterol": self.choice([0, self.randint(150, 330), self.randint(150, 330)]),
+            "fasting_bs": self.randint(0, 1),
+            "max_hr": self.randint(110, 190) - 35 * sick,
+            "oldpeak": self.randint(0, 15 + 20 * sick) / 10,
+            "heart_disease": int(sick),
+        } | {name: self.choice(values) for name, values in STANDARD_CODES.items()}
+        odd = {str: ODD_TEXT, int: ODD_INTS, float: ODD_DOUBLES}
+        return [self._mostly(usual[n], odd[type(usual[n])], odd_rate) for n in CLINICAL_COLUMNS]
+
+    def _exam(self, key: int) -> tuple:
+        site = self._mostly(self.choice([1, 1, 2, self.randint(3, 80)]), [None])
+        return (key, site, self._instant(), *self._clinical(odd_rate=0.05))
+
+    def _body(self, header: list[str]) -> str:
         lines = [",".join(header)]
         for _ in range(30):
-            values = dict(zip(plain, _clinical(chance, odd_rate=0)))
+            values = dict(zip(CLINICAL_COLUMNS, self._clinical(odd_rate=0)))
             fields = [str(values.get(name.strip(' \t"'), "x")) for name in header]
-            line = ",".join(_mostly(chance, field, ODD_FIELDS, 0.03) for field in fields)
-            lines.append(_mostly(chance, line, ["", " ", lines[0], lines[-1], line[:9], line + ","], 0.1))
-        ending = chance.choice(["\n", "\r\n"])
-        bodies.append(chance.choice(["", "﻿"]) + ending.join(lines) + chance.choice(["", ending]))
-    return _table(
-        [(number, number % 3, "export.csv", body) for number, body in enumerate(bodies)],
-        [("file_id", pa.int64()), ("site_id", pa.int64()), ("file_name", pa.string()), ("body", pa.string())],
-    )
-
-
-def _panels(chance: random.Random) -> pa.Table:
-    rows = []
-    for key in _keys(chance, 300):
-        shared = chance.gauss(0, 1)
-        markers = {
-            name: _mostly(chance, round(place * shared + chance.gauss(0, 5), place % 3), ODD_DOUBLES, 0.2)
-            for place, name in enumerate(MARKER_NAMES)
-        }
-        markers |= {"dilution": 0.1, "fibrinogen": 3.0 if key == 2**63 - 1 else None}
-        rows.append((key, _mostly(chance, "serum", ODD_TEXT), 1, *markers.values(), _mostly(chance, int(shared > 0), [None, 9])))
-    fields = [("exam_id", pa.int64()), ("specimen", pa.string()), ("fasting_bs", pa.int32())]
-    return _table(rows, [*fields, *[(name, pa.float64()) for name in MARKER_NAMES], ("heart_disease", pa.int32())])
-
-
-def _scores(chance: random.Random) -> pa.Table:
-    rows = []
-    for tag in ["fine", "Fine", "coarse", "", "only positives", "never positive", "unlabelled"]:
-        for _ in range(120):
-            label = {"only positives": 1, "unlabelled": None}.get(tag, chance.randint(0, 1))
-            score = round(chance.random() * 0.7 + 0.3 * (label or 0), {"coarse": 1, "": -1}.get(tag, 6))
-            prediction = int(score > 0.5 and tag != "never positive")
-            rows.append(
-                (
-                    chance.choice([5, chance.randint(-50, 800)]),
-                    tag,
-                    chance.choice([None, 0, 1, 4, -7]),
-                    _mostly(chance, label, [None, 2]),
-                    _mostly(chance, prediction, [None, -1]),
-                    _mostly(chance, score, ODD_DOUBLES),
-                    _instant(chance),
-                )
-            )
-    fields = [("exam_id", pa.int64()), ("model_tag", pa.string())]
-    fields += [(name, pa.int32()) for name in ("fold", "label", "prediction")]
-    return _table(rows + rows[::9], [*fields, ("score", pa.float64()), ("scored_at", INSTANT)])
-
-
-def _trials(chance: random.Random) -> pa.Table:
-    failures = [None, [], [0.9] * 4, [0.9] * 6, [0.9] * 4 + [None], [math.nan] * 5, [1.5] * 5]
-    rows = [
-        (
-            key,
-            chance.choice([1, chance.randint(2, 60)]),
-            chance.choice([1, 50, 100, 500]),
-            chance.choice([None, 1, 3, 10]),
-            chance.choice([0, 1, 4]),
-            chance.choice(["sqrt", "0.5", "log2"]),
-            chance.choice([2, 7, 10]),
-            chance.random() < 0.5,
-            _mostly(chance, chance.choices([0.0, 0.1, 0.2, 0.7, 1.0], k=5), failures, 0.3),
+            line = ",".join(self._mostly(field, ODD_FIELDS, 0.03) for field in fields)
+            faults = ["", " ", lines[0], lines[-1], line[:9], line + ","]
+            lines.append(self._mostly(line, faults, 0.1))
+        ending = self.choice(["\n", "\r\n"])
+        return self.choice(["", BYTE_ORDER_MARK]) + ending.join(lines) + self.choice(["", ending])
+
+    def _score(self, tag: str) -> tuple:
+        label = {"only positives": 1, "unlabelled": None}.get(tag, self.randint(0, 1))
+        decimals = {"coarse": 1, "": -1}.get(tag, 6)
+        score = round(self.random() * 0.7 + 0.3 * (label or 0), decimals)
+        return (
+            self.choice([5, self.randint(-50, 800)]),
+            tag,
+            self.choice([None, 0, 1, 4, -7]),
+            self._mostly(label, [None, 2]),
+            self._mostly(int(score > 0.5 and tag != "never positive"), [None, -1]),
+            self._mostly(score, ODD_DOUBLES),
+            self._instant(),
         )
-        for key in _keys(chance, 200)
-    ]
-    fields = [("trial_id", pa.int64()), ("search_id", pa.int64())]
-    fields += [(name, pa.int32()) for name in ("n_estimators", "max_depth", "min_samples_leaf")]
-    fields += [("max_features", pa.string()), ("min_samples_split", pa.int32())]
-    return _table(rows, [*fields, ("bootstrap", pa.bool_()), ("fold_f1", pa.list_(pa.float64()))])
+
+
+def write_awkward_table(name: str, schema: pa.Schema, folder: Path) -> None:
+    """Write one of the tables into ``folder``."""
+    columns = zip(*getattr(AwkwardRows(7), name)())
+    pq.write_table(pa.table(list(map(list, columns)), schema=schema), folder / f"{name}.parquet")

@@ -4,13 +4,14 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.clinical import CLINICAL_SCHEMA
 from cohortscope.session import small_table
-from tests.awkward_tables import write_awkward_tables
-from tests.support import plans_of_large_tables, start_session
+from tests.awkward_tables import write_awkward_table
+from tests.support import TABLES, plans_of_large_tables, start_session
 
 # Made up for the tests: ten exams with zeros, negatives, ties and values on each flag's threshold.
 TEN_EXAMS = [
@@ -43,9 +44,10 @@ def medium_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
+    for name in TABLES:
+        write_awkward_table(name, pq.read_schema(f"{small_dir}/{name}.parquet"), folder)
     return str(folder)
 
 

@@ -39,7 +39,8 @@ def assert_near_true_roc(points, labels, scores):
     points = points.sort_values("point_no")
     assert points.fpr.tolist() == [i / 100 for i in range(101)]
     assert points.tpr.is_monotonic_increasing and points.tpr.between(0, 1).all()
-    assert points.auc.to_numpy() == pytest.approx(np.trapezoid(corners[:, 1], corners[:, 0]), abs=0.001)
+    area = np.trapezoid(corners[:, 1], corners[:, 0])
+    assert points.auc.to_numpy() == pytest.approx(area, abs=0.001)
     for point in points[["fpr", "tpr"]].to_numpy():
         along = (((point - starts) * spans).sum(axis=1) / (spans**2).sum(axis=1)).clip(0, 1)
         assert np.linalg.norm(starts + along[:, None] * spans - point, axis=1).min() <= 0.001
@@ -60,8 +61,10 @@ def test_quartiles(spark, data_dir):
 
 def test_median_imputation(spark, data_dir):
     columns = list(cleaning.ZERO_FILLED_MARKERS)
-    before = pd.read_parquet(f"{data_dir}/lab_panels.parquet").set_index("exam_id")[columns].sort_index()
-    after = cleaning.approx_median_impute(spark, data_dir).toPandas().set_index("exam_id").sort_index()
+    before = pd.read_parquet(f"{data_dir}/lab_panels.parquet").set_index("exam_id")[columns]
+    imputed = cleaning.approx_median_impute(spark, data_dir).toPandas()
+    after = imputed.set_index("exam_id").loc[before.index]
+    assert len(imputed) == len(before)
     assert after.n_filled.tolist() == (before == 0).sum(axis=1).tolist()
     for name in columns:
         zero = before[name] == 0
@@ -74,7 +77,8 @@ def test_median_imputation(spark, data_dir):
 def test_densities(spark, data_dir):
     panels = finite_panels(data_dir).query("heart_disease in (0, 1)")
     curves = distributions.approx_marker_density(spark, data_dir).toPandas()
-    assert len(curves) == 200 * (panels.groupby("heart_disease")[MARKER_NAMES].nunique() > 1).sum().sum()
+    has_spread = panels.groupby("heart_disease")[MARKER_NAMES].nunique() > 1
+    assert len(curves) == 200 * has_spread.sum().sum()
     for (feature, label), curve in curves.sort_values("point_no").groupby(["feature", "label"]):
         values = panels[feature][panels.heart_disease == label].dropna().to_numpy()
         h = values.std(ddof=1) * len(values) ** -0.2

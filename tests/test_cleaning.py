@@ -75,7 +75,7 @@ def test_one_unknown_value_recodes_a_whole_binary_column(spark, given, codes):
         (["b", None, "a"], [1, -1, 0]),
         ([None], [-1]),
         # UTF-16 order would put the emoji before the full-width letter.
-        (["\U0001f4c9", "Ｎ", "", "Z", "a"], [4, 3, 0, 1, 2]),
+        (["\U0001f4c9", "\uff2e", "", "Z", "a"], [4, 3, 0, 1, 2]),
     ],
 )
 def test_sorted_codes_follow_code_points(spark, given, codes):
@@ -108,7 +108,8 @@ def test_description_of_a_masked_column(ten_exams):
 
 
 def test_an_absent_class_keeps_its_row(spark):
-    balance = by_key(profiling.class_balance(values(spark, "int", 1, 1, 9), "x", {0: "no", 1: "yes"}), "label")
+    labels = values(spark, "int", 1, 1, 9)
+    balance = by_key(profiling.class_balance(labels, "x", {0: "no", 1: "yes"}), "label")
     assert balance[0][1:] == ("no", 0, 0.0, None)
     assert balance[1][1:] == ("yes", 2, 100.0, None)
 

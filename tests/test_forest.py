@@ -47,7 +47,8 @@ def brute_force(settings):
 
     def grow(node, reached, weights, removed):
         members, split = reached & (weights > 0), None
-        within = members.sum() >= settings.min_samples_split and node["depth"] < settings.depth_limit
+        within = members.sum() >= settings.min_samples_split
+        within &= node["depth"][0] < settings.depth_limit
         for tried in range(0, n_features, settings.features_per_split(n_features)):
             if within and not split and mixing(members, weights):
                 node["tried"] = tried
@@ -61,7 +62,8 @@ def brute_force(settings):
         left = VALUES[:, feature] <= threshold
         for number, side in ((1, left), (2, ~left)):
             child = node.copy()
-            child["seed"], child["depth"] = nodes.mix(node["seed"] + np.uint64(number)), node["depth"] + 1
+            child["seed"] = nodes.mix(node["seed"] + np.uint64(number))
+            child["depth"] += 1
             grow(child, reached & side, weights, removed)
 
     for tree in np.arange(settings.n_estimators)[:, None]:

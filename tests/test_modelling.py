@@ -1,8 +1,12 @@
 """The modelling queries and the whole studies: held-out accuracy, invariants and restarts."""
 
 import math
+from functools import partial
+from pathlib import Path
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope import cli
@@ -10,21 +14,58 @@ from cohortscope.models.boosting import BoostingSettings
 from cohortscope.models.settings import ForestSettings
 from cohortscope.operators.roc import full_scorecard
 from cohortscope.plans import modelling, modelling_sql, studies
+from cohortscope.plans.catalog import catalog
 from cohortscope.plans.exports_sql import CLEAN_CSV_JOB
 from cohortscope.sources.tables import read_table
 from cohortscope.sources.workspace import Workspace
-from cohortscope.study import training
 from cohortscope.study.experiment import Experiment
 from cohortscope.study.training import Schedule
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.support import assert_same_rows, by_key, run_side_by_side, run_sql
 from tests.training_rows import NAMES, training_frame
 
-# The searches keep their shape; only the forests and the boosting are smaller.
+# For the jobs that chain many fits: every step of the real schedule, with fewer trees.
 SHORT_SCHEDULE = Schedule(
     boosting=BoostingSettings(n_estimators=4),
     forest=ForestSettings(n_estimators=12),
     stage_grids=({"max_depth": (3, 4)}, {"n_estimators": (8, 16)}, {"bootstrap": (True, False)}),
 )
+ON_SHORT_SCHEDULE = [
+    "full_study_job",
+    "model_training_job",
+    "auto_coded_training_job",
+    "baseline_cross_validation",
+]
+AT_FULL_SIZE = [
+    "gradient_boosting_baseline",
+    "staged_forest_search",
+    "joint_forest_search",
+    "forest_grid_search",
+    "decision_tree_baseline",
+    "random_forest_baseline",
+    "final_forest_holdout",
+    "forest_feature_importances",
+    "top_features_with_markers",
+    "saved_model_scoring",
+]
+
+
+class Run(NamedTuple):
+    result: DataFrame
+    output: Workspace
+
+
+@pytest.fixture(scope="module")
+def run_of(spark, small_dir, awkward_dir, tmp_path_factory):
+    """Runs all the queries once, and then gives each one's run by name."""
+    folder, jobs = tmp_path_factory.mktemp("modelling"), {}
+    for name in ON_SHORT_SCHEDULE + AT_FULL_SIZE:
+        options = {"schedule": SHORT_SCHEDULE} if name in ON_SHORT_SCHEDULE else {}
+        jobs[name] = partial(catalog()[name], spark, small_dir, f"{folder}/{name}", **options)
+    awkward = partial(studies.auto_coded_training_job, spark, awkward_dir, None, SHORT_SCHEDULE)
+    results = run_side_by_side({"awkward_training": awkward, **jobs})
+    return lambda name: Run(
+        spark.createDataFrame(results[name].result()), Workspace(spark, f"{folder}/{name}")
+    )
 
 
 @pytest.fixture(scope="module")
@@ -33,32 +74,37 @@ def n_usable(small_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "train_accuracy", "test_accuracy", "test_auc"),
+    ("name", "train_accuracy", "test_accuracy", "test_auc"),
     [
-        (modelling.decision_tree_baseline, 0.95, 0.7, 0.7),
-        (modelling.gradient_boosting_baseline, 0.78, 0.78, 0.85),
-        (modelling.random_forest_baseline, 0.95, 0.78, 0.85),
+        ("decision_tree_baseline", 0.95, 0.7, 0.7),
+        ("gradient_boosting_baseline", 0.78, 0.78, 0.85),
+        ("random_forest_baseline", 0.95, 0.78, 0.85),
     ],
 )
-def test_baselines_learn(spark, small_dir, n_usable, query, train_accuracy, test_accuracy, test_auc):
-    scores = by_key(full_scorecard(query(spark, small_dir), ["split"]), "split")
+def test_baselines_learn(run_of, n_usable, name, train_accuracy, test_accuracy, test_auc):
+    scores = by_key(full_scorecard(run_of(name).result, ["split"]), "split")
     assert scores["test"].n_rows == math.ceil(n_usable / 5) == n_usable - scores["train"].n_rows
     assert scores["train"].accuracy > train_accuracy
     assert scores["test"].accuracy > test_accuracy and scores["test"].auc > test_auc
 
 
+def test_a_fit_reports_the_rows_that_it_cannot_use(run_of, small_dir):
+    stored = run_of("decision_tree_baseline").output.read("model_input")
+    assert_same_rows(stored.drop("status"), run_sql(small_dir, modelling_sql.MODEL_INPUT_TABLE))
+
+
 def test_a_fit_never_sees_the_test_rows(spark, tmp_path):
-    rows = training_frame(spark).selectExpr("id AS exam_id", "features", "label", "nullif(fold, 0) AS fold")
+    rows = training_frame(spark).withColumns({"exam_id": F.col("id"), "fold": F.nullifzero("fold")})
     flipped = rows.withColumn("label", F.expr("if(fold IS NULL, 1 - label, label)"))
     first, second = (
-        Experiment(table, NAMES, Workspace(spark, str(tmp_path))).fit(ForestSettings(5)).transform(rows)
+        Experiment(table, NAMES, Workspace(spark, str(tmp_path))).fit(ForestSettings(5))
         for table in (rows, flipped)
     )
-    assert_same_rows(first, second)
+    assert_same_rows(first.transform(rows), second.transform(rows))
 
 
-def test_baselines_are_validated_on_the_same_folds(spark, small_dir):
-    folds = modelling.baseline_cross_validation(spark, small_dir, schedule=SHORT_SCHEDULE).toPandas()
+def test_baselines_are_validated_on_the_same_folds(run_of):
+    folds = run_of("baseline_cross_validation").result.toPandas()
     folds["positives"], folds["negatives"] = folds.tp + folds.fn, folds.tn + folds.fp
     assert (folds.groupby("fold")[["positives", "negatives"]].nunique() == 1).all().all()
     assert folds.groupby("model").size().to_dict() == {"tree": 5, "boosting": 5, "forest": 5}
@@ -67,89 +113,94 @@ def test_baselines_are_validated_on_the_same_folds(spark, small_dir):
         assert 0.7 < model.mean_f1.max() == pytest.approx(model.f1.mean())
 
 
-def test_the_first_stage_of_the_staged_search_is_the_grid_search(spark, small_dir, tmp_path):
-    grid = sorted(modelling.forest_grid_search(spark, small_dir, str(tmp_path)).collect())
-    staged = sorted(modelling.staged_forest_search(spark, small_dir, str(tmp_path)).collect())
+def test_the_first_stage_of_the_staged_search_is_the_grid_search(run_of):
+    grid = sorted(run_of("forest_grid_search").result.collect())
+    staged = sorted(run_of("staged_forest_search").result.collect())
     assert [row[1:3] for row in grid] == [(d, leaf) for d in (5, 10, None) for leaf in (1, 2, 4)]
     assert [row[-2:] for row in grid] == [row[-2:] for row in staged[:9]]
     assert [row.stage for row in staged if row.is_best] == [1, 2, 3, 4]
     assert len(staged) == 20 and min(row.mean_f1 for row in staged) > 0.78
 
 
-def test_the_joint_search_never_loses_to_its_centre(spark, small_dir):
-    trials = by_key(modelling.joint_forest_search(spark, small_dir), *ForestSettings._fields)
+def test_the_joint_search_never_loses_to_its_centre(run_of):
+    trials = by_key(run_of("joint_forest_search").result, *ForestSettings._fields)
     (best,) = [trial for trial in trials.values() if trial.is_best]
     assert len(trials) == 108 and trials[modelling.SEARCH_CENTRE].gain == 0
     assert best.gain == max(trial.gain for trial in trials.values()) and best.mean_f1 > 0.78
 
 
-def test_the_final_forest_delivers_its_evaluation(spark, small_dir, n_usable, tmp_path):
-    (result,) = modelling.final_forest_holdout(spark, small_dir, str(tmp_path)).collect()
-    assert result.tn + result.fp + result.fn + result.tp == result.n_test == n_usable - result.n_train
-    assert result.accuracy > 0.78 and result.auc > 0.85
-    output = Workspace(spark, str(tmp_path))
-    assert by_key(output.read("classification_report"), "report_row")["1"].f1_score == result.f1
-    assert max(output.read("roc_curve").collect()).tp == result.tp + result.fn
+def test_the_final_forest_delivers_its_evaluation(run_of, n_usable):
+    result, output = run_of("final_forest_holdout")
+    (row,) = result.collect()
+    assert row.tn + row.fp + row.fn + row.tp == row.n_test == n_usable - row.n_train
+    assert row.accuracy > 0.78 and row.auc > 0.85
+    assert by_key(output.read("classification_report"), "report_row")["1"].f1_score == row.f1
+    assert max(output.read("roc_curve").collect()).tp == row.tp + row.fn
 
 
-def test_importances_find_the_informative_features(spark, small_dir):
-    ranked = by_key(modelling.forest_feature_importances(spark, small_dir), "feature")
+def test_importances_find_the_informative_features(run_of):
+    ranked = by_key(run_of("forest_feature_importances").result, "feature")
     assert sum(row.importance for row in ranked.values()) == pytest.approx(1)
     assert ranked["st_slope"].importance_rank <= 5
     assert ranked["exercise_angina"].importance > ranked["fasting_bs"].importance
 
-    top = by_key(modelling.top_features_with_markers(spark, small_dir), "feature")
+    top = by_key(run_of("top_features_with_markers").result, "feature")
     assert sorted(row.importance_rank for row in top.values()) == list(range(1, 16))
     assert top["st_slope"].importance_rank <= 10 and "dilution" not in top
 
 
-def test_a_saved_model_scores_new_exams(spark, small_dir):
-    scores = modelling.saved_model_scoring(spark, small_dir)
+def test_a_saved_model_scores_new_exams(spark, run_of, small_dir):
+    scores = run_of("saved_model_scoring").result
     feed = read_table(spark, small_dir, "exam_feed")
     assert len(by_key(scores, "exam_id")) == feed.select("exam_id").distinct().count()
     labels = feed.selectExpr("message_id", "heart_disease AS label").distinct()
     assert full_scorecard(scores.join(labels, "message_id")).first().auc > 0.85
 
 
-def test_training_compares_four_models(spark, small_dir, n_usable, tmp_path):
-    models = by_key(studies.model_training_job(spark, small_dir, str(tmp_path), SHORT_SCHEDULE), "model")
+def test_training_compares_four_models(run_of, n_usable):
+    result, output = run_of("model_training_job")
+    models = by_key(result, "model")
     assert set(models) == {"tree", "boosting", "forest", "tuned"}
     assert {row.n_train + row.n_test for row in models.values()} == {n_usable}
     assert models["tuned"].accuracy > 0.78 and models["tuned"].auc > 0.85
-    output = Workspace(spark, str(tmp_path / "modelling"))
-    assert output.read("joint_search").where("is_best").first().mean_f1 == models["tuned"].cv_f1
-    assert output.read("feature_importances").count() == 11
+    winner = output.read("modelling/joint_search").where("is_best").first()
+    assert winner.mean_f1 == models["tuned"].cv_f1
+    assert output.read("modelling/feature_importances").count() == 11
+
 
+def test_training_without_a_codebook_also_uses_unlisted_categories(run_of, n_usable):
+    (row,) = run_of("auto_coded_training_job").result.collect()
+    assert row.tn + row.fp + row.fn + row.tp == row.n_test > n_usable - row.n_train
+    assert row.joint_f1 >= row.staged_f1 and row.auc > 0.85
 
-def test_training_without_a_codebook_copes_with_awkward_rows(spark, awkward_dir):
-    (result,) = studies.auto_coded_training_job(spark, awkward_dir, schedule=SHORT_SCHEDULE).collect()
-    assert result.tn + result.fp + result.fn + result.tp == result.n_test
-    assert result.joint_f1 >= result.staged_f1 and result.auc > 0.7
 
+def test_training_copes_with_awkward_rows(run_of):
+    (row,) = run_of("awkward_training").result.collect()
+    assert row.tn + row.fp + row.fn + row.tp == row.n_test
+    assert row.joint_f1 >= row.staged_f1 and row.auc > 0.7
 
-def test_a_stopped_study_resumes_to_the_same_result(spark, small_dir, tmp_path, monkeypatch):
-    def run(folder):
-        return studies.full_study_job(spark, small_dir, str(tmp_path / folder), SHORT_SCHEDULE).first()
 
-    def stop(*_arguments):
-        raise InterruptedError
+def test_a_study_accounts_for_its_input(spark, run_of, small_dir):
+    (row,) = run_of("full_study_job").result.collect()
+    assert row.n_cleaned == run_sql(small_dir, CLEAN_CSV_JOB).num_rows
+    assert row.n_files == read_table(spark, small_dir, "exam_files").count()
+    assert row.n_test == math.ceil(row.n_usable / 5) and row.auc > 0.8
 
-    unbroken = run("unbroken")
-    assert unbroken.n_cleaned == run_sql(small_dir, CLEAN_CSV_JOB).num_rows
-    assert unbroken.n_files == read_table(spark, small_dir, "exam_files").count()
-    assert unbroken.n_test == math.ceil(unbroken.n_usable / 5) and unbroken.auc > 0.8
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(training, "_evaluate_winner", stop)
-        run("stopped")
-    half_written = tmp_path / "stopped" / "cleaned_csv"
-    for file in [half_written / "_SUCCESS", next(half_written.glob("*.csv"))]:
-        file.unlink()
-    finished = set((tmp_path / "stopped").rglob("*.parquet"))
+def test_a_stopped_study_redoes_only_what_is_half_written(spark, run_of, small_dir):
+    unbroken, output = run_of("full_study_job")
+    folder = Path(output.root)
+    stages = ["numbered_rows", "fold_scores/*/batch=2", "tuned_forest/metadata"]
+    stages += ["test_predictions", "test_metrics", "winner"]
+    for pattern in ["cleaned_csv", *[f"modelling/{stage}" for stage in stages]]:
+        (stage,) = folder.glob(pattern)
+        (stage / "_SUCCESS").unlink()
+        next(stage.glob("part-*")).unlink()
+    finished = {*folder.glob("analysis/*/part-*"), *folder.glob("modelling/baseline_*/part-*")}
 
-    assert run("stopped") == unbroken
-    assert finished <= set((tmp_path / "stopped").rglob("*.parquet"))
-    assert spark.read.csv(str(half_written), header=True).count() == unbroken.n_cleaned
+    resumed = studies.full_study_job(spark, small_dir, output.root, SHORT_SCHEDULE)
+    assert resumed.collect() == unbroken.collect()
+    assert all(file.exists() for file in finished)
 
 
 def test_the_command_line_stores_the_result(spark, small_dir, tmp_path, monkeypatch):

@@ -47,7 +47,9 @@ def test_numbering_nothing_gives_nothing(spark, any_size):
     assert number_rows(spark.range(0), [F.asc("id")]).count() == 0
 
 
-@pytest.mark.parametrize(("descending", "order"), [(True, [4, 2, 3, 6, 1, 5]), (False, [6, 2, 3, 4, 1, 5])])
+@pytest.mark.parametrize(
+    ("descending", "order"), [(True, [4, 2, 3, 6, 1, 5]), (False, [6, 2, 3, 4, 1, 5])]
+)
 def test_sorting_puts_gaps_last_and_ties_in_key_order(spark, descending, order):
     rows = enumerate([math.nan, -0.0, 0.0, 2.0, None, -1.0], 1)
     numbered = sort_rows(small_table(spark, rows, "id int, x double"), "x", "id", descending)

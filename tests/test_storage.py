@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortscope.clinical import HEADER_ALIASES
 from cohortscope.plans import cleaning, exports
 from cohortscope.session import shared_dir, small_table
-from cohortscope.sources.csv_table import read_csv
+from cohortscope.sources.csv_table import read_csv, write_csv
 from cohortscope.sources.keyed_table import KeyedTable
 from cohortscope.sources.workspace import Workspace
 from tests.support import assert_same_rows, by_key
@@ -57,7 +57,8 @@ def test_each_faulty_line_gets_the_first_reason_that_applies(spark, tmp_path):
 def test_types_are_inferred_despite_missing_tokens(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b" whole ,part,text,blank\r\n1,0.5,x,\r\nNA,2,7,None\r\n")
     frame = read_csv(spark, str(tmp_path))
-    assert frame.schema.simpleString() == "struct<whole:bigint,part:double,text:string,blank:double>"
+    assert frame.columns == ["whole", "part", "text", "blank"]
+    assert [kind for _, kind in frame.dtypes] == ["bigint", "double", "string", "double"]
     assert frame.collect() == [(1, 0.5, "x", None), (None, 2.0, "7", None)]
 
 
@@ -69,8 +70,18 @@ def test_running_twice_leaves_the_same_rows(spark, awkward_dir, tmp_path, job):
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), first)
 
 
+def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("not written by Spark")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.exists()
+
+
 def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
-    table.upsert(small_table(spark, [(12, "new"), (55, "new")], "id long, text string"), take_changes)
+    changes = small_table(spark, [(12, "new"), (55, "new")], "id long, text string")
+    table.upsert(changes, take_changes)
     expected = {key: "old" for key in range(40)} | {12: "new", 55: "new"}
     assert dict(table.read().collect()) == expected
     assert [path.name for path in Path(table.path).glob("version=1/bucket=*")] == ["bucket=1"]

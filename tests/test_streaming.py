@@ -1,12 +1,14 @@
 """Streams give the batch result whatever the order of arrival, across restarts and replays."""
 
 import shutil
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from cohortscope.clinical import HEADER_ALIASES
 from cohortscope.models.boosting import BoostingSettings
 from cohortscope.plans import monitoring, monitoring_sql
 from cohortscope.plans.exports_sql import CSV_READ_TYPED, CSV_REJECTED_LINES
@@ -14,11 +16,12 @@ from cohortscope.sources.tables import read_table
 from cohortscope.sources.workspace import Workspace
 from cohortscope.streaming.sinks import STATE_DEFAULTS
 from cohortscope.study.scoring import load_scoring_model
-from tests.support import TABLES, assert_same_rows, run_sql
+from tests.support import TABLES, assert_same_rows, run_side_by_side, run_sql
 
 STREAMED_TABLES = {
     "stream_chi_square": "exams",
     "stream_clean_encode": "exam_feed",
+    "stream_csv_ingest": "exam_files",
     "stream_daily_class_balance": "exams",
     "stream_daily_scorecard": "model_scores",
     "stream_latest_exams": "exam_feed",
@@ -26,9 +29,9 @@ STREAMED_TABLES = {
 }
 
 
-def run_with_restarts(source_dir, table, tmp_path, run):
+def run_with_restarts(source_dir, table, folder, run):
     """Deliver a table in two shuffled halves, failing between the first's output and its commit."""
-    data_dir, output_dir = tmp_path / "data", tmp_path / "output"
+    data_dir, output_dir = folder / "data", folder / "output"
     arrivals = data_dir / f"{table}.parquet"
     arrivals.mkdir(parents=True)
     for name in set(TABLES) - {table}:
@@ -46,34 +49,59 @@ def run_with_restarts(source_dir, table, tmp_path, run):
     return run(str(data_dir), str(output_dir))
 
 
-@pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_restarts_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, name, table):
-    job = getattr(monitoring, name)
-    result = run_with_restarts(awkward_dir, table, tmp_path, lambda *folders: job(spark, *folders))
-    assert_same_rows(result, run_sql(awkward_dir, getattr(monitoring_sql, name.upper())))
-    assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
-
+@pytest.fixture(scope="module")
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
 
-def test_ingest_stores_every_line_exactly_once(spark, awkward_dir, tmp_path):
-    def ingest(*folders):
-        return monitoring.stream_csv_ingest(spark, *folders)
-
-    ledger = run_with_restarts(awkward_dir, "exam_files", tmp_path, ingest)
-    assert_same_rows(ledger, run_sql(awkward_dir, monitoring_sql.STREAM_CSV_INGEST))
-    output = Workspace(spark, str(tmp_path / "output"))
-    for name, statement in {"accepted": CSV_READ_TYPED, "quarantine": CSV_REJECTED_LINES}.items():
-        assert_same_rows(output.read(name).drop("site_id", "batch"), run_sql(awkward_dir, statement))
 
+@pytest.fixture(scope="module")
+def final_tables(spark, awkward_dir, folder):
+    def restarted(name, table, run):
+        return partial(run_with_restarts, awkward_dir, table, folder / name, run)
 
-def test_streamed_scores_are_the_batch_scores_of_the_first_model(spark, awkward_dir, tmp_path):
     sizes = iter([2, 5])
 
     def score(*folders):
         settings = BoostingSettings(n_estimators=next(sizes))
         return monitoring.stream_model_scoring(spark, *folders, settings=settings)
 
-    streamed = run_with_restarts(awkward_dir, "exam_feed", tmp_path, score)
-    model = load_scoring_model(Workspace(spark, str(tmp_path / "output")))
+    jobs = {"scoring": restarted("scoring", "exam_feed", score)}
+    for name, table in STREAMED_TABLES.items():
+        jobs[name] = restarted(name, table, partial(getattr(monitoring, name), spark))
+    return run_side_by_side(jobs)
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_restarts_neither_lose_nor_double_rows(final_tables, awkward_dir, name):
+    expected = run_sql(awkward_dir, getattr(monitoring_sql, name.upper()))
+    assert_same_rows(final_tables[name].result(), expected)
+
+
+def test_streams_leave_the_session_settings_alone(spark, final_tables):
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
+
+
+def test_ingest_stores_every_line_exactly_once(spark, final_tables, awkward_dir, folder):
+    output = Workspace(spark, f"{folder}/stream_csv_ingest/output")
+    for name, statement in {"accepted": CSV_READ_TYPED, "quarantine": CSV_REJECTED_LINES}.items():
+        stored = output.read(name).drop("site_id", "batch")
+        assert_same_rows(stored, run_sql(awkward_dir, statement))
+
+
+def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path):
+    # Made up for the test: one sound line and one that is cut short.
+    lines = [",".join(HEADER_ALIASES), "40,M,ATA,120,200,0,ST,170,N,0.5,Up,1", "41,F"]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert monitoring.stream_csv_ingest(spark, str(inbox), f"{tmp_path}/output").count() == 0
+    (inbox / "a.csv").write_text("\n".join(lines))
+    (file,) = monitoring.stream_csv_ingest(spark, str(inbox), f"{tmp_path}/output").collect()
+    assert file.file_name.endswith("a.csv") and file[1:] == (1, 1, 1)
+
+
+def test_scores_are_the_batch_scores_of_the_first_model(spark, final_tables, awkward_dir, folder):
+    streamed = final_tables["scoring"].result()
+    model = load_scoring_model(Workspace(spark, f"{folder}/scoring/output"))
     assert model.stages[-1].trees.getNumTrees == 2
     messages = read_table(spark, awkward_dir, "exam_feed").dropDuplicates(["message_id"])
-    assert_same_rows(streamed, model.transform(messages).select(*streamed.columns))
+    assert_same_rows(streamed, model.transform(messages).select(*streamed.column_names))
