@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import translate
-from cohortscope.operators.lookup import lookup
+from cohortscope.operators.lookup import fits_broadcast, lookup_in_large
 from cohortscope.operators.ordering import number_rows
 from cohortscope.operators.reshape import long_categories, nan_to_null
 from cohortscope.session import cut_lineage
@@ -29,13 +29,22 @@ def encode_categories(frame: DataFrame, dictionary: DataFrame, columns: Sequence
         for entry in head:
             codes[entry.feature][entry.category] = entry.code
         return frame.withColumns({name: translate(name, codes[name]) for name in columns})
+    return _encode_by_joins(frame, cut_lineage(entries), columns)
 
-    encoded, entries = frame, cut_lineage(entries)
+
+def _encode_by_joins(frame: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    encoded, is_shuffled = frame, False
     for name in columns:
-        own = entries.where(F.col("feature") == name)
+        own = dictionary.where(F.col("feature") == name)
         table = own.select(F.col("category").alias(name), F.col("code").alias("_code"))
-        encoded = lookup(encoded, table, [name]).withColumn(name, F.col("_code")).drop("_code")
-    return encoded.select(*frame.columns)
+        if fits_broadcast(table):
+            joined = encoded.join(F.broadcast(table), name, "left")
+        else:
+            # A large lookup reads its rows more than once, which must not repeat an earlier one.
+            rows = cut_lineage(encoded) if is_shuffled else encoded
+            joined, is_shuffled = lookup_in_large(rows, table, [name]), not frame.isStreaming
+        encoded = joined.withColumn(name, F.col("_code")).select(*frame.columns)
+    return encoded
 
 
 def sorted_dictionary(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

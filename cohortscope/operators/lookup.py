@@ -9,8 +9,10 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 from cohortscope.session import cut_lineage
 
 BROADCAST_BYTES = 64 * 2**20
-ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 100_000
+
+# A key is frequent if it has this many rows and is among this many most frequent keys.
+FREQUENT_KEY_ROWS = 100_000
+FREQUENT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,38 +30,33 @@ def _field_bytes(field: StructField) -> Column:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table of one row per key: broadcast if it measures small, else salted.
+    """Left-join a table of one row per key, which is broadcast only if it measures small.
 
-    ``table`` is read more than once, so it should be stored or checkpointed.
+    Both sides may be read more than once, so they should be scans or checkpoints.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
+    return lookup_in_large(rows, table, keys)
+
+
+def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join by shuffle, except that the rows of frequent keys (null included) stay in place.
+
+    Their table rows, at most ``FREQUENT_KEYS``, are broadcast to them instead. Any other key is
+    either small or holds at most that fraction of all rows.
+    """
     if rows.isStreaming:
         # Keys that have yet to arrive cannot be counted; the batch size bounds each of them.
         return rows.join(table, list(keys), "left")
-    return salted_lookup(rows, table, keys)
 
+    digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    sizes = rows.groupBy(digest.alias("_frequent")).count()
+    largest = sizes.where(F.col("count") >= FREQUENT_KEY_ROWS).orderBy(F.desc("count"))
+    frequent = F.broadcast(cut_lineage(largest.limit(FREQUENT_KEYS).drop("count")))
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join by shuffle, spreading each frequent key (null included) over several tasks.
+    def part(side: DataFrame, how: str) -> DataFrame:
+        return side.join(frequent, digest == F.col("_frequent"), how)
 
-    Only the table rows of frequent keys are copied. A key beyond the ``MAX_SALTED_KEYS`` most
-    frequent holds at most that fraction of the rows, and is joined without salt.
-    """
-    digest = F.xxhash64(*keys).alias("_digest")
-    frequent = cut_lineage(
-        rows.groupBy(digest)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", digest).join(F.broadcast(frequent), "_digest", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    in_place = part(rows, "semi").join(F.broadcast(part(table, "semi")), list(keys), "left")
+    shuffled = part(rows, "anti").join(table.hint("merge"), list(keys), "left")
+    return in_place.unionByName(shuffled)

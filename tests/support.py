@@ -84,7 +84,7 @@ def column(frame: DataFrame, name: str, order: str) -> list:
 
 @contextmanager
 def plans_of_large_tables(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths of large ones: many slices, salted joins, no broadcast."""
+    """Make small tables take the paths of large ones: many slices, shuffled joins, small chunks."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -93,7 +93,7 @@ def plans_of_large_tables(spark: SparkSession) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("cohortscope.operators.lookup.BROADCAST_BYTES", -1)
-        patch.setattr("cohortscope.operators.lookup.ROWS_PER_SALT", 20)
+        patch.setattr("cohortscope.operators.lookup.FREQUENT_KEY_ROWS", 20)
         patch.setattr("cohortscope.operators.encoding.INLINE_ENTRIES", 0)
         patch.setattr("cohortscope.sources.csv_exports.LINES_PER_CHUNK", 7)
         try:
