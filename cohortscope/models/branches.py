@@ -96,7 +96,9 @@ class RankedBlock:
                 yield cell
 
         if n_cells <= features.shape[1] * len(entries):
-            table, packed = np.zeros(n_cells, "i8"), gather(PACKED_BY_KIND, kind)
+            # The view restores numpy's own dtype object, which pickling replaces by a copy. Without
+            # it ``add.at`` takes a path many times slower.
+            table, packed = np.zeros(n_cells, "i8"), gather(PACKED_BY_KIND, kind).view("i8")
             for cell in cells(np.dtype(np.intp)):
                 np.add.at(table, cell, packed)
             filled = np.flatnonzero(table != 0)

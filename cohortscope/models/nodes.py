@@ -55,7 +55,7 @@ FITTED_NODE = np.dtype(
 )
 
 # Trees are handled in batches of about this many pairs of tree and row, which fit a CPU cache.
-BATCH_ENTRIES = 2**18
+BATCH_ENTRIES = 2**17
 
 # The quantiles of the Poisson distribution of mean 1, to be picked by 16 random bits.
 MAX_WEIGHT = 15
