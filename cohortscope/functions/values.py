@@ -1,7 +1,6 @@
 """Expressions on single values: gaps, labels, percentages, lookups and calendar days."""
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,14 +8,29 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 
+def quoted(column: str) -> str:
+    """A column name as it is written in SQL.
+
+    Expressions that are repeated for every column of a wide table are given as SQL text, which
+    takes one call into the JVM instead of one per operator.
+    """
+    return "`" + column.replace("`", "``") + "`"
+
+
+def double_array(numbers: Iterable[float]) -> str:
+    """Finite numbers as the SQL text of an array of doubles."""
+    return f"array({', '.join(f'{number!r}D' for number in numbers)})"
+
+
 def is_finite(column: str) -> Column:
     """Whether a number is neither NaN nor infinite; null for null. Spark sorts NaN above both."""
-    return F.abs(F.col(column).cast("double")) < math.inf
+    return F.expr(f"abs(double({quoted(column)})) < double('infinity')")
 
 
 def finite(column: str) -> Column:
-    """A number as a double, or null if it is missing, NaN or infinite."""
-    return F.when(is_finite(column), F.col(column).cast("double"))
+    """A number as a double under its own name, or null if it is missing, NaN or infinite."""
+    name = quoted(column)
+    return F.expr(f"if(abs(double({name})) < double('infinity'), double({name}), NULL) AS {name}")
 
 
 def is_binary(column: str) -> Column:

@@ -16,7 +16,7 @@ from cohortscope.operators.splitting import SEED
 from cohortscope.session import cut_lineage
 
 # Boosting runs a job for each level of each tree, so its tasks should be neither tiny nor huge.
-FEWEST_ROWS_PER_TASK = 20_000
+FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import finite
-from cohortscope.operators.ordering import running_totals
+from cohortscope.operators.ordering import SlicedRows
 from cohortscope.operators.reshape import per_column
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -16,23 +16,30 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 def exact_quantiles(
     frame: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str]
 ) -> DataFrame:
-    """Linearly interpolated quantiles of ``value``, one row per group that has a value.
+    """Linearly interpolated quantiles of ``value``, one row per group that has a value."""
+    wanted = [quantile(p).alias(name) for name, p in quantiles.items()]
+    return ranked_values(frame, value, by).groupBy(*by).agg(*wanted)
+
+
+def ranked_values(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Each group's distinct ``value`` with running totals of its ``count`` and of their ``sum``.
 
     Spark's ``percentile`` gathers all of a group's distinct values in one buffer. Ranking the
     value counts instead works for any number of them.
     """
     present = frame.dropna(subset=value)
     counts = present.groupBy(*by, F.col(value).cast("double").alias("value")).count()
-    ranked = running_totals(counts, ["count"], [F.asc("value")], by)
-    return ranked.groupBy(*by).agg(*[_interpolated(p).alias(name) for name, p in quantiles.items()])
+    weights = {"count": F.col("count"), "sum": F.expr("value * count")}
+    return SlicedRows.of(counts, [F.asc("value")], by).running_totals(weights)
 
 
-def _interpolated(p: float) -> Column:
-    position = (F.col("count_total") - 1) * float(p)
-    lower = F.min(F.when(F.col("count_so_far") > F.floor(position), F.col("value")))
-    upper = F.min(F.when(F.col("count_so_far") > F.ceil(position), F.col("value")))
-    fraction = F.max(position - F.floor(position))
-    return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
+def quantile(p: float) -> Column:
+    """Aggregate over ``ranked_values``: the value at position ``p * (n - 1)``, counting from 0."""
+    position = f"((count_total - 1) * {float(p)}D)"
+    lower = f"min(if(count_so_far > floor({position}), value, NULL))"
+    upper = f"min(if(count_so_far > ceil({position}), value, NULL))"
+    share = f"max({position} - floor({position}))"
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})")
 
 
 def sketch_accuracy(rank_error: float) -> int:

@@ -5,18 +5,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.functions.values import aliased, finite
+from cohortscope.functions.values import aliased, finite, quoted
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Make null the only spelling of a missing number. Spark would rank NaN above all others."""
     floating = [name for name, kind in frame.dtypes if kind in ("float", "double")]
-    return frame.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floating})
+    return frame.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floating})
 
 
 def long_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``keep``, ``feature`` and ``value`` per finite number in ``columns``."""
-    numbers = frame.select(*keep, *[finite(name).alias(name) for name in columns])
+    numbers = frame.select(*keep, *[finite(name) for name in columns])
     return numbers.unpivot(list(keep), list(columns), "feature", "value").where("value IS NOT NULL")
 
 

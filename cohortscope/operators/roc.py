@@ -17,7 +17,7 @@ from cohortscope.functions.metrics import (
     is_judged,
     judged_rows,
 )
-from cohortscope.functions.values import is_binary, is_finite
+from cohortscope.functions.values import double_array, is_binary, is_finite
 from cohortscope.operators.ordering import SlicedRows, running_totals
 
 CLASS_COUNTS = ("negatives", "positives")
@@ -84,8 +84,8 @@ def approximate_roc(scores: DataFrame, by: Sequence[str] = (), steps: int = 100)
     One scan sketches each class. All later work is on ``2 * SUMMARY_POINTS`` rows per group, which
     is why plain windows suffice. A group that lacks a class has no rows.
     """
-    middles = ", ".join(f"{(i + 0.5) / SUMMARY_POINTS}D" for i in range(SUMMARY_POINTS))
-    sketch = F.percentile_approx("score", F.expr(f"array({middles})"), SKETCH_ACCURACY)
+    middles = double_array((i + 0.5) / SUMMARY_POINTS for i in range(SUMMARY_POINTS))
+    sketch = F.percentile_approx("score", F.expr(middles), SKETCH_ACCURACY)
     summaries = scores.where(_is_scored()).groupBy(*by, "label").agg(sketch.alias("points"))
     counts = _score_counts(summaries.withColumn("score", F.explode("points")), by)
 
