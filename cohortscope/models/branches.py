@@ -10,13 +10,14 @@ from cohortscope.models.nodes import (
     NODE,
     NONE,
     ROWS,
+    Splits,
     apply_splits,
     can_split,
     drawn_features,
-    gather,
     row_weights,
 )
 from cohortscope.models.parcels import Block
+from cohortscope.models.routing import gather
 from cohortscope.models.settings import ForestSettings
 
 # The three counts of a node share one integer, 21 bits each, so that one addition updates them
@@ -128,15 +129,15 @@ def finish_branches(
     while len(chosen):
         features = drawn_features(nodes.take(chosen), block.n_features, settings)
         counted = block.count_values(features, sizes, entries)
-        splits = _best_splits(block, features, *counted, settings.min_samples_leaf)
+        splits, last_left = _best_splits(block, features, *counted, settings.min_samples_leaf)
         children = apply_splits(nodes[:n_nodes], chosen, splits, block.n_features, settings)
 
         # The next level is all left children that go on growing, followed by all right ones.
         grows = np.zeros((len(chosen), 2), bool)
         left = nodes["left"][chosen]
         grows[left != NONE] = can_split(children, block.n_features, settings).reshape(-1, 2)
-        place = block.places_of(splits["feature"], sizes, row_numbers(entries))
-        right = place > splits["place"].astype(place.dtype).repeat(sizes)
+        place = block.places_of(splits.feature, sizes, row_numbers(entries))
+        right = place > last_left.astype(place.dtype).repeat(sizes)
         sides = [~right & grows[:, 0].repeat(sizes), right & grows[:, 1].repeat(sizes)]
         entries = gather(entries, np.concatenate([np.flatnonzero(side) for side in sides]))
 
@@ -162,11 +163,15 @@ def _best_splits(
     places: np.ndarray,
     counts: np.ndarray,
     min_leaf: int,
-) -> dict[str, np.ndarray]:
-    """Each node's purest split; ties go to the feature drawn first, then the lower threshold."""
+) -> tuple[Splits, np.ndarray]:
+    """Each node's purest split, and the place of the last value on its left.
+
+    Ties go to the feature drawn first and then to the lower threshold, as in ``cheapest_splits``.
+    """
     ends = n_values.cumsum()
     starts = ends - n_values
     totals = np.add.reduceat(counts, starts)
+    # Taking each feature's total off the start of the next restarts the running sum there.
     counts[starts[1:]] -= totals[:-1]
     left = counts.cumsum()
 
@@ -187,10 +192,10 @@ def _best_splits(
     below = block.value_at(feature, places[best])
     above = block.value_at(feature, places[best + found])
     middle = below / 2 + above / 2
-    return {
-        "counts": np.column_stack(unpack(totals[::per_node])),
-        "left_counts": np.column_stack(unpack(left[best])),
-        "feature": feature,
-        "place": np.where(found, places[best], block.widths[feature] - 1),
-        "threshold": np.where(found, np.where(middle < above, middle, below), np.inf),
-    }
+    splits = Splits(
+        counts=np.column_stack(unpack(totals[::per_node])),
+        left_counts=np.column_stack(unpack(left[best])),
+        feature=feature,
+        threshold=np.where(found, np.where(middle < above, middle, below), np.inf),
+    )
+    return splits, np.where(found, places[best], block.widths[feature] - 1)

@@ -31,6 +31,7 @@ from cohortscope.models.branches import (
 )
 from cohortscope.models.nodes import NONE
 from cohortscope.models.parcels import PARCEL_SCHEMA, Block, Packer, open_parcels, read_blocks
+from cohortscope.models.routing import Delivery, Router, grouped, in_batches
 from cohortscope.models.settings import ForestSettings
 from cohortscope.models.splits import COUNTS, cheapest_splits, split_candidates
 from cohortscope.session import cut_lineage, use_all_cores
@@ -214,12 +215,12 @@ class Grower:
 
         chosen = best["node"].to_numpy()
         features = trees.drawn_features(crown[chosen], n_features, fit.settings)
-        splits = {
-            "counts": np.column_stack([best[f"{name}_total"] for name in COUNTS]),
-            "left_counts": np.column_stack([best[f"{name}_so_far"] for name in COUNTS]),
-            "feature": features[np.arange(len(chosen)), best["slot"].to_numpy()],
-            "threshold": best["threshold"].to_numpy(),
-        }
+        splits = trees.Splits(
+            counts=np.column_stack([best[f"{name}_total"] for name in COUNTS]),
+            left_counts=np.column_stack([best[f"{name}_so_far"] for name in COUNTS]),
+            feature=features[np.arange(len(chosen)), best["slot"].to_numpy()],
+            threshold=best["threshold"].to_numpy(),
+        )
         return trees.apply_splits(crown, chosen, splits, n_features, fit.settings)
 
 
@@ -233,17 +234,17 @@ def _count(
     rows: Block, crown: np.ndarray, large: np.ndarray, settings: ForestSettings, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """One block's value counts for the drawn features of the nodes ``large``."""
-    ranked = RankedBlock(rows)
-    open_roots = (crown["parent"] == NONE) & np.isin(crown["tree"], crown["tree"][large])
+    ranked, router = RankedBlock(rows), Router(crown)
+    open_roots = router.roots[np.isin(crown["tree"][router.roots], crown["tree"][large])]
     is_large = np.isin(np.arange(len(crown)), large)
 
-    for roots in trees.in_batches(np.flatnonzero(open_roots), len(rows.keys)):
+    for roots in in_batches(open_roots, len(rows.keys)):
         weights = trees.row_weights(rows.keys, crown["tree"][roots], seed, settings.bootstrap)
         per_root, entries = ranked.draw(weights)
-        node = trees.descend(crown, roots.repeat(per_root), row_numbers(entries), rows.values)
+        node = router.descend(roots.repeat(per_root), row_numbers(entries), rows.values)
         if not len(counted := np.flatnonzero(is_large[node])):
             continue
-        reached, sizes, entries = trees.grouped(node[counted], entries[counted])
+        reached, sizes, entries = grouped(node[counted], entries[counted])
         features = trees.drawn_features(crown[reached], ranked.n_features, settings)
         n_values, places, counts = ranked.count_values(features, sizes, entries)
         owner, slot = np.divmod(np.arange(features.size).repeat(n_values), features.shape[1])
@@ -252,7 +253,7 @@ def _count(
         yield pa.record_batch(columns, names=["node", "slot", "value", *COUNTS])
 
 
-def _deliveries(rows: Block, crown: np.ndarray, fit: Fit, seed: int) -> Iterator[trees.Delivery]:
+def _deliveries(rows: Block, crown: np.ndarray, fit: Fit, seed: int) -> Iterator[Delivery]:
     """One block's rows for each branch, without those that its tree neither draws nor judges."""
 
     def needed(root: int) -> np.ndarray:
@@ -260,7 +261,7 @@ def _deliveries(rows: Block, crown: np.ndarray, fit: Fit, seed: int) -> Iterator
         (weights,) = trees.row_weights(rows.keys, tree, seed, fit.settings.bootstrap)
         return (weights > 0) | (rows.folds == fit.held_out)
 
-    return trees.deliveries(crown, np.flatnonzero(crown["parent"] == NONE), rows.values, needed)
+    return Router(crown).deliveries(rows.values, needed)
 
 
 def _finish(
@@ -268,5 +269,5 @@ def _finish(
 ) -> Iterator[np.ndarray]:
     ranked, roots = RankedBlock(rows), trees.detached(leaves)
     roots["parent"] = NONE
-    for batch in trees.in_batches(roots, len(rows.keys)):
+    for batch in in_batches(roots, len(rows.keys)):
         yield finish_branches(ranked, batch, settings, seed)

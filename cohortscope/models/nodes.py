@@ -5,7 +5,6 @@ task grows a part of it, on a retry too, and a tree under tighter limits is a cu
 """
 
 import math
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +21,8 @@ NODE = np.dtype(
         ("tree", "i4"),
         ("parent", "i4"),
         ("depth", "i4"),
-        # Features already found constant here. A node that meets only such features passes all its
-        # rows to a left child of equal depth, which tries the next ones.
+        # How many features gave no split here. A node whose drawn features all fail passes its rows
+        # to a left child of equal depth, which tries the next ones.
         ("tried", "i4"),
         ("seed", "u8"),
         # Distinct training rows, their bootstrap weight, and the weight of the positive ones.
@@ -43,29 +42,22 @@ ROWS, WEIGHT, POSITIVE = range(3)
 
 # What is left of a node in a fitted model.
 FITTED_NODE = np.dtype(
-    [
-        ("is_root", "?"),
-        ("feature", "i2"),
-        ("left", "i4"),
-        ("threshold", "f8"),
-        ("branch", "i8"),
-        ("vote", "i8"),
-    ],
-    align=True,
+    [("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("branch", "i8"), ("vote", "i8")]
 )
 
-# Trees are handled in batches of about this many pairs of tree and row, which fit a CPU cache.
-BATCH_ENTRIES = 2**17
-
 # The quantiles of the Poisson distribution of mean 1, to be picked by 16 random bits.
 MAX_WEIGHT = 15
 POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_WEIGHT)])
 POISSON_DRAWS = POISSON_CDF.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype("u1")
 
 
-def gather(table: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """``table[index]`` for indexes known to be valid; wrapping costs a third of checking them."""
-    return table.take(index, mode="wrap")
+class Splits(NamedTuple):
+    """The best split of some nodes. An infinite threshold means that no drawn feature gave one."""
+
+    counts: np.ndarray
+    left_counts: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -86,7 +78,7 @@ def row_weights(keys: np.ndarray, trees: np.ndarray, seed: int, bootstrap: bool)
     if not bootstrap:
         return np.ones((len(trees), len(keys)), "u1")
     bits = mix(tree_seeds(seed, trees)[:, None] ^ mix(keys.astype("u8"))) >> 48
-    return gather(POISSON_DRAWS, bits.view("i8"))
+    return POISSON_DRAWS.take(bits.view("i8"))
 
 
 def new_roots(trees: np.ndarray, seed: int) -> np.ndarray:
@@ -99,6 +91,7 @@ def new_roots(trees: np.ndarray, seed: int) -> np.ndarray:
 
 def drawn_features(nodes: np.ndarray, n_features: int, settings: ForestSettings) -> np.ndarray:
     """The features that each node tries, in the order that breaks ties."""
+    # Offsets 1 and 2 from a node's seed belong to its children.
     priorities = mix(nodes["seed"][:, None] + np.arange(3, 3 + n_features, dtype="u8"))
     slots = nodes["tried"][:, None] + np.arange(settings.features_per_split(n_features))
     return np.take_along_axis(priorities.argsort(axis=1), slots % n_features, axis=1)
@@ -126,26 +119,22 @@ def can_split(nodes: np.ndarray, n_features: int, settings: ForestSettings) -> n
 def apply_splits(
     nodes: np.ndarray,
     chosen: np.ndarray,
-    splits: dict[str, np.ndarray],
+    splits: Splits,
     n_features: int,
     settings: ForestSettings,
 ) -> np.ndarray:
-    """Record the splits found for ``nodes[chosen]`` and return the children to append.
-
-    ``splits`` has ``counts``, ``left_counts``, ``feature`` and ``threshold`` per chosen node. An
-    infinite threshold means that no drawn feature gave a split.
-    """
-    nodes["counts"][chosen] = splits["counts"]
+    """Record the splits found for ``nodes[chosen]`` and return the children to append."""
+    nodes["counts"][chosen] = splits.counts
     parents = nodes.take(chosen)
-    found = np.isfinite(splits["threshold"])
+    found = np.isfinite(splits.threshold)
     parents["tried"] += settings.features_per_split(n_features)
     parents["tried"][found] = 0
     going = np.flatnonzero(can_split(parents, n_features, settings))
-    chosen, found, whole = chosen[going], found[going], splits["counts"][going]
-    left = np.where(found[:, None], splits["left_counts"][going], whole)
+    chosen, found, whole = chosen[going], found[going], splits.counts[going]
+    left = np.where(found[:, None], splits.left_counts[going], whole)
 
-    nodes["feature"][chosen] = splits["feature"][going]
-    nodes["threshold"][chosen] = splits["threshold"][going]
+    nodes["feature"][chosen] = splits.feature[going]
+    nodes["threshold"][chosen] = splits.threshold[going]
     nodes["left"][chosen] = len(nodes) + 2 * np.arange(len(chosen))
     removed = impurity(whole) - impurity(left) - impurity(whole - left)
     nodes["impurity_removed"][chosen] = np.maximum(removed, 0)
@@ -180,79 +169,10 @@ def fitted(nodes: np.ndarray) -> np.ndarray:
     kept = np.empty(len(nodes), FITTED_NODE)
     for name in ("feature", "left", "threshold", "branch"):
         kept[name] = nodes[name]
-    kept["is_root"], kept["vote"] = nodes["parent"] == NONE, own_votes(nodes) - nodes["vote_above"]
+    kept["vote"] = own_votes(nodes) - nodes["vote_above"]
     return kept
 
 
-def in_batches(roots: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
-    """The roots, a few at a time: as many as can be worked on at once with ``n_rows`` rows."""
-    size = max(1, BATCH_ENTRIES // max(n_rows, 1))
-    return (roots[start : start + size] for start in range(0, len(roots), size))
-
-
-def descend(nodes: np.ndarray, at: np.ndarray, row: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The leaf that each ``row`` of a features-by-rows matrix reaches from its node ``at``."""
-    # Leaves lead to themselves, so that finished rows need to be set aside only now and then.
-    is_inner = nodes["left"] != NONE
-    left = np.where(is_inner, nodes["left"], np.arange(len(nodes)))
-    threshold = np.where(is_inner, nodes["threshold"], np.inf)
-    offset = nodes["feature"].astype(np.intp) * values.shape[1]
-
-    leaves, moving = at.copy(), np.arange(len(at))
-    while len(going_on := np.flatnonzero(gather(is_inner, at))):
-        if len(going_on) < len(at):
-            moving, row, at = (gather(part, going_on) for part in (moving, row, at))
-        for _ in range(3):
-            value = gather(values, gather(offset, at) + row)
-            at = gather(left, at) + (value > gather(threshold, at))
-        leaves[moving] = at
-    return leaves
-
-
-def leaves_from(nodes: np.ndarray, roots: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The leaf that every row reaches from each root, as a roots-by-rows array."""
-    n_rows = values.shape[1]
-    every_row = np.tile(np.arange(n_rows), len(roots))
-    return descend(nodes, roots.repeat(n_rows), every_row, values).reshape(len(roots), n_rows)
-
-
-def grouped(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, how many items each has, and the items in key order; all below 2^31."""
-    pairs = np.sort(keys << 32 | items)
-    keys = pairs >> 32
-    starts = np.flatnonzero(np.diff(keys, prepend=NONE) != 0)
-    return keys[starts], np.diff(starts, append=len(keys)), pairs & (2**32 - 1)
-
-
-class Delivery(NamedTuple):
-    """Rows on their way to branches: the next ``sizes[i]`` row numbers go to ``branches[i]``."""
-
-    branches: np.ndarray
-    sizes: np.ndarray
-    members: np.ndarray
-
-
-def deliveries(
-    crown: np.ndarray,
-    roots: np.ndarray,
-    values: np.ndarray,
-    needed: Callable[[int], np.ndarray] | None = None,
-) -> Iterator[Delivery]:
-    """Route rows to the branches of a crown. ``needed(root)`` may mask rows for a single tree."""
-    branch, everyone = crown["branch"], np.arange(values.shape[1])
-    leads_on = branch != NONE
-    if not leads_on.any():
-        return
-    for whole_trees in np.unique(branch[roots[leads_on[roots]]]):
-        yield Delivery(np.array([whole_trees]), np.array([len(everyone)]), everyone)
-    for root in roots[~leads_on[roots]]:
-        rows = everyone if needed is None else np.flatnonzero(needed(root))
-        leaves = descend(crown, np.full(len(rows), root), rows, values)
-        if len(going := np.flatnonzero(leads_on[leaves])):
-            reached, sizes, members = grouped(leaves[going], rows[going])
-            yield Delivery(branch[reached], sizes, members)
-
-
 def detached(nodes: np.ndarray) -> np.ndarray:
     """Copies to grow further in another array, which add nothing that the originals already do."""
     copies = nodes.copy()

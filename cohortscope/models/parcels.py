@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortscope.models.nodes import Delivery
+from cohortscope.models.routing import Delivery
 
 PARCEL_SCHEMA = "branch bigint, n_rows bigint, layout string, rows binary"
 

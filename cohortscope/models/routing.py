@@ -1,0 +1,91 @@
+"""Walking the rows of a block down trees. ``values`` is always a features-by-rows matrix."""
+
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+from cohortscope.models.nodes import NONE
+
+# Trees are handled in batches of about this many pairs of tree and row, which fit a CPU cache.
+BATCH_ENTRIES = 2**17
+STEPS_BETWEEN_CHECKS = 3
+
+
+class Delivery(NamedTuple):
+    """Rows on their way to branches: the next ``sizes[i]`` row numbers go to ``branches[i]``."""
+
+    branches: np.ndarray
+    sizes: np.ndarray
+    members: np.ndarray
+
+
+class Router:
+    """The splits of an array of nodes, growing or fitted, laid out for many rows to follow."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.is_inner, self.branch = nodes["left"] != NONE, nodes["branch"]
+        self.feature = nodes["feature"].astype(np.intp)
+        self.features_needed = self.feature.max() + 1
+        # Leaves lead to themselves, so that finished rows need to be set aside only now and then.
+        self.left = np.where(self.is_inner, nodes["left"], np.arange(len(nodes)))
+        self.threshold = np.where(self.is_inner, nodes["threshold"], np.inf)
+        # The roots come first in every array, up to the first child.
+        self.roots = np.arange(self.left[self.is_inner].min(initial=len(nodes)))
+
+    def descend(self, at: np.ndarray, row: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The leaf that each ``row`` reaches from its node ``at``."""
+        if len(row) and len(values) < self.features_needed:
+            raise ValueError(f"the trees need {self.features_needed} features, not {len(values)}")
+        leaves, moving = at.copy(), np.arange(len(at))
+        while len(going_on := np.flatnonzero(gather(self.is_inner, at))):
+            if len(going_on) < len(at):
+                moving, row, at = (gather(part, going_on) for part in (moving, row, at))
+            for _ in range(STEPS_BETWEEN_CHECKS):
+                value = gather(values, gather(self.feature, at) * values.shape[1] + row)
+                at = gather(self.left, at) + (value > gather(self.threshold, at))
+            leaves[moving] = at
+        return leaves
+
+    def leaves(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of roots, each with the leaf of every row as a roots-by-rows array."""
+        n_rows = values.shape[1]
+        for roots in in_batches(self.roots, n_rows):
+            every_row = np.tile(np.arange(n_rows), len(roots))
+            leaves = self.descend(roots.repeat(n_rows), every_row, values)
+            yield roots, leaves.reshape(len(roots), n_rows)
+
+    def deliveries(
+        self, values: np.ndarray, needed: Callable[[int], np.ndarray] | None = None
+    ) -> Iterator[Delivery]:
+        """Route rows to a crown's branches. ``needed(root)`` may mask rows for a single tree."""
+        everyone, leads_on = np.arange(values.shape[1]), self.branch != NONE
+        if not leads_on.any():
+            return
+        for whole_trees in np.unique(self.branch[self.roots[leads_on[self.roots]]]):
+            yield Delivery(np.array([whole_trees]), np.array([len(everyone)]), everyone)
+        for root in self.roots[~leads_on[self.roots]]:
+            rows = everyone if needed is None else np.flatnonzero(needed(root))
+            leaves = self.descend(np.full(len(rows), root), rows, values)
+            if len(going := np.flatnonzero(leads_on[leaves])):
+                reached, sizes, members = grouped(leaves[going], rows[going])
+                yield Delivery(self.branch[reached], sizes, members)
+
+
+def gather(table: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """``table[index]`` for indexes known to be valid; wrapping costs a third of checking them."""
+    return table.take(index, mode="wrap")
+
+
+def grouped(keys: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, how many items each has, and the items in key order; all below 2^31."""
+    pairs = np.sort(keys << 32 | items)
+    keys = pairs >> 32
+    starts = np.flatnonzero(np.diff(keys, prepend=NONE) != 0)
+    return keys[starts], np.diff(starts, append=len(keys)), pairs & (2**32 - 1)
+
+
+def in_batches(roots: np.ndarray, n_rows: int) -> Iterator[np.ndarray]:
+    """The roots, a few at a time: as many as can be worked on at once with ``n_rows`` rows."""
+    size = max(1, BATCH_ENTRIES // max(n_rows, 1))
+    return (roots[start : start + size] for start in range(0, len(roots), size))

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.models.nodes import FITTED_NODE, NONE, deliveries, in_batches, leaves_from
+from cohortscope.models.nodes import FITTED_NODE, NONE
 from cohortscope.models.parcels import (
     PARCEL_SCHEMA,
     Packer,
@@ -18,6 +18,7 @@ from cohortscope.models.parcels import (
     open_parcels,
     read_blocks,
 )
+from cohortscope.models.routing import Router
 from cohortscope.session import cut_lineage
 
 
@@ -33,7 +34,7 @@ def vote_by_broadcast(dataset: DataFrame, pieces: DataFrame) -> DataFrame:
         values, forest = feature_matrix(features), shared.value
         total = _votes(forest[NONE], values)
         for crown in forest[NONE]:
-            for branches, sizes, members in deliveries(crown, _roots(crown), values):
+            for branches, sizes, members in Router(crown).deliveries(values):
                 for branch, rows in zip(branches, np.split(members, sizes.cumsum())):
                     total[rows] += _votes(forest[branch], values.take(rows, axis=1))
         missing = features.is_null().to_numpy(zero_copy_only=False)
@@ -71,8 +72,7 @@ def _crown_votes(rows: DataFrame, crown: Broadcast) -> DataFrame:
 def _parcels(rows: DataFrame, crown: Broadcast, task_rows: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches, task_rows):
-            routed = deliveries(crown.value, _roots(crown.value), block.values)
-            yield from map(Packer(block).pack, routed)
+            yield from map(Packer(block).pack, Router(crown.value).deliveries(block.values))
 
     return rows.mapInArrow(send, PARCEL_SCHEMA)
 
@@ -97,14 +97,10 @@ def _branch_votes(parcels: DataFrame, pieces: DataFrame, task_rows: int) -> Data
     return together.applyInArrow(vote, "key bigint, votes bigint")
 
 
-def _roots(nodes: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(nodes["is_root"])
-
-
 def _votes(pieces: Iterable[np.ndarray], values: np.ndarray) -> np.ndarray:
     """Each row's sum of votes over all trees of the pieces."""
     total = np.zeros(values.shape[1], "i8")
     for nodes in pieces:
-        for roots in in_batches(_roots(nodes), values.shape[1]):
-            total += nodes["vote"][leaves_from(nodes, roots, values)].sum(axis=0)
+        for _, leaves in Router(nodes).leaves(values):
+            total += nodes["vote"][leaves].sum(axis=0)
     return total

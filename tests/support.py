@@ -82,6 +82,19 @@ def column(frame: DataFrame, name: str, order: str) -> list:
     return [row[name] for row in sorted(frame.collect(), key=lambda row: row[order])]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def plans_of_large_tables(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the paths of large ones: many slices, shuffled joins, small chunks."""
@@ -90,19 +103,12 @@ def plans_of_large_tables(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "7",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    with pytest.MonkeyPatch.context() as patch:
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
         patch.setattr("cohortscope.operators.lookup.BROADCAST_BYTES", -1)
         patch.setattr("cohortscope.operators.lookup.FREQUENT_KEY_ROWS", 20)
         patch.setattr("cohortscope.operators.encoding.INLINE_ENTRIES", 0)
         patch.setattr("cohortscope.sources.csv_exports.LINES_PER_CHUNK", 7)
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
+        yield
 
 
 def run_side_by_side(jobs: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Future[pa.Table]]:

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
@@ -109,6 +110,13 @@ def test_a_forest_too_large_for_any_broadcast_matches_brute_force(spark):
     assert forest.pieces.where(F.col("branch") == nodes.NONE).count() > 1
 
 
+def test_rows_with_too_few_features_are_refused(spark):
+    frame = training_frame(spark)
+    tree = GiniForest(SINGLE_TREE, "id").fit(frame)
+    with pytest.raises(PythonException, match="features, not 2"):
+        tree.transform(frame.withColumn("features", F.slice("features", 1, 2))).collect()
+
+
 def test_bootstrap_weights_are_poisson_and_independent():
     weights = nodes.row_weights(np.arange(100_000), np.arange(2), 42, bootstrap=True)
     assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.02)

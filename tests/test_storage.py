@@ -14,7 +14,7 @@ from cohortscope.session import shared_dir, small_table
 from cohortscope.sources.csv_table import read_csv, write_csv
 from cohortscope.sources.keyed_table import KeyedTable
 from cohortscope.sources.workspace import Workspace
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, session_settings
 
 
 def take_changes(_stored, changes):
@@ -37,6 +37,21 @@ def test_a_folder_of_csv_files_reads_like_the_table_of_files(spark, small_dir, t
         assert_same_rows(from_folder, query(spark, small_dir).drop("file_id"))
 
 
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    # Made up for the test: exams that differ only in age, under a reversed header.
+    lines = [f"1,Up,0.5,N,170,ST,0,200,120,ATA,M,{age}" for age in range(500)]
+    (tmp_path / "a.csv").write_text("\n".join([",".join(reversed(HEADER_ALIASES)), *lines]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        exams = exports.csv_read_typed(spark, str(tmp_path))
+        assert exams.rdd.getNumPartitions() > 3
+        assert sorted(by_key(exams, "age")) == list(range(500))
+
+
+def test_a_folder_without_exports_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        exports.csv_read_typed(spark, str(tmp_path))
+
+
 def test_each_faulty_line_gets_the_first_reason_that_applies(spark, tmp_path):
     # Made up for the test, with deliberately corrupted lines.
     sound = '40,M,"A, ""B""",NA,"200",0, ST,170,N,-0.5,Up,0'
