@@ -1,6 +1,8 @@
 """Streams give the batch result whatever the order of arrival, across restarts and replays."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -99,6 +101,30 @@ def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path):
     assert file.file_name.endswith("a.csv") and file[1:] == (1, 1, 1)
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
+    exams = pq.read_table(f"{awkward_dir}/exams.parquet")
+    arrivals = tmp_path / "exams.parquet"
+    arrivals.mkdir()
+    pq.write_table(exams[:200], arrivals / "first.parquet")
+    job = partial(monitoring.stream_daily_class_balance, interval="1 second")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Files appear in a watched folder whole, by being renamed from a hidden name.
+            pq.write_table(exams[200:], arrivals / "_second")
+            (arrivals / "_second").rename(arrivals / "second.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    expected = run_sql(awkward_dir, monitoring_sql.STREAM_DAILY_CLASS_BALANCE)
+    assert_same_rows(running.result(), expected)
+
+
 def test_scores_are_the_batch_scores_of_the_first_model(spark, final_tables, awkward_dir, folder):
     streamed = final_tables["scoring"].result()
     model = load_scoring_model(Workspace(spark, f"{folder}/scoring/output"))
