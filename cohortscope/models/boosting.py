@@ -16,7 +16,7 @@ from cohortscope.operators.splitting import SEED
 from cohortscope.session import cut_lineage
 
 # Boosting runs a job for each level of each tree, so its tasks should be neither tiny nor huge.
-FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -45,6 +45,7 @@ class Boosting(Estimator):
             return BoostingModel(None)
         cores = dataset.sparkSession.sparkContext.defaultParallelism
         tasks = max(
+            min(cores, 2),
             min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)),
             math.ceil(n_rows / MOST_ROWS_PER_TASK),
         )

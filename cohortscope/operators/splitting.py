@@ -79,8 +79,11 @@ def assign_folds(
     part = F.lit(0)
     for cut in _find_cuts(draws, test_share, folds):
         first = F.struct(F.lit(cut.place.draw).alias("draw"), F.lit(cut.place.key).alias("key"))
-        part += ((F.col(label) == cut.label) & (place >= first)).cast("int")
-    return labelled.withColumn("fold", F.nullifzero(part) - 1)
+        part += ((F.col(label) == cut.label) & (F.col("_place") >= first)).cast("int")
+    parts = labelled.withColumn("_place", place).withColumn("_part", part)
+    # A generator keeps filters on the fold from inlining all this into code too long to compile.
+    fold = F.explode(F.array(F.nullifzero("_part") - 1))
+    return parts.withColumn("fold", fold).drop("_place", "_part")
 
 
 def split_name() -> Column:
