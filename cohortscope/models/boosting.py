@@ -16,7 +16,7 @@ from cohortscope.operators.splitting import SEED
 from cohortscope.session import cut_lineage
 
 # Boosting runs a job for each level of each tree, so its tasks should be neither tiny nor huge.
-FEWEST_ROWS_PER_TASK = 25_000
+ROWS_WORTH_A_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
 
@@ -44,11 +44,8 @@ class Boosting(Estimator):
         if not n_rows:
             return BoostingModel(None)
         cores = dataset.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, 2),
-            min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK)),
-            math.ceil(n_rows / MOST_ROWS_PER_TASK),
-        )
+        useful = min(cores, 1 + math.ceil(n_rows / ROWS_WORTH_A_TASK))
+        tasks = max(useful, math.ceil(n_rows / MOST_ROWS_PER_TASK))
         # MLlib samples split points partition by partition, so a fixed layout makes fits repeat.
         laid_out = cut_lineage(rows.repartition(tasks, "key").sortWithinPartitions("key"))
         learner = GBTClassifier(

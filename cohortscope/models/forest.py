@@ -14,6 +14,7 @@ from cohortscope.functions.metrics import predicted_class
 from cohortscope.models.features import trainable_rows
 from cohortscope.models.growth import Crowns, Fit, Grower, Limits
 from cohortscope.models.nodes import FULL_VOTE, NONE, fitted
+from cohortscope.models.parcels import Block
 from cohortscope.models.persistence import Persistent
 from cohortscope.models.settings import ForestSettings
 from cohortscope.models.voting import vote_by_broadcast, vote_by_shuffle
@@ -47,21 +48,7 @@ class GiniForest(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "GiniForestModel":
         grower = Grower.of(trainable_rows(dataset, self.key, self.label), self.seed, self.limits)
-        fits, n_features = [Fit(self.settings)], grower.n_features
-
-        def keep_nodes(
-            branch: int, grown: Iterable[np.ndarray], _held_out: np.ndarray
-        ) -> Iterator[pa.RecordBatch]:
-            return (_piece(branch, nodes, n_features) for nodes in grown)
-
-        parts = []
-        for crowns in grower.grow_crowns(fits):
-            branches = grower.grow_branches(fits, crowns, keep_nodes, PIECE_SCHEMA)
-            tops = _crown_pieces(dataset.sparkSession, crowns, n_features)
-            parts.append(cut_lineage(branches.union(tops)))
-            crowns.shared.unpersist()
-        pieces = reduce(DataFrame.union, parts)
-        return GiniForestModel(pieces, self.settings, self.limits)
+        return fit_forest(grower, self.settings)
 
 
 class GiniForestModel(Model, Persistent):
@@ -120,6 +107,24 @@ class GiniForestModel(Model, Persistent):
         return scored.drop("votes")
 
 
+def fit_forest(grower: Grower, settings: ForestSettings) -> GiniForestModel:
+    """Grow a forest on all of the grower's rows, and keep its pieces in the shared folder."""
+    fits, n_features = [Fit(settings)], grower.n_features
+
+    def keep_nodes(
+        branch: int, grown: Iterable[np.ndarray], _held_out: Block
+    ) -> Iterator[pa.RecordBatch]:
+        return (_piece(branch, nodes, n_features) for nodes in grown)
+
+    parts = []
+    for crowns in grower.grow_crowns(fits):
+        branches = grower.grow_branches(fits, crowns, keep_nodes, PIECE_SCHEMA)
+        tops = _crown_pieces(grower.rows.sparkSession, crowns, n_features)
+        parts.append(cut_lineage(branches.union(tops)))
+        crowns.shared.unpersist()
+    return GiniForestModel(reduce(DataFrame.union, parts), settings, grower.limits)
+
+
 def _piece(branch: int, nodes: np.ndarray, n_features: int) -> pa.RecordBatch:
     numbers, tree = np.unique(nodes["tree"], return_inverse=True)
     removed = np.zeros((len(numbers), n_features))

@@ -85,7 +85,7 @@ class Grower:
     limits: Limits
 
     @classmethod
-    def of(cls, rows: DataFrame, seed: int, limits: Limits) -> "Grower":
+    def of(cls, rows: DataFrame, seed: int, limits: Limits = Limits()) -> "Grower":
         """Take rows of a unique ``key``, finite ``features``, ``label`` and perhaps ``fold``."""
         if not 0 < limits.task_rows <= MAX_TASK_ROWS:
             raise ValueError(f"task_rows must lie between 1 and {MAX_TASK_ROWS}")

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cohortscope.clinical import KEY, LABEL
 from cohortscope.models.boosting import Boosting, BoostingSettings
-from cohortscope.models.features import assemble, separate_label
-from cohortscope.models.forest import GiniForest
+from cohortscope.models.features import assemble, separate_label, trainable_rows
+from cohortscope.models.forest import GiniForest, fit_forest
+from cohortscope.models.growth import Grower
 from cohortscope.models.settings import ForestSettings
 from cohortscope.models.validation import FOLD_SCHEMA, ForestValidator, cross_validate
 from cohortscope.operators import evaluation, roc
-from cohortscope.operators.splitting import assign_folds
+from cohortscope.operators.splitting import SEED, assign_folds
 from cohortscope.session import small_table
 from cohortscope.sources.workspace import Workspace
 
@@ -80,13 +81,20 @@ class Experiment:
         """The number of training rows."""
         return self.training.count()
 
+    @cached_property
+    def grower(self) -> Grower:
+        """The one copy of the training rows that all forests of this experiment grow from."""
+        return Grower.of(trainable_rows(self.training, KEY, "label", keep=["fold"]), SEED)
+
     @cached_property
     def validator(self) -> ForestValidator:
         """Cross-validation of forests, which remembers its scores in ``fold_scores``."""
-        return ForestValidator(self.training, KEY, self.workspace.section("fold_scores"))
+        return ForestValidator(self.grower, self.workspace.section("fold_scores"))
 
     def fit(self, settings: Settings) -> Model:
         """Fit on all training rows."""
+        if isinstance(settings, ForestSettings):
+            return fit_forest(self.grower, settings)
         return classifier(settings).fit(self.training)
 
     def cross_validate(self, settings: Settings) -> DataFrame:

@@ -135,6 +135,14 @@ def test_rows_that_cannot_be_split_give_their_share(spark, labels, limits):
     assert column(tree.importances(["a", "b"]), "importance", "feature") == [0, 0]
 
 
+@pytest.mark.parametrize("labels", [[], [1], [0, 0, 0], [0, 1, 1, 1]])
+def test_boosting_predicts_the_majority_of_rows_that_cannot_be_split(spark, labels):
+    rows = [(i, [1.0, 2.0], label) for i, label in enumerate([*labels, None])]
+    frame = small_table(spark, rows, "id long, features array<double>, label int")
+    scored = Boosting(BoostingSettings(n_estimators=2), "id").fit(frame).transform(frame)
+    assert set(column(scored, "prediction", "id")) == {int(2 * sum(labels) > len(labels))}
+
+
 @pytest.mark.parametrize(
     "change",
     [{"n_estimators": 0}, {"max_depth": 0}, {"min_samples_split": 1}, {"max_features": "1.5"}],
