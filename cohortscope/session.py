@@ -1,5 +1,6 @@
 """Session set-up, and the few helpers that depend on how the cluster is configured."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -43,14 +44,17 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then gets a new temporary folder,
+    which is removed when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cohortscope-")
+        scratch = tempfile.TemporaryDirectory(prefix="cohortscope-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        folder = scratch.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -67,6 +71,17 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of ``frame`` and free the shuffle files that it was computed from.
+
+    Spark would keep them until the next garbage collection, so the steps of a long job would
+    need the sum of their disk space instead of the largest. ``frame`` must not be used again.
+    """
+    stored = cut_lineage(frame)
+    frame.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Spread an input too small to be read by all cores, ahead of costly work on each row.
 

@@ -26,6 +26,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI with its scheme, which means the same outside Spark."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to let a write replace anything but what an earlier Spark write left behind."""
     foreign = [name for name in _names_in(spark, path) if not SPARK_OUTPUT.match(name)]
