@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library."""
 
-import json
 import os
+import string
 from array import array
 from dataclasses import dataclass
 
@@ -20,8 +20,12 @@ WORDS_PER_CALL = 2048
 # The first bytes in UTF-8 of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+MARKS = '!"#$%&()*+,-./:;=?@'
+
 # Made up: a text on which a tokenizer that looks across the gaps between words gives itself away.
-PROBE = "It's one of the  two,\nin the end.\n\n  A 12 345 été   x\t y ! ? \r\n 'll z "
+PROBE = "It's one of the  two,\nin the end.\n\n  A 12 345\nété \xa0 x\t y\n! ? \r\n 'll z " + "".join(
+    f"ab{mark} c{mark}d e{mark}{mark}1 " for mark in MARKS
+)
 
 
 @dataclass(frozen=True)
@@ -79,28 +83,37 @@ class TextEncoder:
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space that is surely followed by no white space."""
+    """Cut between texts, before a word's leading space, and before marks and line ends after it."""
+    letters, visible = list(string.ascii_letters.encode()), range(0x21, 0x7F)
+    ends_word = np.zeros((256, 256), bool)
+    ends_word[np.ix_(letters, list(MARKS.encode()))] = ends_word[visible, ord("\n")] = True
     starts_word = np.arange(256) > 0x20
     starts_word[list(WIDE_SPACE_LEADS)] = False
-    spaces = np.flatnonzero(data[:-1] == 0x20)
+
+    gaps = np.flatnonzero(data[1:-1] < ord("A")) + 1
+    before, gap, after = data[gaps - 1], data[gaps], data[gaps + 1]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = starts_word[data[spaces + 1]]
+    is_cut[gaps] = ends_word[before, gap] | ((gap == ord(" ")) & starts_word[after])
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
 
 
+def _cut_into_words(text: str) -> list[str]:
+    data, bounds = flatten(pa.array([text]), np.uint8)
+    return binary_column(data, _word_bounds(data, bounds)).cast(pa.string()).to_pylist()
+
+
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer's model sees the same pieces in a text as in its separate words."""
-    definition = json.loads(tokenizer.to_str())
-    added = definition["added_tokens"]
-    spans_gaps = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
-    if tokenizer.pre_tokenizer is None or definition["model"].get("dropout") or spans_gaps:
+    spans_gaps = any(
+        token.lstrip or token.rstrip or len(_cut_into_words(f"{token.content}x")) > 1
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    if spans_gaps or tokenizer.pre_tokenizer is None or getattr(tokenizer.model, "dropout", None):
         return False
 
     def pieces(text: str) -> list[str]:
         normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
-    data, bounds = flatten(pa.array([PROBE]), np.uint8)
-    words = binary_column(data, _word_bounds(data, bounds)).cast(pa.string()).to_pylist()
-    return pieces(PROBE) == [piece for word in words for piece in pieces(word)]
+    return pieces(PROBE) == [piece for word in _cut_into_words(PROBE) for piece in pieces(word)]

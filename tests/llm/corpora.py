@@ -15,8 +15,8 @@ BLANK_TEXTS = [None, "", " \t\n\v\f\r"]
 ODD_TEXTS = [
     *BLANK_TEXTS,
     "one",
-    "été 漢字 😀 İstanbul ΣΑΣ é ́x",
-    "no break  wide \u0085next \x1cfile \x00nul",
+    "été 漢字 😀 İstanbul ΣΑΣ e\u0301 \u0301x",
+    "no\u00a0break \u2003wide \u0085next \x1cfile \x00nul",
     "  two  spaces \n\n and 's it's <|endoftext|> 12 345 ",
 ]
 

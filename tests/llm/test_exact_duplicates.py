@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 LONG_TEXT = prose(1, 200_000)
 TEXTS = [
     *ODD_TEXTS * 2,
-    *["ab", "a b", "a\tb", " a\r\nb", "a b", "abc", "a", "Ab"],
+    *["ab", "a b", "a\tb", " a\r\nb", "a\u00a0b", "abc", "a", "Ab"],
     *[LONG_TEXT, LONG_TEXT + " ", LONG_TEXT + "x"],
     *[prose(seed % 50, 30) for seed in range(120)],
     *["the same in a third of the rows"] * 80,
