@@ -31,7 +31,8 @@ from cohortscope.session import settle
 DOCUMENT_FREQUENCY = Tally(
     fields={"key": "<u8", "documents": "<i8"},
     merge={"documents": np.add},
-    wanted=lambda totals: totals["documents"] > 1,
+    wanted=lambda totals, _own: totals["documents"] > 1,
+    reply=["key", "documents"],
 )
 VECTOR_SCHEMA = (
     "doc_id long, digest binary, bands array<long>, private_share double, size long,"
@@ -151,7 +152,7 @@ def _sketched_vectors(
     """The vectors and bands of those documents that share enough weight to have a partner."""
     rows, keys, counts = _count_shingles(shard["text"], settings.shingle_words)
     frequency = np.ones(len(keys))
-    asked, answered = find(frequent, key=keys)
+    asked, answered = find(frequent, keys)
     frequency[asked] = frequent["documents"][answered]
     weights = counts * (1 + np.log((1 + n_documents) / (1 + frequency)))
     total = np.bincount(rows, weights)

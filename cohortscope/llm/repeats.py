@@ -2,7 +2,7 @@
 
 Each text is cut into non-overlapping blocks of half a window, rounded up, so every window of it
 holds a whole block. These blocks are the index. Every rolling run of that many words probes it,
-and a block that turns up in a second document is an *anchor*.
+and a block that turns up a second time is an *anchor*.
 
 A hit is then extended to the left and right, in each of the ways that make a whole window, and
 held against the same extensions of the indexed blocks. Extensions are matched by a 128-bit hash
@@ -27,12 +27,16 @@ NO_DOCUMENT = np.iinfo(np.int64).max
 ANCHORS = Tally(
     fields={"key": "<u8", "occurrences": "<i8", "is_block": "?"},
     merge={"occurrences": np.add, "is_block": np.logical_or},
-    wanted=lambda totals: totals["is_block"] & (totals["occurrences"] > 1),
+    wanted=lambda totals, _own: totals["is_block"] & (totals["occurrences"] > 1),
+    reply=["key"],
 )
+
+# Telling a corpus's windows apart takes both halves of the hash; within one shard, one is enough.
 EXTENSIONS = Tally(
     fields={"key": "<u8", "check": "<u8", "source": "<i8", "latest": "<i8"},
     merge={"source": np.minimum, "latest": np.maximum},
-    wanted=lambda totals: totals["source"] < totals["latest"],
+    wanted=lambda totals, own: totals["source"] < own["latest"],
+    reply=["key", "source"],
 )
 RESULT_SCHEMA = (
     "doc_id long, n_words long,"
@@ -82,10 +86,6 @@ class _ShardWords:
         remaining = np.repeat(words.counts, words.counts) - words.positions
         return cls(words, words.vocabulary_hashes().take(words.codes, axis=1), doc_ids, remaining)
 
-    def windows(self, starts: np.ndarray, window: int) -> Records:
-        key, check = (run_hashes(half, window)[starts] for half in self.hashes)
-        return {"key": key, "check": check}
-
 
 def _block_length(window: int) -> int:
     return (window + 1) // 2
@@ -105,7 +105,7 @@ def _blocks_and_probes(window: int, shard: pa.Table) -> Records:
 def _extend_hits(window: int, shard: pa.Table, anchors: Records) -> Records:
     """The windows around each hit. Only those around an indexed block can be a source."""
     text, block = _ShardWords.of(shard), _block_length(window)
-    hits, _ = find(anchors, key=run_hashes(text.hashes[0], block))
+    hits, _ = find(anchors, run_hashes(text.hashes[0], block))
     indexed = hits[text.words.positions[hits] % block == 0]
 
     def window_starts(at: np.ndarray) -> np.ndarray:
@@ -113,14 +113,15 @@ def _extend_hits(window: int, shard: pa.Table, anchors: Records) -> Records:
 
     starts = np.flatnonzero(window_starts(hits) & (text.remaining >= window))
     source = np.where(window_starts(indexed)[starts], text.doc_ids[starts], NO_DOCUMENT)
-    return {**text.windows(starts, window), "source": source, "latest": text.doc_ids[starts]}
+    key, check = (run_hashes(half, window)[starts] for half in text.hashes)
+    return {"key": key, "check": check, "source": source, "latest": text.doc_ids[starts]}
 
 
 def _cut_repeats(window: int, shard: pa.Table, extensions: Records) -> pa.Table:
     """Merge the extensions that an earlier document has into runs, and cut those out."""
     text = _ShardWords.of(shard)
     words, fitting = text.words, np.flatnonzero(text.remaining >= window)
-    asked, answered = find(extensions, **text.windows(fitting, window))
+    asked, answered = find(extensions, run_hashes(text.hashes[0], window)[fitting])
     source = np.full(len(words.codes), NO_DOCUMENT)
     source[fitting[asked]] = extensions["source"][answered]
     starts = np.flatnonzero(source < text.doc_ids)

@@ -6,11 +6,12 @@ range of keys. A key that occurs in every document costs its range one record pe
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,39 +32,38 @@ class Tally:
     """What shards report about their keys, and how the reports about one key are combined.
 
     ``fields`` gives the type of each column and ``merge`` the ufunc of each value column. The
-    other columns identify a key; the first is called ``key`` and is a 64-bit hash. Only the keys
-    whose totals are ``wanted`` are answered.
+    other columns identify a key; the first is called ``key`` and is a 64-bit hash. A record is
+    answered if ``wanted(totals, record)``, with the ``reply`` columns of its key's totals.
     """
 
     fields: Mapping[str, str]
     merge: Mapping[str, np.ufunc]
-    wanted: Callable[[Records], np.ndarray]
-
-    @property
-    def schema(self) -> str:
-        """The columns of the rows that carry records."""
-        return ", ".join(["receiver int", "sender int", *(f"{name} binary" for name in self.fields)])
+    wanted: Callable[[Records, Records], np.ndarray]
+    reply: Sequence[str]
 
     def report(self, records: Records, shard: int, n_ranges: int) -> pa.Table:
         """Combine a shard's records by key, and address them to the ranges of their keys."""
         totals, _, _ = self._combine(records)
         key_range = ((totals["key"] >> 32) * np.uint64(n_ranges)) >> 32
-        return self._pack(totals, key_range, shard)
+        return self._pack({name: totals[name] for name in self.fields}, key_range, shard)
 
     def answer(self, reports: pa.Table) -> pa.Table:
         """Combine the reports on a range, and address the totals to the shards that reported."""
-        totals, order, bounds = self._combine(self._unpack(reports))
+        records = self.read(reports)
+        totals, order, bounds = self._combine(records)
+        keys = np.empty_like(order)
+        keys[order] = rows_of(np.diff(bounds))
+        own_totals = {name: column[keys] for name, column in totals.items()}
+        is_sent = self.wanted(own_totals, records)
+
         per_report = np.diff(flatten(reports["key"], self.fields["key"])[1])
-        shards = np.repeat(reports["sender"].to_numpy(), per_report)[order]
-        keys = rows_of(np.diff(bounds))
-        sent = np.flatnonzero(self.wanted(totals)[keys])
-        sent = sent[np.argsort(shards[sent], kind="stable")]
-        answers = {name: column[keys[sent]] for name, column in totals.items()}
-        return self._pack(answers, shards[sent], reports["receiver"][0].as_py())
+        shards = np.repeat(reports["sender"].to_numpy(), per_report)
+        answers = {name: own_totals[name][is_sent] for name in self.reply}
+        return self._pack(answers, shards[is_sent], reports["receiver"][0].as_py())
 
-    def read(self, answers: pa.Table) -> Records:
-        """The totals that a shard was sent, sorted by key."""
-        return self._combine(self._unpack(answers))[0]
+    def read(self, rows: pa.Table) -> Records:
+        """The records of some reports or answers."""
+        return {name: flatten(rows[name], self.fields[name])[0] for name in rows.column_names[2:]}
 
     def _combine(self, records: Records) -> tuple[Records, np.ndarray, np.ndarray]:
         identity = [records[name] for name in self.fields if name not in self.merge]
@@ -78,13 +78,11 @@ class Tally:
         bounds = run_bounds(receivers)
         addresses = receivers[bounds[:-1]].astype(np.int32)
         columns = {
-            name: binary_column(records[name].astype(dtype, copy=False), bounds)
-            for name, dtype in self.fields.items()
+            name: binary_column(column.astype(self.fields[name], copy=False), bounds)
+            for name, column in records.items()
         }
-        return pa.table({"receiver": addresses, "sender": np.full_like(addresses, sender), **columns})
-
-    def _unpack(self, rows: pa.Table) -> Records:
-        return {name: flatten(rows[name], dtype)[0] for name, dtype in self.fields.items()}
+        senders = np.full_like(addresses, sender)
+        return pa.table({"receiver": addresses, "sender": senders, **columns})
 
 
 @dataclass(frozen=True)
@@ -134,15 +132,17 @@ class ShardedCorpus:
         def report(shard: pa.Table, *totals: Records) -> pa.Table:
             return tally.report(ask(shard, *totals), shard["shard"][0].as_py(), n_ranges)
 
-        ranges = self.apply(report, tally.schema, known).groupBy("receiver")
-        answers = ranges.applyInArrow(lambda reports: tally.answer(reports), tally.schema)
+        ranges = self.apply(report, _schema(tally.fields), known).groupBy("receiver")
+        answers = ranges.applyInArrow(lambda reports: tally.answer(reports), _schema(tally.reply))
         return Answers(tally, settle(answers))
 
 
-def find(totals: Records, **identity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the given keys that were answered, and their positions in ``totals``."""
-    asked = pa.table({**identity, "asked": np.arange(len(identity["key"]))})
-    known = {name: totals[name] for name in identity}
-    answered = pa.table({**known, "answered": np.arange(len(totals["key"]))})
-    found = asked.join(answered, list(identity), join_type="inner", use_threads=False)
-    return found["asked"].to_numpy(), found["answered"].to_numpy()
+def find(totals: Records, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the ``keys`` that were answered, and their positions in ``totals``."""
+    answered = pc.index_in(keys, pa.array(totals["key"])).fill_null(-1).to_numpy()
+    asked = np.flatnonzero(answered >= 0)
+    return asked, answered[asked]
+
+
+def _schema(columns: Iterable[str]) -> str:
+    return ", ".join(["receiver int", "sender int", *(f"{name} binary" for name in columns)])
