@@ -1,6 +1,6 @@
 """Gradient boosting with log loss: MLlib's learner behind the same columns as the forest."""
 
-import math
+from dataclasses import dataclass
 from typing import Any, NamedTuple, Self
 
 from pyspark.ml import Estimator, Model
@@ -10,18 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.metrics import predicted_class
+from cohortscope.models.binning import MOST_BINS, Binning
 from cohortscope.models.features import trainable_rows
 from cohortscope.models.persistence import Persistent
 from cohortscope.operators.splitting import SEED
 from cohortscope.session import cut_lineage
 
-# Boosting runs a job for each level of each tree, so its tasks should be neither tiny nor huge.
-ROWS_WORTH_A_TASK = 25_000
-MOST_ROWS_PER_TASK = 2_000_000
-
 
 class BoostingSettings(NamedTuple):
-    """How to boost. Split points are taken from at most ``max_bins`` quantiles of a feature."""
+    """How to boost. A feature is split only between its ``max_bins`` exact quantile bins."""
 
     n_estimators: int = 100
     max_depth: int = 3
@@ -40,24 +37,43 @@ class Boosting(Estimator):
 
     def _fit(self, dataset: DataFrame) -> "BoostingModel":
         rows = trainable_rows(dataset, self.key, self.label)
-        n_rows = rows.count()
-        if not n_rows:
-            return BoostingModel(None)
-        cores = dataset.sparkSession.sparkContext.defaultParallelism
-        useful = min(cores, 1 + math.ceil(n_rows / ROWS_WORTH_A_TASK))
-        tasks = max(useful, math.ceil(n_rows / MOST_ROWS_PER_TASK))
-        # MLlib samples split points partition by partition, so a fixed layout makes fits repeat.
-        laid_out = cut_lineage(rows.repartition(tasks, "key").sortWithinPartitions("key"))
+        return Booster.of(rows, self.settings, self.seed).fit()
+
+
+@dataclass(frozen=True)
+class Booster:
+    """Checkpointed, binned training rows, which the fits of all folds share.
+
+    Left to itself, MLlib takes split points from a sample of each partition, so that the layout of
+    the rows changes the model. Here it is given bin numbers, and room for every one of them.
+    """
+
+    rows: DataFrame
+    binning: Binning
+    settings: BoostingSettings
+    seed: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, settings: BoostingSettings, seed: int) -> "Booster":
+        """Take rows of finite ``features``, ``label`` and perhaps ``fold``. None is moved."""
+        binning = Binning.learn(rows, settings.max_bins)
+        return cls(cut_lineage(binning.apply(rows).drop("features")), binning, settings, seed)
+
+    def fit(self, held_out: int | None = None) -> "BoostingModel":
+        """Fit on all rows, or on all but one fold."""
+        rows = self.rows if held_out is None else self.rows.where(F.col("fold") != held_out)
+        if rows.isEmpty():
+            return BoostingModel(None, self.binning)
         learner = GBTClassifier(
             featuresCol="_vector",
             maxIter=self.settings.n_estimators,
             maxDepth=self.settings.max_depth,
             stepSize=self.settings.learning_rate,
-            maxBins=self.settings.max_bins,
+            maxBins=MOST_BINS,
             seed=self.seed,
         )
-        vectors = laid_out.withColumn("_vector", array_to_vector("features"))
-        return BoostingModel(learner.fit(vectors))
+        vectors = rows.withColumn("_vector", array_to_vector("bins"))
+        return BoostingModel(learner.fit(vectors), self.binning)
 
 
 class BoostingModel(Model, Persistent):
@@ -66,36 +82,38 @@ class BoostingModel(Model, Persistent):
     Like a forest, a model that saw no training rows scores everything 0.
     """
 
-    def __init__(self, trees: GBTClassificationModel | None) -> None:
+    def __init__(self, trees: GBTClassificationModel | None, binning: Binning) -> None:
         super().__init__()
-        self.trees = trees
+        self.trees, self.binning = trees, binning
 
     def save_data(self, path: str) -> dict[str, Any]:
-        """Save the trees in MLlib's format."""
+        """Save the trees in MLlib's format, and keep the edges of the bins."""
         if self.trees is not None:
             self.trees.save(path)
-        return {"has_trees": self.trees is not None}
+        return {"has_trees": self.trees is not None, "edges": self.binning.edges}
 
     @classmethod
     def load_data(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
         """Load the trees."""
-        return cls(GBTClassificationModel.load(path) if state["has_trees"] else None)
+        trees = GBTClassificationModel.load(path) if state["has_trees"] else None
+        return cls(trees, Binning(state["edges"]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         probability = F.lit(0.0)
         if self.trees is not None:
             # MLlib rejects a null vector, so such rows are scored as zeros and blanked afterwards.
-            filled = F.coalesce("features", F.array_repeat(F.lit(0.0), self.trees.numFeatures))
+            filled = F.coalesce("_bins", F.array_repeat(F.lit(0.0), self.trees.numFeatures))
             outputs = {
                 self.trees.probabilityCol: "_probability",
                 self.trees.rawPredictionCol: "",
                 self.trees.predictionCol: "",
             }
-            vectors = dataset.withColumn("_vector", array_to_vector(filled))
+            binned = self.binning.apply(dataset, "_bins")
+            vectors = binned.withColumn("_vector", array_to_vector(filled))
             dataset = self.trees.transform(vectors, outputs)
             probability = vector_to_array(F.col("_probability"))[1]
         return (
             dataset.withColumn("score", F.when(F.isnotnull("features"), probability))
             .withColumn("prediction", predicted_class(F.col("score")))
-            .drop("_vector", "_probability")
+            .drop("_bins", "_vector", "_probability")
         )

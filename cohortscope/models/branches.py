@@ -1,201 +1,65 @@
-"""The work inside one task: counting a bounded block of rows, and finishing small branches."""
-
-from collections.abc import Iterator
+"""What a task does with the rows that it holds: count them by bin, and finish a small branch."""
 
 import numpy as np
-import pandas as pd
-
-from cohortscope.models.nodes import (
-    MAX_WEIGHT,
-    NODE,
-    NONE,
-    ROWS,
-    Splits,
-    apply_splits,
-    can_split,
-    drawn_features,
-    row_weights,
-)
-from cohortscope.models.parcels import Block
-from cohortscope.models.routing import gather
-from cohortscope.models.settings import ForestSettings
-
-# The three counts of a node share one integer, 21 bits each, so that one addition updates them
-# all. That is what limits a task to a million rows.
-FIELD_BITS = 21
-FIELD_MASK = 2**FIELD_BITS - 1
-MAX_TASK_ROWS = 2**20
-
-# An entry is a row as one tree drew it: the row's number, followed by the bits of its kind, which
-# is twice its weight plus its label.
-KIND_BITS = 5
-KIND_MASK = 2**KIND_BITS - 1
-PACKED_BY_KIND = np.array(
-    [
-        1 + (weight << FIELD_BITS) + (weight * label << 2 * FIELD_BITS)
-        for weight in range(MAX_WEIGHT + 1)
-        for label in (0, 1)
-    ]
-)
-
-
-def row_numbers(entries: np.ndarray) -> np.ndarray:
-    """The rows that entries stand for."""
-    return entries >> KIND_BITS
-
-
-def unpack(packed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, weight and positive weight."""
-    return packed & FIELD_MASK, (packed >> FIELD_BITS) & FIELD_MASK, packed >> 2 * FIELD_BITS
-
-
-class RankedBlock:
-    """Training rows, each value replaced by its place among the block's values of that feature."""
-
-    def __init__(self, block: Block) -> None:
-        ranked = [pd.factorize(feature, sort=True, size_hint=1) for feature in block.values]
-        places, distinct = zip(*ranked)
-        self.keys, self.labels = block.keys, block.labels.astype("u1")
-        self.n_features = len(distinct)
-        self.widths = np.array([len(values) for values in distinct])
-        self.values = np.concatenate(distinct)
-        narrow = np.min_scalar_type(self.widths.max())
-        self.places = np.concatenate(places, dtype=narrow, casting="unsafe")
-
-    def value_at(self, feature: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The values that places stand for."""
-        return self.values[(self.widths.cumsum() - self.widths)[feature] + place]
-
-    def draw(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From trees-by-rows weights, how many rows each tree draws, and those rows as entries."""
-        drawn = weights > 0
-        entries = np.arange(len(self.keys)) << KIND_BITS | 2 * weights + self.labels
-        return np.count_nonzero(drawn, axis=1), gather(entries, np.flatnonzero(drawn))
-
-    def places_of(self, feature: np.ndarray, sizes: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The place of each row in the feature of its node, whose rows are ``sizes`` in a run."""
-        index = (feature * len(self.keys)).repeat(sizes)
-        index += row
-        return gather(self.places, index)
-
-    def count_values(
-        self, features: np.ndarray, sizes: np.ndarray, entries: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Count each node's run of entries by the values of each of its ``features``.
 
-        Returns how many distinct values each node has in each of its features, and then, in that
-        order and ascending, the place and the packed counts of those values.
-        """
-        row, kind = row_numbers(entries), entries & KIND_MASK
-        widths = self.widths[features].ravel()
-        starts, n_cells = widths.cumsum() - widths, int(widths.sum())
+from cohortscope.models.nodes import NODE, Splits, TreeRules, descend, impurity, new_nodes
 
-        def cells(dtype: np.dtype) -> Iterator[np.ndarray]:
-            for first, feature in zip(starts.reshape(features.shape).T, features.T):
-                cell = first.astype(dtype).repeat(sizes)
-                cell += self.places_of(feature, sizes, row)
-                yield cell
 
-        if n_cells <= features.shape[1] * len(entries):
-            # The view restores numpy's own dtype object, which pickling replaces by a copy. Without
-            # it ``add.at`` takes a path many times slower.
-            table, packed = np.zeros(n_cells, "i8"), gather(PACKED_BY_KIND, kind).view("i8")
-            for cell in cells(np.dtype(np.intp)):
-                np.add.at(table, cell, packed)
-            filled = np.flatnonzero(table != 0)
-            counts = gather(table, filled)
-        else:
-            # In small nodes most cells are empty, and sorting the entries is cheaper.
-            narrow = np.dtype("u4" if n_cells << KIND_BITS < 2**32 else "u8")
-            marked = np.stack(list(cells(narrow))) << KIND_BITS | kind.astype(narrow)
-            marked = np.sort(marked, axis=None)
-            cell = marked >> KIND_BITS
-            ends = np.flatnonzero(np.append(cell[1:] != cell[:-1], True))
-            running = gather(PACKED_BY_KIND, marked & KIND_MASK).cumsum()
-            filled = gather(cell, ends).astype("i8")
-            counts = np.diff(gather(running, ends), prepend=0)
-        n_values = np.diff(filled.searchsorted(starts), append=len(filled))
-        return n_values, filled - starts.repeat(n_values), counts
+def count_bins(
+    features: np.ndarray, places: np.ndarray, bins: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Total the rows' ``counts`` for the ``features`` of their nodes.
 
-
-def finish_branches(
-    block: RankedBlock, roots: np.ndarray, settings: ForestSettings, seed: int
-) -> np.ndarray:
-    """Grow the trees below ``roots``, all of which hold the whole block, one level at a time."""
-    sizes, entries = block.draw(row_weights(block.keys, roots["tree"], seed, settings.bootstrap))
-    chosen, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
-
-    nodes, n_nodes = roots.copy(), len(roots)
-    while len(chosen):
-        features = drawn_features(nodes.take(chosen), block.n_features, settings)
-        counted = block.count_values(features, sizes, entries)
-        splits, last_left = _best_splits(block, features, *counted, settings.min_samples_leaf)
-        children = apply_splits(nodes[:n_nodes], chosen, splits, block.n_features, settings)
-
-        # The next level is all left children that go on growing, followed by all right ones.
-        grows = np.zeros((len(chosen), 2), bool)
-        left = nodes["left"][chosen]
-        grows[left != NONE] = can_split(children, block.n_features, settings).reshape(-1, 2)
-        place = block.places_of(splits.feature, sizes, row_numbers(entries))
-        right = place > last_left.astype(place.dtype).repeat(sizes)
-        sides = [~right & grows[:, 0].repeat(sizes), right & grows[:, 1].repeat(sizes)]
-        entries = gather(entries, np.concatenate([np.flatnonzero(side) for side in sides]))
-
-        nodes, n_nodes = _append(nodes, n_nodes, children), n_nodes + len(children)
-        chosen = np.concatenate([left[grows[:, 0]], left[grows[:, 1]] + 1])
-        sizes = nodes["counts"][chosen, ROWS]
-    return nodes[:n_nodes]
-
-
-def _append(nodes: np.ndarray, size: int, children: np.ndarray) -> np.ndarray:
-    if size + len(children) > len(nodes):
-        roomier = np.empty(4 * (size + len(children)), NODE)
-        roomier[:size] = nodes[:size]
-        nodes = roomier
-    nodes[size : size + len(children)] = children
-    return nodes
-
-
-def _best_splits(
-    block: RankedBlock,
-    features: np.ndarray,
-    n_values: np.ndarray,
-    places: np.ndarray,
-    counts: np.ndarray,
-    min_leaf: int,
-) -> tuple[Splits, np.ndarray]:
-    """Each node's purest split, and the place of the last value on its left.
-
-    Ties go to the feature drawn first and then to the lower threshold, as in ``cheapest_splits``.
+    Returns the place, slot, bin and totals of each occupied cell, in that order.
     """
-    ends = n_values.cumsum()
-    starts = ends - n_values
-    totals = np.add.reduceat(counts, starts)
-    # Taking each feature's total off the start of the next restarts the running sum there.
-    counts[starts[1:]] -= totals[:-1]
-    left = counts.cumsum()
-
-    cost = np.zeros(len(left))
-    for rows, weight, positive in (unpack(left), unpack(totals.repeat(n_values) - left)):
-        with np.errstate(invalid="ignore"):
-            cost += positive * (weight - positive) / weight
-        cost[rows < min_leaf] = np.inf
-
-    per_node = features.shape[1]
-    first = starts[::per_node]
-    lowest = np.minimum.reduceat(cost, first)
-    tied = np.flatnonzero(cost == lowest.repeat(np.diff(first, append=len(cost))))
-    best = tied[tied.searchsorted(first)]
-    feature = features.ravel()[ends.searchsorted(best, side="right")]
-
-    found = np.isfinite(lowest)
-    below = block.value_at(feature, places[best])
-    above = block.value_at(feature, places[best + found])
-    middle = below / 2 + above / 2
-    splits = Splits(
-        counts=np.column_stack(unpack(totals[::per_node])),
-        left_counts=np.column_stack(unpack(left[best])),
-        feature=feature,
-        threshold=np.where(found, np.where(middle < above, middle, below), np.inf),
-    )
-    return splits, np.where(found, places[best], block.widths[feature] - 1)
+    n_slots, width = features.shape[1], int(bins.max(initial=0)) + 1
+    own_bins = bins.take(features.T.take(places, axis=1) + bins.shape[1] * np.arange(len(bins)))
+    cells = ((places * n_slots + np.arange(n_slots)[:, None]) * width + own_bins).ravel()
+    if features.size * width <= 2 * len(cells):
+        sums = [np.bincount(cells, np.tile(column, n_slots)) for column in counts.T.astype("f8")]
+        cells = np.flatnonzero(sums[0])
+        totals = np.column_stack([column.take(cells) for column in sums]).astype("i8")
+    else:
+        order = cells.argsort()
+        ends = np.flatnonzero(np.diff(cells.take(order), append=-1))
+        running = np.tile(counts, (n_slots, 1)).take(order, axis=0).cumsum(axis=0)
+        cells, totals = cells.take(order.take(ends)), running.take(ends, axis=0)
+        totals[1:] -= totals[:-1]
+    return *np.divmod(cells // width, n_slots), cells % width, totals
+
+
+def finish_branch(
+    rules: TreeRules, number: int, bins: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """Grow the subtree below node ``number`` from all its rows, a level at a time."""
+    nodes, size = np.empty(2 * len(bins), NODE), 1
+    nodes[0], places = new_nodes(number, counts.sum(axis=0)), np.zeros(len(bins), np.intp)
+    while len(places):
+        cells = count_bins(rules.drawn_features(nodes[:size]), places, bins, counts)
+        children = rules.split(nodes[:size], _purest(*cells, rules.settings.min_samples_leaf))
+        nodes[size : size + len(children)] = children
+        size += len(children)
+        places = descend(nodes[:size], bins, places)
+        staying = np.flatnonzero(rules.is_open(nodes[:size]).take(places))
+        places, bins, counts = (column.take(staying, axis=0) for column in (places, bins, counts))
+    return nodes[:size]
+
+
+def _purest(
+    place: np.ndarray, slot: np.ndarray, bins: np.ndarray, totals: np.ndarray, min_leaf: int
+) -> Splits:
+    """The choice of ``splits.cheapest_bin_splits``, for cells that one task holds."""
+    opens_node = np.diff(place, prepend=-1) != 0
+    opens_slot = opens_node | (np.diff(slot, prepend=-1) != 0)
+    starts, own_slot = np.flatnonzero(opens_slot), opens_slot.cumsum() - 1
+    whole = np.add.reduceat(totals, starts)
+    left = totals.cumsum(axis=0) - (whole.cumsum(axis=0) - whole).take(own_slot, axis=0)
+    right = whole.take(own_slot, axis=0) - left
+    is_valid = np.minimum(left[:, 0], right[:, 0]) >= min_leaf
+    cost = np.where(is_valid, impurity(left) + impurity(right), np.inf)
+
+    firsts = np.flatnonzero(opens_node)
+    tied = np.flatnonzero(cost == np.minimum.reduceat(cost, firsts).take(opens_node.cumsum() - 1))
+    best = tied[tied.searchsorted(firsts)]
+    threshold = np.where(is_valid[best], (bins[best] + bins.take(best + 1, mode="clip")) // 2, -1)
+    return Splits(place[best], slot[best], threshold, whole[own_slot[best]], left[best])

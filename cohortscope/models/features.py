@@ -1,10 +1,10 @@
 """From recorded rows to feature vectors, as a ``pyspark.ml`` stage."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.values import first_failing, is_binary, is_finite
@@ -14,12 +14,16 @@ from cohortscope.operators.encoding import encode_categories
 from cohortscope.operators.selection import columns_of_type
 
 
-def assemble(frame: DataFrame, features: Sequence[str]) -> DataFrame:
+def assemble(
+    frame: DataFrame, features: Sequence[str], needs: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Add ``features`` from numeric columns, or else ``bad_column``, the first that is not finite.
 
-    No row is dropped, so the rows that a model cannot use can be reported.
+    No row is dropped, so the rows that a model cannot use can be reported. A row that fails one of
+    the named conditions ``needs`` is reported under that name instead.
     """
-    checked = frame.withColumn("bad_column", first_failing({f: is_finite(f) for f in features}))
+    checks = {**(needs or {}), **{name: is_finite(name) for name in features}}
+    checked = frame.withColumn("bad_column", first_failing(checks))
     vector = F.array(*[F.col(name).cast("double") for name in features])
     return checked.withColumn("features", F.when(F.isnull("bad_column"), vector))
 

@@ -1,37 +1,40 @@
 """The Gini forest, and with it the single decision tree, as a ``pyspark.ml`` stage."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortscope.functions.metrics import predicted_class
+from cohortscope.models.binning import Binning
 from cohortscope.models.features import trainable_rows
-from cohortscope.models.growth import Crowns, Fit, Grower, Limits
-from cohortscope.models.nodes import FULL_VOTE, NONE, fitted
-from cohortscope.models.parcels import Block
+from cohortscope.models.growth import FOREST_BINS, Grower, Limits
+from cohortscope.models.nodes import FULL_VOTE
 from cohortscope.models.persistence import Persistent
 from cohortscope.models.settings import ForestSettings
-from cohortscope.models.voting import vote_by_broadcast, vote_by_shuffle
+from cohortscope.models.voting import (
+    PIECE_SCHEMA,
+    as_piece,
+    node_bytes,
+    vote_by_broadcast,
+    vote_by_shuffle,
+)
 from cohortscope.operators.selection import top_rows
 from cohortscope.operators.splitting import SEED
-from cohortscope.session import cut_lineage, small_table, use_all_cores
-
-# A piece is a crown (``branch`` -1) or trees of a branch. ``removed`` has, for each of its
-# ``trees``, the impurity that each feature removes.
-PIECE_SCHEMA = "branch bigint, nodes binary, trees array<bigint>, removed array<array<double>>"
+from cohortscope.session import settle, small_table
 
 
 class GiniForest(Estimator):
     """Fits on the rows that have ``features`` and a ``label`` of 0 or 1.
 
-    ``key`` names a unique integer column. The result depends only on the rows, their keys and the
-    seed, not on partitioning or on the size of the cluster.
+    ``key`` names a unique integer column. Every split point of a feature with at most ``max_bins``
+    values is tried, and that many quantiles of any other. The result depends only on the rows,
+    their keys and the seed, not on partitioning or on the size of the cluster.
     """
 
     def __init__(
@@ -41,102 +44,88 @@ class GiniForest(Estimator):
         label: str = "label",
         seed: int = SEED,
         limits: Limits = Limits(),
+        max_bins: int = FOREST_BINS,
     ) -> None:
         super().__init__()
         self.settings, self.key, self.label = settings, key, label
-        self.seed, self.limits = seed, limits
+        self.seed, self.limits, self.max_bins = seed, limits, max_bins
 
     def _fit(self, dataset: DataFrame) -> "GiniForestModel":
-        grower = Grower.of(trainable_rows(dataset, self.key, self.label), self.seed, self.limits)
-        return fit_forest(grower, self.settings)
+        rows = trainable_rows(dataset, self.key, self.label)
+        return fit_forest(Grower.of(rows, self.seed, self.limits, self.max_bins), self.settings)
 
 
 class GiniForestModel(Model, Persistent):
     """A fitted forest. It is a table of pieces of trees, so it may outgrow any one machine.
 
     ``transform`` adds ``score``, the trees' mean probability of label 1, and ``prediction``. Both
-    are null where ``features`` is.
+    are null where ``features`` is. To score a stream with a forest of any size, give ``transform``
+    to ``Sink.append_transformed``.
     """
 
     def __init__(
-        self, pieces: DataFrame, settings: ForestSettings, limits: Limits = Limits()
+        self,
+        pieces: DataFrame,
+        binning: Binning,
+        settings: ForestSettings,
+        limits: Limits = Limits(),
     ) -> None:
         super().__init__()
-        self.pieces, self.settings, self.limits = pieces, settings, limits
+        self.pieces, self.binning, self.settings, self.limits = pieces, binning, settings, limits
 
     def importances(self, feature_names: Sequence[str], count: int | None = None) -> DataFrame:
         """Features by their share of a tree's impurity decrease, averaged over trees that split."""
         per_tree = (
-            self.pieces.selectExpr("inline(arrays_zip(trees, removed)) AS (tree, removed)")
-            .selectExpr("tree", "posexplode(removed) AS (place, amount)")
+            self.pieces.selectExpr("tree", "posexplode(removed) AS (place, amount)")
             .groupBy("tree", "place")
             .agg(F.sum("amount").alias("amount"))
         )
         share = F.try_divide("amount", F.sum("amount").over(Window.partitionBy("tree")))
-        shares = per_tree.withColumn("share", share)
-        means = shares.groupBy("place").agg(F.avg("share").alias("mean"))
-        spark = self.pieces.sparkSession
-        names = small_table(spark, enumerate(feature_names), "place int, feature string")
-        named = names.join(means, "place", "left").select(
-            "feature", F.zeroifnull("mean").alias("importance")
-        )
+        one_row_per_feature = per_tree.withColumn("share", share).groupBy("place").sum("share")
+        shares = {place: total or 0.0 for place, total in sorted(one_row_per_feature.collect())}
+        n_splitting = max(round(sum(shares.values())), 1)
+        rows = [(name, shares.get(at, 0.0) / n_splitting) for at, name in enumerate(feature_names)]
+        named = small_table(self.pieces.sparkSession, rows, "feature string, importance double")
         order = [F.desc("importance"), F.asc("feature")]
         return top_rows(named, order, count or len(feature_names), "importance_rank")
 
     def save_data(self, path: str) -> dict[str, Any]:
         """Write the pieces as Parquet."""
-        self.pieces.write.parquet(path)
-        return self.settings._asdict()
+        self.pieces.write.parquet(path, partitionBy="wave")
+        return {"settings": self.settings._asdict(), "edges": self.binning.edges}
 
     @classmethod
     def load_data(cls, spark: SparkSession, path: str, state: dict[str, Any]) -> Self:
         """Read the pieces back."""
-        pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
-        return cls(pieces, ForestSettings(**state))
+        pieces = spark.read.schema(f"{PIECE_SCHEMA}, wave int").parquet(path)
+        return cls(pieces, Binning(state["edges"]), ForestSettings(**state["settings"]))
+
+    @cached_property
+    def _broadcast_votes(self) -> Column | None:
+        is_small = node_bytes(self.pieces) <= self.limits.model_bytes
+        return vote_by_broadcast(self.pieces, "_bins") if is_small else None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        size = self.pieces.agg(F.sum(F.octet_length("nodes"))).first()[0]
-        if size <= self.limits.model_bytes:
-            voted = vote_by_broadcast(use_all_cores(dataset), self.pieces)
-        elif dataset.isStreaming:
-            raise ValueError("this forest is too large to broadcast; score it in foreachBatch")
+        binned = self.binning.apply(dataset, "_bins")
+        if self._broadcast_votes is None:
+            voted = vote_by_shuffle(binned, self.pieces, "_bins", self.limits.branch_rows)
         else:
-            voted = vote_by_shuffle(use_all_cores(dataset), self.pieces, self.limits.task_rows)
-        score = F.col("votes") / (FULL_VOTE * self.settings.n_estimators)
+            voted = binned.withColumn("_votes", self._broadcast_votes)
+        score = F.col("_votes") / (FULL_VOTE * self.settings.n_estimators)
         scored = voted.withColumns({"score": score, "prediction": predicted_class(score)})
-        return scored.drop("votes")
+        return scored.drop("_votes", "_bins")
 
 
 def fit_forest(grower: Grower, settings: ForestSettings) -> GiniForestModel:
     """Grow a forest on all of the grower's rows, and keep its pieces in the shared folder."""
-    fits, n_features = [Fit(settings)], grower.n_features
-
-    def keep_nodes(
-        branch: int, grown: Iterable[np.ndarray], _held_out: Block
-    ) -> Iterator[pa.RecordBatch]:
-        return (_piece(branch, nodes, n_features) for nodes in grown)
-
-    parts = []
-    for crowns in grower.grow_crowns(fits):
-        branches = grower.grow_branches(fits, crowns, keep_nodes, PIECE_SCHEMA)
-        tops = _crown_pieces(grower.rows.sparkSession, crowns, n_features)
-        parts.append(cut_lineage(branches.union(tops)))
-        crowns.shared.unpersist()
-    return GiniForestModel(reduce(DataFrame.union, parts), settings, grower.limits)
-
-
-def _piece(branch: int, nodes: np.ndarray, n_features: int) -> pa.RecordBatch:
-    numbers, tree = np.unique(nodes["tree"], return_inverse=True)
-    removed = np.zeros((len(numbers), n_features))
-    np.add.at(removed, (tree, nodes["feature"]), nodes["impurity_removed"])
-    fields = [branch, fitted(nodes).tobytes(), numbers.tolist(), removed.tolist()]
-    return pa.record_batch([[field] for field in fields], ["branch", "nodes", "trees", "removed"])
-
-
-def _crown_pieces(spark: SparkSession, crowns: Crowns, n_features: int) -> DataFrame:
-    shared = crowns.shared
 
-    def unpack(_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_piece(NONE, nodes, n_features) for _, nodes in shared.value)
+    def keep_nodes(tree: int, nodes: np.ndarray, *_held_out: np.ndarray) -> pa.Table:
+        return as_piece(tree, nodes, settings)
 
-    return spark.range(1, numPartitions=1).mapInArrow(unpack, PIECE_SCHEMA)
+    spark, parts = grower.rows.sparkSession, []
+    for number, wave in enumerate(grower.waves(settings)):
+        crowns = pa.concat_tables([keep_nodes(crown.tree, crown.nodes) for crown in wave.crowns])
+        tops = spark.createDataFrame(crowns.combine_chunks())
+        pieces = wave.grow_branches(keep_nodes, PIECE_SCHEMA).union(tops)
+        parts.append(settle(pieces).withColumn("wave", F.lit(number)))
+    return GiniForestModel(reduce(DataFrame.union, parts), grower.binning, settings, grower.limits)

@@ -1,18 +1,21 @@
 """Growing Gini forests on a cluster, after the PLANET scheme of Panda et al. (VLDB 2009).
 
-The *crown* of a forest is the nodes that hold more rows than one task may. It grows a level per
-Spark job: rows stay in place, tasks count them by node, feature and value, and an aggregation
-picks the splits. Below the crown hang the *branches*. Their rows are shuffled together, and one
-task finishes each. Both ways try every split point and give the same tree.
+The *crown* of a tree grows by one Spark job per level: rows stay in place, tasks count them by
+node, feature and bin, and an aggregation picks the splits. Once a node holds only a small part of
+the table, it becomes a *branch*: its rows are shuffled together and one task finishes it. Both
+steps try every bin and choose alike. This is the only way that trees are grown, at every size.
 
-MLlib's forest is not used because it keeps the whole model in one JVM, bins split points, has no
-minimum size for a split, and cannot score the candidates of a grid search from shared trees.
+Trees grow in *waves*, all folds of a tree in the same scans. A wave's shuffle files and broadcasts
+are released before the next begins, so neither grows with the number of trees.
+
+MLlib's forest is not used because it keeps the whole model in one JVM, has no minimum size for a
+split, and cannot score the candidates of a grid search from shared trees.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,253 +24,281 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.models import nodes as trees
-from cohortscope.models.branches import (
-    MAX_TASK_ROWS,
-    RankedBlock,
-    finish_branches,
-    row_numbers,
-    unpack,
+from cohortscope.models.binning import Binning
+from cohortscope.models.blocks import CHUNK_SCHEMA, blocks, chunks_by_branch, flat_values
+from cohortscope.models.branches import count_bins, finish_branch
+from cohortscope.models.draws import bootstrap_weights, feature_orders
+from cohortscope.models.nodes import (
+    BRANCH,
+    COUNTS,
+    LEAF,
+    Splits,
+    TreeRules,
+    descend,
+    new_nodes,
+    share,
 )
-from cohortscope.models.nodes import NONE
-from cohortscope.models.parcels import PARCEL_SCHEMA, Block, Packer, open_parcels, read_blocks
-from cohortscope.models.routing import Delivery, Router, grouped, in_batches
 from cohortscope.models.settings import ForestSettings
-from cohortscope.models.splits import COUNTS, cheapest_splits, split_candidates
-from cohortscope.session import cut_lineage, use_all_cores
+from cohortscope.models.splits import cheapest_bin_splits
+from cohortscope.session import broadcast, cached, settle
 
-COUNT_SCHEMA = "node bigint, slot bigint, value double, rows bigint, weight bigint, positive bigint"
+FOREST_BINS = 1024
+NO_FOLD = -1
+COUNT_SCHEMA = "crown int, place int, slot int, bin int, rows long, weight long, positive long"
 
-# A task that grows whole trees takes at most this many pairs of tree and row.
-BRANCH_ENTRIES = 2**24
+# Counting is spread over all cores, in tasks that are neither tiny nor huge.
+ROWS_WORTH_A_TASK, MOST_ROWS_PER_TASK = 4000, 1_000_000
+MOST_TREES_PER_WAVE = 256
 
 
 class Limits(NamedTuple):
     """Memory bounds. They decide where the work is done, never what is grown.
 
     Attributes:
-        task_rows: Most training rows that one task holds.
-        crown_nodes: Most nodes in one broadcast; a larger crown continues in further ones.
+        branch_rows: Most training rows of a branch.
+        branch_share: Largest share of all training rows in a branch.
+        crown_nodes: Number of nodes beyond which a crown continues in further broadcasts.
+        wave_rows: Most pairs of tree and row, per core, that a wave shuffles.
         model_bytes: Largest fitted forest that is broadcast for scoring rather than joined.
     """
 
-    task_rows: int = 500_000
-    crown_nodes: int = 1_000_000
+    branch_rows: int = 100_000
+    branch_share: float = 0.125
+    crown_nodes: int = 500_000
+    wave_rows: int = 2**23
     model_bytes: int = 64 * 2**20
 
 
-class Fit(NamedTuple):
-    """One forest to grow, and the fold that it must not learn from."""
-
-    settings: ForestSettings
-    held_out: int = NONE
-
-
-class Crowns(NamedTuple):
-    """A broadcast list of ``(number of the fit, nodes)``, and how many branches hang from them."""
+class Crown(NamedTuple):
+    """The upper nodes of a tree that does not learn from the fold ``held_out``."""
 
-    shared: Broadcast
-    n_branches: int
+    tree: int
+    held_out: int
+    nodes: np.ndarray
 
 
-# Called with a branch's number, its grown nodes in batches, and its held-out rows.
-Harvest = Callable[[int, Iterable[np.ndarray], Block], Iterator[pa.RecordBatch]]
+# Called with a tree's number, a finished branch of it, and the keys and bins of its held-out rows.
+Harvest = Callable[[int, np.ndarray, np.ndarray, np.ndarray], pa.Table]
 
 
 @dataclass(frozen=True)
 class Grower:
-    """Checkpointed training rows, from which any number of forests can be grown."""
+    """Checkpointed, binned training rows, from which any number of forests can be grown."""
 
     rows: DataFrame
     n_rows: int
-    n_features: int
+    binning: Binning
+    orders: np.ndarray
     seed: int
     limits: Limits
 
     @classmethod
-    def of(cls, rows: DataFrame, seed: int, limits: Limits = Limits()) -> "Grower":
+    def of(
+        cls, rows: DataFrame, seed: int, limits: Limits = Limits(), max_bins: int = FOREST_BINS
+    ) -> "Grower":
         """Take rows of a unique ``key``, finite ``features``, ``label`` and perhaps ``fold``."""
-        if not 0 < limits.task_rows <= MAX_TASK_ROWS:
-            raise ValueError(f"task_rows must lie between 1 and {MAX_TASK_ROWS}")
-        stored = cut_lineage(use_all_cores(rows))
-        n_rows, n_features = stored.agg(F.count("*"), F.max(F.array_size("features"))).first()
-        return cls(stored, n_rows, n_features or 1, seed, limits)
-
-    def grow_crowns(self, fits: Sequence[Fit]) -> Iterator[Crowns]:
-        """Grow the crowns of all fits, and hand them out in broadcasts of bounded size."""
-        for fit in fits:
-            fit.settings.validate()
-        branch_numbers = count()
-        trees_per_branch = self._trees_per_branch(fits)
-        batch: list[tuple[int, np.ndarray]] = []
-        for number, fit in enumerate(fits):
-            roots = trees.new_roots(np.arange(fit.settings.n_estimators), self.seed)
-            if self.splits_crowns:
-                crowns = self._split_large_nodes(fit, roots, branch_numbers)
-            else:
-                crowns = [_share_out(roots, trees_per_branch, branch_numbers)]
-            for crown in crowns:
-                size = sum(len(nodes) for _, nodes in batch)
-                if batch and size + len(crown) > self.limits.crown_nodes:
-                    yield self._broadcast(batch)
-                    batch = []
-                batch.append((number, crown))
-        yield self._broadcast(batch)
-
-    def grow_branches(
-        self, fits: Sequence[Fit], crowns: Crowns, harvest: Harvest, schema: str
-    ) -> DataFrame:
-        """Shuffle each branch's rows to one task, finish it there and return its ``harvest``."""
-        shared, seed, block_rows = crowns.shared, self.seed, self.limits.task_rows
-
-        def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in read_blocks(batches, block_rows):
-                packer = Packer(rows)
-                for number, crown in shared.value:
-                    yield from map(packer.pack, _deliveries(rows, crown, fits[number], seed))
-
-        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parcels = pa.Table.from_batches(batches)
-            branch, rows = parcels["branch"][0].as_py(), open_parcels(parcels)
-            for number, crown in shared.value:
-                if len(leaves := crown[crown["branch"] == branch]):
-                    held_out = rows.folds == fits[number].held_out
-                    grown = _finish(rows.where(~held_out), leaves, fits[number].settings, seed)
-                    yield from harvest(branch, grown, rows.where(held_out))
-
-        # Branches are dealt out by number: hashing a few costly groups would leave cores idle.
-        configured = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(max(crowns.n_branches, 1), max(configured, 8 * self._cores))
-        parcels = self.rows.mapInArrow(send, PARCEL_SCHEMA)
-        dealt = parcels.withColumn("task", (F.col("branch") % tasks).cast("int"))
-        grouped = dealt.repartitionById(tasks, "task").groupBy("task", "branch")
-        return grouped.applyInArrow(finish, schema)
-
-    def harvest_crowns(
-        self, fits: Sequence[Fit], crowns: Crowns, harvest: Harvest, schema: str
-    ) -> DataFrame:
-        """Apply ``harvest`` to the crowns themselves, block by block of held-out rows."""
-        shared, block_rows = crowns.shared, self.limits.task_rows
-
-        def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in read_blocks(batches, block_rows):
-                for number, crown in shared.value:
-                    held_out = rows.where(rows.folds == fits[number].held_out)
-                    yield from harvest(NONE, [crown], held_out)
-
-        return self.rows.mapInArrow(visit, schema)
-
-    @property
-    def splits_crowns(self) -> bool:
-        """Whether roots are too large for a task. If not, a crown is only the unsplit roots."""
-        return self.n_rows > self.limits.task_rows
+        spark, fold = rows.sparkSession, F.col("fold") if "fold" in rows.columns else F.lit(0)
+        n_rows, binning = rows.count(), Binning.learn(rows, max_bins)
+        binned = binning.apply(rows).select("key", "label", fold.alias("fold"), "bins")
+        cores = spark.sparkContext.defaultParallelism
+        useful = min(cores, n_rows // ROWS_WORTH_A_TASK)
+        tasks = max(2, useful, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+        orders = feature_orders(spark, len(binning.edges) or 1, seed)
+        return cls(settle(binned.repartition(tasks, "key")), n_rows, binning, orders, seed, limits)
 
     @property
-    def _cores(self) -> int:
-        return self.rows.sparkSession.sparkContext.defaultParallelism
-
-    def _trees_per_branch(self, fits: Sequence[Fit]) -> int:
-        """How many whole trees share a task, when the table is so small that roots are branches."""
-        all_trees = sum(fit.settings.n_estimators for fit in fits)
-        tasks = math.lcm(self._cores, len(fits))
-        return max(1, min(math.ceil(all_trees / tasks), BRANCH_ENTRIES // max(self.n_rows, 1)))
-
-    def _broadcast(self, crowns: list[tuple[int, np.ndarray]]) -> Crowns:
-        branches = np.concatenate([nodes["branch"] for _, nodes in crowns])
-        shared = self.rows.sparkSession.sparkContext.broadcast(crowns)
-        return Crowns(shared, len(np.unique(branches[branches != NONE])))
-
-    def _split_large_nodes(
-        self, fit: Fit, roots: np.ndarray, branch_numbers: Iterator[int]
-    ) -> Iterator[np.ndarray]:
-        """Split level by level until every open node fits a task."""
-        unfinished = [(roots, np.arange(len(roots)))]
-        while unfinished:
-            crown, large = unfinished.pop()
-            while len(large):
-                children = self._split_level(fit, crown, large)
-                growing = trees.can_split(children, self.n_features, fit.settings)
-                small = growing & (children["counts"][:, trees.ROWS] <= self.limits.task_rows)
-                children["branch"][small] = np.fromiter(branch_numbers, "i8", small.sum())
-                large = len(crown) + np.flatnonzero(growing & ~small)
-                crown = np.concatenate([crown, children])
-                if len(crown) + 2 * len(large) > self.limits.crown_nodes:
-                    break
+    def branch_rows(self) -> float:
+        """The most training rows that a task is given to finish a branch from."""
+        return min(self.limits.branch_rows, self.limits.branch_share * self.n_rows)
+
+    def waves(
+        self, settings: ForestSettings, folds: Sequence[int] = (NO_FOLD,)
+    ) -> Iterator["Wave"]:
+        """Grow the crowns of one forest per fold. A wave is valid until the next is asked for."""
+        settings.validate()
+        per_wave = self._trees_per_wave(settings.n_estimators, len(folds))
+        for first in range(0, settings.n_estimators, per_wave):
+            trees = range(first, min(first + per_wave, settings.n_estimators))
+            once = F.array_repeat(F.lit(1).cast("tinyint"), len(trees))
+            weights = bootstrap_weights(
+                F.col("key"), trees, self.seed
+            ) if settings.bootstrap else once
+            with cached(self.rows.withColumn("weights", weights)) as rows:
+                plot = _Plot(settings, self.orders, first)
+                roots = [Crown(tree, fold, _uncounted_root()) for tree in trees for fold in folds]
+                for crowns in self._grow_crowns(rows, plot, roots):
+                    with broadcast(rows.sparkSession, crowns) as shared:
+                        yield Wave(rows, plot, crowns, shared)
+
+    def _trees_per_wave(self, n_trees: int, n_folds: int) -> int:
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        by_rows = self.limits.wave_rows * cores // max(self.n_rows * n_folds, 1)
+        n_waves = math.ceil(n_trees / max(1, min(by_rows, MOST_TREES_PER_WAVE)))
+        return math.ceil(n_trees / n_waves)
+
+    def _grow_crowns(
+        self, rows: DataFrame, plot: "_Plot", roots: list[Crown]
+    ) -> Iterator[list[Crown]]:
+        """Split level by level until every open node is small enough to be a branch."""
+        pending = [roots]
+        while pending:
+            crowns = self._split_level(rows, plot, pending.pop())
+            while plot.growing(crowns) and sum(
+                len(c.nodes) for c in crowns
+            ) < self.limits.crown_nodes:
+                crowns = self._split_level(rows, plot, crowns)
             # Open nodes that found no room go on in crowns that hold only the paths to them.
-            share = max(1, self.limits.crown_nodes // (8 * (int(crown["depth"].max()) + 1)))
-            for start in range(0, len(large), share):
-                unfinished.append(trees.paths_to(crown, large[start : start + share]))
-            yield crown
-
-    def _split_level(self, fit: Fit, crown: np.ndarray, large: np.ndarray) -> np.ndarray:
-        """Split the nodes ``large`` in one pass over the rows, and return their children."""
-        shared = self.rows.sparkSession.sparkContext.broadcast((crown, large))
-        seed, n_features, block_rows = self.seed, self.n_features, self.limits.task_rows
-
-        def count_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in read_blocks(batches, block_rows):
-                training = rows.where(rows.folds != fit.held_out)
-                yield from _count(training, *shared.value, fit.settings, seed)
-
-        counts = self.rows.mapInArrow(count_values, COUNT_SCHEMA)
-        best = cheapest_splits(split_candidates(counts, fit.settings.min_samples_leaf)).toArrow()
-        shared.destroy()
-
-        chosen = best["node"].to_numpy()
-        features = trees.drawn_features(crown[chosen], n_features, fit.settings)
-        splits = trees.Splits(
-            counts=np.column_stack([best[f"{name}_total"] for name in COUNTS]),
-            left_counts=np.column_stack([best[f"{name}_so_far"] for name in COUNTS]),
-            feature=features[np.arange(len(chosen)), best["slot"].to_numpy()],
-            threshold=best["threshold"].to_numpy(),
+            for number in plot.growing(crowns):
+                crown = crowns[number]
+                places = np.flatnonzero(plot.rules(crown.tree).is_open(crown.nodes))
+                for part in np.array_split(places, min(len(places), 8)):
+                    pending.append([crown._replace(nodes=_paths_to(crown.nodes, part))])
+            yield crowns
+
+    def _split_level(self, rows: DataFrame, plot: "_Plot", crowns: list[Crown]) -> list[Crown]:
+        """Split all open nodes of all crowns in one pass over the rows."""
+        growing = {number: crowns[number] for number in plot.growing(crowns)}
+        with broadcast(rows.sparkSession, growing) as shared:
+            counts = rows.mapInArrow(
+                lambda batches: plot.count(shared.value, batches), COUNT_SCHEMA
+            )
+            best = cheapest_bin_splits(counts, ["crown", "place"], plot.settings.min_samples_leaf)
+            best = best.toArrow().sort_by([("crown", "ascending"), ("place", "ascending")])
+
+        sides = [
+            np.column_stack([best[f"{n}_{side}"] for n in COUNTS]) for side in ("total", "so_far")
+        ]
+        found = Splits(*[best[name].to_numpy() for name in ("place", "slot", "threshold")], *sides)
+        bounds = np.searchsorted(best["crown"].to_numpy(), [*growing, len(crowns)])
+        grown = list(crowns)
+        for (number, crown), (start, end) in zip(growing.items(), pairwise(bounds)):
+            splits = Splits(*[column[start:end] for column in found])
+            nodes = _with_children(crown.nodes, splits, plot.rules(crown.tree), self.branch_rows)
+            grown[number] = crown._replace(nodes=nodes)
+        return grown
+
+
+@dataclass(frozen=True)
+class Wave:
+    """The finished crowns of some trees, and the rows with their weights for those trees."""
+
+    rows: DataFrame
+    plot: "_Plot"
+    crowns: list[Crown]
+    shared: Broadcast
+
+    def grow_branches(self, harvest: Harvest, schema: str) -> DataFrame:
+        """Shuffle each branch's rows to one task, finish it there and return its ``harvest``."""
+        plot, shared, spark = self.plot, self.shared, self.rows.sparkSession
+        sent = f"{CHUNK_SCHEMA}, labels array<tinyint>, weights array<tinyint>, held_out int"
+        chunks = self.rows.mapInArrow(lambda batches: plot.send(shared.value, batches), sent)
+        n_branches = int(sum((crown.nodes["left"] == BRANCH).sum() for crown in self.crowns))
+        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(min(configured, n_branches), 4 * spark.sparkContext.defaultParallelism)
+        branch = ["tree", "held_out", "number"]
+        grouped = chunks.where(F.lit(n_branches > 0)).repartition(tasks, *branch).groupBy(*branch)
+        return grouped.applyInArrow(lambda rows: plot.finish(rows, harvest), schema)
+
+
+class _Plot(NamedTuple):
+    """What tasks know about a wave, and the steps that they take for it."""
+
+    settings: ForestSettings
+    orders: np.ndarray
+    first_tree: int
+
+    def rules(self, tree: int) -> TreeRules:
+        return TreeRules(self.settings, self.orders, tree)
+
+    def growing(self, crowns: list[Crown]) -> list[int]:
+        return [
+            n for n, crown in enumerate(crowns) if self.rules(crown.tree).is_open(crown.nodes).any()
+        ]
+
+    def weights(self, block: dict[str, np.ndarray], crown: Crown) -> np.ndarray:
+        return block["weights"][:, crown.tree - self.first_tree] * (block["fold"] != crown.held_out)
+
+    def count(
+        self, crowns: dict[int, Crown], batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Each block's counts by open node, slot and bin."""
+        for block in blocks(batches):
+            for number, crown in crowns.items():
+                rules, weights = self.rules(crown.tree), self.weights(block, crown)
+                drawn = np.flatnonzero(weights > 0)
+                places = descend(crown.nodes, block["bins"].take(drawn, axis=0))
+                counted = np.flatnonzero(rules.is_open(crown.nodes).take(places))
+                rows, features = drawn.take(counted), rules.drawn_features(crown.nodes)
+                counts = _row_counts(block["label"].take(rows), weights.take(rows))
+                bins = block["bins"].take(rows, axis=0)
+                *cell, totals = count_bins(features, places.take(counted), bins, counts)
+                where = np.array([np.full(len(totals), number), *cell], np.int32)
+                yield pa.record_batch(
+                    [*where, *totals.T], ["crown", "place", "slot", "bin", *COUNTS]
+                )
+
+    def send(
+        self, crowns: list[Crown], batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """Each block's rows by branch. Held-out rows go along with weight 0, and with their key."""
+        for block in blocks(batches):
+            labels = block["label"].astype(np.int8)
+            for crown in crowns:
+                weights, is_held_out = self.weights(block, crown), block["fold"] == crown.held_out
+                keys, needed = block["key"] * is_held_out, np.flatnonzero(
+                    (weights > 0) | is_held_out
+                )
+                columns = {
+                    "keys": keys,
+                    "bins": block["bins"],
+                    "labels": labels,
+                    "weights": weights,
+                }
+                chunks = chunks_by_branch(crown.tree, crown.nodes, needed, columns)
+                yield chunks.append_column("held_out", np.full(len(chunks), crown.held_out, "i4"))
+
+    def finish(self, chunks: pa.Table, harvest: Harvest) -> pa.Table:
+        tree, number = chunks["tree"][0].as_py(), chunks["number"][0].as_py()
+        keys, labels, weights = (
+            flat_values(chunks[name]) for name in ("keys", "labels", "weights")
         )
-        return trees.apply_splits(crown, chosen, splits, n_features, fit.settings)
-
-
-def _share_out(roots: np.ndarray, per_branch: int, branch_numbers: Iterator[int]) -> np.ndarray:
-    for bundle in np.array_split(roots, math.ceil(len(roots) / per_branch)):
-        bundle["branch"] = next(branch_numbers)
-    return roots
-
-
-def _count(
-    rows: Block, crown: np.ndarray, large: np.ndarray, settings: ForestSettings, seed: int
-) -> Iterator[pa.RecordBatch]:
-    """One block's value counts for the drawn features of the nodes ``large``."""
-    ranked, router = RankedBlock(rows), Router(crown)
-    open_roots = router.roots[np.isin(crown["tree"][router.roots], crown["tree"][large])]
-    is_large = np.isin(np.arange(len(crown)), large)
-
-    for roots in in_batches(open_roots, len(rows.keys)):
-        weights = trees.row_weights(rows.keys, crown["tree"][roots], seed, settings.bootstrap)
-        per_root, entries = ranked.draw(weights)
-        node = router.descend(roots.repeat(per_root), row_numbers(entries), rows.values)
-        if not len(counted := np.flatnonzero(is_large[node])):
-            continue
-        reached, sizes, entries = grouped(node[counted], entries[counted])
-        features = trees.drawn_features(crown[reached], ranked.n_features, settings)
-        n_values, places, counts = ranked.count_values(features, sizes, entries)
-        owner, slot = np.divmod(np.arange(features.size).repeat(n_values), features.shape[1])
-        value = ranked.value_at(features[owner, slot], places)
-        columns = [reached[owner], slot, value, *unpack(counts)]
-        yield pa.record_batch(columns, names=["node", "slot", "value", *COUNTS])
-
-
-def _deliveries(rows: Block, crown: np.ndarray, fit: Fit, seed: int) -> Iterator[Delivery]:
-    """One block's rows for each branch, without those that its tree neither draws nor judges."""
-
-    def needed(root: int) -> np.ndarray:
-        tree = crown["tree"][[root]]
-        (weights,) = trees.row_weights(rows.keys, tree, seed, fit.settings.bootstrap)
-        return (weights > 0) | (rows.folds == fit.held_out)
-
-    return Router(crown).deliveries(rows.values, needed)
-
-
-def _finish(
-    rows: Block, leaves: np.ndarray, settings: ForestSettings, seed: int
-) -> Iterator[np.ndarray]:
-    ranked, roots = RankedBlock(rows), trees.detached(leaves)
-    roots["parent"] = NONE
-    for batch in in_batches(roots, len(rows.keys)):
-        yield finish_branches(ranked, batch, settings, seed)
+        bins, drawn = flat_values(chunks["bins"]).reshape(len(keys), -1), weights > 0
+        counts = _row_counts(labels[drawn], weights[drawn])
+        nodes = finish_branch(self.rules(tree), number, bins[drawn], counts)
+        return harvest(tree, nodes, keys[~drawn], bins[~drawn])
+
+
+def _row_counts(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(labels), "i8"), weights, weights * labels])
+
+
+def _uncounted_root() -> np.ndarray:
+    """A root that passes for large and mixed until the first level has counted it."""
+    return new_nodes([1], np.array([[np.iinfo("i8").max, 2, 1]]))
+
+
+def _with_children(
+    nodes: np.ndarray, splits: Splits, rules: TreeRules, branch_rows: float
+) -> np.ndarray:
+    """The crown after one more level, with its small open nodes marked as branches."""
+    if len(nodes) == 1 and not nodes["tried"][0]:
+        counts = splits.counts.sum(axis=0, keepdims=True)
+        nodes = new_nodes([1], counts)
+        nodes["vote"] = share(counts)
+        if not rules.is_open(nodes)[0]:
+            return nodes
+    children = rules.split(nodes, splits)
+    children["left"][rules.is_open(children) & (children["rows"] <= branch_rows)] = BRANCH
+    return np.concatenate([nodes, children], dtype=nodes.dtype)
+
+
+def _paths_to(nodes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A crown that only leads to the nodes at ``places``, and adds nothing that ``nodes`` do."""
+    targets = nodes["number"][places]
+    ancestors = np.unique(targets[:, None] >> np.arange(1, 64))
+    paths = np.sort(nodes[np.isin(nodes["number"] >> 1, ancestors)], order="number")
+    first_child = np.searchsorted(paths["number"] >> 1, paths["number"])
+    paths["left"] = np.where(np.isin(paths["number"], ancestors), first_child, LEAF)
+    paths["tried"][~np.isin(paths["number"], targets)] = np.iinfo("i2").max
+    paths["vote"] = paths["removed"] = 0
+    return paths

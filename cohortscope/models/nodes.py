@@ -1,197 +1,134 @@
-"""Trees as flat arrays of nodes, and the random draws that shape them.
+"""The nodes of a part of a tree: the rules for splitting them, and the way rows pass through them.
 
-Every draw is a hash of a row's key or of a node's path. A tree is therefore the same whichever
-task grows a part of it, on a retry too, and a tree under tighter limits is a cut of the same tree.
+A part is an array of ``NODE`` whose first entry is its root. Rows are a matrix of bin numbers.
 """
 
-import math
 from typing import NamedTuple
 
 import numpy as np
 
 from cohortscope.models.settings import ForestSettings
 
-NONE = -1
-
-# Probabilities are summed as integers, so that their sum does not depend on the order of tasks.
-FULL_VOTE = 2**40
-
+# The root of a tree has ``number`` 1, and node k has the children 2k and 2k + 1. Bins up to the
+# ``threshold`` go to the node at place ``left``, the others to the one after it. ``tried`` counts
+# the features that gave no split. ``vote`` is the change in the share of positives from the parent,
+# so a row's score is the sum of the votes on its path, whichever parts that path runs through.
 NODE = np.dtype(
-    [
-        ("tree", "i4"),
-        ("parent", "i4"),
-        ("depth", "i4"),
-        # How many features gave no split here. A node whose drawn features all fail passes its rows
-        # to a left child of equal depth, which tries the next ones.
-        ("tried", "i4"),
-        ("seed", "u8"),
-        # Distinct training rows, their bootstrap weight, and the weight of the positive ones.
-        ("counts", "i8", 3),
-        # The part of the vote that the piece of the tree above this array casts.
-        ("vote_above", "i8"),
-        # Values up to the threshold go to node ``left``, all others to the node after it.
-        ("feature", "i4"),
-        ("left", "i4"),
-        ("threshold", "f8"),
-        ("impurity_removed", "f8"),
-        # For a leaf that is grown further elsewhere, the number of that branch.
-        ("branch", "i8"),
-    ]
+    [(name, "i8") for name in ("number", "rows", "weight", "positive", "vote")]
+    + [("removed", "f8"), ("left", "i4"), ("tried", "i4"), ("feature", "i2"), ("threshold", "i2")],
+    align=True,
 )
-ROWS, WEIGHT, POSITIVE = range(3)
 
-# What is left of a node in a fitted model.
-FITTED_NODE = np.dtype(
-    [("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("branch", "i8"), ("vote", "i8")]
-)
+# Distinct training rows, their bootstrap weight, and the weight of the positive ones.
+COUNTS = ("rows", "weight", "positive")
 
-# The quantiles of the Poisson distribution of mean 1, to be picked by 16 random bits.
-MAX_WEIGHT = 15
-POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(MAX_WEIGHT)])
-POISSON_DRAWS = POISSON_CDF.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype("u1")
+# Values of ``left`` for a node that ends a path, and for one that another part continues.
+LEAF, BRANCH = -1, -2
+
+# Probabilities are summed as integers, so that their sum does not depend on the order of tasks.
+FULL_VOTE = 2**40
+
+# Each tree starts this much further on in the list of feature orders.
+ORDERS_APART = 701
 
 
 class Splits(NamedTuple):
-    """The best split of some nodes. An infinite threshold means that no drawn feature gave one."""
+    """The best split of the nodes at ``places``. A negative threshold means that there is none."""
 
+    places: np.ndarray
+    slot: np.ndarray
+    threshold: np.ndarray
     counts: np.ndarray
     left_counts: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 hash of unsigned 64-bit integers."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
-def tree_seeds(seed: int, trees: np.ndarray) -> np.ndarray:
-    """The random state of each numbered tree."""
-    return mix(mix(np.array([seed]).astype("u8")) + trees.astype("u8"))
-
-
-def row_weights(keys: np.ndarray, trees: np.ndarray, seed: int, bootstrap: bool) -> np.ndarray:
-    """How often each tree draws each row: the Poisson bootstrap, which needs no other rows."""
-    if not bootstrap:
-        return np.ones((len(trees), len(keys)), "u1")
-    bits = mix(tree_seeds(seed, trees)[:, None] ^ mix(keys.astype("u8"))) >> 48
-    return POISSON_DRAWS.take(bits.view("i8"))
-
-
-def new_roots(trees: np.ndarray, seed: int) -> np.ndarray:
-    """The roots of the numbered trees, with their rows not yet counted."""
-    roots = np.zeros(len(trees), NODE)
-    roots["tree"], roots["seed"] = trees, tree_seeds(seed, trees)
-    roots["parent"] = roots["left"] = roots["branch"] = NONE
-    return roots
-
-
-def drawn_features(nodes: np.ndarray, n_features: int, settings: ForestSettings) -> np.ndarray:
-    """The features that each node tries, in the order that breaks ties."""
-    # Offsets 1 and 2 from a node's seed belong to its children.
-    priorities = mix(nodes["seed"][:, None] + np.arange(3, 3 + n_features, dtype="u8"))
-    slots = nodes["tried"][:, None] + np.arange(settings.features_per_split(n_features))
-    return np.take_along_axis(priorities.argsort(axis=1), slots % n_features, axis=1)
+class TreeRules(NamedTuple):
+    """How the nodes of one tree are split."""
+
+    settings: ForestSettings
+    orders: np.ndarray
+    tree: int
+
+    def drawn_features(self, nodes: np.ndarray) -> np.ndarray:
+        """The features that each node tries next, one per *slot*, in the order that breaks ties."""
+        n_orders, n_features = self.orders.shape
+        slots = nodes["tried"][:, None] + np.arange(self.settings.features_per_split(n_features))
+        order = (nodes["number"] % n_orders + ORDERS_APART * self.tree) % n_orders
+        return self.orders[order[:, None], slots % n_features]
+
+    def is_open(self, nodes: np.ndarray) -> np.ndarray:
+        """Whether a split is still to be looked for in each node."""
+        is_mixed = (nodes["positive"] > 0) & (nodes["positive"] < nodes["weight"])
+        has_options = (nodes["left"] == LEAF) & (nodes["tried"] < self.orders.shape[1])
+        has_rows = nodes["rows"] >= 2 * self.settings.min_samples_leaf
+        return is_mixed & has_options & has_rows & within_limits(nodes, self.settings)
+
+    def split(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
+        """Record the splits in ``nodes``, and return the children that are to follow them."""
+        features, found = self.drawn_features(nodes.take(splits.places)), splits.threshold >= 0
+        nodes["tried"][splits.places[~found]] += features.shape[1]
+        places, whole, left = splits.places[found], splits.counts[found], splits.left_counts[found]
+        sides = np.stack([left, whole - left], axis=1)
+        nodes["feature"][places] = features[found, splits.slot[found]]
+        nodes["threshold"][places] = splits.threshold[found]
+        nodes["left"][places] = len(nodes) + 2 * np.arange(len(places))
+        nodes["removed"][places] = np.maximum(impurity(whole) - impurity(sides).sum(axis=1), 0)
+        children = new_nodes(2 * nodes["number"][places, None] + np.arange(2), sides)
+        children["vote"] = share(sides) - share(whole)[:, None]
+        return children.ravel()
+
+
+def new_nodes(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Leaves with these numbers and, along the last axis, these ``COUNTS``."""
+    nodes = np.zeros(np.shape(numbers), NODE)
+    nodes["number"], nodes["left"] = numbers, LEAF
+    for place, name in enumerate(COUNTS):
+        nodes[name] = counts[..., place]
+    return nodes
 
 
 def impurity(counts: np.ndarray) -> np.ndarray:
     """Half the Gini impurity times the weight."""
-    weight, positive = counts[:, WEIGHT].astype("f8"), counts[:, POSITIVE]
+    weight, positive = counts[..., 1].astype("f8"), counts[..., 2]
     return positive * (weight - positive) / np.maximum(weight, 1)
 
 
+def share(counts: np.ndarray) -> np.ndarray:
+    """The share of positives in units of ``FULL_VOTE``; 0 without rows."""
+    return np.rint(counts[..., 2] / np.maximum(counts[..., 1], 1) * FULL_VOTE).astype("i8")
+
+
 def within_limits(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    """Whether the limits on depth and node size allow each node a split."""
-    large = nodes["counts"][:, ROWS] >= settings.min_samples_split
-    return large & (nodes["depth"] < settings.depth_limit)
-
-
-def can_split(nodes: np.ndarray, n_features: int, settings: ForestSettings) -> np.ndarray:
-    """Whether a split should be looked for in each node."""
-    rows, weight, positive = nodes["counts"].T
-    mixed = (positive > 0) & (positive < weight) & (rows >= 2 * settings.min_samples_leaf)
-    return mixed & (nodes["tried"] < n_features) & within_limits(nodes, settings)
-
-
-def apply_splits(
-    nodes: np.ndarray,
-    chosen: np.ndarray,
-    splits: Splits,
-    n_features: int,
-    settings: ForestSettings,
-) -> np.ndarray:
-    """Record the splits found for ``nodes[chosen]`` and return the children to append."""
-    nodes["counts"][chosen] = splits.counts
-    parents = nodes.take(chosen)
-    found = np.isfinite(splits.threshold)
-    parents["tried"] += settings.features_per_split(n_features)
-    parents["tried"][found] = 0
-    going = np.flatnonzero(can_split(parents, n_features, settings))
-    chosen, found, whole = chosen[going], found[going], splits.counts[going]
-    left = np.where(found[:, None], splits.left_counts[going], whole)
-
-    nodes["feature"][chosen] = splits.feature[going]
-    nodes["threshold"][chosen] = splits.threshold[going]
-    nodes["left"][chosen] = len(nodes) + 2 * np.arange(len(chosen))
-    removed = impurity(whole) - impurity(left) - impurity(whole - left)
-    nodes["impurity_removed"][chosen] = np.maximum(removed, 0)
-
-    children, deeper = parents.take(going.repeat(2)), found.repeat(2)
-    sides = np.tile(np.array([1, 2], "u8"), len(chosen))
-    children["parent"] = chosen.repeat(2)
-    children["depth"] += deeper
-    children["seed"] = np.where(deeper, mix(children["seed"] + sides), children["seed"])
-    children["counts"][0::2], children["counts"][1::2] = left, whole - left
-    return children
-
-
-def own_votes(nodes: np.ndarray) -> np.ndarray:
-    """Each node's share of positives in units of ``FULL_VOTE``; 0 without counted rows."""
-    _, weight, positive = nodes["counts"].T
-    return np.rint(positive / np.maximum(weight, 1) * FULL_VOTE).astype("i8")
-
-
-def votes_under(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
-    """What a row ending in each node adds to its vote once the tree is cut back to ``settings``."""
-    parent = nodes["parent"]
-    cut_off = (parent != NONE) & ~within_limits(nodes, settings)[parent]
-    stand_in = np.where(cut_off, parent, np.arange(len(nodes)))
-    while cut_off[stand_in].any():
-        stand_in = stand_in[stand_in]
-    return (own_votes(nodes) - nodes["vote_above"])[stand_in]
-
-
-def fitted(nodes: np.ndarray) -> np.ndarray:
-    """The nodes without what only growing them needed."""
-    kept = np.empty(len(nodes), FITTED_NODE)
-    for name in ("feature", "left", "threshold", "branch"):
-        kept[name] = nodes[name]
-    kept["vote"] = own_votes(nodes) - nodes["vote_above"]
-    return kept
-
-
-def detached(nodes: np.ndarray) -> np.ndarray:
-    """Copies to grow further in another array, which add nothing that the originals already do."""
-    copies = nodes.copy()
-    copies["vote_above"], copies["impurity_removed"], copies["branch"] = own_votes(nodes), 0, NONE
-    return copies
-
-
-def paths_to(nodes: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The detached nodes that route rows to ``leaves``, and the new numbers of those leaves."""
-    above = np.zeros(len(nodes), bool)
-    step = nodes["parent"][leaves]
-    while len(step := np.unique(step[step != NONE])):
-        above[step] = True
-        step = nodes["parent"][step]
-    kept = above.copy()
-    kept[leaves] = kept[nodes["left"][above]] = kept[nodes["left"][above] + 1] = True
-
-    number = kept.cumsum() - 1
-    paths = detached(nodes[kept])
-    paths["left"] = np.where(above[kept], number[paths["left"]], NONE)
-    paths["parent"] = np.where(paths["parent"] != NONE, number[paths["parent"]], NONE)
-    return paths, number[leaves]
+    """Whether the limits on depth and size allow each node a split."""
+    is_large = nodes["rows"] >= settings.min_samples_split
+    return is_large & (nodes["number"] < 2**settings.depth_limit)
+
+
+def descend(nodes: np.ndarray, bins: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    """The place of the last node that each row reaches from the root, or from its ``start``."""
+    left, feature, threshold = (
+        nodes[name].astype(np.intp) for name in ("left", "feature", "threshold")
+    )
+    places = np.zeros(len(bins), np.intp) if start is None else start.copy()
+    moving = np.flatnonzero(left.take(places) >= 0)
+    at = places.take(moving)
+    while len(moving):
+        at = left.take(at) + (
+            bins.take(moving * bins.shape[1] + feature.take(at)) > threshold.take(at)
+        )
+        places[moving] = at
+        goes_on = np.flatnonzero(left.take(at) >= 0)
+        moving, at = moving.take(goes_on), at.take(goes_on)
+    return places
+
+
+def path_votes(nodes: np.ndarray, cuts: list[ForestSettings]) -> np.ndarray:
+    """For each node and cut, the sum of the votes from the root to it that the cut leaves in."""
+    allowed = np.column_stack([within_limits(nodes, cut) for cut in cuts])
+    totals = np.full(allowed.shape, nodes["vote"][0])
+    parents = np.zeros(1, np.intp)
+    while len(parents := parents[nodes["left"][parents] >= 0]):
+        children = nodes["left"][parents] + np.arange(2)[:, None]
+        totals[children] = totals[parents] + allowed[parents] * nodes["vote"][children, None]
+        parents = children.ravel()
+    return totals

@@ -3,7 +3,8 @@
 import math
 from typing import NamedTuple
 
-UNLIMITED_DEPTH = 2**31 - 1
+# Node numbers double with each level and must fit a 64-bit integer.
+GREATEST_DEPTH = 62
 
 SETTINGS_SCHEMA = (
     "n_estimators int, max_depth int, min_samples_leaf int, max_features string, "
@@ -16,7 +17,7 @@ class ForestSettings(NamedTuple):
 
     Attributes:
         n_estimators: Number of trees.
-        max_depth: Most splits on a path, or None for no limit.
+        max_depth: Most splits on a path, or None for ``GREATEST_DEPTH``.
         min_samples_leaf: Fewest distinct rows in a leaf.
         max_features: Features tried per split: ``"sqrt"``, or a share such as ``"0.5"``.
         min_samples_split: Fewest distinct rows in a node that is split.
@@ -33,7 +34,7 @@ class ForestSettings(NamedTuple):
     @property
     def depth_limit(self) -> int:
         """``max_depth`` as a number."""
-        return UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
+        return GREATEST_DEPTH if self.max_depth is None else min(self.max_depth, GREATEST_DEPTH)
 
     def features_per_split(self, n_features: int) -> int:
         """``max_features`` as a count, rounded down: 3 or 5 of 11 for ``"sqrt"`` or ``"0.5"``."""

@@ -1,15 +1,14 @@
-"""Gini splits of nodes too large for one task, as DataFrame aggregations over value counts."""
+"""Gini splits as DataFrame aggregations over counts by node, feature and value."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from cohortscope.models.nodes import COUNTS
 from cohortscope.operators.ordering import SlicedRows
 from cohortscope.session import cached, small_table
 
-COUNTS = ("rows", "weight", "positive")
-
 # Splits whose mean impurities lie this close together are equally good.
 IMPURITY_TOLERANCE = 1e-12
 
@@ -19,12 +18,37 @@ NODE_TABLE_SCHEMA = (
 MAX_READABLE_DEPTH = 10
 
 
-def split_candidates(counts: DataFrame, min_leaf: int = 1) -> DataFrame:
+def cheapest_bin_splits(counts: DataFrame, node: Sequence[str], min_leaf: int) -> DataFrame:
+    """Each node's purest split, from partial ``COUNTS`` by the ``node`` columns, slot and bin.
+
+    Ties go to the lower slot and then the lower bin. The ``threshold`` lies midway between two
+    occupied bins, and is -1 if the node has no valid split. The ``*_so_far`` columns count the
+    left side and the ``*_total`` columns the node. A window holds only the bins of one feature.
+    """
+    merged = counts.groupBy(*node, "slot", "bin").agg(*[F.sum(n).alias(n) for n in COUNTS])
+    in_order = Window.partitionBy(*node, "slot").orderBy("bin")
+    frames = {
+        "so_far": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = {f"{n}_{part}": F.sum(n).over(frame) for part, frame in frames.items() for n in COUNTS}
+    middle = F.shiftright(F.col("bin") + F.lead("bin").over(in_order), 1)
+    candidates = merged.repartition(*node).withColumns({**sums, "middle": middle})
+    ranked = F.struct(
+        F.coalesce("cost", F.lit(float("inf"))).alias("cost"),
+        "slot",
+        F.when(F.isnull("cost"), -1).otherwise(F.col("middle")).alias("threshold"),
+        *sums,
+    )
+    costed = candidates.withColumn("cost", _split_cost(min_leaf))
+    return costed.groupBy(*node).agg(F.min(ranked).alias("best")).select(*node, "best.*")
+
+
+def split_candidates(counts: DataFrame) -> DataFrame:
     """Every midpoint between neighbouring values as a ``threshold``, with its ``cost``.
 
-    ``counts`` holds partial ``COUNTS`` by ``node``, ``slot`` (the feature) and ``value``. The cost
-    is half the weighted Gini impurity of both sides, and null if one of them is too small. The
-    ``*_so_far`` columns count the left side and the ``*_total`` columns the node.
+    ``counts`` holds partial ``COUNTS`` by ``node``, ``slot`` (the feature) and ``value``. A feature
+    may have any number of distinct values.
     """
     merged = counts.groupBy("node", "slot", "value").agg(*[F.sum(n).alias(n) for n in COUNTS])
     value, following = F.col("value"), F.col("next_value")
@@ -33,6 +57,13 @@ def split_candidates(counts: DataFrame, min_leaf: int = 1) -> DataFrame:
         .with_neighbours(value)
         .running_totals({name: F.col(name) for name in COUNTS})
     )
+    middle = value / 2 + following / 2
+    threshold = F.when(middle < following, middle).otherwise(value)
+    return totals.withColumns({"threshold": threshold, "cost": _split_cost(min_leaf=1)})
+
+
+def _split_cost(min_leaf: int) -> Column:
+    """Half the weighted Gini impurity of both sides, or null if one of them is too small."""
 
     def side_cost(rows: Column, weight: Column, positive: Column) -> Column:
         mixing = F.try_divide(positive.cast("double") * (weight - positive), weight)
@@ -40,28 +71,7 @@ def split_candidates(counts: DataFrame, min_leaf: int = 1) -> DataFrame:
 
     left = [F.col(f"{name}_so_far") for name in COUNTS]
     right = [F.col(f"{name}_total") - F.col(f"{name}_so_far") for name in COUNTS]
-    middle = value / 2 + following / 2
-    return totals.withColumns(
-        {
-            "threshold": F.when(middle < following, middle).otherwise(value),
-            "cost": side_cost(*left) + side_cost(*right),
-        }
-    )
-
-
-def cheapest_splits(candidates: DataFrame) -> DataFrame:
-    """Each node's cheapest candidate, ties going to the lower slot and then the lower value.
-
-    A node without a valid candidate gets an infinite threshold.
-    """
-    infinity = F.lit(float("inf"))
-    ranked = F.struct(
-        F.coalesce("cost", infinity).alias("cost"),
-        "slot",
-        F.when(F.isnull("cost"), infinity).otherwise(F.col("threshold")).alias("threshold"),
-        *[f"{name}_{part}" for part in ("so_far", "total") for name in COUNTS],
-    )
-    return candidates.groupBy("node").agg(F.min(ranked).alias("best")).select("node", "best.*")
+    return side_cost(*left) + side_cost(*right)
 
 
 def readable_tree(rows: DataFrame, feature_names: Sequence[str], max_depth: int) -> DataFrame:

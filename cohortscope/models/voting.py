@@ -1,106 +1,149 @@
-"""Bringing rows and a fitted forest together. Both ways add the same column ``votes``."""
+"""A fitted forest as a table of *pieces*, and the two ways to bring rows and pieces together.
+
+A piece is the crown or a branch of a tree, named by the ``number`` of its root. Its nodes are
+parallel arrays, in which ``vote`` is what a row that ends in the node adds to its total.
+"""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.models.nodes import FITTED_NODE, NONE
-from cohortscope.models.parcels import (
-    PARCEL_SCHEMA,
-    Packer,
-    feature_matrix,
-    open_parcels,
-    read_blocks,
+from cohortscope.models.blocks import CHUNK_SCHEMA, blocks, chunks_by_branch, flat_values
+from cohortscope.models.nodes import BRANCH, descend, path_votes
+from cohortscope.models.settings import ForestSettings
+from cohortscope.session import broadcast, cut_lineage, settle
+
+CROWN = 1
+FITTED_NODE = np.dtype(
+    [("number", "i8"), ("vote", "i8"), ("left", "i4"), ("feature", "i2"), ("threshold", "i2")]
 )
-from cohortscope.models.routing import Router
-from cohortscope.session import cut_lineage
+NODE_COLUMNS = FITTED_NODE.names[1:]
 
+# ``branches`` has the numbers of the nodes that other pieces continue, and ``removed`` the impurity
+# that each feature removes.
+PIECE_SCHEMA = (
+    "tree int, number long, vote array<long>, left array<int>, feature array<smallint>,"
+    " threshold array<smallint>, branches array<long>, removed array<double>"
+)
 
-def vote_by_broadcast(dataset: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Send a forest, whose size the caller has checked, to the rows."""
-    by_branch = defaultdict(list)
-    for branch, nodes in pieces.select("branch", "nodes").collect():
-        by_branch[branch].append(np.frombuffer(nodes, FITTED_NODE))
-    shared = dataset.sparkSession.sparkContext.broadcast(by_branch)
 
-    @F.arrow_udf("bigint")
-    def votes(features: pa.Array) -> pa.Array:
-        values, forest = feature_matrix(features), shared.value
-        total = _votes(forest[NONE], values)
-        for crown in forest[NONE]:
-            for branches, sizes, members in Router(crown).deliveries(values):
-                for branch, rows in zip(branches, np.split(members, sizes.cumsum())):
-                    total[rows] += _votes(forest[branch], values.take(rows, axis=1))
-        missing = features.is_null().to_numpy(zero_copy_only=False)
-        padded = np.zeros(len(features), "i8")
-        padded[~missing] = total
-        return pa.array(padded, mask=missing)
-
-    return dataset.withColumn("votes", votes("features"))
-
-
-def vote_by_shuffle(dataset: DataFrame, pieces: DataFrame, task_rows: int) -> DataFrame:
-    """Route rows through the crowns, each a bounded broadcast, and send them to the branches."""
-    numbered = cut_lineage(dataset.withColumn("_row", F.monotonically_increasing_id()))
-    rows = numbered.dropna(subset="features").select(F.col("_row").alias("key"), "features")
+def as_piece(tree: int, nodes: np.ndarray, settings: ForestSettings) -> pa.Table:
+    """One row of ``PIECE_SCHEMA``."""
+    arrays = {name: nodes[name] for name in NODE_COLUMNS} | {
+        "vote": path_votes(nodes, [settings])[:, 0],
+        "branches": nodes["number"][nodes["left"] == BRANCH],
+        "removed": np.bincount(nodes["feature"], nodes["removed"]),
+    }
+    lists = {
+        name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()
+    }
+    return pa.table({"tree": np.int32([tree]), "number": nodes["number"][:1], **lists})
+
 
-    votes, parcels = [], []
-    for (nodes,) in pieces.where(F.col("branch") == NONE).select("nodes").toLocalIterator():
-        crown = dataset.sparkSession.sparkContext.broadcast(np.frombuffer(nodes, FITTED_NODE))
-        votes.append(_crown_votes(rows, crown))
-        parcels.append(_parcels(rows, crown, task_rows))
-    votes.append(_branch_votes(cut_lineage(reduce(DataFrame.union, parcels)), pieces, task_rows))
+def node_bytes(pieces: DataFrame) -> int:
+    """The memory that the nodes take in a task."""
+    return pieces.agg(F.sum(F.array_size("left"))).first()[0] * FITTED_NODE.itemsize
 
-    summed = reduce(DataFrame.union, votes).groupBy(F.col("key").alias("_row"))
-    return numbered.join(summed.agg(F.sum("votes").alias("votes")), "_row", "left").drop("_row")
 
+def vote_by_broadcast(pieces: DataFrame, bins: str) -> Column:
+    """Each row's votes, from a forest whose size the caller has checked."""
+    shared = pieces.sparkSession.sparkContext.broadcast(list(_read_pieces(pieces.toArrow())))
 
-def _crown_votes(rows: DataFrame, crown: Broadcast) -> DataFrame:
     @F.arrow_udf("bigint")
-    def votes(features: pa.Array) -> pa.Array:
-        return pa.array(_votes([crown.value], feature_matrix(features)))
+    def votes(rows: pa.Array) -> pa.Array:
+        is_null = rows.is_null().to_numpy(zero_copy_only=False)
+        total = np.zeros(len(rows), "i8")
+        if not is_null.all():
+            total[~is_null] = _forest_votes(
+                shared.value, flat_values(rows).reshape(sum(~is_null), -1)
+            )
+        return pa.array(total, mask=is_null)
 
-    return rows.select("key", votes("features").alias("votes"))
+    return votes(bins)
 
 
-def _parcels(rows: DataFrame, crown: Broadcast, task_rows: int) -> DataFrame:
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in read_blocks(batches, task_rows):
-            yield from map(Packer(block).pack, Router(crown.value).deliveries(block.values))
+def vote_by_shuffle(dataset: DataFrame, pieces: DataFrame, bins: str, task_rows: int) -> DataFrame:
+    """Add ``_votes`` wave by wave: rows pass the broadcast crowns and are sent to the branches."""
+    numbered = cut_lineage(dataset.withColumn("_row", F.monotonically_increasing_id()))
+    rows = numbered.dropna(subset=bins).select("_row", bins).toDF("key", "bins")
+    totals = rows.select("key", F.lit(0).cast("long").alias("votes"))
+    for wave in range(pieces.agg(F.max("wave")).first()[0] + 1):
+        own = pieces.where(F.col("wave") == wave)
+        crowns = list(_read_pieces(own.where(F.col("number") == CROWN).toArrow()))
+        with broadcast(dataset.sparkSession, crowns) as shared:
+            below = _branch_votes(rows, shared, own.where(F.col("number") != CROWN), task_rows)
+            votes = totals.union(_crown_votes(rows, shared)).union(below)
+            totals = settle(votes.groupBy("key").agg(F.sum("votes").alias("votes")))
+    return numbered.join(totals.toDF("_row", "_votes"), "_row", "left").drop("_row")
+
+
+def _read_pieces(pieces: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
+    for piece in pieces.select(["tree", "number", "branches", *NODE_COLUMNS]).to_struct_array():
+        nodes = np.zeros(len(piece["left"]), FITTED_NODE)
+        for name in NODE_COLUMNS:
+            nodes[name] = piece[name].values
+        nodes["number"][nodes["left"] == BRANCH] = piece["branches"].values
+        yield piece["tree"].as_py(), piece["number"].as_py(), nodes
+
+
+def _forest_votes(pieces: list[tuple[int, int, np.ndarray]], bins: np.ndarray) -> np.ndarray:
+    branches = {(tree, number): nodes for tree, number, nodes in pieces}
+    total = np.zeros(len(bins), "i8")
+    for tree, crown in ((tree, nodes) for tree, number, nodes in pieces if number == CROWN):
+        places = descend(crown, bins)
+        total += crown["vote"][places]
+        for place in np.flatnonzero(crown["left"] == BRANCH):
+            rows, nodes = np.flatnonzero(places == place), branches[tree, crown["number"][place]]
+            total[rows] += nodes["vote"][descend(nodes, bins.take(rows, axis=0))]
+    return total
 
-    return rows.mapInArrow(send, PARCEL_SCHEMA)
 
+def _crown_votes(rows: DataFrame, crowns: Broadcast) -> DataFrame:
+    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            votes = sum(
+                nodes["vote"][descend(nodes, block["bins"])] for _, _, nodes in crowns.value
+            )
+            yield pa.record_batch({"key": block["key"], "votes": votes})
 
-def _branch_votes(parcels: DataFrame, pieces: DataFrame, task_rows: int) -> DataFrame:
-    """Group parcels with their branch. A branch that many rows reach is copied to several tasks."""
-    copies = parcels.groupBy("branch").agg(F.ceil(F.sum("n_rows") / task_rows).alias("copies"))
-    salted = parcels.join(copies, "branch").selectExpr("*", "pmod(xxhash64(rows), copies) AS copy")
-    copied = pieces.join(copies, "branch").selectExpr(
-        "branch", "nodes", "explode(sequence(0L, copies - 1)) AS copy"
-    )
+    return rows.mapInArrow(vote, "key long, votes long")
 
-    def vote(arrived: pa.Table, branch: pa.Table) -> pa.Table:
-        keys = votes = np.empty(0, "i8")
-        if arrived.num_rows:
-            rows = open_parcels(arrived)
-            nodes = (np.frombuffer(piece.as_py(), FITTED_NODE) for piece in branch["nodes"])
-            keys, votes = rows.keys, _votes(nodes, rows.values)
-        return pa.table({"key": keys, "votes": votes})
 
-    together = salted.groupBy("branch", "copy").cogroup(copied.groupBy("branch", "copy"))
-    return together.applyInArrow(vote, "key bigint, votes bigint")
+def _branch_votes(
+    rows: DataFrame, crowns: Broadcast, pieces: DataFrame, task_rows: int
+) -> DataFrame:
+    """Group rows with their branch. A branch that many rows reach is copied to several tasks."""
 
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            every, columns = np.arange(len(block["key"])), {
+                "keys": block["key"],
+                "bins": block["bins"],
+            }
+            yield from (
+                chunks_by_branch(tree, nodes, every, columns) for tree, _, nodes in crowns.value
+            )
+
+    def vote(arrived: pa.Table, piece: pa.Table) -> pa.Table:
+        keys = votes = flat_values(arrived["keys"])
+        if len(keys):
+            ((_, _, nodes),) = _read_pieces(piece)
+            votes = nodes["vote"][
+                descend(nodes, flat_values(arrived["bins"]).reshape(len(keys), -1))
+            ]
+        return pa.table({"key": keys, "votes": votes})
 
-def _votes(pieces: Iterable[np.ndarray], values: np.ndarray) -> np.ndarray:
-    """Each row's sum of votes over all trees of the pieces."""
-    total = np.zeros(values.shape[1], "i8")
-    for nodes in pieces:
-        for _, leaves in Router(nodes).leaves(values):
-            total += nodes["vote"][leaves].sum(axis=0)
-    return total
+    branch, chunks = ["tree", "number"], rows.mapInArrow(send, CHUNK_SCHEMA)
+    n_copies = F.ceil(F.sum(F.array_size("keys")) / task_rows).alias("copies")
+    one_row_per_branch = F.broadcast(settle(chunks.groupBy(*branch).agg(n_copies)))
+    own_copy, every_copy = F.expr("pmod(xxhash64(keys[0]), copies)"), F.expr(
+        "sequence(0L, copies - 1)"
+    )
+    salted = chunks.join(one_row_per_branch, branch).withColumn("copy", own_copy)
+    copied = pieces.join(one_row_per_branch, branch).withColumn("copy", F.explode(every_copy))
+    left, right = (side.drop("copies").groupBy(*branch, "copy") for side in (salted, copied))
+    return left.cogroup(right).applyInArrow(vote, "key long, votes long")

@@ -18,6 +18,7 @@ from cohortscope.operators.evaluation import scorecard
 from cohortscope.operators.selection import newest_per_key
 from cohortscope.operators.splitting import assign_folds, split_name
 from cohortscope.plans.inputs import codebook, encoded_exams
+from cohortscope.session import use_all_cores
 from cohortscope.sources.tables import read_table
 from cohortscope.sources.workspace import Workspace
 from cohortscope.study.experiment import Experiment, Settings, store_model_input, usable_rows
@@ -165,9 +166,11 @@ def top_features_with_markers(
 ) -> DataFrame:
     """The fifteen most important features once routine blood markers join the clinical ones."""
     markers = read_table(spark, data_dir, "lab_panels").select(KEY, *ROUTINE_MARKERS)
-    tested = encoded_exams(spark, data_dir).join(markers, KEY, "left")
+    panels = markers.withColumn("has_panel", F.lit(True))
+    tested = encoded_exams(spark, data_dir).join(panels, KEY, "left")
     workspace = Workspace.open(spark, "top_features_with_markers", output_dir)
-    experiment = Experiment.prepare(tested, FEATURES + ROUTINE_MARKERS, workspace)
+    needs = {"lab_panel": F.col("has_panel")}
+    experiment = Experiment.prepare(tested, FEATURES + ROUTINE_MARKERS, workspace, needs)
     return experiment.fit(BASELINES["forest"]).importances(experiment.features, TOP_FEATURES)
 
 
@@ -189,8 +192,8 @@ def _experiment(spark: SparkSession, data_dir: str, output_dir: str | None) -> E
 
 def _score_all(experiment: Experiment, settings: Settings) -> DataFrame:
     """Store ``predictions`` for training and test rows, and their accuracy and F1 by split."""
-    workspace = experiment.workspace
-    scored = experiment.fit(settings).transform(experiment.rows).withColumn("split", split_name())
+    workspace, model = experiment.workspace, experiment.fit(settings)
+    scored = model.transform(use_all_cores(experiment.rows)).withColumn("split", split_name())
     predictions = workspace.write(
         "predictions", scored.select(KEY, "label", "split", "score", "prediction")
     )

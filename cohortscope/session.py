@@ -1,6 +1,7 @@
 """Session set-up, and the few helpers that depend on how the cluster is configured."""
 
 import atexit
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -9,7 +10,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,16 +83,10 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread an input too small to be read by all cores, ahead of costly work on each row.
-
-    Its size is the optimizer's estimate, which runs nothing. Large inputs are not shuffled.
-    """
-    if frame.isStreaming:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return frame.repartition(cores) if estimate < cores * SMALL_INPUT_PER_CORE else frame
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan too small to be read by half the cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -111,6 +106,26 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+class _WithClasses:
+    """Pickles a value like a task function, so that executors need not import its classes."""
+
+    def __init__(self, value: object) -> None:
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+@contextmanager
+def broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value of bounded size with the executors for the length of a ``with`` block."""
+    shared = spark.sparkContext.broadcast(_WithClasses(value))
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def run_concurrently(
     spark: SparkSession,
     action: Callable[[Item], Result],

@@ -1,16 +1,16 @@
 """A modelling table with its fixed split, on which classifiers are fitted and judged."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.clinical import KEY, LABEL
-from cohortscope.models.boosting import Boosting, BoostingSettings
+from cohortscope.models.boosting import Booster, Boosting, BoostingSettings
 from cohortscope.models.features import assemble, separate_label, trainable_rows
 from cohortscope.models.forest import GiniForest, fit_forest
 from cohortscope.models.growth import Grower
@@ -33,12 +33,15 @@ def classifier(settings: Settings) -> Estimator:
 
 
 def store_model_input(
-    encoded: DataFrame, features: Sequence[str], workspace: Workspace
+    encoded: DataFrame,
+    features: Sequence[str],
+    workspace: Workspace,
+    needs: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Store numeric exams under ``model_input`` as usable, or as unusable with their bad column."""
     status = F.when(F.isnull("bad_column"), "usable").otherwise("unusable")
-    table = separate_label(assemble(encoded, features), KEY, LABEL).withColumn("status", status)
-    stored = workspace.divide("model_input", table, by="status")
+    table = separate_label(assemble(encoded, features, needs), KEY, LABEL)
+    stored = workspace.divide("model_input", table.withColumn("status", status), by="status")
     culprits = stored.where("status = 'unusable'").groupBy("bad_column").count().collect()
     if culprits:
         log.warning("rows that no model can use, by column: %s", dict(sorted(culprits)))
@@ -60,10 +63,14 @@ class Experiment:
 
     @classmethod
     def prepare(
-        cls, encoded: DataFrame, features: Sequence[str], workspace: Workspace
+        cls,
+        encoded: DataFrame,
+        features: Sequence[str],
+        workspace: Workspace,
+        needs: Mapping[str, Column] | None = None,
     ) -> "Experiment":
         """Report the unusable exams, hold out a fifth of the others, and fold the rest."""
-        usable = usable_rows(store_model_input(encoded, features, workspace))
+        usable = usable_rows(store_model_input(encoded, features, workspace, needs))
         return cls(assign_folds(usable, KEY, "label"), features, workspace)
 
     @property
@@ -102,7 +109,8 @@ class Experiment:
         if isinstance(settings, ForestSettings):
             (folds,) = self.validator.fold_scores([settings])
             return small_table(self.workspace.spark, folds, FOLD_SCHEMA)
-        return cross_validate(classifier(settings), self.training)
+        rows = trainable_rows(self.training, KEY, "label", keep=["fold"])
+        return cross_validate(Booster.of(rows, settings, SEED).fit, self.training)
 
     def test_metrics(self, predictions: DataFrame) -> DataFrame:
         """One row of sizes, confusion counts, accuracy, F1 and ROC area of the test predictions."""

@@ -4,22 +4,26 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from cohortscope import clinical
-from cohortscope.models import nodes
+from cohortscope.models import draws
+from cohortscope.models.binning import Binning
 from cohortscope.models.boosting import Boosting, BoostingSettings
 from cohortscope.models.features import Preparation
 from cohortscope.models.forest import GiniForest, GiniForestModel
 from cohortscope.models.growth import Limits
+from cohortscope.models.nodes import ORDERS_APART
 from cohortscope.models.settings import SINGLE_TREE, ForestSettings
 from cohortscope.session import small_table
 from cohortscope.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, column
 from tests.training_rows import KEYS, LABELS, NAMES, VALUES, training_frame
 
+RANKS = np.column_stack([np.unique(values, return_inverse=True)[1] for values in VALUES.T])
+
 
 def mixing(members, weights):
     weight, positive = int(weights[members].sum()), int((weights * LABELS)[members].sum())
@@ -30,47 +34,49 @@ def best_split(members, weights, features, min_leaf):
     """The purest split by trying each one."""
     candidates = []
     for slot, feature in enumerate(features):
-        distinct = np.unique(VALUES[members, feature])
+        distinct = np.unique(RANKS[members, feature])
         for below, above in zip(distinct, distinct[1:]):
-            left = VALUES[:, feature] <= below
+            left = RANKS[:, feature] <= below
             sides = (members & left, members & ~left)
             if min(side.sum() for side in sides) >= min_leaf:
                 cost = sum(float(mixing(side, weights)) for side in sides)
-                middle = below / 2 + above / 2
-                candidates.append((cost, slot, middle if middle < above else below, feature))
+                candidates.append((cost, slot, (below + above) // 2, feature))
     return min(candidates, default=None)
 
 
-def brute_force(settings):
+def bootstrap_weights(frame, n_trees):
+    drawn = frame.withColumn("weights", draws.bootstrap_weights(F.col("id"), range(n_trees), 42))
+    return np.array(column(drawn, "weights", "id")).T
+
+
+def brute_force(spark, settings):
     """Each row's score and each feature's importance, by plain recursion over nodes."""
-    n_features = VALUES.shape[1]
+    n_features, per_split = len(NAMES), settings.features_per_split(len(NAMES))
+    orders = draws.feature_orders(spark, n_features, 42)
     scores, importances = np.zeros(len(KEYS)), []
 
-    def grow(node, reached, weights, removed):
+    def grow(tree, number, reached, weights, removed):
         members, split = reached & (weights > 0), None
         within = members.sum() >= settings.min_samples_split
-        within &= node["depth"][0] < settings.depth_limit
-        for tried in range(0, n_features, settings.features_per_split(n_features)):
+        within &= number.bit_length() <= settings.depth_limit
+        order = np.tile(orders[(number + ORDERS_APART * tree) % len(orders)], 2)
+        for tried in range(0, n_features, per_split):
             if within and not split and mixing(members, weights):
-                node["tried"] = tried
-                (features,) = nodes.drawn_features(node, n_features, settings)
+                features = order[tried : tried + per_split]
                 split = best_split(members, weights, features, settings.min_samples_leaf)
         if not split:
             scores[reached] += np.average(LABELS[members], weights=weights[members])
             return
         cost, _, threshold, feature = split
         removed[feature] += mixing(members, weights) - cost
-        left = VALUES[:, feature] <= threshold
-        for number, side in ((1, left), (2, ~left)):
-            child = node.copy()
-            child["seed"] = nodes.mix(node["seed"] + np.uint64(number))
-            child["depth"] += 1
-            grow(child, reached & side, weights, removed)
-
-    for tree in np.arange(settings.n_estimators)[:, None]:
-        (weights,) = nodes.row_weights(KEYS, tree, 42, settings.bootstrap).astype(int)
+        left = RANKS[:, feature] <= threshold
+        grow(tree, 2 * number, reached & left, weights, removed)
+        grow(tree, 2 * number + 1, reached & ~left, weights, removed)
+
+    drawn = bootstrap_weights(training_frame(spark), settings.n_estimators)
+    for tree, weights in enumerate(drawn if settings.bootstrap else np.ones_like(drawn)):
         removed = np.zeros(n_features)
-        grow(nodes.new_roots(tree, 42), np.ones(len(KEYS), bool), weights, removed)
+        grow(tree, 1, np.ones(len(KEYS), bool), weights, removed)
         importances.append(removed / removed.sum())
     return scores / settings.n_estimators, np.mean(importances, axis=0)
 
@@ -78,7 +84,7 @@ def brute_force(settings):
 def assert_matches_brute_force(spark, settings, limits):
     frame = training_frame(spark)
     forest = GiniForest(settings, "id", limits=limits).fit(frame)
-    scores, importances = brute_force(settings)
+    scores, importances = brute_force(spark, settings)
     assert column(forest.transform(frame), "score", "id") == pytest.approx(scores, abs=1e-11)
     ranked = by_key(forest.importances(NAMES), "feature")
     assert [ranked[name].importance for name in NAMES] == pytest.approx(importances)
@@ -94,38 +100,61 @@ def assert_matches_brute_force(spark, settings, limits):
         ForestSettings(5, min_samples_split=25, max_features="0.1"),
     ],
 )
-def test_whole_trees_in_tasks_match_brute_force(spark, settings):
+def test_trees_match_brute_force(spark, settings):
     assert_matches_brute_force(spark, settings, Limits())
 
 
-def test_crown_and_branches_match_brute_force(spark):
-    settings = ForestSettings(n_estimators=4, min_samples_leaf=2, max_depth=7)
-    forest = assert_matches_brute_force(spark, settings, Limits(task_rows=90))
-    assert forest.pieces.select("branch").distinct().count() > 2 * settings.n_estimators
+def test_a_forest_that_is_all_crown_matches_brute_force(spark):
+    settings = ForestSettings(n_estimators=4, min_samples_leaf=2, max_depth=5)
+    forest = assert_matches_brute_force(spark, settings, Limits(branch_rows=0))
+    assert forest.pieces.count() == settings.n_estimators
 
 
 def test_a_forest_too_large_for_any_broadcast_matches_brute_force(spark):
-    limits = Limits(task_rows=70, crown_nodes=8, model_bytes=0)
-    forest = assert_matches_brute_force(spark, ForestSettings(n_estimators=2, max_depth=3), limits)
-    assert forest.pieces.where(F.col("branch") == nodes.NONE).count() > 1
+    limits = Limits(branch_rows=50, branch_share=0.5, crown_nodes=3, wave_rows=1, model_bytes=0)
+    forest = assert_matches_brute_force(spark, ForestSettings(n_estimators=2, max_depth=4), limits)
+    assert forest.pieces.where("number = 1").count() > 2 < forest.pieces.where("number > 1").count()
 
 
 def test_rows_with_too_few_features_are_refused(spark):
     frame = training_frame(spark)
     tree = GiniForest(SINGLE_TREE, "id").fit(frame)
-    with pytest.raises(PythonException, match="features, not 2"):
+    with pytest.raises(PySparkException, match="features, not 2"):
         tree.transform(frame.withColumn("features", F.slice("features", 1, 2))).collect()
 
 
-def test_bootstrap_weights_are_poisson_and_independent():
-    weights = nodes.row_weights(np.arange(100_000), np.arange(2), 42, bootstrap=True)
+def test_bins_are_values_or_exact_quantiles(spark):
+    values = F.array(F.col("id") % 3 / 2, F.col("id") * 1.0, F.lit(7.0)).alias("features")
+    rows = spark.range(1000).select(values)
+    binning = Binning.learn(rows, max_bins=4)
+    assert binning.edges == [[0.25, 0.75], [249.5, 499.5, 749.5], []]
+    new = small_table(
+        spark, [([-0.0, 1e9, 0.0],), ([0.3, 499.5, 9.0],), (None,)], "features array<double>"
+    )
+    assert [row.bins for row in binning.apply(new).collect()] == [[0, 3, 0], [1, 2, 0], None]
+
+
+def test_boosting_does_not_depend_on_partitioning(spark):
+    uniform = [F.xxhash64("id", F.lit(seed)) / 2.0**64 for seed in range(3)]
+    label = (F.sin(20 * uniform[0]) + uniform[1] + 3 * uniform[2] > 0).cast("int")
+    scores = []
+    for partitions in (2, 5):
+        rows = spark.range(80_000, numPartitions=partitions)
+        rows = rows.withColumns({"features": F.array(*uniform[:2]), "label": label})
+        model = Boosting(BoostingSettings(n_estimators=6), "id").fit(rows)
+        scores.append(model.transform(rows.where("id < 3000")).select("id", "score"))
+    assert_same_rows(*scores)
+
+
+def test_bootstrap_weights_are_poisson_and_independent(spark):
+    weights = bootstrap_weights(spark.range(100_000), 2)
     assert (weights.mean(), weights.var()) == pytest.approx((1, 1), abs=0.02)
     assert (weights == 0).mean() == pytest.approx(np.exp(-1), abs=0.01)
     assert abs(np.corrcoef(weights)[0, 1]) < 0.02
 
 
 @pytest.mark.parametrize("labels", [[], [1], [0, 0, 0], [0, 1, 1, 1]])
-@pytest.mark.parametrize("limits", [Limits(), Limits(task_rows=2, model_bytes=0)])
+@pytest.mark.parametrize("limits", [Limits(), Limits(branch_rows=2, model_bytes=0)])
 def test_rows_that_cannot_be_split_give_their_share(spark, labels, limits):
     rows = [(i, [1.0, 2.0], label) for i, label in enumerate([*labels, None])] + [(99, None, 1)]
     frame = small_table(spark, rows, "id long, features array<double>, label int")
