@@ -1,5 +1,7 @@
 """The views of the input tables that many queries start from."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortscope.clinical import (
@@ -18,6 +20,8 @@ from cohortscope.session import small_table
 from cohortscope.sources import csv_exports
 from cohortscope.sources.tables import has_table, read_table, stream_table
 
+log = logging.getLogger(__name__)
+
 
 def imputed_exams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exams with unmeasured readings filled by the exact median of the measured ones."""
@@ -33,6 +37,7 @@ def codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``codebook`` or, for a folder without it, the standard codes."""
     if has_table(spark, data_dir, "codebook"):
         return read_table(spark, data_dir, "codebook")
+    log.warning("%s has no codebook table, so the standard codes apply", data_dir)
     entries = [
         (feature, category, code)
         for feature, categories in STANDARD_CODES.items()
@@ -55,7 +60,7 @@ def panels_and_markers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, l
 
 def export_chunks(spark: SparkSession, data_dir: str, balance: bool = True) -> DataFrame:
     """The sites' exports: the table ``exam_files`` or, without it, the folder's own CSV files."""
-    if not has_table(spark, data_dir, "exam_files"):
+    if _has_loose_exports(spark, data_dir):
         return csv_exports.rename_headers(csv_exports.chunk_folder(spark, data_dir), HEADER_ALIASES)
     files = read_table(spark, data_dir, "exam_files").select("file_id", "body")
     chunks = csv_exports.chunk_bodies(files)
@@ -67,10 +72,21 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.parse_lines(export_chunks(spark, data_dir), CLINICAL_SCHEMA)
 
 
-def arriving_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def arriving_exports(spark: SparkSession, data_dir: str) -> csv_exports.Arrivals:
     """The same exports as a stream."""
-    if not has_table(spark, data_dir, "exam_files"):
-        chunks = csv_exports.stream_folder(spark, data_dir)
-        return csv_exports.rename_headers(chunks, HEADER_ALIASES)
+    if _has_loose_exports(spark, data_dir):
+        names, chunk = csv_exports.stream_folder(spark, data_dir)
+        return csv_exports.Arrivals(
+            names, lambda batch: csv_exports.rename_headers(chunk(batch), HEADER_ALIASES)
+        )
     files = stream_table(spark, data_dir, "exam_files").select("file_id", SITE, "body")
-    return csv_exports.chunk_bodies(files)
+    return csv_exports.Arrivals(
+        files, lambda batch: csv_exports.balanced(csv_exports.chunk_bodies(batch))
+    )
+
+
+def _has_loose_exports(spark: SparkSession, data_dir: str) -> bool:
+    is_loose = not has_table(spark, data_dir, "exam_files")
+    if is_loose:
+        log.warning("%s has no exam_files table, so its own files are read as exports", data_dir)
+    return is_loose

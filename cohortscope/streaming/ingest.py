@@ -4,34 +4,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortscope.session import cached
+from cohortscope.session import cached, cut_lineage
 from cohortscope.sources import csv_exports
 from cohortscope.streaming.sinks import Sink
 
 
-def ingest_exports(chunks: DataFrame, schema: StructType, label: str, sink: Sink) -> DataFrame:
-    """Load a stream of chunks, in which each file arrives whole, and return the ledger.
+def ingest_exports(
+    arrivals: csv_exports.Arrivals, schema: StructType, label: str, sink: Sink
+) -> DataFrame:
+    """Load a stream of files, each of which arrives whole, and return the ledger.
 
     The ledger is the sink's table. Like ``accepted`` and ``quarantine`` beside it, it has one
     partition per batch. A replayed batch holds the same files and replaces its own partitions, so
     nothing is doubled. The ledger comes last: a file listed there is complete in the other two.
     """
-    workspace, identity = sink.workspace, csv_exports.file_columns(chunks)
+    workspace, identity = sink.workspace, arrivals.files.drop("body").schema
+    layout = f"{identity.toDDL()}, n_accepted long, n_rejected long, n_positive long, batch long"
 
-    def ledger(parsed: DataFrame) -> DataFrame:
+    def stored_ledger() -> DataFrame:
+        return workspace.read_or_empty(sink.name, StructType.fromDDL(layout))
+
+    def ledger(parsed: DataFrame, batch_id: int) -> DataFrame:
         accepted = csv_exports.is_accepted()
-        return parsed.groupBy(*identity).agg(
+        files = parsed.groupBy(*identity.names).agg(
             F.count_if(accepted).alias("n_accepted"),
             F.count("reason").alias("n_rejected"),
             F.count_if(accepted & (F.col(label) == 1)).alias("n_positive"),
         )
+        is_known_empty = f"n_accepted = 0 AND n_rejected = 0 AND batch < {batch_id}"
+        return files.join(
+            cut_lineage(stored_ledger().where(is_known_empty)), identity.names, "anti"
+        )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(csv_exports.parse_lines(csv_exports.balanced(batch), schema)) as parsed:
+        with cached(csv_exports.parse_lines(arrivals.chunk(batch), schema)) as parsed:
             workspace.write(f"accepted/batch={batch_id}", csv_exports.accepted_rows(parsed))
             workspace.write(f"quarantine/batch={batch_id}", csv_exports.rejected_lines(parsed))
-            workspace.write(f"{sink.name}/batch={batch_id}", ledger(parsed))
+            workspace.write(f"{sink.name}/batch={batch_id}", ledger(parsed, batch_id))
 
-    sink.for_each_batch(chunks, load)
-    layout = ledger(csv_exports.parse_lines(chunks, schema)).schema
-    return workspace.read_or_empty(sink.name, layout)
+    sink.for_each_batch(arrivals.files, load)
+    return stored_ledger().drop("batch")

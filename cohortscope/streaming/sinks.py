@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cohortscope.operators.selection import newest_per_key
+from cohortscope.session import cut_lineage, small_table
+from cohortscope.sources.files import is_folder
 from cohortscope.sources.keyed_table import KeyedTable
+from cohortscope.sources.versions import VersionedTable
 from cohortscope.sources.workspace import Workspace
 
 # State without a watermark grows with the stream, so it is kept on disk and saved as change logs.
@@ -44,28 +48,42 @@ class Sink:
         self._run(stream.writeStream.format("parquet").option("path", self._path))
         return self.workspace.read_or_empty(self.name, stream.schema)
 
+    def append_transformed(
+        self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Append ``transform`` of each batch, for steps that only a static table can take.
+
+        Each batch has a partition of its own, which a replay leaves alone if it was finished.
+        """
+        resumed = replace(self.workspace, resumes=True)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            # Reading the batch exactly once keeps the state of earlier operators in step.
+            rows = cut_lineage(batch)
+            resumed.stage(f"{self.name}/batch={batch_id}", lambda: transform(rows))
+
+        self.for_each_batch(stream, write)
+        if is_folder(self.workspace.spark, self._path):
+            return self.workspace.read(self.name).drop("batch")
+        return transform(small_table(self.workspace.spark, [], stream.schema.toDDL()))
+
     def refresh(
         self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
     ) -> DataFrame:
-        """After each batch, replace the table by ``finish`` of the running aggregate ``totals``."""
+        """After each batch, publish ``finish`` of the running aggregate as a new version."""
+        table = VersionedTable(self.workspace.spark, self._path)
 
         def publish(batch: DataFrame, _batch_id: int) -> None:
-            self.workspace.write(self.name, finish(batch))
+            table.publish(finish(batch))
 
         self._run(totals.writeStream.outputMode("complete").foreachBatch(publish))
-        return self.workspace.read_or_empty(self.name, finish(totals).schema)
+        return table.read(finish(totals).schema)
 
     def upsert_newest(self, stream: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
         """Keep each key's row with the greatest ``version``. Replaying a batch changes nothing."""
-        table = KeyedTable(self.workspace.spark, self._path, stream.schema, key)
-
-        def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return newest_per_key(stored.unionByName(changes), key, version)
-
-        def upsert(batch: DataFrame, _batch_id: int) -> None:
-            table.upsert(newest_per_key(batch, key, version), newest)
-
-        self.for_each_batch(stream, upsert)
+        newest = partial(newest_per_key, key=key, version=version)
+        table = KeyedTable(self.workspace.spark, self._path, stream.schema, key, newest)
+        self.for_each_batch(stream, lambda batch, _batch_id: table.upsert(batch))
         return table.read()
 
     def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:

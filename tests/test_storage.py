@@ -1,30 +1,43 @@
 """CSV files on disk, output folders, and tables that take upserts."""
 
+import gzip
+import io
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortscope.clinical import HEADER_ALIASES
-from cohortscope.plans import cleaning, exports
+from cohortscope.clinical import CLINICAL_COLUMNS, HEADER_ALIASES
+from cohortscope.operators.selection import newest_per_key
+from cohortscope.plans import cleaning, exports, monitoring
 from cohortscope.session import shared_dir, small_table
 from cohortscope.sources.csv_table import read_csv, write_csv
 from cohortscope.sources.keyed_table import KeyedTable
+from cohortscope.sources.versions import VersionedTable
 from cohortscope.sources.workspace import Workspace
 from tests.support import assert_same_rows, by_key, session_settings
 
 
-def take_changes(_stored, changes):
-    return changes
+def upsert(table, keys, version):
+    table.upsert(small_table(table.spark, [(key, version) for key in keys], "id long, version int"))
+
+
+def rows_written(table):
+    return table.spark.read.parquet(f"{table.path}/segments/*").count()
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    rows = spark.range(40).withColumn("text", F.lit("old"))
-    stored = KeyedTable(spark, str(tmp_path), rows.schema, "id", buckets=4, keys_per_run=10)
+    rows = spark.range(10_000).withColumn("version", F.lit(0))
+    newest = partial(newest_per_key, key="id", version=["version"])
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, "id", newest)
     stored.create(rows)
     return stored
 
@@ -37,6 +50,52 @@ def test_a_folder_of_csv_files_reads_like_the_table_of_files(spark, small_dir, t
         assert_same_rows(from_folder, query(spark, small_dir).drop("file_id"))
 
 
+def test_table_folder_and_stream_agree_on_odd_files(spark, tmp_path):
+    # Made up for the test: exports with a lone CR, without bytes, and under unusual names.
+    export = f"{','.join(CLINICAL_COLUMNS)}\r\n40,M,ATA,120,200,0,S\rT,170,N,0.5,Up,1\r\n41,F\n"
+    bodies = {
+        "X.CSV": export,
+        "b 100%[1]+.csv.gz": export,
+        "no bytes é.csv": "",
+        "notes.txt": "a\nb",
+    }
+    inbox, stored = tmp_path / "inbox", tmp_path / "stored"
+    inbox.mkdir()
+    for name, body in bodies.items():
+        (inbox / name).write_bytes(gzip.compress(body.encode()) if ".gz" in name else body.encode())
+    files = [(number, 1, body) for number, body in enumerate(bodies.values())]
+    table = small_table(spark, files, "file_id long, site_id long, body string")
+    table.write.parquet(f"{stored}/exam_files.parquet")
+
+    checks = (exports.csv_read_typed, exports.csv_rejected_lines, exports.csv_header_check)
+    for query in (*checks, monitoring.stream_csv_ingest):
+        expected = query(spark, str(stored)).drop("site_id").collect()
+        found = [
+            (list(bodies).index(unquote(name)), *rest)
+            for name, *rest in query(spark, str(inbox)).collect()
+        ]
+        assert sorted(found) == sorted(expected)
+    assert sorted(found) == [(0, 1, 1, 1), (1, 1, 1, 1), (2, 0, 0, 0), (3, 0, 1, 0)]
+
+
+def test_headers_and_column_types_of_hand_made_files(spark, tmp_path):
+    # Made up for the test.
+    (tmp_path / "a.csv").write_text(
+        "age, age ,fasting_bs,heart_disease,x\n1,2.5,0,1,NA\nNA,3,1,a,\n1"
+    )
+    (header,) = exports.csv_header_check(spark, str(tmp_path)).collect()
+    assert header == ("a.csv", "colliding", 5, 1, 9, 1, 3)
+    assert [
+        row[2:] for row in sorted(exports.csv_infer_schema(spark, str(tmp_path)).collect())
+    ] == [
+        ("age", "integer", "numeric", 1, 1),
+        ("age", "double", "numeric", 2, 0),
+        ("fasting_bs", "integer", "categorical", 2, 0),
+        ("heart_disease", "string", "label", 2, 0),
+        ("x", "double", "numeric", 0, 2),
+    ]
+
+
 def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
     # Made up for the test: exams that differ only in age, under a reversed header.
     lines = [f"1,Up,0.5,N,170,ST,0,200,120,ATA,M,{age}" for age in range(500)]
@@ -77,6 +136,34 @@ def test_types_are_inferred_despite_missing_tokens(spark, tmp_path):
     assert frame.collect() == [(1, 0.5, "x", None), (None, 2.0, "7", None)]
 
 
+def test_an_unknown_csv_is_typed_as_pandas_types_it(spark, tmp_path):
+    # Made up for the test.
+    text = (
+        "part no, unit.price ,weight,remark\n"
+        '9223372036854775807,0.1234567890123456,1e-7," a, ""b""\r\nc "\n'
+        "-4,7,-inf,12\n"
+        "0,,inf,N/A\n"
+    )
+    (tmp_path / "parts.csv").write_bytes(text.encode())
+    expected = pd.read_csv(
+        io.StringIO(text), float_precision="round_trip"
+    ).rename(columns=str.strip)
+    found = read_csv(spark, str(tmp_path)).toPandas()
+    pd.testing.assert_frame_equal(
+        *[t.fillna({"remark": ""}) for t in (found, expected)], check_exact=True
+    )
+
+
+def test_a_schema_reads_crlf_and_padded_headers_but_no_other_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b' n ,text\r\n1,"a\nb"\r\nNA,c\r\n')
+    read = partial(read_csv, spark, str(tmp_path))
+    assert read(StructType.fromDDL("n int, text string")).collect() == [(1, "a\nb"), (None, "c")]
+    with pytest.raises(ValueError, match="has the columns"):
+        read(StructType.fromDDL("text string, n int"))
+    with pytest.raises(PySparkException, match="no int"):
+        read(StructType.fromDDL("n int, text int")).collect()
+
+
 @pytest.mark.parametrize(
     "job", [exports.csv_round_trip, exports.clean_csv_job, cleaning.merge_feed_into_exams]
 )
@@ -94,23 +181,42 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     assert notes.exists()
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, table):
-    changes = small_table(spark, [(12, "new"), (55, "new")], "id long, text string")
-    table.upsert(changes, take_changes)
-    expected = {key: "old" for key in range(40)} | {12: "new", 55: "new"}
-    assert dict(table.read().collect()) == expected
-    assert [path.name for path in Path(table.path).glob("version=1/bucket=*")] == ["bucket=1"]
-    assert table.superseded_folders() == [f"{table.path}/version=0/bucket=1"]
+def test_scattered_corrections_write_only_themselves(table):
+    corrected = range(50, 10_150, 101)
+    upsert(table, [*corrected, *corrected], version=1)
+    assert rows_written(table) == 10_000 + len(corrected) == 10_100
+    assert dict(table.read().collect()) == dict.fromkeys(range(10_000), 0) | dict.fromkeys(
+        corrected, 1
+    )
+
+
+def test_segments_of_similar_size_are_compacted(table):
+    for version in (3, 1, 4, 2, 5):
+        upsert(table, [7, *range(100 * version, 100 * version + 50)], version)
+    assert [segment.n_rows for segment in table.segments()] == [10_000, 251]
+    upsert(table, range(5000, 11_000), version=1)
+    assert [segment.n_rows for segment in table.segments()] == [11_000]
+    assert sorted(table.read().where("id IN (7, 8, 300)").collect()) == [(7, 5), (8, 0), (300, 3)]
 
 
-def test_an_unfinished_upsert_is_invisible(spark, table):
-    before = table.read().toArrow()
-    table.upsert(small_table(spark, [(3, "lost")], "id long, text string"), take_changes)
-    Path(table.path, "version=1", "_SUCCESS").unlink()
-    assert_same_rows(table.read(), before)
+def test_an_unfinished_upsert_is_invisible(table):
+    upsert(table, [3], version=1)
+    Path(table.path, "manifest", "version=1", "_SUCCESS").unlink()
+    assert table.read().where("version > 0").collect() == []
+    upsert(table, [4], version=2)
+    assert table.read().where("version > 0").collect() == [(4, 2)]
 
-    table.upsert(small_table(spark, [(4, "new")], "id long, text string"), take_changes)
-    assert table.read().where("text != 'old'").collect() == [(4, "new")]
+
+def test_a_publish_that_fails_midway_leaves_the_previous_result(spark, tmp_path):
+    results = VersionedTable(spark, str(tmp_path))
+    assert results.read("id long").count() == 0
+    results.publish(spark.range(3))
+    with pytest.raises(PySparkException):
+        results.publish(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    assert results.read("id long").count() == 3 and results.superseded_folders() == []
+    results.publish(spark.range(5))
+    assert results.read("id long").count() == 5
+    assert results.superseded_folders()[0] == f"{tmp_path}/version=0"
 
 
 def test_resuming_keeps_finished_stages_only(spark, tmp_path):

@@ -12,13 +12,17 @@ import pytest
 
 from cohortscope.clinical import HEADER_ALIASES
 from cohortscope.models.boosting import BoostingSettings
+from cohortscope.models.forest import GiniForest
+from cohortscope.models.growth import Limits
+from cohortscope.models.settings import ForestSettings
 from cohortscope.plans import monitoring, monitoring_sql
 from cohortscope.plans.exports_sql import CSV_READ_TYPED, CSV_REJECTED_LINES
-from cohortscope.sources.tables import read_table
+from cohortscope.sources.tables import read_table, stream_table
 from cohortscope.sources.workspace import Workspace
-from cohortscope.streaming.sinks import STATE_DEFAULTS
+from cohortscope.streaming.sinks import STATE_DEFAULTS, Sink
 from cohortscope.study.scoring import load_scoring_model
 from tests.support import TABLES, assert_same_rows, run_side_by_side, run_sql
+from tests.training_rows import training_frame
 
 STREAMED_TABLES = {
     "stream_chi_square": "exams",
@@ -98,7 +102,20 @@ def test_ingest_watches_a_folder_of_csv_files(spark, tmp_path):
     assert monitoring.stream_csv_ingest(spark, str(inbox), f"{tmp_path}/output").count() == 0
     (inbox / "a.csv").write_text("\n".join(lines))
     (file,) = monitoring.stream_csv_ingest(spark, str(inbox), f"{tmp_path}/output").collect()
-    assert file.file_name.endswith("a.csv") and file[1:] == (1, 1, 1)
+    assert file == ("a.csv", 1, 1, 1)
+    for name, text in {"empty.csv": "", "header.csv": lines[0]}.items():
+        (inbox / name).write_text(text)
+        ledger = monitoring.stream_csv_ingest(spark, str(inbox), f"{tmp_path}/output")
+    assert sorted(ledger.collect()) == [file, ("empty.csv", 0, 0, 0), ("header.csv", 0, 0, 0)]
+
+
+def test_a_stream_is_scored_by_a_forest_too_large_to_broadcast(spark, tmp_path):
+    rows = training_frame(spark)
+    rows.write.parquet(f"{tmp_path}/rows.parquet")
+    forest = GiniForest(ForestSettings(3), "id", limits=Limits(model_bytes=0)).fit(rows)
+    sink = Sink(Workspace(spark, f"{tmp_path}/output"), "scores")
+    streamed = sink.append_transformed(stream_table(spark, str(tmp_path), "rows"), forest.transform)
+    assert_same_rows(streamed, forest.transform(rows))
 
 
 def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
