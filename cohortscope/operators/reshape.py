@@ -36,12 +36,32 @@ def stacked(rows: Sequence[Mapping[str, Column]]) -> Column:
 def per_column(
     frame: DataFrame, columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
-    """One row per column: its name as ``feature``, and the aggregates ``statistics(name)``.
+    """One row per column: its name as ``feature``, and the aggregates ``statistics(name)``."""
+    return summarise(frame, column_summary(columns, statistics))
 
-    It is one aggregation without keys, so each task sends a single row and an empty table still
-    has a row for every column.
+
+def column_summary(
+    columns: Sequence[str], statistics: Callable[[str], Mapping[str, Column]]
+) -> Column:
+    """The rows of ``per_column`` as a *summary*: one aggregate, which can share a scan."""
+    rows = [F.struct(F.lit(name).alias("feature"), *aliased(statistics(name))) for name in columns]
+    return F.array(*rows)
+
+
+def summarise(frame: DataFrame, summary: Column) -> DataFrame:
+    """The rows of a summary. Each task sends a single row, and an empty table has them all too."""
+    return frame.agg(summary.alias("summary")).select(F.inline("summary"))
+
+
+def widen(
+    cells: DataFrame, rows: Sequence[str], across: str, value: str, names: Mapping
+) -> DataFrame:
+    """A long table of one ``value`` per cell as a matrix, with null for an absent cell.
+
+    ``names`` maps the values of the column ``across`` to the matrix's columns, in order. Naming
+    them spares the scan that would look for them.
     """
-    summaries = [
-        F.struct(F.lit(name).alias("feature"), *aliased(statistics(name))) for name in columns
-    ]
-    return frame.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    columns = {
+        name: F.max(F.when(F.col(across) == key, F.col(value))) for key, name in names.items()
+    }
+    return cells.groupBy(*rows).agg(*aliased(columns))

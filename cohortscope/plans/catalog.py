@@ -18,6 +18,7 @@ from cohortscope.plans import (
     monitoring,
     profiling,
     studies,
+    upkeep,
 )
 
 MODULES = (
@@ -32,6 +33,7 @@ MODULES = (
     correlation,
     modelling,
     evaluation,
+    upkeep,
     monitoring,
 )
 

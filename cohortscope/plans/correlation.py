@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.clinical import MEASURES
 from cohortscope.operators import correlation
+from cohortscope.operators.reshape import widen
 from cohortscope.plans.inputs import imputed_exams, masked_exams, panels_and_markers
 from cohortscope.session import run_concurrently
 from cohortscope.study.analysis import TOP_PAIRS
@@ -38,6 +39,17 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, run_concurrently(spark, matrix, policies))
 
 
+def correlation_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear and the rank correlations of the imputed measures as two square matrices."""
+    exams = imputed_exams(spark, data_dir)
+    linear = correlation.pearson_pairs(exams, MEASURES, diagonal=True)
+    ranked = correlation.spearman_pairs(exams, MEASURES, diagonal=True)
+    both = linear.withColumn("method", F.lit("pearson"))
+    both = both.union(ranked.withColumn("method", F.lit("spearman")))
+    cells = correlation.as_matrix(both).withColumnRenamed("feature_a", "feature")
+    return widen(cells, ["method", "feature"], "feature_b", "r", dict(zip(MEASURES, MEASURES)))
+
+
 def marker_spearman_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact rank correlation of every pair of blood markers, over the panels having both."""
     return correlation.spearman_pairs(*panels_and_markers(spark, data_dir))

@@ -52,6 +52,16 @@ SELECT 'masked', feature_a, feature_b, n_pairs, r
 FROM {coefficients("masked", MEASURES, ranked=True)}
 """
 
+CORRELATION_MATRIX_WIDE = f"""
+WITH {IMPUTED}, pairs AS (
+    SELECT 'pearson' AS method, * FROM {coefficients("imputed", MEASURES)}
+    UNION ALL
+    SELECT 'spearman', * FROM {coefficients("imputed", MEASURES, ranked=True)})
+SELECT method, feature_a AS feature,
+       {", ".join(f"max(r) FILTER (feature_b = '{name}') AS {name}" for name in MEASURES)}
+FROM pairs GROUP BY method, feature_a
+"""
+
 MARKER_SPEARMAN_PAIRS = f"""
 SELECT feature_a, feature_b, n_pairs, r AS rho
 FROM {coefficients("lab_panels", MARKER_NAMES, ranked=True)} WHERE in_order

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortscope.clinical import KEY, SITE
 from cohortscope.operators import evaluation, roc, trials
 from cohortscope.operators.lookup import lookup
+from cohortscope.operators.reshape import widen
 from cohortscope.operators.splitting import FOLDS
 from cohortscope.sources.tables import read_table
 
@@ -26,6 +27,13 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_cells(read_table(spark, data_dir, "model_scores"), PER_MODEL)
 
 
+def confusion_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's confusion matrix with actual classes as rows and predicted ones as columns."""
+    names = {0: "predicted_0", 1: "predicted_1"}
+    cells = confusion_matrix(spark, data_dir)
+    return widen(cells, [*PER_MODEL, "label"], "prediction", "n_rows", names)
+
+
 def fold_f1_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cross-validated F1 beside its held-out F1, to expose overfitting."""
     return evaluation.fold_summary(read_table(spark, data_dir, "model_scores"), PER_MODEL)

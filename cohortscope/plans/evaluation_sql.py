@@ -56,6 +56,13 @@ UNION ALL
 SELECT model_tag, 'accuracy', NULL, NULL, {ACCURACY}, count(*) FROM judged GROUP BY 1
 """
 
+CONFUSION_MATRIX_WIDE = f"""
+WITH {JUDGED}
+SELECT model_tag, c AS label, count(*) FILTER (j.label = c AND prediction = 0) AS predicted_0,
+       count(*) FILTER (j.label = c AND prediction = 1) AS predicted_1
+FROM (SELECT *, unnest([0, 1]) AS c FROM judged) j GROUP BY model_tag, c
+"""
+
 CONFUSION_MATRIX = f"""
 WITH {JUDGED}
 SELECT model_tag, cell // 2 AS label, cell % 2 AS prediction, count(*) FILTER (own = cell) AS n_rows

@@ -19,6 +19,7 @@ from cohortscope.plans.exports_sql import CLEAN_CSV_JOB
 from cohortscope.sources.tables import read_table
 from cohortscope.sources.workspace import Workspace
 from cohortscope.study.experiment import Experiment
+from cohortscope.study.scoring import load_scoring_model
 from cohortscope.study.training import Schedule
 from tests.support import assert_same_rows, by_key, run_side_by_side, run_sql
 from tests.training_rows import NAMES, training_frame
@@ -33,9 +34,10 @@ ON_SHORT_SCHEDULE = [
     "full_study_job",
     "model_training_job",
     "auto_coded_training_job",
-    "baseline_cross_validation",
 ]
 AT_FULL_SIZE = [
+    "baseline_cross_validation",
+    "stream_model_scoring",
     "gradient_boosting_baseline",
     "staged_forest_search",
     "joint_forest_search",
@@ -46,6 +48,7 @@ AT_FULL_SIZE = [
     "forest_feature_importances",
     "top_features_with_markers",
     "saved_model_scoring",
+    "model_refresh_job",
 ]
 
 
@@ -108,9 +111,10 @@ def test_baselines_are_validated_on_the_same_folds(run_of):
     folds["positives"], folds["negatives"] = folds.tp + folds.fn, folds.tn + folds.fp
     assert (folds.groupby("fold")[["positives", "negatives"]].nunique() == 1).all().all()
     assert folds.groupby("model").size().to_dict() == {"tree": 5, "boosting": 5, "forest": 5}
-    for _, model in folds.groupby("model"):
+    for name, model in folds.groupby("model"):
         assert (model.positives + model.negatives).sum() == model.n_train.max()
-        assert 0.7 < model.mean_f1.max() == pytest.approx(model.f1.mean())
+        floor = 0.7 if name == "tree" else 0.78
+        assert floor < model.mean_f1.max() == pytest.approx(model.f1.mean())
 
 
 def test_the_first_stage_of_the_staged_search_is_the_grid_search(run_of):
@@ -149,14 +153,38 @@ def test_importances_find_the_informative_features(run_of):
     assert top["st_slope"].importance_rank <= 10 and "dilution" not in top
 
 
-def test_a_saved_model_scores_new_exams(spark, run_of, small_dir):
-    scores = run_of("saved_model_scoring").result
+def test_exams_without_a_lab_panel_are_reported_as_such(spark, run_of, small_dir):
+    exams, panels = (read_table(spark, small_dir, name) for name in ("exams", "lab_panels"))
+    reported = run_of("top_features_with_markers").output.read("model_input")
+    without_panel = exams.join(panels, "exam_id", "anti").select("exam_id")
+    assert_same_rows(reported.where("bad_column = 'lab_panel'").select("exam_id"), without_panel)
+
+
+@pytest.mark.parametrize(
+    ("name", "key"), [("saved_model_scoring", "exam_id"), ("stream_model_scoring", "message_id")]
+)
+def test_a_saved_model_scores_new_exams(spark, run_of, small_dir, name, key):
+    scores = run_of(name).result
     feed = read_table(spark, small_dir, "exam_feed")
-    assert len(by_key(scores, "exam_id")) == feed.select("exam_id").distinct().count()
+    assert len(by_key(scores, key)) == feed.select(key).distinct().count()
     labels = feed.selectExpr("message_id", "heart_disease AS label").distinct()
     assert full_scorecard(scores.join(labels, "message_id")).first().auc > 0.85
 
 
+def test_a_refresh_leaves_the_better_model_saved(run_of, n_usable):
+    result, output = run_of("model_refresh_job")
+    current, refreshed = sorted(result.collect())
+    test, n_new = output.read("test_exams"), output.read("new_exams").count()
+    assert current.n_test == refreshed.n_test == test.count() == math.ceil(n_new / 5)
+    assert current.n_train == n_usable and min(current.auc, refreshed.auc) > 0.75
+    assert output.read("refreshed/model_input").join(test, "exam_id").count() == 0
+    assert refreshed.is_active == (refreshed.f1 > current.f1) != current.is_active
+
+    scored = load_scoring_model(output).transform(test).withColumnRenamed("heart_disease", "label")
+    active = refreshed if refreshed.is_active else current
+    assert full_scorecard(scored).first().auc == active.auc
+
+
 def test_training_compares_four_models(run_of, n_usable):
     result, output = run_of("model_training_job")
     models = by_key(result, "model")

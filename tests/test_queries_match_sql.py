@@ -20,6 +20,7 @@ SIZE_DEPENDENT = [
     "category_codes",
     "csv_header_check",
     "csv_infer_schema",
+    "decision_threshold_job",
     "describe_markers",
     "exact_gini_tree",
     "marker_spearman_pairs",
