@@ -70,12 +70,16 @@ def link_embeddings(
     rows without an id are left out. An empty table gives no rows.
     """
     scope = F.col(within) if within else F.lit(0)
-    rows = rows.select(F.col(id_col).cast("long"), scope, vector_col).toDF("vec_id", "scope", "vector")
+    rows = rows.select(
+        F.col(id_col).cast("long"), scope, vector_col
+    ).toDF("vec_id", "scope", "vector")
     rows = rows.where("vec_id IS NOT NULL")
     vectors = _usable(rows)
     pivots = choose_pivots(vectors, settings)
 
-    describe = partial(_describe, rows.sparkSession.sparkContext.broadcast(pivots), settings.nearest)
+    describe = partial(
+        _describe, rows.sparkSession.sparkContext.broadcast(pivots), settings.nearest
+    )
     schema = f"{vectors.schema.toDDL()}, digest binary, pivots array<int>"
     described = settle(vectors.mapInArrow(describe, schema))
     same = {"first": F.min("vec_id"), "copies": F.count("*")}

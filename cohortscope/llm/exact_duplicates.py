@@ -68,7 +68,9 @@ def exact_duplicate_owners(
     pending = rows.toDF("doc_id", "rank", "text").mapInArrow(claim, from_arrow_schema(ROW_SCHEMA))
 
     decided = _decide_in_passes(pending, trie_bytes).withColumn("doc_id", F.explode("ids"))
-    claimants = decided.where("claimant IS NULL").select("doc_id", "keep_id", "group_size", "digest")
+    claimants = decided.where("claimant IS NULL").select(
+        "doc_id", "keep_id", "group_size", "digest"
+    )
     verdicts = claimants.withColumnRenamed("doc_id", "claimant").groupBy("claimant", "digest")
     verdicts = verdicts.agg(*[F.max(name).alias(name) for name in ("keep_id", "group_size")])
     copies = decided.where("claimant IS NOT NULL").select("doc_id", "claimant", "digest")

@@ -143,5 +143,7 @@ def _identify(languages: list[tuple[str, float, np.ndarray]], texts: pa.Array) -
 def _in_lanes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts cut into the columns of a matrix, and the text that each column belongs to."""
     n_lanes = [-(-len(text) // LANE_BYTES) for text in texts]
-    filled = b"".join(text.ljust(n * LANE_BYTES, bytes([FILLER])) for text, n in zip(texts, n_lanes))
+    filled = b"".join(
+        text.ljust(n * LANE_BYTES, bytes([FILLER])) for text, n in zip(texts, n_lanes)
+    )
     return np.frombuffer(filled, np.uint8).reshape(-1, LANE_BYTES).T.copy(), rows_of(n_lanes)

@@ -60,7 +60,7 @@ class Mixture:
         return rows.select("doc_id", "size", "source_size", "target", "taken", "origin.source")
 
     def blocks(self) -> DataFrame:
-        """The mixed corpus: one row per ``shard`` and ``slot``, with its ``source`` and ``words``."""
+        """The mixed corpus: the ``source`` and the ``words`` of each ``shard`` and ``slot``."""
         run = F.struct("shard", "slot", "offset", "start", "length")
         texts = self._with_rows(run).withColumn("words", _matches("text", WORD))
         cut = F.transform("runs", lambda run: run.withField("words", _words_of(run)))
@@ -89,7 +89,9 @@ class Mixture:
         return passes.join(self.rows, identity)
 
 
-def cycled_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cycled_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """``source`` and ``weight``: the cycle dealt to the sources by code point, null last."""
     sources = docs.select(F.col(source_col).alias("source")).distinct()
     place = (F.col("row_no") - 1) % len(cycle)
@@ -152,7 +154,9 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 def _plan_sources(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Each source's size, ``target``, ``quota`` of words, ``n_blocks`` and number of ``draws``."""
-    weights = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    weights = weights.groupBy(F.struct("source").alias("origin")).agg(
+        F.sum("weight").alias("weight")
+    )
     sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = sources.join(weights, "origin", "left").withColumns(
         {
@@ -165,7 +169,9 @@ def _plan_sources(sized: DataFrame, weights: DataFrame, settings: MixSettings) -
     quota, size = F.round(target).cast("long"), F.greatest("source_size", F.lit(1))
     n_blocks = F.ceil(size / settings.block_words)
     draws = _divided(quota, size) * n_blocks + F.ceil(quota % size / settings.block_words)
-    return sources.withColumns({"target": target, "quota": quota, "n_blocks": n_blocks, "draws": draws})
+    return sources.withColumns(
+        {"target": target, "quota": quota, "n_blocks": n_blocks, "draws": draws}
+    )
 
 
 def _words_per_weight(sources: DataFrame, volume: float) -> float:
@@ -175,7 +181,9 @@ def _words_per_weight(sources: DataFrame, volume: float) -> float:
         is_full = F.col("limit") <= F.col("weight") * level
         open_words = volume * F.sum("source_size") - F.sum(is_full.cast("long") * F.col("limit"))
         open_weight = F.sum(F.when(~is_full, F.col("weight")))
-        now_full, share = sources.agg(F.count_if(is_full), F.try_divide(open_words, open_weight)).first()
+        now_full, share = sources.agg(
+            F.count_if(is_full), F.try_divide(open_words, open_weight)
+        ).first()
         if now_full == n_full or share is None:
             return level
         level, n_full = max(level, share), now_full
@@ -189,7 +197,7 @@ def _draw_sources(sources: DataFrame, settings: MixSettings) -> DataFrame:
     n_slots = drawn.agg(F.sum(draws)).first()[0] or 1
     n_shards, cell_width = -(-n_slots // settings.shard_blocks), -(-n_slots // TICKET_CELLS)
 
-    # A source holds as many consecutive tickets as it has draws; cells make the lookup an equi-join.
+    # A source holds one ticket per draw, in a row. Cells turn finding the holder into an equi-join.
     section = F.pmod(F.xxhash64("origin"), F.lit(SECTIONS))
     holders = with_sums_before(drawn, {"first_ticket": draws}, [], section, ["origin"])
     first, last = F.col("first_ticket"), F.col("first_ticket") + draws - 1
@@ -203,7 +211,9 @@ def _draw_sources(sources: DataFrame, settings: MixSettings) -> DataFrame:
         }
     )
     won = slots.join(holders.withColumn("cell", F.explode(cells)), "cell")
-    counts = won.where(F.col("ticket").between(first, last)).groupBy("origin", "plan", "shard").count()
+    counts = won.where(F.col("ticket").between(first, last)).groupBy(
+        "origin", "plan", "shard"
+    ).count()
 
     # An extra shard offers each source all its draws again, and so takes just its shortfall.
     extra = drawn.withColumns({"shard": F.lit(n_shards).cast("long"), "count": draws})
@@ -230,7 +240,9 @@ def _fill_slots(draws: DataFrame, settings: MixSettings) -> DataFrame:
         "shard",
         (F.row_number().over(in_shard) - 1).alias("slot"),
         epoch.alias("epoch"),
-        F.when(index < n_full, permuted(index, n_full, F.col("key"))).otherwise(index).alias("block"),
+        F.when(
+            index < n_full, permuted(index, n_full, F.col("key"))
+        ).otherwise(index).alias("block"),
         F.least(F.col("quota") - taken_before, F.lit(settings.block_words)).alias("words"),
     )
 

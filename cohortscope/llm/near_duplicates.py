@@ -94,7 +94,9 @@ def _links(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
 
     def verified(members: DataFrame, **layout) -> DataFrame:
         grouped = tiles(members, payload, ["family"], "doc_id", settings.block_shingles, **layout)
-        return grouped.applyInArrow(lambda tile: _verify(tile, threshold), "doc_id long, label long")
+        return grouped.applyInArrow(
+            lambda tile: _verify(tile, threshold), "doc_id long, label long"
+        )
 
     is_leader = F.col("doc_id") == F.col("family")
     memberships = candidates.withColumn("family", F.explode("leaders")).drop("leaders")
@@ -209,4 +211,6 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
         absorbed += merged.tolist()
         absorbing += [labels[row]] * len(merged)
         labels[np.isin(labels, merged)] = labels[row]
-    return pa.table({"doc_id": np.array(absorbed, np.int64), "label": np.array(absorbing, np.int64)})
+    return pa.table(
+        {"doc_id": np.array(absorbed, np.int64), "label": np.array(absorbing, np.int64)}
+    )

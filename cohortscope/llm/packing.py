@@ -122,7 +122,9 @@ def _pack_shard(
         {
             "sequence_id": bins[bin_bounds[:-1]] * n_shards + shard["shard"][0].as_py(),
             "ids": binary_column(ids[ranges(firsts, lengths)].astype("<u4"), placed[bin_bounds]),
-            "pieces": pa.ListArray.from_arrays(bin_bounds, pa.record_batch(pieces).to_struct_array()),
+            "pieces": pa.ListArray.from_arrays(
+                bin_bounds, pa.record_batch(pieces).to_struct_array()
+            ),
         }
     )
 

@@ -76,11 +76,13 @@ def fit_quality(
 
     features, bounds = flatten(chosen["features"], np.float16)
     instances, targets = features.reshape(-1, N_FEATURES), chosen["label"].to_numpy()
-    return QualityModel(train(instances, bounds // N_FEATURES, targets, settings.steps, settings.seed))
+    return QualityModel(
+        train(instances, bounds // N_FEATURES, targets, settings.steps, settings.seed)
+    )
 
 
 def _within_budget(bags: DataFrame, max_passages: int) -> DataFrame:
-    """Take bags in order of lot, passing over any that would fill over a sixteenth of the budget."""
+    """Take bags in order of lot, but none that would fill over a sixteenth of the budget."""
     passages = F.octet_length("features") / (np.float16().itemsize * N_FEATURES)
     fitting = bags.where(passages <= max(max_passages // 16, 1))
     sizes = sorted(fitting.select("lot", passages).collect())

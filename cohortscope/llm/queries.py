@@ -139,7 +139,9 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def _encoder(spark: SparkSession, folder: str | None, name: str, end_id: int) -> TextEncoder:
-    return TextEncoder.load(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], name), end_id)
+    return TextEncoder.load(
+        spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], name), end_id
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -100,7 +100,9 @@ def disclosures(
     """
     texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
     n_documents = texts.count()
-    mentions = texts.mapInArrow(partial(_surroundings, settings), "entity string, terms array<string>")
+    mentions = texts.mapInArrow(
+        partial(_surroundings, settings), "entity string, terms array<string>"
+    )
     contexts = settle(mentions.groupBy("entity", "terms").count())
     per_entity = {"with_entity": F.sum("count"), "contexts": F.count("*")}
     is_supported = F.col("contexts") >= settings.min_contexts
@@ -118,8 +120,10 @@ def disclosures(
     return pairs.select("entity", "term", disclosure.alias("disclosure"))
 
 
-def _with_own_terms(rows: DataFrame, revealing: DataFrame, settings: DisclosureSettings) -> DataFrame:
-    """Join to each document the ``revealing`` terms that it holds, if they are too many to share."""
+def _with_own_terms(
+    rows: DataFrame, revealing: DataFrame, settings: DisclosureSettings
+) -> DataFrame:
+    """Join to each document its own ``revealing`` terms, where all are too many to broadcast."""
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     held = rows.mapInArrow(partial(_list_terms, settings), "row_key long, term string")
     marked = attach(held, revealing.withColumn("reveals", F.lit(True)), "term", "row_key")
@@ -160,7 +164,9 @@ class _Terms:
     def named(self, row: int, places: Sequence[int]) -> list[tuple[str, str]]:
         """The term and the general form of some words of a text."""
         at = self.words.bounds[row] + np.array(places, np.int64)
-        columns = [self.names.take(codes[at]).to_pylist() for codes in (self.specific, self.general)]
+        columns = [
+            self.names.take(codes[at]).to_pylist() for codes in (self.specific, self.general)
+        ]
         return list(zip(*columns))
 
 
@@ -191,7 +197,9 @@ def _surroundings(
             starts, ends = zip(*[word.span() for word in re.finditer(WORD, text)])
             for kind, start, end, _ in spans:
                 first, after = bisect_right(ends, start), bisect_left(starts, end)
-                reach = range(max(first - settings.window, 0), min(after + settings.window, len(ends)))
+                reach = range(
+                    max(first - settings.window, 0), min(after + settings.window, len(ends))
+                )
                 near = terms.named(row, [place for place in reach if not first <= place < after])
                 names = {name for term, form in near if term for name in (term, form)}
                 around[row, f"{kind}:{text[start:end].lower()}"] |= names
@@ -214,7 +222,9 @@ def _list_terms(
     for part in (batch[at] for batch in batches for at in slices(batch["text"])):
         terms = _Terms.of(part["text"], settings.broader)
         rows, codes = terms.postings()
-        yield pa.record_batch({"row_key": part["row_key"].take(rows), "term": terms.names.take(codes)})
+        yield pa.record_batch(
+            {"row_key": part["row_key"].take(rows), "term": terms.names.take(codes)}
+        )
 
 
 def _rewrite(

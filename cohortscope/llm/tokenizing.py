@@ -23,9 +23,8 @@ WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 MARKS = '!"#$%&()*+,-./:;=?@'
 
 # Made up: a text on which a tokenizer that looks across the gaps between words gives itself away.
-PROBE = "It's one of the  two,\nin the end.\n\n  A 12 345\nété \xa0 x\t y\n! ? \r\n 'll z " + "".join(
-    f"ab{mark} c{mark}d e{mark}{mark}1 " for mark in MARKS
-)
+PROBE = "It's one of the  two,\nin the end.\n\n  A 12 345\nété \xa0 x\t y\n! ? \r\n 'll z "
+PROBE += "".join(f"ab{mark} c{mark}d e{mark}{mark}1 " for mark in MARKS)
 
 
 @dataclass(frozen=True)
@@ -78,7 +77,9 @@ class TextEncoder:
             for place, result in zip(places, results):
                 encoded[place] = array("I", result.ids).tobytes()
         room = new[: REMEMBERED_WORDS - len(remembered)]
-        remembered.update({parts[i]: encoded[i] for i in room if len(parts[i]) <= REMEMBERED_LENGTH})
+        remembered.update(
+            {parts[i]: encoded[i] for i in room if len(parts[i]) <= REMEMBERED_LENGTH}
+        )
         return encoded
 
 

@@ -17,7 +17,11 @@ class WeightedSampler:
 
     def __init__(self, n_samples: int, seed: int):
         random, size = np.random.default_rng(seed), 2**16 + n_samples
-        draws = (random.gamma(2.0, size=size), random.random(size), *random.exponential(1, (2, size)))
+        draws = (
+            random.gamma(2.0, size=size),
+            random.random(size),
+            *random.exponential(1, (2, size)),
+        )
         self.tables = [sliding_window_view(draw.astype(np.float32), n_samples) for draw in draws]
         self.n_samples = n_samples
 

@@ -55,7 +55,9 @@ def stages(spark, small_dir, tmp_path_factory):
     with_clashing_columns(docs.union(rows)).write.parquet(f"{folder}/documents.parquet")
     labels.write.parquet(f"{folder}/labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    names = {name: f"out/{name}" for name, _ in corpus_pipeline.STAGES} | {"input": "documents.parquet"}
+    names = {
+        name: f"out/{name}" for name, _ in corpus_pipeline.STAGES
+    } | {"input": "documents.parquet"}
     return {name: spark.read.parquet(f"{folder}/{path}") for name, path in names.items()}
 
 
@@ -66,7 +68,9 @@ def test_stages_keep_the_columns_of_the_documents(stages):
 
 def test_each_filter_removes_its_planted_case(stages):
     def planted(name):
-        return sorted(row.doc_id for row in stages[name].where("doc_id BETWEEN 1000 AND 1003").collect())
+        return sorted(
+            row.doc_id for row in stages[name].where("doc_id BETWEEN 1000 AND 1003").collect()
+        )
 
     assert planted("quality_filter") == [1000, 1001, 1001, 1002]
     assert planted("exact_dedup") == [1001, 1002]

@@ -27,7 +27,9 @@ def owners_by_dictionary(rows, ignored, rank):
     groups = defaultdict(list)
     for doc_id, text in rows:
         if doc_id is not None:
-            groups[(text or "").encode().translate(None, ignored)].append((rank(text or ""), doc_id))
+            groups[
+                (text or "").encode().translate(None, ignored)
+            ].append((rank(text or ""), doc_id))
     return sorted(
         (doc_id, min(members)[1], len(members), hashlib.sha256(content).digest())
         for content, members in groups.items()
@@ -40,7 +42,9 @@ def test_the_longest_text_with_the_smallest_id_stays(spark, trie_bytes):
     found = exact_duplicate_owners(
         documents(spark, ROWS), WHITESPACE, -F.length("text"), trie_bytes=trie_bytes
     )
-    assert sorted(found.collect()) == owners_by_dictionary(ROWS, WHITESPACE, lambda text: -len(text))
+    assert sorted(found.collect()) == owners_by_dictionary(
+        ROWS, WHITESPACE, lambda text: -len(text)
+    )
 
 
 def test_by_default_all_bytes_count_and_the_smallest_id_stays(spark, as_if_large):

@@ -37,7 +37,9 @@ def test_attach_is_a_left_join(spark, skewed):
 
 
 def test_sums_before_equal_a_window(skewed):
-    result = with_sums_before(skewed, {"before": F.col("id")}, ["key"], F.expr("id DIV 300"), ["id"])
+    result = with_sums_before(
+        skewed, {"before": F.col("id")}, ["key"], F.expr("id DIV 300"), ["id"]
+    )
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("before", F.zeroifnull(F.sum("id").over(earlier)))
     assert_same_rows(result.select(*expected.columns), expected)

@@ -21,7 +21,10 @@ def numbered_text(doc_id, size):
 
 
 ROWS = [
-    *[(i, numbered_text(i, 1 + i % 40), ["Z", "hot", "a", "hot", "é", None][i % 6]) for i in range(240)],
+    *[
+        (i, numbered_text(i, 1 + i % 40), ["Z", "hot", "a", "hot", "é", None][i % 6])
+        for i in range(240)
+    ],
     (300, numbered_text(300, 5000), "a"),
     (301, numbered_text(301, 3000), None),
     *[(310 + i, text, "empty") for i, text in enumerate(BLANK_TEXTS)],
@@ -68,7 +71,9 @@ def test_each_source_gives_its_target(usage):
         taken[source] += row.taken
     targets = targets_by_resharing(sizes, dict(zip(SOURCES, [5, 2, 1] * 2)))
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
@@ -87,7 +92,9 @@ def test_shards_have_gapless_slots_and_multinomial_source_counts(blocks):
     assert {(block.shard, block.slot) for block in blocks} == places
     hot = Counter(block.shard for block in blocks if block.source == "hot")
     share = hot.total() / len(blocks)
-    errors = [(hot[shard] - share * n) ** 2 / (n * share * (1 - share)) for shard, n in sizes.items()]
+    errors = [
+        (hot[shard] - share * n) ** 2 / (n * share * (1 - share)) for shard, n in sizes.items()
+    ]
     assert 0.4 < np.mean(errors) < 2.5
 
 

@@ -15,7 +15,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_conn
 def brute_force_classes(rows):
     rows = [(doc_id, words_of(text)) for doc_id, text in rows if doc_id is not None]
     counts = [
-        Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))) for _, words in rows
+        Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+        for _, words in rows
     ]
     frequency = Counter(shingle for count in counts for shingle in count)
     rarity = {shingle: 1 + math.log((1 + len(rows)) / (1 + n)) for shingle, n in frequency.items()}
@@ -23,7 +24,9 @@ def brute_force_classes(rows):
     totals = [sum(vector.values()) for vector in vectors]
 
     def similarity(a, b):
-        shared = sum(min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys())
+        shared = sum(
+            min(vectors[a][s], vectors[b][s]) for s in vectors[a].keys() & vectors[b].keys()
+        )
         return shared / (totals[a] + totals[b] - shared)
 
     pairs = combinations(range(len(rows)), 2)
@@ -75,7 +78,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(n_features):
     first = random.uniform(0.5, 30, n_features)
     second = first * random.uniform(0.3, 2, n_features)
     sampler = WeightedSampler(4000, seed=1)
-    agree = (sampler.sample(features, first) == sampler.sample(features[1:], second[1:])).all(axis=1)
+    agree = (
+        sampler.sample(features, first) == sampler.sample(features[1:], second[1:])
+    ).all(axis=1)
     second[0] = 0
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
     assert agree.mean() == pytest.approx(similarity, abs=0.03)

@@ -17,7 +17,9 @@ def brute_force(rows, window):
         earliest |= {tuple(words[at : at + window]): rank for at in range(len(words) - window + 1)}
     for (doc_id, _), (rank, words) in zip(rows, ranked):
         sources = [earliest.get(tuple(words[at : at + window]), rank) for at in range(len(words))]
-        removed = {at + i for at, source in enumerate(sources) if source < rank for i in range(window)}
+        removed = {
+            at + i for at, source in enumerate(sources) if source < rank for i in range(window)
+        }
         runs = [list(run) for gone, run in groupby(range(len(words)), removed.__contains__) if gone]
         repeats = [(run[0], run[-1] + 1, min(sources[at] for at in run)) for run in runs]
         kept = " ".join(word for at, word in enumerate(words) if at not in removed)

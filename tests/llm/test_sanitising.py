@@ -43,7 +43,10 @@ def plain_identifiers(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(match)),
+        "card": (
+            r"[0-9]([ -]?[0-9])+",
+            lambda match: 12 <= len(digits(match)) <= 19 and luhn(match),
+        ),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
     return [

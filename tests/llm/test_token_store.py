@@ -15,7 +15,12 @@ from cohortscope.llm.tokenizing import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose, tokenizer_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-FRAGMENTS = [*"  \n\t\r\x1f\x85\xa0\u2003\u3000aB1'.,=-é\u0301\u0338Σ€漢", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [
+    *"  \n\t\r\x1f\x85\xa0\u2003\u3000aB1'.,=-é\u0301\u0338Σ€漢",
+    "the",
+    "'s",
+    "<|endoftext|>",
+]
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
