@@ -45,10 +45,16 @@ ROUNDING = 1e-12
 
 @dataclass(frozen=True)
 class MinHashSettings:
-    """With 24 bands of 5 samples, a pair at similarity 0.8 is missed once in 14,000 times."""
+    """With 24 bands of 5 samples, a pair at similarity 0.8 is missed once in 14,000 times.
+
+    ``smoothing`` is the share of the corpus that is added to every document frequency. Without it,
+    the more copies a text has, the less its shingles would weigh against each copy's own edits,
+    and the largest groups of near copies would be the ones that stay.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
+    smoothing: float = 0.01
     bands: int = 24
     samples_per_band: int = 5
     seed: int = 0
@@ -65,8 +71,8 @@ def near_duplicate_classes(
     """One row per document: ``doc_id``, ``class_id`` and ``kept``, true for one of each class.
 
     Two documents are linked if the weighted Jaccard similarity of their shingles reaches the
-    threshold. A shingle weighs its count in the text times ``1 + ln((1 + N) / (1 + df))``. A class
-    is all that links connect, and is named by its smallest id, which is the document kept.
+    threshold. A shingle weighs its count in the text times ``ln(1 + 1 / (df / N + smoothing))``.
+    A class is all that links connect, and is named by its smallest id, which is the one kept.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one class.
     Rows that share an id are one document with the links of all their texts. Rows without an id
@@ -156,7 +162,7 @@ def _sketched_vectors(
     frequency = np.ones(len(keys))
     asked, answered = find(frequent, keys)
     frequency[asked] = frequent["documents"][answered]
-    weights = counts * (1 + np.log((1 + n_documents) / (1 + frequency)))
+    weights = counts * np.log1p(1 / (frequency / n_documents + settings.smoothing))
     total = np.bincount(rows, weights)
     private_share = np.bincount(rows, weights * (frequency == 1)) / total
     may_link = 1 - private_share >= settings.threshold - ROUNDING

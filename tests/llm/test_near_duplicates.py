@@ -19,7 +19,7 @@ def brute_force_classes(rows):
         for _, words in rows
     ]
     frequency = Counter(shingle for count in counts for shingle in count)
-    rarity = {shingle: 1 + math.log((1 + len(rows)) / (1 + n)) for shingle, n in frequency.items()}
+    rarity = {shingle: math.log(1 + 1 / (n / len(rows) + 0.01)) for shingle, n in frequency.items()}
     vectors = [{shingle: n * rarity[shingle] for shingle, n in count.items()} for count in counts]
     totals = [sum(vector.values()) for vector in vectors]
 
@@ -67,6 +67,13 @@ def test_small_shards_and_tiles_change_nothing(spark, rows, as_if_large):
     assert_right_classes(spark, rows, MinHashSettings(shard_bytes=20_000, block_shingles=1500))
 
 
+def test_near_copies_that_fill_a_tenth_of_the_corpus_are_one_class(spark):
+    copies = [edited(prose(1, 400), seed, 3 * bool(seed)) for seed in range(200)]
+    rows = enumerate([*copies, *[prose(seed, 10) for seed in range(2, 1802)]])
+    found = near_duplicate_classes(documents(spark, rows)).where("NOT kept").collect()
+    assert sorted(found) == [(doc_id, 0, False) for doc_id in range(1, 200)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_right_classes(spark, [], MinHashSettings())
 
