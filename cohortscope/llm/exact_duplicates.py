@@ -64,8 +64,10 @@ def exact_duplicate_owners(
     text = F.coalesce(text_col, F.lit("")).cast("binary")
     rows = docs.where(F.col(id_col).isNotNull())
     rows = rows.select(F.col(id_col).cast("long"), rank.cast("long"), text)
+    # In a fixed order, a task that is run again names the same claimants.
+    rows = rows.toDF("doc_id", "rank", "text").sortWithinPartitions("doc_id", "rank", "text")
     claim = partial(_claim_texts, ignored, trie_bytes)
-    pending = rows.toDF("doc_id", "rank", "text").mapInArrow(claim, from_arrow_schema(ROW_SCHEMA))
+    pending = rows.mapInArrow(claim, from_arrow_schema(ROW_SCHEMA))
 
     decided = _decide_in_passes(pending, trie_bytes).withColumn("doc_id", F.explode("ids"))
     claimants = decided.where("claimant IS NULL").select(

@@ -191,6 +191,8 @@ def _sketched_vectors(
 
 def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     """Merge the labels of the similar pairs of a tile, and return one row per merge."""
+    # In a fixed order, a task that is run again returns the same merges.
+    tile = tile.sort_by("doc_id")
     shingles, bounds = flatten(tile["shingles"], np.uint64)
     weights, _ = flatten(tile["weights"], np.float64)
     distinct, columns = np.unique(shingles, return_inverse=True)
