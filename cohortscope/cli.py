@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
 
 from cohortscope.plans.catalog import catalog
 from cohortscope.session import build_session
@@ -11,13 +13,23 @@ from cohortscope.sources.workspace import Workspace
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the exam queries."""
+    purpose = "Profile, clean, screen and model tables of cardiac exams."
+    run_query(catalog(), "cohortscope", purpose, arguments)
+
+
+def run_query(
+    queries: Mapping[str, Callable[..., DataFrame]],
+    program: str,
+    description: str,
+    arguments: Sequence[str] | None = None,
+) -> None:
     """Run a query, store its rows as ``result`` beside its other tables, and show a few."""
-    queries = catalog()
     purposes = {name: query.__doc__.splitlines()[0] for name, query in queries.items()}
     listing = "\n".join(f"  {name}\n      {purpose}" for name, purpose in purposes.items())
     parser = argparse.ArgumentParser(
-        prog="cohortscope",
-        description="Profile, clean, screen and model tables of cardiac exams.",
+        prog=program,
+        description=description,
         epilog=f"queries:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
