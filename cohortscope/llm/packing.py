@@ -66,6 +66,16 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.substring("ids", first_byte, n_bytes))
 
 
+def padded(
+    sequences: DataFrame, pad_id: int, capacity: int = HarmonicSettings.capacity
+) -> DataFrame:
+    """Add each sequence's ``n_tokens``, and fill up its ``ids`` unless that is a power of two."""
+    n_tokens = F.shiftright(F.octet_length("ids"), 2)
+    filled = F.rpad("ids", 4 * capacity, F.lit(pad_id.to_bytes(4, "little")))
+    ids = F.when(F.bit_count(n_tokens) == 1, F.col("ids")).otherwise(filled)
+    return sequences.withColumns({"n_tokens": n_tokens, "ids": ids})
+
+
 def piece_lengths(n_tokens: int, settings: HarmonicSettings) -> Iterator[int]:
     """The lengths that a document is cut into."""
     n_full, rest = divmod(n_tokens, settings.capacity)

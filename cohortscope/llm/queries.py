@@ -147,3 +147,20 @@ def _encoder(spark: SparkSession, folder: str | None, name: str, end_id: int) ->
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the written-out id leaves this remainder; never without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+CATALOG = {
+    query.__name__: query
+    for query in (
+        quality_scores,
+        document_languages,
+        personal_data,
+        exact_duplicate_documents,
+        near_duplicate_documents,
+        near_duplicate_embeddings,
+        repeated_passages,
+        source_mix,
+        packed_sequences,
+        stored_token_ids,
+    )
+}

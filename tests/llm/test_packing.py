@@ -10,10 +10,12 @@ from cohortscope.llm.packing import (
     HarmonicSettings,
     fill_bins,
     pack_documents,
+    padded,
     piece_lengths,
     pieces_of,
 )
 from cohortscope.llm.tokenizing import TextEncoder
+from cohortscope.session import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, plain_ids, prose, tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -63,6 +65,13 @@ def test_an_empty_table_gives_no_sequences(spark, encoder):
     assert pack_documents(documents(spark, []), encoder).collect() == []
 
 
+def test_only_a_power_of_two_needs_no_padding(spark):
+    rows = [(np.ones(length, "<u4").tobytes(),) for length in (3, 4, 8)]
+    found = padded(small_table(spark, rows, "ids binary"), pad_id=700, capacity=8).collect()
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in found]
+    assert ids == [[1] * 3 + [700] * 5, [1] * 4, [1] * 8] and found[0].n_tokens == 3
+
+
 def test_a_bin_of_class_k_holds_k_pieces():
     lengths = np.array(random.Random(1).choices(range(1, 1025), k=3000))
     bins, classes = fill_bins(lengths, HarmonicSettings()), 1024 // lengths
