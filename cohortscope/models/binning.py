@@ -34,9 +34,8 @@ class Binning:
         )
         ranked = ordered.running_totals({"rows": F.col("count"), "values": F.lit(1)})
         quantile = F.expr(f"(2 * rows_so_far - count) * {max_bins} DIV (2 * rows_total)")
-        number = F.when(
-            F.col("values_total") <= max_bins, F.col("values_so_far")
-        ).otherwise(quantile)
+        has_few_values = F.col("values_total") <= max_bins
+        number = F.when(has_few_values, F.col("values_so_far")).otherwise(quantile)
         spans = ranked.groupBy("feature", number.alias("bin"))
         bins = sorted(
             spans.agg(F.min("value").alias("low"), F.max("value").alias("high")).collect()

@@ -64,7 +64,7 @@ class Preparation(Estimator):
 
 
 class PreparationModel(Model, Persistent):
-    """Fills, codes and assembles each row on its own, in a batch or in a stream."""
+    """Fills, codes and assembles each row on its own, in a table or in the batch of a stream."""
 
     def __init__(self, features: Sequence[str], dictionary: DataFrame, medians: Medians) -> None:
         super().__init__()

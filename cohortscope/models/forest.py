@@ -60,7 +60,7 @@ class GiniForestModel(Model, Persistent):
 
     ``transform`` adds ``score``, the trees' mean probability of label 1, and ``prediction``. Both
     are null where ``features`` is. To score a stream with a forest of any size, give ``transform``
-    to ``Sink.append_transformed``.
+    to ``Sink.append``.
     """
 
     def __init__(

@@ -119,10 +119,10 @@ class Grower:
         per_wave = self._trees_per_wave(settings.n_estimators, len(folds))
         for first in range(0, settings.n_estimators, per_wave):
             trees = range(first, min(first + per_wave, settings.n_estimators))
-            once = F.array_repeat(F.lit(1).cast("tinyint"), len(trees))
-            weights = bootstrap_weights(
-                F.col("key"), trees, self.seed
-            ) if settings.bootstrap else once
+            if settings.bootstrap:
+                weights = bootstrap_weights(F.col("key"), trees, self.seed)
+            else:
+                weights = F.array_repeat(F.lit(1).cast("tinyint"), len(trees))
             with cached(self.rows.withColumn("weights", weights)) as rows:
                 plot = _Plot(settings, self.orders, first)
                 roots = [Crown(tree, fold, _uncounted_root()) for tree in trees for fold in folds]
@@ -140,12 +140,10 @@ class Grower:
         self, rows: DataFrame, plot: "_Plot", roots: list[Crown]
     ) -> Iterator[list[Crown]]:
         """Split level by level until every open node is small enough to be a branch."""
-        pending = [roots]
+        pending, room = [roots], self.limits.crown_nodes
         while pending:
             crowns = self._split_level(rows, plot, pending.pop())
-            while plot.growing(crowns) and sum(
-                len(c.nodes) for c in crowns
-            ) < self.limits.crown_nodes:
+            while plot.growing(crowns) and sum(len(crown.nodes) for crown in crowns) < room:
                 crowns = self._split_level(rows, plot, crowns)
             # Open nodes that found no room go on in crowns that hold only the paths to them.
             for number in plot.growing(crowns):

@@ -16,9 +16,11 @@ SIDES = ("history", "new")
 
 
 def bucket_counts(
-    history: DataFrame, new: DataFrame, numeric: Sequence[str], categorical: Sequence[
-        str
-    ], bins: int
+    history: DataFrame,
+    new: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    bins: int,
 ) -> DataFrame:
     """``n_history`` and ``n_new`` for each ``feature`` and occupied ``bucket``.
 

@@ -42,7 +42,7 @@ def _encode_by_joins(frame: DataFrame, dictionary: DataFrame, columns: Sequence[
         else:
             # A large lookup reads its rows more than once, which must not repeat an earlier one.
             rows = cut_lineage(encoded) if is_shuffled else encoded
-            joined, is_shuffled = lookup_in_large(rows, table, [name]), not frame.isStreaming
+            joined, is_shuffled = lookup_in_large(rows, table, [name]), True
         encoded = joined.withColumn(name, F.col("_code")).select(*frame.columns)
     return encoded
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -13,12 +13,16 @@ BROADCAST_BYTES = 64 * 2**20
 # A key is frequent if it has this many rows and is among this many most frequent keys.
 FREQUENT_KEY_ROWS = 100_000
 FREQUENT_KEYS = 10_000
+FREQUENT_BYTES = 64 * 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the broadcast limit."""
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(16).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    return sum((_field_bytes(field) for field in table.schema), F.lit(16).cast("long"))
 
 
 def _field_bytes(field: StructField) -> Column:
@@ -42,17 +46,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def lookup_in_large(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join by shuffle, except that the rows of frequent keys (null included) stay in place.
 
-    Their table rows, at most ``FREQUENT_KEYS``, are broadcast to them instead. Any other key is
-    either small or holds at most that fraction of all rows.
+    Their table rows are broadcast to them instead, from the most frequent down, as far as
+    ``FREQUENT_KEYS`` and ``FREQUENT_BYTES`` allow.
     """
-    if rows.isStreaming:
-        # Keys that have yet to arrive cannot be counted; the batch size bounds each of them.
-        return rows.join(table, list(keys), "left")
-
     digest = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    sizes = rows.groupBy(digest.alias("_frequent")).count()
-    largest = sizes.where(F.col("count") >= FREQUENT_KEY_ROWS).orderBy(F.desc("count"))
-    frequent = F.broadcast(cut_lineage(largest.limit(FREQUENT_KEYS).drop("count")))
+    sizes, largest_first = rows.groupBy(digest.alias("_frequent")).count(), F.desc("count")
+    largest = sizes.where(F.col("count") >= FREQUENT_KEY_ROWS).orderBy(largest_first)
+    largest = cut_lineage(largest.limit(FREQUENT_KEYS))
+
+    entries = table.select(digest.alias("_frequent"), _row_bytes(table).alias("bytes"))
+    weighed = entries.join(F.broadcast(largest), "_frequent")
+    spent = F.sum("bytes").over(Window.orderBy(largest_first, "_frequent"))
+    beyond = weighed.withColumn("spent", spent).where(F.col("spent") > FREQUENT_BYTES)
+    frequent = F.broadcast(cut_lineage(largest.join(beyond, "_frequent", "anti").drop("count")))
 
     def part(side: DataFrame, how: str) -> DataFrame:
         return side.join(frequent, digest == F.col("_frequent"), how)

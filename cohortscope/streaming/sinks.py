@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cohortscope.operators.selection import newest_per_key
 from cohortscope.session import cut_lineage, small_table
-from cohortscope.sources.files import is_folder
+from cohortscope.sources.files import partition_numbers
 from cohortscope.sources.keyed_table import KeyedTable
 from cohortscope.sources.versions import VersionedTable
 from cohortscope.sources.workspace import Workspace
@@ -43,19 +43,14 @@ class Sink:
     name: str
     interval: str | None = None
 
-    def append(self, stream: DataFrame) -> DataFrame:
-        """Append to a Parquet table, whose commit log hides unfinished batches from readers."""
-        self._run(stream.writeStream.format("parquet").option("path", self._path))
-        return self.workspace.read_or_empty(self.name, stream.schema)
-
-    def append_transformed(
-        self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    def append(
+        self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
     ) -> DataFrame:
-        """Append ``transform`` of each batch, for steps that only a static table can take.
+        """Append ``transform`` of each batch, which may take steps that a stream cannot.
 
-        Each batch has a partition of its own, which a replay leaves alone if it was finished.
+        A batch is a partition ``batch=N``, and counts once it was written to its end.
         """
-        resumed = replace(self.workspace, resumes=True)
+        spark, resumed = self.workspace.spark, replace(self.workspace, resumes=True)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             # Reading the batch exactly once keeps the state of earlier operators in step.
@@ -63,9 +58,11 @@ class Sink:
             resumed.stage(f"{self.name}/batch={batch_id}", lambda: transform(rows))
 
         self.for_each_batch(stream, write)
-        if is_folder(self.workspace.spark, self._path):
-            return self.workspace.read(self.name).drop("batch")
-        return transform(small_table(self.workspace.spark, [], stream.schema.toDDL()))
+        newest_first = reversed(partition_numbers(spark, self._path, "batch"))
+        last = next((n for n in newest_first if resumed.has(f"{self.name}/batch={n}")), None)
+        if last is None:
+            return transform(small_table(spark, [], stream.schema.toDDL()))
+        return resumed.read(self.name).where(f"batch <= {last}").drop("batch")
 
     def refresh(
         self, totals: DataFrame, finish: Callable[[DataFrame], DataFrame] = lambda totals: totals

@@ -45,9 +45,8 @@ def assert_matrix(cells, coefficient, expected):
 
 def test_sizes_previews_and_long_form(ten_exams):
     assert_rows(profiling.shape(ten_exams), [(10, 13)])
-    assert column(
-        selection.first_rows(ten_exams.repartition(3), "exam_id", 2), "age", "age"
-    ) == [34, 41]
+    preview = selection.first_rows(ten_exams.repartition(3), "exam_id", 2)
+    assert column(preview, "age", "age") == [34, 41]
     masked = cleaning.mask(ten_exams, clinical.masking_rules())
     melted = masked.toPandas().melt("exam_id", ["cholesterol", "oldpeak"]).dropna()
     readings = selection.present_readings(masked, ["cholesterol", "oldpeak"], ["exam_id"])
@@ -247,9 +246,8 @@ def test_delivered_correlations_and_histograms(delivered, policy, bins):
     assert column(output.read("top_pairs"), "abs_r", "pair_rank") == pytest.approx(strengths)
     counts = output.read("histograms").toPandas().sort_values("bin_no").groupby("feature").n_rows
     for name in MEASURES:
-        assert counts.get_group(name).tolist() == np.histogram(
-            exams[name].dropna(), bins
-        )[0].tolist()
+        expected, _ = np.histogram(exams[name].dropna(), bins)
+        assert counts.get_group(name).tolist() == expected.tolist()
 
 
 def test_delivered_tables_by_class(delivered):
@@ -263,9 +261,8 @@ def test_delivered_tables_by_class(delivered):
         output.read("class_means").where(of_positives), [("age", 1, len(ages), ages.mean())]
     )
 
-    curve, width = output.read("densities").where(of_positives).toPandas(), ages.std() * len(
-        ages
-    ) ** -0.2
+    curve = output.read("densities").where(of_positives).toPandas()
+    width = ages.std() * len(ages) ** -0.2
     kernels = np.exp(-(((curve.x.values[:, None] - ages.values) / width) ** 2) / 2)
     scale = labelled.age.count() * width * np.sqrt(2 * np.pi)
     assert len(curve) == 200 and curve.density.values == pytest.approx(kernels.sum(axis=1) / scale)

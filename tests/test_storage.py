@@ -85,9 +85,8 @@ def test_headers_and_column_types_of_hand_made_files(spark, tmp_path):
     )
     (header,) = exports.csv_header_check(spark, str(tmp_path)).collect()
     assert header == ("a.csv", "colliding", 5, 1, 9, 1, 3)
-    assert [
-        row[2:] for row in sorted(exports.csv_infer_schema(spark, str(tmp_path)).collect())
-    ] == [
+    columns = sorted(exports.csv_infer_schema(spark, str(tmp_path)).collect())
+    assert [row[2:] for row in columns] == [
         ("age", "integer", "numeric", 1, 1),
         ("age", "double", "numeric", 2, 0),
         ("fasting_bs", "integer", "categorical", 2, 0),
@@ -145,9 +144,8 @@ def test_an_unknown_csv_is_typed_as_pandas_types_it(spark, tmp_path):
         "0,,inf,N/A\n"
     )
     (tmp_path / "parts.csv").write_bytes(text.encode())
-    expected = pd.read_csv(
-        io.StringIO(text), float_precision="round_trip"
-    ).rename(columns=str.strip)
+    expected = pd.read_csv(io.StringIO(text), float_precision="round_trip")
+    expected = expected.rename(columns=str.strip)
     found = read_csv(spark, str(tmp_path)).toPandas()
     pd.testing.assert_frame_equal(
         *[t.fillna({"remark": ""}) for t in (found, expected)], check_exact=True

@@ -114,7 +114,7 @@ def test_a_stream_is_scored_by_a_forest_too_large_to_broadcast(spark, tmp_path):
     rows.write.parquet(f"{tmp_path}/rows.parquet")
     forest = GiniForest(ForestSettings(3), "id", limits=Limits(model_bytes=0)).fit(rows)
     sink = Sink(Workspace(spark, f"{tmp_path}/output"), "scores")
-    streamed = sink.append_transformed(stream_table(spark, str(tmp_path), "rows"), forest.transform)
+    streamed = sink.append(stream_table(spark, str(tmp_path), "rows"), forest.transform)
     assert_same_rows(streamed, forest.transform(rows))
 
 
