@@ -68,6 +68,5 @@ def _rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     rows = rows.join(chosen.select("doc_id"), "doc_id", "semi")
     longest_first = Window.partitionBy("doc_id").orderBy(F.desc(F.length("row.text")), "row.text")
-    return rows.withColumn(
-        "copy", F.row_number().over(longest_first)
-    ).where("copy = 1").select("row.*")
+    numbered = rows.withColumn("copy", F.row_number().over(longest_first))
+    return numbered.where("copy = 1").select("row.*")
