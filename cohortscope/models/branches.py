@@ -1,65 +1,73 @@
-"""What a task does with the rows that it holds: count them by bin, and finish a small branch."""
+"""What a task does with the rows that it holds: count them by bin, and finish small branches."""
 
 import numpy as np
 
-from cohortscope.models.nodes import NODE, Splits, TreeRules, descend, impurity, new_nodes
+from cohortscope.models.nodes import NODE, Splits, TreeRules, impurity
 
 
 def count_bins(
-    features: np.ndarray, places: np.ndarray, bins: np.ndarray, counts: np.ndarray
+    features: np.ndarray, owners: np.ndarray, bins: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, ...]:
-    """Total the rows' ``counts`` for the ``features`` of their nodes.
+    """Total the rows' ``counts`` for the ``features`` of the nodes that own them.
 
-    Returns the place, slot, bin and totals of each occupied cell, in that order.
+    Returns the owner, slot, bin and totals of each occupied cell, in that order.
     """
     n_slots, width = features.shape[1], int(bins.max(initial=0)) + 1
-    own_bins = bins.take(features.T.take(places, axis=1) + bins.shape[1] * np.arange(len(bins)))
-    cells = ((places * n_slots + np.arange(n_slots)[:, None]) * width + own_bins).ravel()
+    own_bins = bins.take(features.T.take(owners, axis=1) + bins.shape[1] * np.arange(len(bins)))
+    cells = ((owners * n_slots + np.arange(n_slots)[:, None]) * width + own_bins).ravel()
     if features.size * width <= 2 * len(cells):
-        sums = [np.bincount(cells, np.tile(column, n_slots)) for column in counts.T.astype("f8")]
-        cells = np.flatnonzero(sums[0])
-        totals = np.column_stack([column.take(cells) for column in sums]).astype("i8")
+        sums = [np.bincount(cells, column) for column in np.tile(counts.astype("f8"), n_slots)]
+        cells = np.flatnonzero(sums[0] > 0)
+        totals = np.array([column.take(cells) for column in sums], counts.dtype)
     else:
         order = cells.argsort()
-        ends = np.flatnonzero(np.diff(cells.take(order), append=-1))
-        running = np.tile(counts, (n_slots, 1)).take(order, axis=0).cumsum(axis=0)
-        cells, totals = cells.take(order.take(ends)), running.take(ends, axis=0)
-        totals[1:] -= totals[:-1]
-    return *np.divmod(cells // width, n_slots), cells % width, totals
+        ends = np.flatnonzero(np.diff(cells.take(order), append=-1) != 0)
+        running = np.tile(counts, n_slots).take(order, axis=1).cumsum(axis=1, dtype=counts.dtype)
+        cells, totals = cells.take(order.take(ends)), running.take(ends, axis=1)
+        totals[:, 1:] -= totals[:, :-1]
+    slots, owners = cells // width, cells // (width * n_slots)
+    return owners, slots - owners * n_slots, cells - slots * width, totals
 
 
-def finish_branch(
-    rules: TreeRules, number: int, bins: np.ndarray, counts: np.ndarray
+def finish_branches(
+    rules: TreeRules, roots: np.ndarray, owners: np.ndarray, bins: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
-    """Grow the subtree below node ``number`` from all its rows, a level at a time."""
-    nodes, size = np.empty(2 * len(bins), NODE), 1
-    nodes[0], places = new_nodes(number, counts.sum(axis=0)), np.zeros(len(bins), np.intp)
-    while len(places):
-        cells = count_bins(rules.drawn_features(nodes[:size]), places, bins, counts)
-        children = rules.split(nodes[:size], _purest(*cells, rules.settings.min_samples_leaf))
-        nodes[size : size + len(children)] = children
-        size += len(children)
-        places = descend(nodes[:size], bins, places)
-        staying = np.flatnonzero(rules.is_open(nodes[:size]).take(places))
-        places, bins, counts = (column.take(staying, axis=0) for column in (places, bins, counts))
+    """Grow the subtrees below ``roots`` from all their rows, a level at a time."""
+    nodes, size, growing = np.empty(2 * len(bins), NODE), len(roots), np.arange(len(roots))
+    nodes[:size], nodes["root"][:size] = roots, growing
+    while len(growing):
+        cells = count_bins(rules.drawn_features(nodes.take(growing)), owners, bins, counts)
+        splits = Splits(growing, *_purest(*cells, rules.settings.min_samples_leaf))
+        children = rules.split(nodes[:size], splits)
+        nodes[size : size + len(children)], size = children, size + len(children)
+
+        # A node that found no split stands in for its own left child, and tries other features.
+        found, left = splits.threshold >= 0, nodes["left"][growing]
+        sides = np.column_stack([np.where(found, left, growing), left + 1]).ravel()
+        grows = rules.is_open(nodes.take(sides))
+        grows[1::2] &= found
+        own_bins = bins[np.arange(len(bins)), nodes["feature"][growing].take(owners)]
+        side = 2 * owners + ((own_bins > splits.threshold.take(owners)) & found.take(owners))
+        staying = np.flatnonzero(grows.take(side))
+        growing, owners = sides[grows], (grows.cumsum() - 1).take(side.take(staying))
+        bins, counts = bins.take(staying, axis=0), counts.take(staying, axis=1)
     return nodes[:size]
 
 
 def _purest(
-    place: np.ndarray, slot: np.ndarray, bins: np.ndarray, totals: np.ndarray, min_leaf: int
-) -> Splits:
+    owner: np.ndarray, slot: np.ndarray, bins: np.ndarray, totals: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, ...]:
     """The choice of ``splits.cheapest_bin_splits``, for cells that one task holds."""
-    opens_node = np.diff(place, prepend=-1) != 0
-    opens_slot = opens_node | (np.diff(slot, prepend=-1) != 0)
-    starts, own_slot = np.flatnonzero(opens_slot), opens_slot.cumsum() - 1
-    whole = np.add.reduceat(totals, starts)
-    left = totals.cumsum(axis=0) - (whole.cumsum(axis=0) - whole).take(own_slot, axis=0)
-    right = whole.take(own_slot, axis=0) - left
-    is_valid = np.minimum(left[:, 0], right[:, 0]) >= min_leaf
+    opens_node = np.diff(owner, prepend=-1) != 0
+    starts = np.flatnonzero(opens_node | (np.diff(slot, prepend=-1) != 0))
+    running, lengths = totals.cumsum(axis=1, dtype=totals.dtype), np.diff(starts, append=len(slot))
+    left = running - (running - totals).take(starts, axis=1).repeat(lengths, axis=1)
+    right = left.take(starts + lengths - 1, axis=1).repeat(lengths, axis=1) - left
+    is_valid = np.minimum(left[0], right[0]) >= min_leaf
     cost = np.where(is_valid, impurity(left) + impurity(right), np.inf)
 
     firsts = np.flatnonzero(opens_node)
-    tied = np.flatnonzero(cost == np.minimum.reduceat(cost, firsts).take(opens_node.cumsum() - 1))
+    tied = np.flatnonzero(cost == np.minimum.reduceat(cost, firsts).take(owner))
     best = tied[tied.searchsorted(firsts)]
     threshold = np.where(is_valid[best], (bins[best] + bins.take(best + 1, mode="clip")) // 2, -1)
-    return Splits(place[best], slot[best], threshold, whole[own_slot[best]], left[best])
+    return slot[best], threshold, left[:, best] + right[:, best], left[:, best]

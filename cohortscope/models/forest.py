@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from cohortscope.functions.metrics import predicted_class
 from cohortscope.models.binning import Binning
 from cohortscope.models.features import trainable_rows
-from cohortscope.models.growth import FOREST_BINS, Grower, Limits
+from cohortscope.models.growth import FOREST_BINS, Grower, HeldOut, Limits
 from cohortscope.models.nodes import FULL_VOTE
 from cohortscope.models.persistence import Persistent
 from cohortscope.models.settings import ForestSettings
 from cohortscope.models.voting import (
     PIECE_SCHEMA,
-    as_piece,
+    as_pieces,
     node_bytes,
     vote_by_broadcast,
     vote_by_shuffle,
@@ -119,12 +119,12 @@ class GiniForestModel(Model, Persistent):
 def fit_forest(grower: Grower, settings: ForestSettings) -> GiniForestModel:
     """Grow a forest on all of the grower's rows, and keep its pieces in the shared folder."""
 
-    def keep_nodes(tree: int, nodes: np.ndarray, *_held_out: np.ndarray) -> pa.Table:
-        return as_piece(tree, nodes, settings)
+    def keep_nodes(nodes: np.ndarray, _held_out: HeldOut) -> pa.Table:
+        return as_pieces(nodes, settings)
 
     spark, parts = grower.rows.sparkSession, []
     for number, wave in enumerate(grower.waves(settings)):
-        crowns = pa.concat_tables([keep_nodes(crown.tree, crown.nodes) for crown in wave.crowns])
+        crowns = pa.concat_tables([as_pieces(crown.nodes, settings) for crown in wave.crowns])
         tops = spark.createDataFrame(crowns.combine_chunks())
         pieces = wave.grow_branches(keep_nodes, PIECE_SCHEMA).union(tops)
         parts.append(settle(pieces).withColumn("wave", F.lit(number)))

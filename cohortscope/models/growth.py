@@ -20,13 +20,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.models.binning import Binning
 from cohortscope.models.blocks import CHUNK_SCHEMA, blocks, chunks_by_branch, flat_values
-from cohortscope.models.branches import count_bins, finish_branch
+from cohortscope.models.branches import count_bins, finish_branches
 from cohortscope.models.draws import bootstrap_weights, feature_orders
 from cohortscope.models.nodes import (
     BRANCH,
@@ -44,12 +45,15 @@ from cohortscope.session import broadcast, cached, settle
 
 FOREST_BINS = 1024
 NO_FOLD = -1
-COUNT_SCHEMA = "crown int, place int, slot int, bin int, rows long, weight long, positive long"
+COUNT_SCHEMA = "crown int, place int, slot int, bin int, rows int, weight int, positive int"
 
 # Counting is spread over all cores, in tasks that are neither tiny nor huge.
 ROWS_WORTH_A_TASK, MOST_ROWS_PER_TASK = 4000, 1_000_000
 MOST_TREES_PER_WAVE = 256
 
+# Very small branches are finished in bundles of about this many rows.
+BUNDLE_ROWS = 20_000
+
 
 class Limits(NamedTuple):
     """Memory bounds. They decide where the work is done, never what is grown.
@@ -77,8 +81,16 @@ class Crown(NamedTuple):
     nodes: np.ndarray
 
 
-# Called with a tree's number, a finished branch of it, and the keys and bins of its held-out rows.
-Harvest = Callable[[int, np.ndarray, np.ndarray, np.ndarray], pa.Table]
+class HeldOut(NamedTuple):
+    """Rows that some branches did not learn from, each with the place of its branch's root."""
+
+    keys: np.ndarray
+    bins: np.ndarray
+    roots: np.ndarray
+
+
+# Called with the nodes of some finished branches.
+Harvest = Callable[[np.ndarray, HeldOut], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -124,8 +136,10 @@ class Grower:
             else:
                 weights = F.array_repeat(F.lit(1).cast("tinyint"), len(trees))
             with cached(self.rows.withColumn("weights", weights)) as rows:
-                plot = _Plot(settings, self.orders, first)
-                roots = [Crown(tree, fold, _uncounted_root()) for tree in trees for fold in folds]
+                plot = _Plot(TreeRules(settings, self.orders), first)
+                roots = [
+                    Crown(tree, fold, _uncounted_root(tree)) for tree in trees for fold in folds
+                ]
                 for crowns in self._grow_crowns(rows, plot, roots):
                     with broadcast(rows.sparkSession, crowns) as shared:
                         yield Wave(rows, plot, crowns, shared)
@@ -148,7 +162,7 @@ class Grower:
             # Open nodes that found no room go on in crowns that hold only the paths to them.
             for number in plot.growing(crowns):
                 crown = crowns[number]
-                places = np.flatnonzero(plot.rules(crown.tree).is_open(crown.nodes))
+                places = np.flatnonzero(plot.rules.is_open(crown.nodes))
                 for part in np.array_split(places, min(len(places), 8)):
                     pending.append([crown._replace(nodes=_paths_to(crown.nodes, part))])
             yield crowns
@@ -160,18 +174,20 @@ class Grower:
             counts = rows.mapInArrow(
                 lambda batches: plot.count(shared.value, batches), COUNT_SCHEMA
             )
-            best = cheapest_bin_splits(counts, ["crown", "place"], plot.settings.min_samples_leaf)
+            best = cheapest_bin_splits(
+                counts, ["crown", "place"], plot.rules.settings.min_samples_leaf
+            )
             best = best.toArrow().sort_by([("crown", "ascending"), ("place", "ascending")])
 
         sides = [
-            np.column_stack([best[f"{n}_{side}"] for n in COUNTS]) for side in ("total", "so_far")
+            np.array([best[f"{n}_{side}"] for n in COUNTS]) for side in ("total", "so_far")
         ]
         found = Splits(*[best[name].to_numpy() for name in ("place", "slot", "threshold")], *sides)
         bounds = np.searchsorted(best["crown"].to_numpy(), [*growing, len(crowns)])
         grown = list(crowns)
         for (number, crown), (start, end) in zip(growing.items(), pairwise(bounds)):
-            splits = Splits(*[column[start:end] for column in found])
-            nodes = _with_children(crown.nodes, splits, plot.rules(crown.tree), self.branch_rows)
+            splits = Splits(*[column[..., start:end] for column in found])
+            nodes = _with_children(crown.nodes, splits, plot.rules, self.branch_rows)
             grown[number] = crown._replace(nodes=nodes)
         return grown
 
@@ -190,28 +206,26 @@ class Wave:
         plot, shared, spark = self.plot, self.shared, self.rows.sparkSession
         sent = f"{CHUNK_SCHEMA}, labels array<tinyint>, weights array<tinyint>, held_out int"
         chunks = self.rows.mapInArrow(lambda batches: plot.send(shared.value, batches), sent)
-        n_branches = int(sum((crown.nodes["left"] == BRANCH).sum() for crown in self.crowns))
-        configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        tasks = max(min(configured, n_branches), 4 * spark.sparkContext.defaultParallelism)
-        branch = ["tree", "held_out", "number"]
-        grouped = chunks.where(F.lit(n_branches > 0)).repartition(tasks, *branch).groupBy(*branch)
+        sizes = [crown.nodes["rows"][crown.nodes["left"] == BRANCH].sum() for crown in self.crowns]
+        n_sent, n_tasks = int(sum(sizes)), 2 * spark.sparkContext.defaultParallelism
+        n_bundles = max(math.ceil(n_sent / BUNDLE_ROWS), n_tasks)
+        n_tasks = max(n_tasks, math.ceil(n_sent / MOST_ROWS_PER_TASK))
+
+        bundle = F.pmod(F.xxhash64("tree", "held_out", "number"), F.lit(n_bundles))
+        dealt = chunks.withColumns({"task": (bundle % n_tasks).cast("int"), "bundle": bundle})
+        bundles = dealt.where(F.lit(n_sent > 0)).repartitionById(n_tasks, "task")
+        grouped = bundles.groupBy("task", "bundle")
         return grouped.applyInArrow(lambda rows: plot.finish(rows, harvest), schema)
 
 
 class _Plot(NamedTuple):
     """What tasks know about a wave, and the steps that they take for it."""
 
-    settings: ForestSettings
-    orders: np.ndarray
+    rules: TreeRules
     first_tree: int
 
-    def rules(self, tree: int) -> TreeRules:
-        return TreeRules(self.settings, self.orders, tree)
-
     def growing(self, crowns: list[Crown]) -> list[int]:
-        return [
-            n for n, crown in enumerate(crowns) if self.rules(crown.tree).is_open(crown.nodes).any()
-        ]
+        return [n for n, crown in enumerate(crowns) if self.rules.is_open(crown.nodes).any()]
 
     def weights(self, block: dict[str, np.ndarray], crown: Crown) -> np.ndarray:
         return block["weights"][:, crown.tree - self.first_tree] * (block["fold"] != crown.held_out)
@@ -222,7 +236,7 @@ class _Plot(NamedTuple):
         """Each block's counts by open node, slot and bin."""
         for block in blocks(batches):
             for number, crown in crowns.items():
-                rules, weights = self.rules(crown.tree), self.weights(block, crown)
+                rules, weights = self.rules, self.weights(block, crown)
                 drawn = np.flatnonzero(weights > 0)
                 places = descend(crown.nodes, block["bins"].take(drawn, axis=0))
                 counted = np.flatnonzero(rules.is_open(crown.nodes).take(places))
@@ -230,10 +244,8 @@ class _Plot(NamedTuple):
                 counts = _row_counts(block["label"].take(rows), weights.take(rows))
                 bins = block["bins"].take(rows, axis=0)
                 *cell, totals = count_bins(features, places.take(counted), bins, counts)
-                where = np.array([np.full(len(totals), number), *cell], np.int32)
-                yield pa.record_batch(
-                    [*where, *totals.T], ["crown", "place", "slot", "bin", *COUNTS]
-                )
+                columns = np.array([np.full_like(totals[0], number), *cell, *totals], np.int32)
+                yield pa.record_batch(list(columns), ["crown", "place", "slot", "bin", *COUNTS])
 
     def send(
         self, crowns: list[Crown], batches: Iterable[pa.RecordBatch]
@@ -256,23 +268,27 @@ class _Plot(NamedTuple):
                 yield chunks.append_column("held_out", np.full(len(chunks), crown.held_out, "i4"))
 
     def finish(self, chunks: pa.Table, harvest: Harvest) -> pa.Table:
-        tree, number = chunks["tree"][0].as_py(), chunks["number"][0].as_py()
-        keys, labels, weights = (
-            flat_values(chunks[name]) for name in ("keys", "labels", "weights")
-        )
+        """Finish the branches of one bundle."""
+        names = np.column_stack([chunks[name] for name in ("tree", "number", "held_out")])
+        branches, own_branch = np.unique(names, axis=0, return_inverse=True)
+        owners = own_branch.repeat(pc.list_value_length(chunks["keys"]))
+        keys, labels, weights = map(flat_values, chunks.select(["keys", "labels", "weights"]))
         bins, drawn = flat_values(chunks["bins"]).reshape(len(keys), -1), weights > 0
+
         counts = _row_counts(labels[drawn], weights[drawn])
-        nodes = finish_branch(self.rules(tree), number, bins[drawn], counts)
-        return harvest(tree, nodes, keys[~drawn], bins[~drawn])
+        totals = np.array([np.bincount(owners[drawn], column) for column in counts])
+        roots = new_nodes(branches[:, 0], branches[:, 1], totals)
+        nodes = finish_branches(self.rules, roots, owners[drawn], bins[drawn], counts)
+        return harvest(nodes, HeldOut(keys[~drawn], bins[~drawn], owners[~drawn]))
 
 
 def _row_counts(labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(labels), "i8"), weights, weights * labels])
+    return np.array([np.ones_like(weights), weights, weights * labels], "i4")
 
 
-def _uncounted_root() -> np.ndarray:
+def _uncounted_root(tree: int) -> np.ndarray:
     """A root that passes for large and mixed until the first level has counted it."""
-    return new_nodes([1], np.array([[np.iinfo("i8").max, 2, 1]]))
+    return new_nodes(tree, 1, np.array([[np.iinfo("i8").max], [2], [1]]))
 
 
 def _with_children(
@@ -280,8 +296,8 @@ def _with_children(
 ) -> np.ndarray:
     """The crown after one more level, with its small open nodes marked as branches."""
     if len(nodes) == 1 and not nodes["tried"][0]:
-        counts = splits.counts.sum(axis=0, keepdims=True)
-        nodes = new_nodes([1], counts)
+        counts = splits.counts.sum(axis=1, keepdims=True)
+        nodes = new_nodes(nodes["tree"], 1, counts)
         nodes["vote"] = share(counts)
         if not rules.is_open(nodes)[0]:
             return nodes

@@ -1,6 +1,7 @@
 """The nodes of a part of a tree: the rules for splitting them, and the way rows pass through them.
 
-A part is an array of ``NODE`` whose first entry is its root. Rows are a matrix of bin numbers.
+Parts are arrays of ``NODE`` that begin with their roots. Rows are a matrix of bin numbers, and
+``COUNTS`` are the three rows of a matrix.
 """
 
 from typing import NamedTuple
@@ -9,13 +10,14 @@ import numpy as np
 
 from cohortscope.models.settings import ForestSettings
 
-# The root of a tree has ``number`` 1, and node k has the children 2k and 2k + 1. Bins up to the
-# ``threshold`` go to the node at place ``left``, the others to the one after it. ``tried`` counts
-# the features that gave no split. ``vote`` is the change in the share of positives from the parent,
-# so a row's score is the sum of the votes on its path, whichever parts that path runs through.
+# The top of a tree has ``number`` 1, and node k has the children 2k and 2k + 1. ``root`` and
+# ``left`` are places in the array; bins up to the ``threshold`` go to ``left``, others to the next
+# node. ``tried`` counts the features that gave no split. ``vote`` is the change in the share of
+# positives from the parent, so a row's score is the sum of the votes on its path through all parts.
 NODE = np.dtype(
     [(name, "i8") for name in ("number", "rows", "weight", "positive", "vote")]
-    + [("removed", "f8"), ("left", "i4"), ("tried", "i4"), ("feature", "i2"), ("threshold", "i2")],
+    + [("removed", "f8"), ("tree", "i4"), ("root", "i4"), ("left", "i4"), ("tried", "i4")]
+    + [("feature", "i2"), ("threshold", "i2")],
     align=True,
 )
 
@@ -43,18 +45,17 @@ class Splits(NamedTuple):
 
 
 class TreeRules(NamedTuple):
-    """How the nodes of one tree are split."""
+    """How nodes are split."""
 
     settings: ForestSettings
     orders: np.ndarray
-    tree: int
 
     def drawn_features(self, nodes: np.ndarray) -> np.ndarray:
         """The features that each node tries next, one per *slot*, in the order that breaks ties."""
         n_orders, n_features = self.orders.shape
         slots = nodes["tried"][:, None] + np.arange(self.settings.features_per_split(n_features))
-        order = (nodes["number"] % n_orders + ORDERS_APART * self.tree) % n_orders
-        return self.orders[order[:, None], slots % n_features]
+        order = (nodes["number"] % n_orders + ORDERS_APART * nodes["tree"]) % n_orders
+        return self.orders.take(order[:, None] * n_features + slots % n_features)
 
     def is_open(self, nodes: np.ndarray) -> np.ndarray:
         """Whether a split is still to be looked for in each node."""
@@ -65,37 +66,39 @@ class TreeRules(NamedTuple):
 
     def split(self, nodes: np.ndarray, splits: Splits) -> np.ndarray:
         """Record the splits in ``nodes``, and return the children that are to follow them."""
-        features, found = self.drawn_features(nodes.take(splits.places)), splits.threshold >= 0
-        nodes["tried"][splits.places[~found]] += features.shape[1]
-        places, whole, left = splits.places[found], splits.counts[found], splits.left_counts[found]
-        sides = np.stack([left, whole - left], axis=1)
-        nodes["feature"][places] = features[found, splits.slot[found]]
-        nodes["threshold"][places] = splits.threshold[found]
+        features = self.drawn_features(nodes.take(splits.places))
+        nodes["tried"][splits.places[splits.threshold < 0]] += features.shape[1]
+        found = np.flatnonzero(splits.threshold >= 0)
+        places, slot, threshold, whole, left = (column.take(found, axis=-1) for column in splits)
+        removed = impurity(whole) - impurity(left) - impurity(whole - left)
+        nodes["feature"][places], nodes["threshold"][places] = features[found, slot], threshold
         nodes["left"][places] = len(nodes) + 2 * np.arange(len(places))
-        nodes["removed"][places] = np.maximum(impurity(whole) - impurity(sides).sum(axis=1), 0)
-        children = new_nodes(2 * nodes["number"][places, None] + np.arange(2), sides)
-        children["vote"] = share(sides) - share(whole)[:, None]
+        nodes["removed"][places] = np.maximum(removed, 0)
+
+        parents, sides = nodes.take(places)[:, None], np.stack([left, whole - left], axis=-1)
+        children = new_nodes(parents["tree"], 2 * parents["number"] + np.arange(2), sides)
+        children["root"], children["vote"] = parents["root"], share(sides) - share(whole)[:, None]
         return children.ravel()
 
 
-def new_nodes(numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Leaves with these numbers and, along the last axis, these ``COUNTS``."""
-    nodes = np.zeros(np.shape(numbers), NODE)
-    nodes["number"], nodes["left"] = numbers, LEAF
-    for place, name in enumerate(COUNTS):
-        nodes[name] = counts[..., place]
+def new_nodes(trees: np.ndarray | int, numbers: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
+    """Leaves with these ``COUNTS``."""
+    nodes = np.zeros(counts.shape[1:], NODE)
+    nodes["tree"], nodes["number"], nodes["left"] = trees, numbers, LEAF
+    nodes["rows"], nodes["weight"], nodes["positive"] = counts
     return nodes
 
 
 def impurity(counts: np.ndarray) -> np.ndarray:
     """Half the Gini impurity times the weight."""
-    weight, positive = counts[..., 1].astype("f8"), counts[..., 2]
-    return positive * (weight - positive) / np.maximum(weight, 1)
+    _, weight, positive = counts
+    return positive.astype("f8") * (weight - positive) / np.maximum(weight, 1)
 
 
 def share(counts: np.ndarray) -> np.ndarray:
     """The share of positives in units of ``FULL_VOTE``; 0 without rows."""
-    return np.rint(counts[..., 2] / np.maximum(counts[..., 1], 1) * FULL_VOTE).astype("i8")
+    _, weight, positive = counts
+    return np.rint(positive / np.maximum(weight, 1) * FULL_VOTE).astype("i8")
 
 
 def within_limits(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
@@ -105,7 +108,7 @@ def within_limits(nodes: np.ndarray, settings: ForestSettings) -> np.ndarray:
 
 
 def descend(nodes: np.ndarray, bins: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """The place of the last node that each row reaches from the root, or from its ``start``."""
+    """The place where each row ends up, from the first root or else from its ``start``."""
     left, feature, threshold = (
         nodes[name].astype(np.intp) for name in ("left", "feature", "threshold")
     )
@@ -123,10 +126,10 @@ def descend(nodes: np.ndarray, bins: np.ndarray, start: np.ndarray | None = None
 
 
 def path_votes(nodes: np.ndarray, cuts: list[ForestSettings]) -> np.ndarray:
-    """For each node and cut, the sum of the votes from the root to it that the cut leaves in."""
+    """For each node and cut, the sum of the votes from its root to it that the cut leaves in."""
     allowed = np.column_stack([within_limits(nodes, cut) for cut in cuts])
-    totals = np.full(allowed.shape, nodes["vote"][0])
-    parents = np.zeros(1, np.intp)
+    totals = np.repeat(nodes["vote"][:, None], len(cuts), axis=1)
+    parents = np.arange(nodes["root"].max() + 1)
     while len(parents := parents[nodes["left"][parents] >= 0]):
         children = nodes["left"][parents] + np.arange(2)[:, None]
         totals[children] = totals[parents] + allowed[parents] * nodes["vote"][children, None]

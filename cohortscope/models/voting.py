@@ -31,17 +31,29 @@ PIECE_SCHEMA = (
 )
 
 
-def as_piece(tree: int, nodes: np.ndarray, settings: ForestSettings) -> pa.Table:
-    """One row of ``PIECE_SCHEMA``."""
-    arrays = {name: nodes[name] for name in NODE_COLUMNS} | {
-        "vote": path_votes(nodes, [settings])[:, 0],
-        "branches": nodes["number"][nodes["left"] == BRANCH],
-        "removed": np.bincount(nodes["feature"], nodes["removed"]),
-    }
+def as_pieces(nodes: np.ndarray, settings: ForestSettings) -> pa.Table:
+    """One row of ``PIECE_SCHEMA`` for each root."""
+    order, sizes = nodes["root"].argsort(kind="stable"), np.bincount(nodes["root"])
+    roots, place_in_piece = nodes[: len(sizes)], np.empty(len(nodes), "i4")
+    place_in_piece[order] = np.arange(len(nodes)) - (sizes.cumsum() - sizes).repeat(sizes)
+    votes, nodes = path_votes(nodes, [settings])[order, 0], nodes.take(order)
+    left = np.where(nodes["left"] < 0, nodes["left"], place_in_piece[nodes["left"].clip(0)])
+
+    continued, width = nodes[nodes["left"] == BRANCH], int(nodes["feature"].max()) + 1
+    cells = nodes["root"] * width + nodes["feature"]
     lists = {
-        name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()
+        "vote": (votes, sizes),
+        "left": (left, sizes),
+        "feature": (nodes["feature"], sizes),
+        "threshold": (nodes["threshold"], sizes),
+        "branches": (continued["number"], np.bincount(continued["root"], minlength=len(roots))),
+        "removed": (np.bincount(cells, nodes["removed"], width * len(roots)), [width] * len(roots)),
+    }
+    columns = {
+        name: pa.ListArray.from_arrays(np.cumsum([0, *lengths]), values)
+        for name, (values, lengths) in lists.items()
     }
-    return pa.table({"tree": np.int32([tree]), "number": nodes["number"][:1], **lists})
+    return pa.table({"tree": roots["tree"], "number": roots["number"], **columns})
 
 
 def node_bytes(pieces: DataFrame) -> int:
