@@ -9,6 +9,7 @@
 4. The slots are joined to the blocks by that index.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -130,7 +131,7 @@ def mix_sources(
     sums = {"position": F.col("size"), "row_no": F.lit(1)}
     laid_out = with_sums_before(sized, sums, ["origin"], section, ["identity"])
     documents = cut_lineage(laid_out.withColumn("doc_id", F.col("identity.doc_id")))
-    slots = _fill_slots(_draw_sources(sources, settings), settings)
+    slots = cut_lineage(_fill_slots(_draw_sources(sources, settings), settings))
     pieces = _join_blocks(slots, documents, settings.block_words)
 
     rows = docs.select(*keyed, F.struct("*").alias("row")).dropDuplicates(list(key))
@@ -194,8 +195,9 @@ def _draw_sources(sources: DataFrame, settings: MixSettings) -> DataFrame:
     plan = F.struct("source_size", "quota", "n_blocks", "draws").alias("plan")
     drawn = sources.where("draws > 0").select("origin", plan)
     draws = F.col("plan.draws")
-    n_slots = drawn.agg(F.sum(draws)).first()[0] or 1
-    n_shards, cell_width = -(-n_slots // settings.shard_blocks), -(-n_slots // TICKET_CELLS)
+    n_sources, n_slots = drawn.agg(F.count("*"), F.coalesce(F.sum(draws), F.lit(1))).first()
+    n_shards = math.ceil(n_slots / settings.shard_blocks)
+    cell_width = math.ceil(n_slots / max(n_sources, TICKET_CELLS))
 
     # A source holds one ticket per draw, in a row. Cells turn finding the holder into an equi-join.
     section = F.pmod(F.xxhash64("origin"), F.lit(SECTIONS))
@@ -210,21 +212,28 @@ def _draw_sources(sources: DataFrame, settings: MixSettings) -> DataFrame:
             "cell": _divided(ticket, cell_width),
         }
     )
-    won = slots.join(holders.withColumn("cell", F.explode(cells)), "cell")
-    counts = won.where(F.col("ticket").between(first, last)).groupBy(
-        "origin", "plan", "shard"
-    ).count()
+    in_cell = slots.join(holders.withColumn("cell", F.explode(cells)), "cell")
+    won = in_cell.where(F.col("ticket").between(first, last))
+    counts = won.groupBy("origin", "plan", "shard").count()
 
     # An extra shard offers each source all its draws again, and so takes just its shortfall.
     extra = drawn.withColumns({"shard": F.lit(n_shards).cast("long"), "count": draws})
-    counts = cut_lineage(counts.unionByName(extra))
+    return _number_draws(cut_lineage(counts.unionByName(extra)), n_shards, settings.seed)
+
+
+def _number_draws(counts: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Count each source's draws through the shards, up to the number that it is to have."""
+    # Each of these few rows stands for much work, which adaptive execution would give to one task.
+    n_tasks = min(n_shards, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    draws = F.col("plan.draws")
     section = _divided(F.col("shard"), SHARDS_PER_SECTION)
     counts = with_sums_before(counts, {"first": F.col("count")}, ["origin"], section, ["shard"])
     numbers = F.sequence("first", F.least(F.col("first") + F.col("count"), draws) - 1)
-    numbered = counts.where(F.col("first") < draws).withColumn("draw", F.explode(numbers))
-    anywhere = F.pmod(F.xxhash64("origin", "draw", F.lit(settings.seed)), F.lit(n_shards))
+    valid = counts.where(F.col("first") < draws).repartition(n_tasks, "origin", "shard")
+    numbered = valid.select("origin", "plan.*", "shard", F.explode(numbers).alias("draw"))
+    anywhere = F.pmod(F.xxhash64("origin", "draw", F.lit(seed)), F.lit(n_shards))
     shard = F.when(F.col("shard") < n_shards, F.col("shard")).otherwise(anywhere)
-    return numbered.select("origin", "plan.*", "draw", shard.alias("shard"))
+    return numbered.withColumn("shard", shard).repartition(n_tasks, "shard")
 
 
 def _fill_slots(draws: DataFrame, settings: MixSettings) -> DataFrame:
@@ -235,14 +244,14 @@ def _fill_slots(draws: DataFrame, settings: MixSettings) -> DataFrame:
     scattered = F.xxhash64("draw", "origin", F.lit(settings.seed))
     in_shard = Window.partitionBy("shard").orderBy(scattered, "origin", "draw")
     taken_before = epoch * F.col("source_size") + index * settings.block_words
+    # The short block at the end of a source stays last, so a pass takes it only when complete.
+    block = F.when(index < n_full, permuted(index, n_full, F.col("key"))).otherwise(index)
     return draws.withColumn("key", key).select(
         "origin",
         "shard",
         (F.row_number().over(in_shard) - 1).alias("slot"),
         epoch.alias("epoch"),
-        F.when(
-            index < n_full, permuted(index, n_full, F.col("key"))
-        ).otherwise(index).alias("block"),
+        block.alias("block"),
         F.least(F.col("quota") - taken_before, F.lit(settings.block_words)).alias("words"),
     )
 
