@@ -29,9 +29,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    moved = F.when(
-        F.col("neighbour") == F.col("least"), F.col("node")
-    ).otherwise(F.col("neighbour"))
+    moved = F.expr("if(neighbour = least, node, neighbour)")
     return _with_least(edges).select(moved, "least").toDF("node", "neighbour")
 
 

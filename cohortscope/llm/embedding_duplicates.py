@@ -70,10 +70,8 @@ def link_embeddings(
     rows without an id are left out. An empty table gives no rows.
     """
     scope = F.col(within) if within else F.lit(0)
-    rows = rows.select(
-        F.col(id_col).cast("long"), scope, vector_col
-    ).toDF("vec_id", "scope", "vector")
-    rows = rows.where("vec_id IS NOT NULL")
+    rows = rows.select(F.col(id_col).cast("long"), scope, vector_col)
+    rows = rows.toDF("vec_id", "scope", "vector").where("vec_id IS NOT NULL")
     vectors = _usable(rows)
     pivots = choose_pivots(vectors, settings)
 

@@ -55,9 +55,8 @@ def stages(spark, small_dir, tmp_path_factory):
     with_clashing_columns(docs.union(rows)).write.parquet(f"{folder}/documents.parquet")
     labels.write.parquet(f"{folder}/labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    names = {
-        name: f"out/{name}" for name, _ in corpus_pipeline.STAGES
-    } | {"input": "documents.parquet"}
+    names = {name: f"out/{name}" for name, _ in corpus_pipeline.STAGES}
+    names["input"] = "documents.parquet"
     return {name: spark.read.parquet(f"{folder}/{path}") for name, path in names.items()}
 
 

@@ -27,9 +27,8 @@ def owners_by_dictionary(rows, ignored, rank):
     groups = defaultdict(list)
     for doc_id, text in rows:
         if doc_id is not None:
-            groups[
-                (text or "").encode().translate(None, ignored)
-            ].append((rank(text or ""), doc_id))
+            content = (text or "").encode().translate(None, ignored)
+            groups[content].append((rank(text or ""), doc_id))
     return sorted(
         (doc_id, min(members)[1], len(members), hashlib.sha256(content).digest())
         for content, members in groups.items()

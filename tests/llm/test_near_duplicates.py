@@ -85,9 +85,7 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(n_features):
     first = random.uniform(0.5, 30, n_features)
     second = first * random.uniform(0.3, 2, n_features)
     sampler = WeightedSampler(4000, seed=1)
-    agree = (
-        sampler.sample(features, first) == sampler.sample(features[1:], second[1:])
-    ).all(axis=1)
+    equal = sampler.sample(features, first) == sampler.sample(features[1:], second[1:])
     second[0] = 0
     similarity = np.minimum(first, second).sum() / np.maximum(first, second).sum()
-    assert agree.mean() == pytest.approx(similarity, abs=0.03)
+    assert equal.all(axis=1).mean() == pytest.approx(similarity, abs=0.03)
