@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.values import aliased
 
 SALTS = 4096
+MEMBERS_WORTH_A_TILE = 32
 
 
 def with_group_values(
@@ -81,7 +82,10 @@ def tiles(
     core, cores, others = F.col("_core"), F.col("_core_blocks"), F.col("_other_blocks")
 
     def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / block_size)
+        to_fit = F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / block_size)
+        # A group that would fit one task is still shared out once its pairs are worth several.
+        to_share = F.floor(F.sqrt(F.count_if(chosen) / MEMBERS_WORTH_A_TILE))
+        return F.least(F.greatest(to_fit, to_share), F.count_if(chosen))
 
     shape = {"_core_blocks": blocks_for(core), "_other_blocks": blocks_for(~core)}
     shaped = with_group_values(members, keys, {**shape, "_members": F.count("*")}, id_col)
