@@ -11,6 +11,7 @@
    time. Then all pairs of a family that this has not connected are verified, in tiles.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -38,6 +39,7 @@ VECTOR_SCHEMA = (
     "doc_id long, digest binary, bands array<long>, private_share double, size long,"
     " total double, shingles binary, weights binary"
 )
+MERGE_SCHEMA = "doc_id long, label long"
 
 # Keeps a similarity that equals the threshold from falling below it by rounding.
 ROUNDING = 1e-12
@@ -92,48 +94,63 @@ def near_duplicate_classes(
 
 def _links(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Enough pairs of ids to connect all that any verified pair of a bucket connects."""
-    sketches = vectors.select("doc_id", "digest", "bands", "private_share", "size")
+    sketches = vectors.drop("shingles", "weights")
     sketches = settle(with_group_values(sketches, ["digest"], {"first": F.min("doc_id")}, "doc_id"))
     candidates = settle(_with_leaders(sketches.where("doc_id = first")))
     payload = vectors.select("doc_id", "total", "shingles", "weights")
     threshold = settings.threshold
 
-    def verified(members: DataFrame, **layout) -> DataFrame:
-        grouped = tiles(members, payload, ["family"], "doc_id", settings.block_shingles, **layout)
-        return grouped.applyInArrow(
-            lambda tile: _verify(tile, threshold), "doc_id long, label long"
-        )
+    def verified(members: DataFrame, block_size: int, **layout) -> DataFrame:
+        grouped = tiles(members.drop("total"), payload, ["family"], "doc_id", block_size, **layout)
+        return grouped.applyInArrow(lambda tile: _verify(tile, threshold), MERGE_SCHEMA)
 
     is_leader = F.col("doc_id") == F.col("family")
-    memberships = candidates.withColumn("family", F.explode("leaders")).drop("leaders")
-    stars = memberships.where(is_leader | (F.col("family") == F.col("best_leader")))
+    members = candidates.withColumn("family", F.explode("leaders")).drop("leaders")
+    stars = members.where(is_leader | (F.col("family") == F.col("best_leader")))
     stars = stars.withColumn("label", F.col("doc_id"))
-    followers = settle(verified(stars, is_core=is_leader, against_core_only=True))
-
-    labelled = memberships.join(followers, "doc_id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
-    state = {
-        "leader_label": F.max(F.when(is_leader, F.col("label"))),
-        "is_open": F.min("label") < F.max("label"),
-    }
-    unsettled = settle(with_group_values(labelled, ["family"], state, "doc_id").where("is_open"))
-    bridges = verified(unsettled, is_core=F.col("label") == F.col("leader_label"))
+    # Only the leader is copied to each block of a star, so these blocks can well be small.
+    small_block = math.ceil(settings.block_shingles / 32)
+    followers = settle(verified(stars, small_block, is_core=is_leader, against_core_only=True))
+
+    labelled = members.join(followers, "doc_id", "left")
+    unsettled = _unsettled(labelled.withColumn("label", F.coalesce("label", "doc_id")), threshold)
+    follows_leader = F.col("label") == F.col("leader_label")
+    bridges = verified(settle(unsettled), settings.block_shingles, is_core=follows_leader)
     return sketches.select("doc_id", "first").union(followers).union(bridges)
 
 
 def _with_leaders(sketches: DataFrame) -> DataFrame:
     """The documents that share a bucket, each with the leaders of its buckets."""
-    rank = F.struct("private_share", "doc_id").alias("rank")
-    postings = sketches.select("doc_id", "size", rank, F.explode("bands").alias("bucket"))
-    buckets = {"leader": F.min("rank"), "members": F.count("*")}
+    postings = sketches.select(
+        "doc_id", "size", "total", "private_share", F.explode("bands").alias("bucket")
+    )
+    buckets = {"leader": F.min(F.struct("private_share", "doc_id")), "members": F.count("*")}
     shared = with_group_values(postings, ["bucket"], buckets, "doc_id").where("members > 1")
     return shared.groupBy("doc_id").agg(
         F.max("size").alias("size"),
+        F.min("total").alias("total"),
+        F.max(F.col("total") * (1 - F.col("private_share"))).alias("shared_total"),
         F.min("leader")["doc_id"].alias("best_leader"),
         F.collect_set("leader.doc_id").alias("leaders"),
     )
 
 
+def _unsettled(members: DataFrame, threshold: float) -> DataFrame:
+    """The members of the families that are not yet connected, with their ``leader_label``.
+
+    Two documents overlap by no more than the shared weight of either. One for which even that
+    would not be enough with the lightest of its family can link with nothing there.
+    """
+    state = {
+        "leader_label": F.max(F.when(F.col("doc_id") == F.col("family"), F.col("label"))),
+        "is_open": F.min("label") < F.max("label"),
+        "lightest": F.min("total"),
+    }
+    at_best = F.expr("shared_total / (total + lightest - shared_total)")
+    with_state = with_group_values(members, ["family"], state, "doc_id")
+    return with_state.where(F.col("is_open") & (at_best >= threshold - 2 * ROUNDING))
+
+
 def _count_shingles(texts: pa.ChunkedArray, length: int) -> tuple[np.ndarray, ...]:
     """The row, hash and count of each distinct shingle of each text, by row and then by hash."""
     words = Words.of(texts)
