@@ -179,9 +179,7 @@ class Grower:
             )
             best = best.toArrow().sort_by([("crown", "ascending"), ("place", "ascending")])
 
-        sides = [
-            np.array([best[f"{n}_{side}"] for n in COUNTS]) for side in ("total", "so_far")
-        ]
+        sides = [np.array([best[f"{n}_{side}"] for n in COUNTS]) for side in ("total", "so_far")]
         found = Splits(*[best[name].to_numpy() for name in ("place", "slot", "threshold")], *sides)
         bounds = np.searchsorted(best["crown"].to_numpy(), [*growing, len(crowns)])
         grown = list(crowns)
@@ -255,11 +253,9 @@ class _Plot(NamedTuple):
             labels = block["label"].astype(np.int8)
             for crown in crowns:
                 weights, is_held_out = self.weights(block, crown), block["fold"] == crown.held_out
-                keys, needed = block["key"] * is_held_out, np.flatnonzero(
-                    (weights > 0) | is_held_out
-                )
+                needed = np.flatnonzero((weights > 0) | is_held_out)
                 columns = {
-                    "keys": keys,
+                    "keys": block["key"] * is_held_out,
                     "bins": block["bins"],
                     "labels": labels,
                     "weights": weights,
