@@ -26,7 +26,11 @@ PASSAGE_BYTES = 256
 SLOTS_PER_PASSAGE = 4
 
 # Long texts are parsed in lanes side by side, so a phrase also ends after this many bytes of text.
-LANE_BYTES = 512
+LANE_BYTES = 128
+
+# The most bits that a lane counts against a language, beyond its cost in the best one. A short
+# quotation in another script would otherwise outweigh all the rest of a text.
+MOST_EXCESS_BITS = 2 * LANE_BYTES
 
 # Bits of advantage that make one language e times as likely as another.
 BITS_PER_ODDS = 16
@@ -132,9 +136,9 @@ def _identify(languages: list[tuple[str, float, np.ndarray]], texts: pa.Array) -
     readable = _has_letter(texts).to_numpy(zero_copy_only=False)
     if languages and readable.any():
         lanes, rows = _in_lanes(_normalised(texts.filter(readable)))
-        costs = np.array(
-            [bits * np.bincount(rows, count_phrases(edges, lanes)) for _, bits, edges in languages]
-        )
+        by_lane = np.array([bits * count_phrases(edges, lanes) for _, bits, edges in languages])
+        bounded = np.minimum(by_lane, by_lane.min(axis=0) + MOST_EXCESS_BITS)
+        costs = np.array([np.bincount(rows, own) for own in bounded])
         best[readable] = costs.argmin(axis=0)
         score[readable] = 1 / np.exp((costs.min(axis=0) - costs) / BITS_PER_ODDS).sum(axis=0)
     return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])

@@ -52,6 +52,11 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert identified(spark, model, [text]) == [("el", 1.0)]
 
 
+def test_a_quotation_in_another_script_does_not_outweigh_the_text(spark, model):
+    text = f"{speech('aa', 1, 900)} {speech('el', 2, 330)}"
+    assert identified(spark, model, [text])[0][0] == "aa"
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     *letterless, foreign = identified(spark, model, [*BLANK_TEXTS, "12 + 3 € 😀", "漢字"])
     assert letterless == [("und", 0.0)] * 4 and foreign[0] in LETTERS
