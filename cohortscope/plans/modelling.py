@@ -149,7 +149,8 @@ def final_forest_holdout(
 ) -> DataFrame:
     """A forest of chosen settings, fitted on all training exams and judged once on the rest."""
     experiment = _experiment(spark, data_dir, output_dir)
-    scored = experiment.fit(settings).transform(experiment.test).drop("features", "fold")
+    test = use_all_cores(experiment.test)
+    scored = experiment.fit(settings).transform(test).drop("features", "fold")
     return experiment.store_evaluation(experiment.workspace.write("test_predictions", scored))
 
 
