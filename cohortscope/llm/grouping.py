@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from cohortscope.functions.values import aliased
 
 SALTS = 4096
-MEMBERS_WORTH_A_TILE = 32
+
+# A group of more members than this is shared out even if it would fit one task, in blocks of about
+# three times the square root of their number.
+FEW_MEMBERS = 256
 
 
 def with_group_values(
@@ -83,9 +86,9 @@ def tiles(
 
     def blocks_for(chosen: Column) -> Column:
         to_fit = F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / block_size)
-        # A group that would fit one task is still shared out once its pairs are worth several.
-        to_share = F.floor(F.sqrt(F.count_if(chosen) / MEMBERS_WORTH_A_TILE))
-        return F.least(F.greatest(to_fit, to_share), F.count_if(chosen))
+        n_chosen = F.count_if(chosen)
+        to_share = F.when(F.count("*") > FEW_MEMBERS, F.floor(F.sqrt(n_chosen) / 3))
+        return F.least(F.greatest(to_fit, to_share), n_chosen)
 
     shape = {"_core_blocks": blocks_for(core), "_other_blocks": blocks_for(~core)}
     shaped = with_group_values(members, keys, {**shape, "_members": F.count("*")}, id_col)
