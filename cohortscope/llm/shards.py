@@ -2,12 +2,17 @@
 
 A corpus has about as many word n-grams as words, too many to shuffle as one row each. A shard
 therefore reduces its n-grams to one record per distinct key and sends them as arrays, one row per
-range of keys. A key that occurs in every document costs its range one record per shard.
+range of keys.
+
+No task talks to more than ``FAN_OUT`` others. Between more shards than that, records travel in
+several hops, are combined at every relay, and their totals come back the same way. Messages thus
+stay large, and a key that is in every document costs a task at most ``FAN_OUT`` records.
 """
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +25,7 @@ from cohortscope.session import settle
 
 SHARD_BYTES = 4 * 2**20
 BYTES_PER_ROW = 64
+FAN_OUT = 8192
 
 # A small corpus is still cut into this many shards, as long as they have this size.
 FEW_SHARDS, SMALL_SHARD_BYTES = 16, 2**18
@@ -27,13 +33,40 @@ FEW_SHARDS, SMALL_SHARD_BYTES = 16, 2**18
 Records = dict[str, np.ndarray]
 
 
+@dataclass(frozen=True)
+class Hop:
+    """One step from a shard towards the range of a key.
+
+    Shards and ranges are numbered in base ``fan_out``. A hop replaces the digit worth ``stride``
+    in the sender's number by that of the range.
+    """
+
+    n_ranges: int
+    fan_out: int
+    stride: int
+
+    def receivers(self, keys: np.ndarray, sender: int) -> np.ndarray:
+        """Where the sender's keys go next. Ascending keys have ascending receivers."""
+        key_range = (((keys >> 32) * np.uint64(self.n_ranges)) >> 32).astype(np.int64)
+        digit, own_digit = (number // self.stride % self.fan_out for number in (key_range, sender))
+        return sender + (digit - own_digit) * self.stride
+
+
+def route(n_shards: int, max_fan_out: int) -> list[Hop]:
+    """The fewest equally wide hops that lead from every shard to every range."""
+    n_hops = next(n for n in count(1) if max_fan_out**n >= n_shards)
+    fan_out = next(width for width in count(1) if width**n_hops >= n_shards)
+    return [Hop(fan_out**n_hops, fan_out, fan_out**digit) for digit in reversed(range(n_hops))]
+
+
 @dataclass(frozen=True)
 class Tally:
     """What shards report about their keys, and how the reports about one key are combined.
 
     ``fields`` gives the type of each column and ``merge`` the ufunc of each value column. The
     other columns identify a key; the first is called ``key`` and is a 64-bit hash. A record is
-    answered if ``wanted(totals, record)``, with the ``reply`` columns of its key's totals.
+    answered if ``wanted(totals, record)``, with the ``reply`` columns of its key's totals. What is
+    wanted must still be so once it is merged with other records.
     """
 
     fields: Mapping[str, str]
@@ -41,38 +74,59 @@ class Tally:
     wanted: Callable[[Records, Records], np.ndarray]
     reply: Sequence[str]
 
-    def report(self, records: Records, shard: int, n_ranges: int) -> pa.Table:
-        """Combine a shard's records by key, and address them to the ranges of their keys."""
-        totals, _, _ = self._combine(records)
-        key_range = ((totals["key"] >> 32) * np.uint64(n_ranges)) >> 32
-        return self._pack({name: totals[name] for name in self.fields}, key_range, shard)
+    def report(self, records: Records, sender: int, hop: Hop) -> pa.Table:
+        """Combine the records of a shard or relay by key, and address them for their next hop."""
+        totals, _ = self._combine(records)
+        in_order = {name: totals[name] for name in self.fields}
+        return self._pack(in_order, hop.receivers(totals["key"], sender), sender)
 
-    def answer(self, reports: pa.Table) -> pa.Table:
-        """Combine the reports on a range, and address the totals to the shards that reported."""
-        records = self.read(reports)
-        totals, order, bounds = self._combine(records)
-        keys = np.empty_like(order)
-        keys[order] = rows_of(np.diff(bounds))
-        own_totals = {name: column[keys] for name, column in totals.items()}
-        is_sent = self.wanted(own_totals, records)
+    def answer(
+        self, reports: pa.Table, columns: Sequence[str], relayed: pa.Table | None = None
+    ) -> pa.Table:
+        """Address ``columns`` of the totals to those who reported and want them.
 
+        A range totals the reports itself. A relay passes on the totals that were ``relayed`` to it.
+        """
+        records = self.read(reports)
         per_report = np.diff(flatten(reports["key"], self.fields["key"])[1])
-        shards = np.repeat(reports["sender"].to_numpy(), per_report)
-        answers = {name: own_totals[name][is_sent] for name in self.reply}
-        return self._pack(answers, shards[is_sent], reports["receiver"][0].as_py())
+        senders = np.repeat(reports["sender"].to_numpy(), per_report)
+        if relayed is None:
+            totals, places = self._combine(records)
+        else:
+            totals = self.read(relayed)
+            asked, places = self._match(records, totals)
+            records, senders = _take(records, asked), senders[asked]
+
+        is_sent = self.wanted(_take(totals, places), records)
+        answers = _take({name: totals[name] for name in columns}, places[is_sent])
+        return self._pack(answers, senders[is_sent], _receiver_of(reports))
 
     def read(self, rows: pa.Table) -> Records:
         """The records of some reports or answers."""
         return {name: flatten(rows[name], self.fields[name])[0] for name in rows.column_names[2:]}
 
-    def _combine(self, records: Records) -> tuple[Records, np.ndarray, np.ndarray]:
+    def _combine(self, records: Records) -> tuple[Records, np.ndarray]:
+        """One total per key, in order of key, and the place of each record's total."""
+        order, bounds, places = self._sort(records)
+        totals = _take(records, order[bounds[:-1]])
+        for name, merge in self.merge.items():
+            totals[name] = merge.reduceat(records[name][order], bounds[:-1])
+        return totals, places
+
+    def _match(self, records: Records, totals: Records) -> tuple[np.ndarray, np.ndarray]:
+        """As ``find``, by all identifying columns: a relay's keys share their leading bits."""
+        both = {name: np.concatenate([records[name], totals[name]]) for name in self.fields}
+        asked, answered = np.split(self._sort(both)[2], [len(records["key"])])
+        return find({"key": answered}, asked)
+
+    def _sort(self, records: Records) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The order by key, the bounds of the keys in it, and the number of each record's key."""
         identity = [records[name] for name in self.fields if name not in self.merge]
         order = np.lexsort(identity[::-1]) if len(identity) > 1 else np.argsort(identity[0])
         bounds = run_bounds(*[column[order] for column in identity])
-        totals = {name: column[order[bounds[:-1]]] for name, column in records.items()}
-        for name, merge in self.merge.items():
-            totals[name] = merge.reduceat(records[name][order], bounds[:-1])
-        return totals, order, bounds
+        numbers = np.empty_like(order)
+        numbers[order] = rows_of(np.diff(bounds))
+        return order, bounds, numbers
 
     def _pack(self, records: Records, receivers: np.ndarray, sender: int) -> pa.Table:
         bounds = run_bounds(receivers)
@@ -127,14 +181,13 @@ class ShardedCorpus:
         self, tally: Tally, ask: Callable[..., Records], known: Answers | None = None
     ) -> Answers:
         """Total the records that ``ask`` makes of each shard over the whole corpus."""
-        n_ranges = self.n_shards
+        first, *onward = route(self.n_shards, FAN_OUT)
 
         def report(shard: pa.Table, *totals: Records) -> pa.Table:
-            return tally.report(ask(shard, *totals), shard["shard"][0].as_py(), n_ranges)
+            return tally.report(ask(shard, *totals), shard["shard"][0].as_py(), first)
 
-        ranges = self.apply(report, _schema(tally.fields), known).groupBy("receiver")
-        answers = ranges.applyInArrow(lambda reports: tally.answer(reports), _schema(tally.reply))
-        return Answers(tally, settle(answers))
+        reports = self.apply(report, _schema(tally.fields), known)
+        return Answers(tally, _answers(tally, reports, onward, tally.reply))
 
 
 def find(totals: Records, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,5 +197,32 @@ def find(totals: Records, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return asked, answered[asked]
 
 
+def _answers(
+    tally: Tally, reports: DataFrame, onward: Sequence[Hop], columns: Sequence[str]
+) -> DataFrame:
+    """Send reports over the hops that they still have to go, and store what comes back."""
+    schema = _schema(columns)
+    if not onward:
+        ranges = reports.groupBy("receiver")
+        return settle(ranges.applyInArrow(lambda own: tally.answer(own, columns), schema))
+
+    def pass_on(own: pa.Table) -> pa.Table:
+        return tally.report(tally.read(own), _receiver_of(own), onward[0])
+
+    relays = settle(reports).groupBy("receiver")
+    combined = relays.applyInArrow(pass_on, _schema(tally.fields))
+    totals = _answers(tally, combined, onward[1:], list(tally.fields))
+    together = relays.cogroup(totals.groupBy("receiver"))
+    return settle(together.applyInArrow(lambda own, sent: tally.answer(own, columns, sent), schema))
+
+
+def _take(records: Records, places: np.ndarray) -> Records:
+    return {name: column[places] for name, column in records.items()}
+
+
+def _receiver_of(messages: pa.Table) -> int:
+    return messages["receiver"][0].as_py()
+
+
 def _schema(columns: Iterable[str]) -> str:
     return ", ".join(["receiver int", "sender int", *(f"{name} binary" for name in columns)])

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cohortscope.llm import shards
 from cohortscope.llm.near_duplicates import MinHashSettings, near_duplicate_classes
 from cohortscope.llm.weighted_minhash import WeightedSampler
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, smallest_connected, words_of
@@ -67,6 +68,11 @@ def test_small_shards_and_tiles_change_nothing(spark, rows, as_if_large):
     assert_right_classes(spark, rows, MinHashSettings(shard_bytes=20_000, block_shingles=1500))
 
 
+def test_relays_between_shards_change_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_OUT", 4)
+    assert_right_classes(spark, rows, MinHashSettings(shard_bytes=60_000))
+
+
 def test_near_copies_that_fill_a_tenth_of_the_corpus_are_one_class(spark):
     copies = [edited(prose(1, 400), seed, 3 * bool(seed)) for seed in range(200)]
     rows = enumerate([*copies, *[prose(seed, 10) for seed in range(2, 1802)]])

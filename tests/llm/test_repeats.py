@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pytest
 
+from cohortscope.llm import shards
 from cohortscope.llm.repeats import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
@@ -54,6 +55,13 @@ def test_texts_of_two_words_in_many_shards(spark, as_if_large, window):
     assert_right_repeats(spark, list(enumerate(texts)), window, shard_bytes=1000)
 
 
+@pytest.mark.parametrize("fan_out", [2, 4])
+def test_relays_between_shards_change_nothing(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
+    texts = [f"{prose(seed, seed % 9)} {prose(seed % 5, 10 + seed % 7)}" for seed in range(10, 70)]
+    assert_right_repeats(spark, list(enumerate([*texts, *ODD_TEXTS])), shard_bytes=1500)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert_right_repeats(spark, rows)
