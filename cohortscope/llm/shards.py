@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.llm.arrays import binary_column, flatten, rows_of, run_bounds
+from cohortscope.operators.lookup import lookup
 from cohortscope.session import settle
 
 SHARD_BYTES = 4 * 2**20
 BYTES_PER_ROW = 64
 FAN_OUT = 8192
+COPIES_PER_RUN = 2**14
 
 # A small corpus is still cut into this many shards, as long as they have this size.
 FEW_SHARDS, SMALL_SHARD_BYTES = 16, 2**18
@@ -159,12 +161,18 @@ class ShardedCorpus:
     def of(cls, docs: DataFrame, id_col: str, text_col: str, shard_bytes: int) -> "ShardedCorpus":
         """Measure the corpus and deal its documents into shards of about ``shard_bytes``."""
         rows = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
-        rows = rows.toDF("doc_id", "text")
-        n_documents, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-        size = (text_bytes or 0) + BYTES_PER_ROW * n_documents
+        rows = rows.toDF("doc_id", "text").withColumn("lot", F.xxhash64("doc_id", "text"))
+        row_bytes = F.octet_length("text").cast("long") + BYTES_PER_ROW
+        lots = rows.groupBy("lot").agg(F.count("*").alias("rows"), F.sum(row_bytes).alias("size"))
+        is_crowd = (F.col("rows") > 1) & (F.col("size") > shard_bytes)
+        totals = [F.zeroifnull(F.sum(name)) for name in ("rows", "size")]
+        n_documents, size, n_crowds = lots.agg(*totals, F.count_if(is_crowd)).first()
+        if n_crowds:
+            rows = _scattered(rows, settle(lots.where(is_crowd)))
+
         n_shards = max(math.ceil(size / shard_bytes), min(FEW_SHARDS, size // SMALL_SHARD_BYTES), 1)
-        shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
-        return cls(rows.withColumn("shard", shard), n_documents, n_shards)
+        shard = F.pmod("lot", F.lit(n_shards)).cast("int")
+        return cls(rows.select("doc_id", "text", shard.alias("shard")), n_documents, n_shards)
 
     def apply(
         self, work: Callable[..., pa.Table], schema: str, known: Answers | None = None
@@ -197,6 +205,22 @@ def find(totals: Records, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return asked, answered[asked]
 
 
+def _scattered(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Give a ``lot`` of its own to each copy of a row whose copies would overfill a shard.
+
+    Nothing tells such copies apart, so they are counted and made again, each with a number.
+    """
+    marked = lookup(rows, crowds, ["lot"])
+    counted = settle(marked.where("size IS NOT NULL").groupBy("doc_id", "text").count())
+    firsts = F.sequence(F.lit(1), "count", F.lit(COPIES_PER_RUN))
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = counted.withColumn("first", F.explode(firsts)).repartition(n_tasks, "text", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_PER_RUN - 1, "count"))
+    copies = runs.withColumn("copy", F.explode(numbers))
+    remade = copies.select("doc_id", "text", F.xxhash64("doc_id", "text", "copy").alias("lot"))
+    return marked.where("size IS NULL").select(remade.columns).union(remade)
+
+
 def _answers(
     tally: Tally, reports: DataFrame, onward: Sequence[Hop], columns: Sequence[str]
 ) -> DataFrame:

@@ -62,6 +62,11 @@ def test_relays_between_shards_change_nothing(spark, monkeypatch, fan_out):
     assert_right_repeats(spark, list(enumerate([*texts, *ODD_TEXTS])), shard_bytes=1500)
 
 
+def test_rows_repeated_beyond_a_shard(spark):
+    rows = [(1, prose(1, 20)), *[(2, prose(1, 30)), (None, prose(1, 40))] * 50]
+    assert_right_repeats(spark, rows, shard_bytes=2000)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert_right_repeats(spark, rows)

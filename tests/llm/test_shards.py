@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortscope.llm import shards
 from cohortscope.llm.near_duplicates import DOCUMENT_FREQUENCY
 from cohortscope.llm.shards import FAN_OUT, SHARD_BYTES, ShardedCorpus, route
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, prose
 
 
 @pytest.mark.parametrize(
@@ -54,3 +54,15 @@ def test_totals_of_a_key_in_every_document(spark, monkeypatch, fan_out):
     assert corpus.n_shards > 20
     for side in ("sender", "receiver"):
         assert answers.groupBy(side).count().agg(F.max("count")).first()[0] <= fan_out
+
+
+def test_copies_of_one_row_are_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(shards, "COPIES_PER_RUN", 64)
+    rows = [(n, prose(n, 10)) for n in range(300)]
+    rows += [rows[0]] * 320 + [(None, "")] * 321 + [rows[1]]
+    dealt = ShardedCorpus.of(documents(spark, rows), "doc_id", "text", 4000).rows.collect()
+    assert Counter((row.doc_id, row.text) for row in dealt) == Counter(rows)
+    assert max(Counter(row.shard for row in dealt).values()) < 70
+
+    again = ShardedCorpus.of(documents(spark, rows[::-1]).coalesce(1), "doc_id", "text", 4000)
+    assert Counter(again.rows.collect()) == Counter(dealt)
