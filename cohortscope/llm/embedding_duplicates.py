@@ -67,7 +67,7 @@ def link_embeddings(
 
     A vector that is null, empty or zero, holds a null or non-finite value, or has a null
     ``within``, links with nothing. Rows that share an id count once, as the greatest of them, and
-    rows without an id are left out. An empty table gives no rows.
+    rows without an id are left out. Other columns are ignored. An empty table gives no rows.
     """
     scope = F.col(within) if within else F.lit(0)
     rows = rows.select(F.col(id_col).cast("long"), scope, vector_col)

@@ -55,8 +55,8 @@ def exact_duplicate_owners(
     the row with the smallest integer ``rank`` (null counts as 0), and then the smallest id, stays.
 
     A null text counts as empty. Repeated rows all count and all get the same result. Rows without
-    an id are left out. A text larger than ``trie_bytes`` is held alone. An empty table gives no
-    rows.
+    an id are left out. A text larger than ``trie_bytes`` is held alone. Other columns are ignored.
+    An empty table gives no rows.
     """
     if not ignored.isascii():
         raise ValueError("only ASCII characters can be ignored")

@@ -46,7 +46,8 @@ class LanguageModel:
         """A struct of the best ``lang`` for the whole text and a ``score`` from 0 to 1.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no
-        language was learned. A tie goes to the first language in order of name.
+        language was learned. A tie goes to the first language in order of name. Texts of any length
+        are parsed to their end, and equal texts get equal results.
         """
         languages = self.languages
 

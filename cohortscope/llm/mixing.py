@@ -116,7 +116,8 @@ def mix_sources(
 
     Null is a source like any other, and a source without a weight gives nothing. Null and empty
     texts have size 0 and are never taken. Every row is a document of its own, also if its id is
-    null or repeated. An empty table gives an empty mixture.
+    null or repeated. A long text spans as many blocks as it needs. Other columns, whatever their
+    names, are carried inside ``row``. An empty table gives an empty mixture.
     """
     key = {
         "origin": F.struct(F.col(source_col).alias("source")),

@@ -78,7 +78,8 @@ def near_duplicate_classes(
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one class.
     Rows that share an id are one document with the links of all their texts. Rows without an id
-    are left out. An empty table gives no rows.
+    are left out. Texts of any length are compared whole, and other columns are ignored. An empty
+    table gives no rows.
     """
     docs = docs.where(F.col(id_col).isNotNull())
     corpus = ShardedCorpus.of(docs, id_col, text_col, settings.shard_bytes)

@@ -53,7 +53,8 @@ def pack_documents(
     only on the rows, not on their layout; sequence ids are unique but have gaps.
 
     A null or empty text is the end id alone. Every row is packed as a document of its own, also
-    if its id is null or repeated. An empty table gives no rows.
+    if its id is null or repeated. A long text fills as many sequences as it needs. Other columns
+    are ignored. An empty table gives no rows.
     """
     corpus = ShardedCorpus.of(docs, id_col, text_col, settings.shard_bytes)
     return corpus.apply(partial(_pack_shard, encoder, settings, corpus.n_shards), SEQUENCE_SCHEMA)

@@ -35,7 +35,10 @@ class QualityModel:
     weights: Weights
 
     def score(self, text: Column | str) -> Column:
-        """The chance of label 1, from all passages. A null or empty text is one empty passage."""
+        """The chance of label 1, from all passages of a text of any length.
+
+        A null or empty text is one empty passage. No other column has a bearing on the score.
+        """
         return self.assess(text)["score"]
 
     def assess(self, text: Column | str) -> Column:

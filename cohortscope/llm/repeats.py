@@ -59,8 +59,8 @@ def remove_repeats(
     within one document stay.
 
     Null and empty texts have no words, and texts shorter than a window lose none. Rows that share
-    an id do not repeat each other. Rows without an id come after all others. An empty table gives
-    no rows.
+    an id do not repeat each other. Rows without an id come after all others. Texts of any length
+    are searched whole, and other columns are ignored. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -75,7 +75,8 @@ def sanitise(
     Identifiers of different kinds may overlap; the text then has the first one's replacement.
 
     A null text counts as empty. Every row is a document of its own, also if its id is null or
-    repeated. An empty table gives no rows.
+    repeated. Texts of any length are searched whole, and other columns are ignored. An empty table
+    gives no rows.
     """
     rows = docs.select(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
     rows = rows.toDF("doc_id", "text")

@@ -42,7 +42,8 @@ def write_token_store(
     folder must not hold a store yet.
 
     A null or empty text is stored as the end id alone. Rows that share an id are all stored, in
-    order of text, and rows without an id come last. An empty table gives an empty store.
+    order of text, and rows without an id come last. A text of any length is stored whole, and other
+    columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/manifest"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cohortscope.llm import queries, queries_sql
 from cohortscope.sources.tables import read_table
-from tests.llm.corpora import ODD_TEXTS, edited, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 
 
@@ -86,6 +86,43 @@ def test_the_mix_is_what_gets_packed(stages):
     assert stages["packing"].agg(F.sum("length")).first()[0] == sum(p.doc_tokens for p in firsts)
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Very long copies, a tie, a repeated row, blank texts and nulls in every column."""
+    long_text = prose(1, 60_000)
+    texts = [long_text, f"{long_text} ", edited(long_text, 1, 20), *[prose(2, 30)] * 2, *ODD_TEXTS]
+    rows = [*enumerate(texts), (3, texts[3]), (None, prose(3, 30))]
+    described = [(*row, None, [None, "a"][n % 2], None) for n, row in enumerate(rows)]
+    return documents(spark, described, ", lang string, source string, n_chars long")
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.drop_exact_copies, [1, 2, 3, 7, 8, 9, 10, 11]),
+        (corpus_pipeline.drop_near_copies, [0, 3, 5, 8, 9, 10, 11]),
+    ],
+)
+def test_deduplicating_stages_on_odd_rows(spark, odd_docs, small_dir, stage, kept):
+    expected = odd_docs.where(F.col("doc_id").isin(kept)).dropDuplicates(["doc_id"])
+    found = stage(spark, odd_docs, small_dir)
+    assert found.dtypes == odd_docs.dtypes
+    assert_same_rows(found.drop("source"), expected.drop("source"))
+
+
+def test_without_labels_the_quality_stage_keeps_every_odd_row(spark, odd_docs, small_dir, tmp_path):
+    read_table(spark, small_dir, "labels").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(corpus_pipeline.keep_good_documents(spark, odd_docs, str(tmp_path)), odd_docs)
+
+
+def test_mixing_and_packing_stages_on_odd_rows(spark, odd_docs, small_dir):
+    rows, mixed = odd_docs.collect(), corpus_pipeline.mix_by_source(spark, odd_docs, small_dir)
+    n_words, n_mixed = (sum(len(words_of(r.text)) for r in own) for own in (rows, mixed.collect()))
+    assert mixed.dtypes == odd_docs.dtypes and n_mixed == pytest.approx(1.5 * n_words, abs=1)
+    firsts = corpus_pipeline.pack_sequences(spark, odd_docs, small_dir).where("start = 0").collect()
+    assert Counter(piece.doc_id for piece in firsts) == Counter(row.doc_id for row in rows)
+
+
 def test_empty_tables_pass_through_the_pipeline(spark, small_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{small_dir}/{name}").empty_table(), tmp_path / name)
