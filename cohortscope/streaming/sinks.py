@@ -76,6 +76,32 @@ class Sink:
         self._run(totals.writeStream.outputMode("complete").foreachBatch(publish))
         return table.read(finish(totals).schema)
 
+    def accumulate(
+        self,
+        updates: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        add: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Keep a small summary of a large running aggregate, and publish ``finish`` of it.
+
+        Unlike ``refresh``, a batch emits only the keys that it touches. ``change`` turns these into
+        rows of the summary, and ``add`` totals them with the summary of the batch before.
+        """
+        spark, resumed = self.workspace.spark, replace(self.workspace, resumes=True)
+        table, summaries = VersionedTable(spark, self._path), resumed.section(f"sums/{self.name}")
+        nothing = change(small_table(spark, [], updates.schema.toDDL()))
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            # Also a repeated batch is read, and just once, to keep the aggregate's state in step.
+            added = cut_lineage(change(batch))
+            before = summaries.read(f"batch={batch_id - 1}") if batch_id else nothing
+            summary = summaries.stage(f"batch={batch_id}", lambda: add(before.unionByName(added)))
+            table.publish(finish(summary))
+
+        self._run(updates.writeStream.outputMode("update").foreachBatch(publish))
+        return table.read(finish(nothing).schema)
+
     def upsert_newest(self, stream: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
         """Keep each key's row with the greatest ``version``. Replaying a batch changes nothing."""
         newest = partial(newest_per_key, key=key, version=version)

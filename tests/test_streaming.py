@@ -15,6 +15,7 @@ from cohortscope.models.boosting import BoostingSettings
 from cohortscope.models.forest import GiniForest
 from cohortscope.models.growth import Limits
 from cohortscope.models.settings import ForestSettings
+from cohortscope.operators import association
 from cohortscope.plans import monitoring, monitoring_sql
 from cohortscope.plans.exports_sql import CSV_READ_TYPED, CSV_REJECTED_LINES
 from cohortscope.sources.tables import read_table, stream_table
@@ -83,6 +84,29 @@ def test_restarts_neither_lose_nor_double_rows(final_tables, awkward_dir, name):
     assert_same_rows(final_tables[name].result(), expected)
 
 
+def test_a_batch_of_the_screening_emits_only_the_categories_that_it_touches(spark, tmp_path):
+    sink, emitted = Sink(Workspace(spark, f"{tmp_path}/output"), "tests"), []
+
+    def change(batch):
+        rows = batch.collect()
+        if rows:
+            emitted.append(sum(row.is_total for row in rows))
+        return association.margin_changes(spark.createDataFrame(rows, batch.schema))
+
+    history = [(f"remark {n % 500}", "ab"[n % 2], int(n % 3 == 0)) for n in range(2000)]
+    for rows in ([("unlabelled", "a", None)], history, [("remark 7", "a", 1), ("new", "a", 0)]):
+        arrived = spark.createDataFrame(rows, "remark string, kind string, label int")
+        arrived.write.parquet(f"{tmp_path}/rows.parquet", mode="append")
+        stream, table = (read(spark, str(tmp_path), "rows") for read in (stream_table, read_table))
+        updates = association.crosstab_updates(stream, ["remark", "kind"], "label")
+        tests = sink.accumulate(
+            updates, change, association.add_margins, association.chi_square_of_margins
+        )
+        counts = association.crosstab(table, ["remark", "kind"], "label")
+        assert_same_rows(tests, association.chi_square(counts))
+    assert emitted == [502, 3]
+
+
 def test_streams_leave_the_session_settings_alone(spark, final_tables):
     assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
 
