@@ -1,12 +1,25 @@
 """Tree models do a bounded amount of work per row, in tasks of bounded size."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from cohortscope.models import branches
+from cohortscope.models import branches, growth
+from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import TreeRules, new_nodes
 from cohortscope.models.settings import ForestSettings
 
 
+def noisy_rows(spark, size, partitions=2):
+    """Made-up rows with three features of ten values each, and three folds."""
+    values = [F.pmod(F.xxhash64("id", F.lit(seed)), 10).cast("double") for seed in range(4)]
+    return spark.range(size, numPartitions=partitions).select(
+        F.col("id").alias("key"),
+        F.array(*values[:3]).alias("features"),
+        (sum(values) > 18).cast("int").alias("label"),
+        (F.col("id") % 3).cast("int").alias("fold"),
+    )
+
+
 def test_crowded_levels_of_a_branch_are_split_alike_without_sorting(monkeypatch):
     chance, size = np.random.default_rng(3), 4000
     bins = chance.integers(0, [2, 3, 40, 300], (size, 4)).astype("i2")
@@ -25,3 +38,17 @@ def test_crowded_levels_of_a_branch_are_split_alike_without_sorting(monkeypatch)
 
     monkeypatch.setattr(branches, "_tally_in_table", by_sorting)
     assert np.array_equal(branches.finish_branches(rules, root, owners, bins, kinds), nodes)
+
+
+def test_trees_share_their_scans_and_a_task_reports_each_bin_once(spark, monkeypatch):
+    reports, choose = [], growth.cheapest_bin_splits
+
+    def recording(counts, node, min_leaf):
+        reports.append(counts.groupBy(*node, "slot", "bin").count().agg(F.max("count")).first()[0])
+        return choose(counts, node, min_leaf)
+
+    monkeypatch.setattr(growth, "cheapest_bin_splits", recording)
+    grower = Grower.of(noisy_rows(spark, 220_000), seed=1, limits=Limits(wave_rows=1000))
+    waves = grower.waves(ForestSettings(n_estimators=3, max_depth=2))
+    assert [len(wave.crowns) for wave in waves] == [3]
+    assert reports == [grower.rows.rdd.getNumPartitions()] * 2
