@@ -52,3 +52,12 @@ def test_trees_share_their_scans_and_a_task_reports_each_bin_once(spark, monkeyp
     waves = grower.waves(ForestSettings(n_estimators=3, max_depth=2))
     assert [len(wave.crowns) for wave in waves] == [3]
     assert reports == [grower.rows.rdd.getNumPartitions()] * 2
+
+
+def test_a_stand_sends_its_rows_in_bounded_waves(spark):
+    grower = Grower.of(noisy_rows(spark, 20_000), 1, Limits(branch_share=0.5, wave_rows=7000))
+    waves = list(grower.waves(ForestSettings(n_estimators=4)))
+    most = 7000 * spark.sparkContext.defaultParallelism
+    assert [[crown.tree for crown in wave.crowns] for wave in waves] == [[0, 1], [2, 3]]
+    assert all(0 < sum(crown.n_sent for crown in wave.crowns) <= most for wave in waves)
+    assert waves[0].rows is waves[1].rows
