@@ -1,12 +1,16 @@
 """Tree models do a bounded amount of work per row, in tasks of bounded size."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from cohortscope.models import branches, growth
+from cohortscope.models.forest import fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import TreeRules, new_nodes
 from cohortscope.models.settings import ForestSettings
+from tests.support import assert_same_rows
 
 
 def noisy_rows(spark, size, partitions=2):
@@ -61,3 +65,15 @@ def test_a_stand_sends_its_rows_in_bounded_waves(spark):
     assert [[crown.tree for crown in wave.crowns] for wave in waves] == [[0, 1], [2, 3]]
     assert all(0 < sum(crown.n_sent for crown in wave.crowns) <= most for wave in waves)
     assert waves[0].rows is waves[1].rows
+
+
+def test_rows_stay_in_place_for_the_last_levels_of_a_shallow_tree(spark, monkeypatch):
+    rows, settings = noisy_rows(spark, 40_000), ForestSettings(2, 3, 1, "1.0")
+    grower = Grower.of(rows, seed=1, limits=Limits(branch_share=0.5))
+    assert [crown.n_sent for wave in grower.waves(settings) for crown in wave.crowns] == [0, 0]
+
+    in_place = fit_forest(grower, settings)
+    monkeypatch.setattr(growth, "ROWS_WORTH_A_NODE", 10**6)
+    moved, some = fit_forest(replace(grower), settings), rows.where("key < 2000")
+    assert moved.pieces.count() > in_place.pieces.count()
+    assert_same_rows(in_place.transform(some), moved.transform(some))
