@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortscope.models import branches, growth
+from cohortscope.models import ballots, branches, growth, validation
 from cohortscope.models.forest import fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import TreeRules, new_nodes
@@ -77,3 +78,23 @@ def test_rows_stay_in_place_for_the_last_levels_of_a_shallow_tree(spark, monkeyp
     moved, some = fit_forest(replace(grower), settings), rows.where("key < 2000")
     assert moved.pieces.count() > in_place.pieces.count()
     assert_same_rows(in_place.transform(some), moved.transform(some))
+
+
+def test_ballots_sum_repeated_rows_across_pages(spark):
+    rows = np.array([2**33, 5, ballots.PAGE_ROWS, 5, ballots.PAGE_ROWS - 1])
+    votes = np.column_stack([np.arange(1, 6), np.full(5, -(2**50))])
+    cast = [ballots.as_ballots(rows[:n], votes[:n], tier) for n, tier in [(5, 0), (2, 0), (1, 1)]]
+    summed = ballots.sum_ballots(spark.createDataFrame(pa.Table.from_batches(cast)), 2)
+    assert sorted(map(tuple, ballots.votes_by_row(summed, 2).collect())) == [
+        (5, 0, 8, -3 * 2**50),
+        (ballots.PAGE_ROWS - 1, 0, 5, -(2**50)),
+        (ballots.PAGE_ROWS, 0, 3, -(2**50)),
+        (2**33, 0, 2, -2 * 2**50),
+        (2**33, 1, 1, -(2**50)),
+    ]
+
+
+def test_held_out_votes_do_not_take_a_row_each(spark):
+    grower = Grower.of(noisy_rows(spark, 6000), seed=1, limits=Limits(branch_share=0.5))
+    for wave in grower.waves(ForestSettings(n_estimators=5), range(3)):
+        assert validation._held_out_votes(wave, [ForestSettings(1)], [5]).count() < 100
