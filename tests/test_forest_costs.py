@@ -6,10 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortscope.models import ballots, branches, growth, validation
+from cohortscope.models import ballots, branches, growth, validation, voting
 from cohortscope.models.forest import fit_forest
 from cohortscope.models.growth import Grower, Limits
-from cohortscope.models.nodes import TreeRules, new_nodes
+from cohortscope.models.nodes import BRANCH, TreeRules, new_nodes
 from cohortscope.models.settings import ForestSettings
 from tests.support import assert_same_rows
 
@@ -98,3 +98,11 @@ def test_held_out_votes_do_not_take_a_row_each(spark):
     grower = Grower.of(noisy_rows(spark, 6000), seed=1, limits=Limits(branch_share=0.5))
     for wave in grower.waves(ForestSettings(n_estimators=5), range(3)):
         assert validation._held_out_votes(wave, [ForestSettings(1)], [5]).count() < 100
+
+
+def test_a_small_forest_is_scored_as_whole_trees(spark):
+    grower = Grower.of(noisy_rows(spark, 500), seed=1, limits=Limits(branch_share=0.5))
+    pieces = fit_forest(grower, ForestSettings(n_estimators=3)).pieces.toArrow()
+    trees = list(voting._whole_trees(pieces))
+    assert len(pieces) > len(trees) == 3
+    assert not any((tree["left"] == BRANCH).any() for tree in trees)
