@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohortscope.models import ballots, branches, growth, validation, voting
-from cohortscope.models.forest import fit_forest
+from cohortscope.models.forest import GiniForestModel, fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import BRANCH, TreeRules, new_nodes
 from cohortscope.models.settings import ForestSettings
@@ -106,3 +106,19 @@ def test_a_small_forest_is_scored_as_whole_trees(spark):
     trees = list(voting._whole_trees(pieces))
     assert len(pieces) > len(trees) == 3
     assert not any((tree["left"] == BRANCH).any() for tree in trees)
+
+
+def test_a_large_forest_scores_alike_without_a_row_for_each_vote(spark, monkeypatch):
+    rows, cast, branch_votes = noisy_rows(spark, 3000), [], voting._branch_votes
+
+    def recording(*arguments):
+        votes = branch_votes(*arguments)
+        cast.append(votes.count())
+        return votes
+
+    monkeypatch.setattr(voting, "_branch_votes", recording)
+    small = fit_forest(Grower.of(rows, 1, Limits(branch_share=0.5)), ForestSettings(3))
+    limits = Limits(branch_rows=200, model_bytes=0)
+    large = GiniForestModel(small.pieces, small.binning, small.settings, limits)
+    assert_same_rows(large.transform(rows), small.transform(rows))
+    assert 0 < sum(cast) < 100
