@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from cohortscope.models import ballots, branches, growth, validation, voting
+from cohortscope.models import ballots, boosting, branches, growth, validation, voting
 from cohortscope.models.forest import GiniForestModel, fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import BRANCH, TreeRules, new_nodes
@@ -122,3 +123,12 @@ def test_a_large_forest_scores_alike_without_a_row_for_each_vote(spark, monkeypa
     large = GiniForestModel(small.pieces, small.binning, small.settings, limits)
     assert_same_rows(large.transform(rows), small.transform(rows))
     assert 0 < sum(cast) < 100
+
+
+@pytest.mark.parametrize("size", [3000, 18_000])
+def test_the_tasks_of_boosting_do_not_grow_with_the_table(spark, monkeypatch, size):
+    monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 1000)
+    rows = noisy_rows(spark, size, partitions=1)
+    booster = boosting.Booster.of(rows, boosting.BoostingSettings(), seed=1)
+    loads = dict(booster.rows.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(loads.values()) == size and max(loads.values()) <= 1000
