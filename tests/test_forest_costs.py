@@ -12,6 +12,7 @@ from cohortscope.models.forest import GiniForestModel, fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import BRANCH, TreeRules, new_nodes
 from cohortscope.models.settings import ForestSettings
+from cohortscope.plans.monitoring import stream_model_scoring
 from tests.support import assert_same_rows
 
 
@@ -132,3 +133,16 @@ def test_the_tasks_of_boosting_do_not_grow_with_the_table(spark, monkeypatch, si
     booster = boosting.Booster.of(rows, boosting.BoostingSettings(), seed=1)
     loads = dict(booster.rows.groupBy(F.spark_partition_id()).count().collect())
     assert sum(loads.values()) == size and max(loads.values()) <= 1000
+
+
+def test_a_model_for_a_stream_is_boosted_in_bounded_tasks(spark, awkward_dir, monkeypatch):
+    loads, fit = [], boosting.Booster.fit
+
+    def recording(booster):
+        loads.extend(dict(booster.rows.groupBy(F.spark_partition_id()).count().collect()).values())
+        return fit(booster)
+
+    monkeypatch.setattr(boosting, "MOST_ROWS_PER_TASK", 40)
+    monkeypatch.setattr(boosting.Booster, "fit", recording)
+    stream_model_scoring(spark, awkward_dir, settings=boosting.BoostingSettings(n_estimators=1))
+    assert max(loads) <= 2 * 40 < sum(loads)
