@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from cohortscope.models import ballots, boosting, branches, growth, validation, voting
 from cohortscope.models.forest import GiniForestModel, fit_forest
 from cohortscope.models.growth import Grower, Limits
-from cohortscope.models.nodes import BRANCH, TreeRules, new_nodes
+from cohortscope.models.nodes import (
+    BRANCH,
+    ROWS_AT_ONCE,
+    TreeRules,
+    descend,
+    new_nodes,
+    rows_by_node,
+)
 from cohortscope.models.settings import ForestSettings
 from cohortscope.plans.monitoring import stream_model_scoring
 from tests.support import assert_same_rows
@@ -146,3 +153,15 @@ def test_a_model_for_a_stream_is_boosted_in_bounded_tasks(spark, awkward_dir, mo
     monkeypatch.setattr(boosting.Booster, "fit", recording)
     stream_model_scoring(spark, awkward_dir, settings=boosting.BoostingSettings(n_estimators=1))
     assert max(loads) <= 2 * 40 < sum(loads)
+
+
+def test_rows_reach_their_leaves_in_several_runs():
+    chance, size = np.random.default_rng(5), 2 * ROWS_AT_ONCE + 7
+    bins, kinds = chance.integers(0, 30, (size, 3), "i2"), chance.integers(2, 4, 500, "u1")
+    rules, owners = TreeRules(ForestSettings(), np.array([[0, 1, 2]])), np.zeros(500, np.intp)
+    root = new_nodes(0, 1, branches.count_by(owners, kinds, 1))
+    nodes = branches.finish_branches(rules, root, owners, bins[:500], kinds)
+    expected = np.full(size, -1)
+    for place, rows in rows_by_node(nodes, nodes["left"] < 0, bins.T, np.arange(size)):
+        expected[rows] = place
+    assert np.array_equal(descend(nodes, bins), expected)
