@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscope.models import ballots, boosting, branches, growth, validation, voting
+from cohortscope.models import ballots, boosting, branches, draws, growth, validation, voting
 from cohortscope.models.forest import GiniForestModel, fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import (
@@ -165,3 +165,18 @@ def test_rows_reach_their_leaves_in_several_runs():
     for place, rows in rows_by_node(nodes, nodes["left"] < 0, bins.T, np.arange(size)):
         expected[rows] = place
     assert np.array_equal(descend(nodes, bins), expected)
+
+
+def test_lots_give_the_bootstrap_weights(spark):
+    drawn = (F.col("id") - 100, range(3, 8), 42)
+    both = spark.range(5000).select(draws.bootstrap_lots(*drawn), draws.bootstrap_weights(*drawn))
+    lots, weights = map(np.array, zip(*both.collect()))
+    assert np.array_equal(draws.weights_of_lots(lots), weights)
+
+
+def test_nodes_are_counted_alike_one_by_one_and_together(spark, monkeypatch):
+    grower, forests = Grower.of(noisy_rows(spark, 2000), 1, Limits(branch_rows=0)), []
+    for large_node_rows in (1, 10**6):
+        monkeypatch.setattr(growth, "LARGE_NODE_ROWS", large_node_rows)
+        forests.append(sorted(fit_forest(grower, ForestSettings(2, 4)).pieces.collect()))
+    assert forests[0] == forests[1]
