@@ -7,7 +7,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscope.models import ballots, boosting, branches, draws, growth, validation, voting
+from cohortscope.models import (
+    ballots,
+    boosting,
+    branches,
+    draws,
+    growth,
+    tuning,
+    validation,
+    voting,
+)
 from cohortscope.models.forest import GiniForestModel, fit_forest
 from cohortscope.models.growth import Grower, Limits
 from cohortscope.models.nodes import (
@@ -20,6 +29,7 @@ from cohortscope.models.nodes import (
 )
 from cohortscope.models.settings import ForestSettings
 from cohortscope.plans.monitoring import stream_model_scoring
+from cohortscope.sources.workspace import Workspace
 from tests.support import assert_same_rows
 
 
@@ -180,3 +190,25 @@ def test_nodes_are_counted_alike_one_by_one_and_together(spark, monkeypatch):
         monkeypatch.setattr(growth, "LARGE_NODE_ROWS", large_node_rows)
         forests.append(sorted(fit_forest(grower, ForestSettings(2, 4)).pieces.collect()))
     assert forests[0] == forests[1]
+
+
+@pytest.fixture
+def families(monkeypatch):
+    """The forests that are grown for cross-validation while the test runs."""
+    grown, validate = [], validation._validate_family
+
+    def recording(grower, members, folds):
+        grown.append(validation._envelope(members))
+        return validate(grower, members, folds)
+
+    monkeypatch.setattr(validation, "_validate_family", recording)
+    return grown
+
+
+def test_a_staged_search_grows_no_forest_again_for_its_splits(spark, tmp_path, families):
+    grower, workspace = Grower.of(noisy_rows(spark, 300), seed=1), Workspace(spark, str(tmp_path))
+    grids = ({"n_estimators": (2, 3)}, {"min_samples_split": (2, 50)})
+    validator = validation.ForestValidator(grower, workspace, folds=3)
+    stages = tuning.staged_search(validator, ForestSettings(max_depth=2), grids)
+    assert [len(stage.trials) for stage in stages] == [2, 2]
+    assert families == [ForestSettings(n_estimators=3, max_depth=2)]
