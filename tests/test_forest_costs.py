@@ -1,6 +1,7 @@
 """Tree models do a bounded amount of work per row, in tasks of bounded size."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ from cohortscope.models.nodes import (
 from cohortscope.models.settings import ForestSettings
 from cohortscope.plans.monitoring import stream_model_scoring
 from cohortscope.sources.workspace import Workspace
+from cohortscope.study.experiment import Experiment
+from cohortscope.study.training import Schedule, train_and_tune
 from tests.support import assert_same_rows
 
 
@@ -212,3 +215,16 @@ def test_a_staged_search_grows_no_forest_again_for_its_splits(spark, tmp_path, f
     stages = tuning.staged_search(validator, ForestSettings(max_depth=2), grids)
     assert [len(stage.trials) for stage in stages] == [2, 2]
     assert families == [ForestSettings(n_estimators=3, max_depth=2)]
+
+
+def test_a_study_validates_its_baseline_forest_within_the_search(
+    spark, tmp_path, monkeypatch, families
+):
+    monkeypatch.setattr(tuning, "joint_search", partial(tuning.grid_search, grid={}))
+    rows = noisy_rows(spark, 300).withColumnRenamed("key", "exam_id")
+    rows = rows.withColumn("fold", F.nullifzero("fold"))
+    tree, forest = ForestSettings(1, 1, bootstrap=False), ForestSettings(2, 1)
+    schedule = Schedule(tree, boosting.BoostingSettings(1, 1), forest, [{"max_depth": (1, 2)}])
+    experiment = Experiment(rows, list("abc"), Workspace(spark, str(tmp_path)))
+    assert train_and_tune(experiment, schedule).comparison.count() == 4
+    assert sorted(families) == [tree, ForestSettings(2, 2)]
