@@ -4,7 +4,7 @@ Arrays that pass through Spark many times do so as binary values. It copies thos
 converts lists element by element.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +63,32 @@ def join_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndar
         yield joined
 
 
+def pack_bins(columns: np.ndarray, bits: Sequence[int]) -> np.ndarray:
+    """A line of 16-bit words per row, in which each column of bins takes only its ``bits``."""
+    places = _places_in_words(bits)
+    words = np.zeros((max(places)[0] + 1, columns.shape[1]), "u2")
+    for column, (word, shift) in zip(columns.view("u2"), places):
+        words[word] |= column << shift
+    return np.ascontiguousarray(words.T)
+
+
+def unpack_bins(lines: np.ndarray, bits: Sequence[int]) -> np.ndarray:
+    """The bins behind ``pack_bins``, with a line per row."""
+    words, places = np.ascontiguousarray(lines.T), _places_in_words(bits)
+    columns = [(words[word] >> shift) & (2**own - 1) for own, (word, shift) in zip(bits, places)]
+    return np.ascontiguousarray(np.array(columns).T).view("i2")
+
+
+def _places_in_words(bits: Sequence[int]) -> list[tuple[int, int]]:
+    """For each feature, the first word that has room for it and the bits taken there before it."""
+    taken, places = [0] * len(bits), []
+    for own in bits:
+        word = next(word for word, used in enumerate(taken) if used + own <= 16)
+        places.append((word, taken[word]))
+        taken[word] += own
+    return places
+
+
 def _columns(rows: pa.Table) -> dict[str, np.ndarray]:
     return {
         name: flat_values(column).reshape(len(rows), -1)

@@ -29,7 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortscope.models.binning import Binning
-from cohortscope.models.blocks import as_binary, blocks, from_binary, join_blocks, store_block
+from cohortscope.models.blocks import (
+    as_binary,
+    blocks,
+    from_binary,
+    join_blocks,
+    pack_bins,
+    store_block,
+    unpack_bins,
+)
 from cohortscope.models.branches import count_bins, count_by, finish_branches
 from cohortscope.models.draws import (
     bootstrap_lots,
@@ -56,7 +64,10 @@ FOREST_BINS = 1024
 NO_FOLD = -1
 BLOCK_SCHEMA = "key binary, fold binary, bins binary, kinds binary"
 SENT_SCHEMA = "tree int, held_out int, number long, keys binary, bins binary, kinds binary"
-COUNT_SCHEMA = "crown int, place int, slot int, bin int, rows int, weight int, positive int"
+COUNT_SCHEMA = (
+    "crown int, place int, slot int,"
+    " bin array<int>, rows array<int>, weight array<int>, positive array<int>"
+)
 
 # Counting is spread over all cores, in tasks that are neither tiny nor huge.
 ROWS_WORTH_A_TASK, MOST_ROWS_PER_TASK = 4000, 1_000_000
@@ -157,11 +168,12 @@ class Grower:
         """Grow the crowns of one forest per fold. A wave is valid until the next is asked for."""
         settings.validate()
         per_stand = self._trees_per_stand(settings, len(folds))
+        bits = [len(edges).bit_length() for edges in self.binning.edges]
         for first in range(0, settings.n_estimators, per_stand):
             trees = range(first, min(first + per_stand, settings.n_estimators))
             weighted = self._with_draws(trees, settings.bootstrap)
             with cached(weighted.mapInArrow(_store_blocks, BLOCK_SCHEMA)) as rows:
-                plot = _Plot(TreeRules(settings, self.orders), first)
+                plot = _Plot(TreeRules(settings, self.orders), first, bits)
                 roots = [
                     Crown(tree, fold, _uncounted_root(tree)) for tree in trees for fold in folds
                 ]
@@ -234,11 +246,11 @@ class Grower:
         """Split all open nodes of all crowns in one pass over the rows."""
         growing = {number: crowns[number] for number in plot.growing(crowns)}
         with broadcast(rows.sparkSession, growing) as shared:
-            counts = rows.mapInArrow(
+            reports = rows.mapInArrow(
                 lambda batches: plot.count(shared.value, batches), COUNT_SCHEMA
             )
             best = cheapest_bin_splits(
-                counts, ["crown", "place"], plot.rules.settings.min_samples_leaf
+                _counts_by_node(reports), ["crown", "place"], plot.rules.settings.min_samples_leaf
             )
             best = best.toArrow().sort_by([("crown", "ascending"), ("place", "ascending")])
 
@@ -283,6 +295,7 @@ class _Plot(NamedTuple):
 
     rules: TreeRules
     first_tree: int
+    bin_bits: list[int]
 
     def growing(self, crowns: list[Crown]) -> list[int]:
         return [n for n, crown in enumerate(crowns) if self.rules.is_open(crown.nodes).any()]
@@ -295,7 +308,7 @@ class _Plot(NamedTuple):
     def count(
         self, crowns: dict[int, Crown], batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        """The task's counts by open node, slot and bin."""
+        """The task's counts by bin, as one report for each open node and slot."""
         for block in join_blocks(batches):
             columns, by_row = block["bins"], np.ascontiguousarray(block["bins"].T)
             widths = columns.max(axis=1).astype(np.intp) + 1
@@ -306,8 +319,7 @@ class _Plot(NamedTuple):
                 else:
                     cells = self._count_all_nodes(nodes, by_row, kinds, widths)
                 if cells:
-                    counts = np.array([np.full_like(cells[0], number), *cells], "i4")
-                    yield pa.record_batch(list(counts), ["crown", "place", "slot", "bin", *COUNTS])
+                    yield _as_reports(number, cells)
 
     def _count_each_node(
         self, nodes: np.ndarray, columns: np.ndarray, kinds: np.ndarray, widths: list[int]
@@ -341,7 +353,7 @@ class _Plot(NamedTuple):
     ) -> Iterator[pa.RecordBatch]:
         """The task's rows by branch. Held-out rows go along as kind 0, and only they have keys."""
         for block in join_blocks(batches):
-            keys, by_row = block["key"], np.ascontiguousarray(block["bins"].T)
+            keys, by_row = block["key"], pack_bins(block["bins"], self.bin_bits)
             for crown in (crown for crown in crowns if crown.n_sent):
                 kinds, is_held_out = self.kinds(block, crown), block["fold"] == crown.held_out
                 nodes, needed = crown.nodes, np.flatnonzero((kinds > 0) | is_held_out)
@@ -365,7 +377,8 @@ class _Plot(NamedTuple):
         kinds = from_binary(chunks["kinds"], "u1")
         owners, kinds = own_branch.repeat([len(part) for part in kinds]), np.concatenate(kinds)
         keys = np.concatenate(from_binary(chunks["keys"], "i8"))
-        bins = np.concatenate(from_binary(chunks["bins"], "i2")).reshape(len(kinds), -1)
+        packed = np.concatenate(from_binary(chunks["bins"], "u2")).reshape(len(kinds), -1)
+        bins = unpack_bins(packed, self.bin_bits)
 
         held_out = HeldOut(keys, *(part.compress(kinds == 0, axis=0) for part in (bins, owners)))
         owners, bins, kinds = [part.compress(kinds > 0, axis=0) for part in (owners, bins, kinds)]
@@ -382,6 +395,27 @@ def _store_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+def _as_reports(crown: int, cells: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of ``COUNT_SCHEMA``, from cells in which those of one node and slot are adjacent."""
+    place, slot, *by_bin = np.array(cells, "i4")
+    firsts = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(slot, prepend=-1))
+    offsets = np.append(firsts, len(place)).astype("i4")
+    heads = [np.full(len(firsts), crown, "i4"), place[firsts], slot[firsts]]
+    lists = [pa.ListArray.from_arrays(offsets, column) for column in by_bin]
+    return pa.record_batch([*heads, *lists], ["crown", "place", "slot", "bin", *COUNTS])
+
+
+def _counts_by_node(reports: DataFrame) -> DataFrame:
+    """Bring each node's reports together, and only there give every bin a row of its own.
+
+    Every task reports on every node, and both become more as the table grows.
+    """
+    gathered = reports.repartition("crown", "place")
+    heads = ["crown", "place", "slot"]
+    cells = gathered.select(*heads, *COUNTS, F.posexplode("bin").alias("cell", "bin"))
+    return cells.select(*heads, "bin", *[F.get(name, "cell").alias(name) for name in COUNTS])
+
+
 def _uncounted_root(tree: int) -> np.ndarray:
     """A root that passes for large and mixed until the first level has counted it."""
     return new_nodes(tree, 1, np.array([[np.iinfo("i8").max], [2], [1]]))

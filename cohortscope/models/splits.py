@@ -24,9 +24,9 @@ def cheapest_bin_splits(counts: DataFrame, node: Sequence[str], min_leaf: int) -
     Ties go to the lower slot and then the lower bin. The ``threshold`` lies midway between two
     occupied bins, and is -1 if the node has no valid split. The ``*_so_far`` columns count the
     left side and the ``*_total`` columns the node. A window holds only the bins of one feature.
+    Counts that are partitioned by node are not shuffled again.
     """
-    by_node = counts.repartition(*node)
-    merged = by_node.groupBy(*node, "slot", "bin").agg(*[F.sum(n).alias(n) for n in COUNTS])
+    merged = counts.groupBy(*node, "slot", "bin").agg(*[F.sum(n).alias(n) for n in COUNTS])
     in_order = Window.partitionBy(*node, "slot").orderBy("bin")
     frames = {
         "so_far": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
